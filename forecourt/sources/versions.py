@@ -1,0 +1,50 @@
+"""Numbered JSON documents on any file system that Spark can reach."""
+
+import json
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from forecourt.errors import StaleLayer
+from forecourt.sources.folder import literal_path
+
+
+class VersionFolder:
+    """A folder of documents numbered from 1, each of which appears whole or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def latest(self) -> int:
+        """The highest number, or 0 if the folder is empty or missing."""
+        in_name_order = self._files.globStatus(
+            self._hadoop_path(f"{literal_path(self._path)}/*.json")
+        )
+        if not in_name_order:
+            return 0
+        return int(in_name_order[-1].getPath().getName().removesuffix(".json"))
+
+    def read(self, number: int) -> dict[str, Any]:
+        stream = self._files.open(self._file(number))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write(self, number: int, document: dict[str, Any]) -> None:
+        """Add a document, unless its number is taken."""
+        unfinished = self._hadoop_path(f"{self._path}/{uuid4().hex}.unfinished")
+        stream = self._files.create(unfinished, False)
+        try:
+            stream.write(json.dumps(document).encode())
+        finally:
+            stream.close()
+        finished = self._file(number)
+        if self._files.exists(finished) or not self._files.rename(unfinished, finished):
+            raise StaleLayer(f"Version {number} in {self._path} was published by another job.")
+
+    def _file(self, number: int):
+        return self._hadoop_path(f"{self._path}/{number:010d}.json")
