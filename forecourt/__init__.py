@@ -4,5 +4,3 @@
 general DataFrame algorithms and ``sources`` input and output. ``plans`` and ``streaming``
 combine them into the batch and continuous jobs.
 """
-
-__version__ = "0.1.0"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
+from forecourt.operators.sizes import gather_if_tiny
 from forecourt.sources.scratch import checkpoint, materialize
 
 
@@ -24,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not remaining.isEmpty():
         merges.append(_choose_groups(remaining, seed=len(merges)))
-        contracted = _rename(_rename(remaining, "left", merges[-1]), "right", merges[-1], remaining)
-        remaining = _simple_graph(contracted)
+        half_renamed = _rename(gather_if_tiny(remaining), "left", merges[-1])
+        remaining = _simple_graph(_rename(half_renamed, "right", merges[-1], keys_like=remaining))
     if not merges:
         return remaining.toDF("node", "component")
 
@@ -46,7 +47,7 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``group`` that it joins: its choice's own choice of neighbour."""
     left_rank, right_rank = (F.xxhash64(F.lit(seed), end) for end in ("left", "right"))
-    offers = edges.select(
+    offers = gather_if_tiny(edges).select(
         F.explode(F.array("left", "right")).alias("node"),
         F.when(left_rank < right_rank, F.col("left")).otherwise(F.col("right")).alias("group"),
         F.least(left_rank, right_rank).alias("rank"),

@@ -1,18 +1,18 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.sizes import fits_broadcast
+
 # Hot keys are found in a sample. It decides only where rows are joined, never which ones.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLE_HITS = 10
 MAX_HOT_KEYS = 1000
 
 _SALT = "_salt"
-_BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 
 
 def lookup(
@@ -62,22 +62,6 @@ def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     return _join(stored, F.broadcast(wanted.distinct()), wanted.columns, "left_semi", True)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The estimate starts from the sizes of the files read and gives no credit for filters or
-    grouping, so a result fits only if the columns that it is made from do.
-    """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= _broadcast_limit(rows.sparkSession)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, prefix = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
-    return int(number) * 1024 ** ["", *"kmgtp"].index(prefix)
-
-
 def _hot_key_hashes(rows: DataFrame, keys: list[str], partitions: int) -> list[int]:
     """Hashes of the keys that would each fill more than half a shuffle partition."""
     hashes = rows.select(F.xxhash64(*keys).alias("key"))

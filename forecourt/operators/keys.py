@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import narrow_to
+from forecourt.operators.sizes import gather_if_tiny
 from forecourt.sources.scratch import checkpoint
 
 # monotonically_increasing_id holds the partition above these bits and the row's place in them.
@@ -20,9 +20,12 @@ def assign_keys(rows: DataFrame, key: str, order_by: Sequence[str], start: int =
     collected, to shift each range past those before it. If ``order_by`` tells all rows apart,
     the keys don't depend on how the input was ordered or split.
     """
-    ordered = rows.orderBy(*map(F.asc_nulls_last, order_by))
+    ordered = gather_if_tiny(rows).orderBy(*map(F.asc_nulls_last, order_by))
     # The bounds of the ranges are sampled, so counting and numbering must see one execution.
     placed = checkpoint(ordered.withColumn(key, F.monotonically_increasing_id()))
+    if placed.rdd.getNumPartitions() <= 1:
+        return placed.withColumn(key, F.col(key) + start)
+
     range_number = F.shiftright(key, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_number).count().collect())
     earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
@@ -52,11 +55,12 @@ def key_members(
     """
     grain = wanted.columns
     if stored is None:
-        return assign_keys(wanted.distinct(), key, grain, start).withColumn("is_new", F.lit(True))
+        new = assign_keys(gather_if_tiny(wanted).distinct(), key, grain, start)
+        return new.withColumn("is_new", F.lit(True))
 
+    marked = wanted.withColumn("_wanted", F.lit(True))
     matched = checkpoint(
-        wanted.withColumn("_wanted", F.lit(True))
-        .unionByName(narrow_to(stored.select(*grain, key), wanted), allowMissingColumns=True)
+        gather_if_tiny(marked.unionByName(stored.select(*grain, key), allowMissingColumns=True))
         .groupBy(grain)
         .agg(F.min(key).alias(key), F.bool_or("_wanted").alias("_wanted"))
         .where("_wanted")

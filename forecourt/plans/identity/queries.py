@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.identity import likeness, resolution
-from forecourt.sources.folder import TableFolder
 from forecourt.sources.layer import Layer
+from forecourt.sources.stored import open_tables
 
 
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of customers that only phone formatting or a misspelt name sets apart."""
-    return likeness.similar_pairs(TableFolder(spark, data_dir)["shop_customers"])
+    return likeness.similar_pairs(open_tables(spark, data_dir)["shop_customers"])
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customers that lookups by name or by phone confuse with one another."""
-    return likeness.confusable_clusters(TableFolder(spark, data_dir)["shop_customers"])
+    return likeness.confusable_clusters(open_tables(spark, data_dir)["shop_customers"])
 
 
 def resolve_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep one customer per person and repoint the sales; return each row's survivor."""
     layer = Layer(spark, output)
-    resolution.resolve_customers(TableFolder(spark, data_dir), layer)
+    resolution.resolve_customers(open_tables(spark, data_dir), layer)
     return layer[resolution.PERSONS]

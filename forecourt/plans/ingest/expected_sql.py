@@ -1,6 +1,8 @@
 """The results of the ingest jobs in DuckDB's SQL, for the tests to compare with."""
 
-FEED = "id, auto, gasoline_consumption, price, sale_date, person_name, phone, discount, brand_origin"
+FEED = (
+    "id, auto, gasoline_consumption, price, sale_date, person_name, phone, discount, brand_origin"
+)
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)"

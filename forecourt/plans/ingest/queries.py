@@ -3,28 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.ingest import staging
-from forecourt.sources.folder import TableFolder
 from forecourt.sources.layer import Layer
+from forecourt.sources.stored import open_tables
 from forecourt.tables import FEED_COLUMNS
 
 
 def csv_to_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered files into a typed staging table, each whole or not at all."""
     layer = Layer(spark, output)
-    staging.stage_files(TableFolder(spark, data_dir)["csv_lines"], layer)
+    staging.stage_files(open_tables(spark, data_dir)["csv_lines"], layer)
     return layer["raw_sales"].select(*FEED_COLUMNS)
 
 
 def csv_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every delivered line that keeps its file from loading, with the reason."""
     layer = Layer(spark, output)
-    staging.report_faulty_lines(TableFolder(spark, data_dir)["csv_lines"], layer)
+    staging.report_faulty_lines(open_tables(spark, data_dir)["csv_lines"], layer)
     return layer[staging.BAD_LINES].drop("line_text")
 
 
 def staging_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new sales and corrections into the staging table; tell what became of each id."""
-    tables, layer = TableFolder(spark, data_dir), Layer(spark, output)
+    tables, layer = open_tables(spark, data_dir), Layer(spark, output)
     staging.upsert_lines(tables["csv_lines"], tables["raw_sales"], layer)
     actions = layer[staging.CHANGES].select("id", "action")
     merged = layer["raw_sales"].select(*FEED_COLUMNS)

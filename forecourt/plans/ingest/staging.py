@@ -12,6 +12,7 @@ from forecourt.operators.joins import lookup, narrow_to
 from forecourt.plans.ingest.records import faulty_lines, file_faults, sort_out_lines
 from forecourt.sources.csv_files import read_csv_lines
 from forecourt.sources.layer import Layer
+from forecourt.sources.scratch import checkpoint
 from forecourt.tables import FEED_COLUMNS, RAW_SALES
 
 REJECTED_FILES = "rejected_files"
@@ -32,10 +33,12 @@ def stage_files(delivery: Delivery, layer: Layer) -> None:
     faults = layer.replace(REJECTED_FILES, file_faults(records, bad_lines))
     sound = lookup(records, faults.select("file_name").distinct(), "file_name", "left_anti")
     new = as_staged(first_per_key(sound.drop("file_name"), ["id"], "line_id"))
-    if RAW_SALES.name in layer:
+    is_first_run = RAW_SALES.name not in layer
+    if not is_first_run:
         stored_ids = narrow_to(layer[RAW_SALES.name].select("id"), sound.select("id"))
-        new = new.join(stored_ids, "id", "left_anti")
-    layer.append(RAW_SALES.name, new)
+        new = checkpoint(new.join(stored_ids, "id", "left_anti"))
+    if is_first_run or not new.isEmpty():
+        layer.append(RAW_SALES.name, new)
     layer.publish()
 
 

@@ -7,46 +7,46 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.groups import stack
 from forecourt.plans.integrity import audits, deletes, duplicates
-from forecourt.sources.folder import TableFolder
 from forecourt.sources.layer import Layer
+from forecourt.sources.stored import open_tables
 from forecourt.tables import BRIDGE_CARS, BRIDGE_TABLES, COLORS, SNOWFLAKE_TABLES, WAREHOUSE_TABLES
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find null and repeated primary keys in both warehouses."""
-    return audits.primary_key_faults(TableFolder(spark, data_dir), WAREHOUSE_TABLES)
+    return audits.primary_key_faults(open_tables(spark, data_dir), WAREHOUSE_TABLES)
 
 
 def audit_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated names and natural keys in the dimensions of both warehouses."""
-    return audits.repeated_natural_keys(TableFolder(spark, data_dir), WAREHOUSE_TABLES)
+    return audits.repeated_natural_keys(open_tables(spark, data_dir), WAREHOUSE_TABLES)
 
 
 def audit_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every required column of both warehouses."""
-    return audits.missing_required_values(TableFolder(spark, data_dir), WAREHOUSE_TABLES)
+    return audits.missing_required_values(open_tables(spark, data_dir), WAREHOUSE_TABLES)
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find references to rows that don't exist, in both warehouses."""
-    return audits.dangling_references(TableFolder(spark, data_dir), WAREHOUSE_TABLES)
+    return audits.dangling_references(open_tables(spark, data_dir), WAREHOUSE_TABLES)
 
 
 def audit_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find texts that are longer than their column allows, in both warehouses."""
-    return audits.overlong_values(TableFolder(spark, data_dir), WAREHOUSE_TABLES)
+    return audits.overlong_values(open_tables(spark, data_dir), WAREHOUSE_TABLES)
 
 
 def delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each dimension row what blocks its deletion and what would be deleted with it."""
-    return deletes.deletion_outlook(TableFolder(spark, data_dir), WAREHOUSE_TABLES)
+    return deletes.deletion_outlook(open_tables(spark, data_dir), WAREHOUSE_TABLES)
 
 
 def delete_colors_cascade(
     spark: SparkSession, data_dir: str, output: str | None = None, color_name: str = " red"
 ) -> DataFrame:
     """Delete a colour from the bridge warehouse; return the car/colour rows that remain."""
-    tables, layer = TableFolder(spark, data_dir), Layer(spark, output)
+    tables, layer = open_tables(spark, data_dir), Layer(spark, output)
     deletes.delete_rows(tables, BRIDGE_TABLES, COLORS, F.col("color_name") == color_name, layer)
     return layer["bridge_car_colors"]
 
@@ -58,7 +58,7 @@ def delete_cars_guarded(
     below_price: Decimal = Decimal(15000),
 ) -> DataFrame:
     """Retire the cheap cars that were never sold, with their colours; return each car's fate."""
-    tables, layer = TableFolder(spark, data_dir), Layer(spark, output)
+    tables, layer = open_tables(spark, data_dir), Layer(spark, output)
     deletes.delete_rows(tables, BRIDGE_TABLES, BRIDGE_CARS, F.col("price") < below_price, layer)
     cascaded = F.when(F.col("status") == "deleted", F.col("cascading_rows")).otherwise(0)
     return layer[deletes.DELETIONS].select(
@@ -72,7 +72,7 @@ def delete_cars_guarded(
 def purge_orphans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove the snowflake's orphans and all that depends on them; list the removed rows."""
     layer = Layer(spark, output)
-    deletes.purge_orphans(TableFolder(spark, data_dir), SNOWFLAKE_TABLES, layer)
+    deletes.purge_orphans(open_tables(spark, data_dir), SNOWFLAKE_TABLES, layer)
     removed = {
         table.name: layer[deletes.removed_from(table)].select(
             F.col(table.id_column).alias("row_id"), "cause"
@@ -87,5 +87,5 @@ def repair_rerun_duplicates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the models and customers that are stored twice; return each sale's new ids."""
-    sales = duplicates.merge_rerun_duplicates(TableFolder(spark, data_dir), Layer(spark, output))
+    sales = duplicates.merge_rerun_duplicates(open_tables(spark, data_dir), Layer(spark, output))
     return sales.select("sale_id", "model_id", "customer_id", "changed")

@@ -1,23 +1,49 @@
 """The check that a load's new rows pass before they are published.
 
-Only the new rows are judged, so faults that a warehouse already holds don't block it. All keys
-and references are checked in one aggregation, which counts how often each value is stored,
-added and referred to, instead of in one join per constraint.
+Only the new rows are judged, so faults that a warehouse already holds don't block it. Instead of
+one join per constraint, one aggregation counts how often each key is stored, added and referred
+to, for all tables at once.
 """
 
 from collections.abc import Iterator, Sequence
+from enum import IntEnum
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.errors import ConstraintViolation
 from forecourt.functions.text import stored_length
-from forecourt.operators.constraints import breaks_any
+from forecourt.operators.concurrency import concurrently
+from forecourt.operators.constraints import any_null, breaks_any
 from forecourt.operators.groups import union_all
 from forecourt.operators.joins import narrow_to
 from forecourt.tables import Table, Tables, children_of
 
-_STORED, _ADDED, _REFERRED = range(3)
+
+class _Role(IntEnum):
+    STORED = 0
+    ADDED = 1
+    REFERRED = 2
+
+
+class _UniqueKey(NamedTuple):
+    table: Table
+    columns: tuple[str, ...]
+
+    @property
+    def name(self) -> str:
+        return f"{self.table.name}.{'+'.join(self.columns)}"
+
+    @property
+    def is_id(self) -> bool:
+        return self.columns == self.table.key and len(self.columns) == 1
+
+    def value(self) -> Column:
+        """An id as it is and any other key as text; null if the key holds a null."""
+        if self.is_id:
+            return F.col(self.table.id_column)
+        return F.when(~any_null(self.columns), F.to_json(F.struct(*self.columns)))
 
 
 def require_valid(design: Sequence[Table], added: Tables, stored: Tables) -> None:
@@ -30,83 +56,65 @@ def require_valid(design: Sequence[Table], added: Tables, stored: Tables) -> Non
 
 def find_violations(design: Sequence[Table], added: Tables, stored: Tables) -> dict[str, int]:
     """The rules that adding ``added`` to ``stored`` would break, with the number of cases."""
-    changed = [table for table in design if table.name in added]
-    ids = [(table, table.key) for table in design if len(table.key) == 1]
-    combinations = [(table, table.key) for table in changed if len(table.key) > 1]
-    combinations += [(table, table.natural_key) for table in changed if table.natural_key]
-
-    faults = [_row_faults(table, added[table.name]) for table in changed]
-    faults += _key_faults(ids, design, added, stored)
-    faults += _key_faults(combinations, design, added, stored)
-    return dict(union_all(faults).groupBy("rule").count().collect())
-
-
-def _row_faults(table: Table, rows: DataFrame) -> DataFrame:
-    rules = {
-        f"{table.name}.{column} is null": F.isnull(column)
-        for column in (*table.key, *table.required_columns)
-    }
-    for column, limit in table.max_lengths.items():
-        rules[f"{table.name}.{column} is too long"] = stored_length(column) > limit
-    return _one_row_per_fault(rows, rules)
-
-
-def _key_faults(
-    keys: list[tuple[Table, tuple[str, ...]]],
-    design: Sequence[Table],
-    added: Tables,
-    stored: Tables,
-) -> list[DataFrame]:
-    uses = [
-        values.select(F.lit(number), _as_value(table, columns), F.lit(role))
-        for number, (table, columns) in enumerate(keys)
-        for role, values in _uses(table, columns, design, added, stored)
+    keys = [
+        _UniqueKey(table, columns)
+        for table in design
+        for columns in (table.key, table.natural_key)
+        if columns
     ]
-    if not uses:
-        return []
-    role = F.col("role")
-    counted = (
-        union_all(use.toDF("key", "value", "role") for use in uses)
-        .groupBy("key", "value")
-        .agg(
-            F.count_if(role != _REFERRED).alias("holders"),
-            F.bool_or(role == _ADDED).alias("is_added"),
-        )
+    in_rows, in_ids, in_other_keys = concurrently(
+        lambda: _row_violations([table for table in design if table.name in added], added),
+        lambda: _key_violations([key for key in keys if key.is_id], design, added, stored),
+        lambda: _key_violations([key for key in keys if not key.is_id], design, added, stored),
     )
-    rules = {
-        "is repeated": (F.col("holders") > 1) & F.col("is_added"),
-        "is referred to but missing": F.col("holders") == 0,
-    }
-    names = F.lit([f"{table.name}.{'+'.join(columns)}" for table, columns in keys])
-    faults = _one_row_per_fault(counted, rules, "key")
-    return [faults.select(F.concat_ws(" ", names[F.col("key")], "rule").alias("rule"))]
-
-
-def _uses(
-    table: Table, columns: tuple[str, ...], design: Sequence[Table], added: Tables, stored: Tables
-) -> Iterator[tuple[int, DataFrame]]:
-    """The non-null values of one key, by the role in which they occur."""
-    sources = [(_ADDED, table)]
-    if columns == table.key:
-        sources += [(_REFERRED, child) for child, _ in children_of(table, design)]
-    new_uses = [
-        (role, added[source.name].select(*columns).dropna())
-        for role, source in sources
-        if source.name in added
-    ]
-    yield from new_uses
-    if new_uses and table.name in stored:
-        wanted = union_all(values for _, values in new_uses)
-        yield _STORED, narrow_to(stored[table.name].select(*columns).dropna(), wanted)
+    return in_rows | in_ids | in_other_keys
+
 
+def _row_violations(tables: list[Table], added: Tables) -> dict[str, int]:
+    def faults(table: Table) -> DataFrame:
+        never_null = (*table.key, *table.required_columns)
+        rules = {f"{table.name}.{column} is null": F.isnull(column) for column in never_null}
+        for column, limit in table.max_lengths.items():
+            rules[f"{table.name}.{column} is too long"] = stored_length(column) > limit
+        broken = F.array(*(F.when(condition, name) for name, condition in rules.items()))
+        return added[table.name].where(breaks_any(rules)).select(broken.alias("broken"))
 
-def _as_value(table: Table, columns: tuple[str, ...]) -> Column:
-    """An id as it is, and any other key as text, so that the keys of many tables stack."""
-    is_id = columns == table.key and len(columns) == 1
-    return F.col(table.id_column) if is_id else F.to_json(F.struct(*columns))
+    cases = union_all(map(faults, tables)).select(F.explode("broken").alias("rule")).dropna()
+    return dict(cases.groupBy("rule").count().collect())
 
 
-def _one_row_per_fault(rows: DataFrame, rules: dict[str, Column], *kept: str) -> DataFrame:
-    names = F.array(*(F.when(condition, name) for name, condition in rules.items()))
-    faults = rows.where(breaks_any(rules)).select(*kept, F.explode(names).alias("rule"))
-    return faults.dropna(subset="rule")
+def _key_violations(
+    keys: list[_UniqueKey], design: Sequence[Table], added: Tables, stored: Tables
+) -> dict[str, int]:
+    uses = [
+        rows.select(F.lit(number).alias("key"), key.value().alias("value"), _tag(role))
+        for number, key in enumerate(keys)
+        for role, rows in _users(key, design, added, stored)
+    ]
+    if not uses:
+        return {}
+    holders = F.count_if(F.col("role") != _Role.REFERRED.value)
+    is_added = F.bool_or(F.col("role") == _Role.ADDED.value)
+    problem = F.when(holders == 0, "is referred to but missing")
+    problem = problem.when((holders > 1) & is_added, "is repeated")
+    faults = union_all(uses).dropna().groupBy("key", "value").agg(problem.alias("problem")).dropna()
+    counts = faults.groupBy("key", "problem").count().collect()
+    return {f"{keys[number].name} {problem}": count for number, problem, count in counts}
+
+
+def _users(
+    key: _UniqueKey, design: Sequence[Table], added: Tables, stored: Tables
+) -> Iterator[tuple[_Role, DataFrame]]:
+    """The frames in which values of the key occur, with the role that they have there."""
+    tables = [(_Role.ADDED, key.table)]
+    if key.is_id:
+        tables += [(_Role.REFERRED, child) for child, _ in children_of(key.table, design)]
+    new = [(role, added[table.name]) for role, table in tables if table.name in added]
+    yield from new
+    if new and key.table.name in stored:
+        wanted = union_all(rows.select(*key.columns) for _, rows in new)
+        yield _Role.STORED, narrow_to(stored[key.table.name], wanted)
+
+
+def _tag(role: _Role) -> Column:
+    return F.lit(role.value).alias("role")

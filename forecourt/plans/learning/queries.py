@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.learning import car_texts, estimates
-from forecourt.sources.folder import TableFolder
 from forecourt.sources.layer import Layer
+from forecourt.sources.stored import open_tables
 
 
 def predict_sale_price(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn prices from the sales before 2024, and give each later sale an expected price."""
     layer = Layer(spark, output)
-    estimates.predict_prices(TableFolder(spark, data_dir)["raw_sales"], layer)
+    estimates.predict_prices(open_tables(spark, data_dir)["raw_sales"], layer)
     return layer[estimates.ESTIMATES].select("id", "price", "predicted_price")
 
 
@@ -19,12 +19,12 @@ def estimate_consumption(
 ) -> DataFrame:
     """Estimate missing fuel consumptions and, as a test, those stated from 2024 on."""
     layer = Layer(spark, output)
-    estimates.estimate_consumptions(TableFolder(spark, data_dir)["raw_sales"], layer)
+    estimates.estimate_consumptions(open_tables(spark, data_dir)["raw_sales"], layer)
     return layer[estimates.ESTIMATES].drop("basis")
 
 
 def repair_car_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn the real brands, models and colours; return each sale's car text, mended."""
-    raw, layer = TableFolder(spark, data_dir)["raw_sales"], Layer(spark, output)
+    raw, layer = open_tables(spark, data_dir)["raw_sales"], Layer(spark, output)
     car_texts.repair_car_texts(raw, layer)
     return car_texts.with_repairs(raw.select("id", "auto"), layer[car_texts.REPAIRS])

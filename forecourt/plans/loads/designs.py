@@ -62,20 +62,27 @@ def _add_bridge_dimensions(load: Load, sales: DataFrame) -> DataFrame:
         lambda: add_cars_and_colors(load, sales), lambda: dimensions.add_customers(load, sales)
     )
     keyed = lookup(with_cars, customers, CUSTOMER, keys_like=sales)
-    return add_car_colors(load, keyed.select(*_SALE, "car_id", "new_car"))
+    return _add_car_colors(load, keyed.select(*_SALE, "car_id", "new_car"))
 
 
 def add_cars_and_colors(load: Load, sales: DataFrame) -> DataFrame:
     """Add the labels, cars and colours of the sales, and return the sales with their keys."""
-    summary = dimensions.summarize_cars(sales, *COLOR)
-    cars, colors = concurrently(
-        lambda: dimensions.add_cars(load, sales, summary),
-        lambda: dimensions.add_colors(load, summary),
+
+    def add_labels_and_colors() -> list[DataFrame]:
+        summary = dimensions.summarize_cars(sales, *COLOR)
+        return concurrently(
+            lambda: dimensions.add_labels(load, summary),
+            lambda: dimensions.add_colors(load, summary),
+        )
+
+    (labels, colors), cars = concurrently(
+        add_labels_and_colors, lambda: dimensions.key_cars(load, sales)
     )
+    dimensions.add_cars(load, cars, labels)
     return lookup(lookup(sales, colors, COLOR), cars, CAR, nulls_equal=True, keys_like=sales)
 
 
-def add_car_colors(load: Load, keyed: DataFrame) -> DataFrame:
+def _add_car_colors(load: Load, keyed: DataFrame) -> DataFrame:
     """Add each missing car/colour pair once; return the keyed sales with ``new_pair``."""
     pair = list(BRIDGE_CAR_COLORS.key)
     keyed = checkpoint(keyed)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.concurrency import concurrently
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, narrow_to
 from forecourt.operators.keys import key_members
+from forecourt.operators.sizes import gather_if_tiny
 from forecourt.plans.loads.load import Load
 from forecourt.sources.scratch import materialize
 from forecourt.tables import (
@@ -72,30 +73,40 @@ def add_models(load: Load, sales: DataFrame) -> DataFrame:
     return models.withColumnRenamed("is_new", "new_model")
 
 
-def add_cars(load: Load, sales: DataFrame, summary: DataFrame) -> DataFrame:
-    """Adds labels and cars; returns ``CAR``, ``car_id`` and ``new_car``.
+def add_labels(load: Load, sales: DataFrame) -> DataFrame:
+    """Returns each label as ``brand_name``, with its ``brand_id``."""
+    labels = _members(load, BRIDGE_BRANDS, sales.select("brand_name"))
+    origins = _first_origins(sales, "origin")
+    load.add(BRIDGE_BRANDS, labels.where("is_new").join(origins, "brand_name"))
+    return labels.drop("is_new")
+
 
-    The labels are taken from ``summary``, made of the same sales by ``summarize_cars``.
+def key_cars(load: Load, sales: DataFrame) -> DataFrame:
+    """Returns ``CAR``, ``car_id`` and ``new_car``, for ``add_cars``.
+
+    There are nearly as many cars as sales, so this step is apart and needn't wait for the labels.
     """
-    labels, cars = concurrently(
-        lambda: _members(load, BRIDGE_BRANDS, summary.select("brand_name")),
-        lambda: _members(load, BRIDGE_CARS, sales.select(CAR), named_by=BRIDGE_BRANDS),
-    )
-    origins = _first_origins(summary, "origin")
-    load.add(BRIDGE_BRANDS, labels.where("is_new").join(origins, "brand_name"))
-    load.add(BRIDGE_CARS, lookup(cars.where("is_new"), labels, "brand_name"))
+    cars = _members(load, BRIDGE_CARS, sales.select(CAR), named_by=BRIDGE_BRANDS)
     return cars.withColumnRenamed("is_new", "new_car")
 
 
+def add_cars(load: Load, cars: DataFrame, labels: DataFrame) -> None:
+    """Add the new ones of the keyed cars, each referring to its label."""
+    load.add(BRIDGE_CARS, lookup(cars.where("new_car"), labels, "brand_name"))
+
+
 def _members(
     load: Load, table: Table, wanted: DataFrame, named_by: Table | None = None
 ) -> DataFrame:
     """Key ``wanted`` against a stored table, whose brand names are in the table ``named_by``."""
     stored = load.stored.get(table.name)
-    if stored is not None and named_by is not None:
-        stored = lookup(stored, load.stored[named_by.name], "brand_id")
+    if stored is not None:
+        stored = narrow_to(stored, wanted.drop("brand_name") if named_by else wanted)
+        if named_by:
+            stored = lookup(stored, load.stored[named_by.name], "brand_id")
     return key_members(wanted, table.id_column, stored, load.next_key(table))
 
 
 def _first_origins(sales: DataFrame, column: str) -> DataFrame:
-    return sales.groupBy("brand_name").agg(F.min_by("brand_origin", "id").alias(column))
+    by_brand = gather_if_tiny(sales).groupBy("brand_name")
+    return by_brand.agg(F.min_by("brand_origin", "id").alias(column))

@@ -1,9 +1,11 @@
 """The whole job in one call: CSV files to staging, warehouse and reports."""
 
+from forecourt.functions.money import DiscountUnit
 from forecourt.plans.ingest.staging import Delivery, stage_files
 from forecourt.plans.loads import warehouse
 from forecourt.plans.loads.designs import BRIDGE, SNOWFLAKE, Design
 from forecourt.plans.reports import bridge, snowflake
+from forecourt.plans.reports.shared import REPORT_YEAR
 from forecourt.sources.layer import Layer
 from forecourt.tables import RAW_SALES
 
@@ -12,14 +14,23 @@ WAREHOUSE_LAYER = "car_shop"
 REPORT_LAYER = "reports"
 
 _REPORTS = {SNOWFLAKE: snowflake.standard_reports, BRIDGE: bridge.standard_reports}
+_USUAL_UNITS = {SNOWFLAKE: DiscountUnit.FRACTION, BRIDGE: DiscountUnit.PERCENT}
 
 
-def run_end_to_end(delivery: Delivery, design: Design, root: Layer) -> Layer:
+def run_end_to_end(
+    delivery: Delivery,
+    design: Design,
+    root: Layer,
+    unit: DiscountUnit | None = None,
+    year: int = REPORT_YEAR,
+) -> Layer:
     """Stage a delivery, normalise all that is staged, and write the six standard reports.
 
     Each step publishes to its own subfolder of ``root``, noting what it was built from. A run
     that follows a stop therefore redoes only the steps that are missing or out of date.
-    Returns the layer of the reports.
+
+    Without a ``unit``, the snowflake's reports read discounts as fractions and the bridge's as
+    percents. Returns the layer of the reports.
     """
     staging = root.child(STAGING_LAYER)
     stage_files(delivery, staging)
@@ -30,7 +41,9 @@ def run_end_to_end(delivery: Delivery, design: Design, root: Layer) -> Layer:
         warehouse.plan_rebuild(staging[RAW_SALES.name], design, shop).publish(built_from=staged)
 
     reports = root.child(REPORT_LAYER)
-    if reports.marks.get("built_from") != shop.version:
-        reports.replace_all(_REPORTS[design](shop))
-        reports.publish(built_from=shop.version)
+    unit = unit or _USUAL_UNITS[design]
+    request = f"{shop.version}:{unit.value}:{year}"
+    if reports.marks.get("built_from") != request:
+        reports.replace_all(_REPORTS[design](shop, unit, year))
+        reports.publish(built_from=request)
     return reports

@@ -12,6 +12,7 @@ from forecourt.operators.concurrency import concurrently
 from forecourt.operators.constraints import broken_rules
 from forecourt.operators.joins import lookup
 from forecourt.operators.keys import assign_keys
+from forecourt.operators.sizes import gather_if_tiny
 from forecourt.plans.loads.load import QUARANTINE, Load
 from forecourt.sources.layer import Layer
 from forecourt.sources.scratch import checkpoint, materialize
@@ -109,7 +110,7 @@ def _only_colors(bridge: Tables) -> DataFrame:
 
 
 def _number_dimensions(sales: DataFrame) -> list[DataFrame]:
-    models = materialize(sales.select(_MODEL).distinct())
+    models = gather_if_tiny(materialize(sales.select(_MODEL).distinct()))
 
     def numbered(key: str, columns: list[str]) -> DataFrame:
         return assign_keys(models.select(columns).distinct(), key, columns)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.concurrency import concurrently
 from forecourt.plans.loads import designs, dimensions
-from forecourt.plans.loads.dimensions import CAR, CUSTOMER, MODEL
+from forecourt.plans.loads.dimensions import CAR, CUSTOMER
 from forecourt.plans.loads.load import Load
 from forecourt.plans.loads.screening import screen, with_bridge_names, with_snowflake_names
 from forecourt.sources.layer import Layer
@@ -35,7 +35,7 @@ def load_models(raw: DataFrame, layer: Layer) -> None:
     accepted, rejected = screen(with_snowflake_names(raw), _MODEL_RULES)
     summary = dimensions.summarize_cars(accepted, "model_name", "gasoline_consumption")
     dimensions.add_models(load, summary)
-    load.attach(LEFT_OUT, _left_out(rejected, *MODEL, "brand_origin"))
+    load.attach(LEFT_OUT, _left_out(rejected, "auto", "gasoline_consumption", "brand_origin"))
     load.publish()
 
 
@@ -43,8 +43,13 @@ def load_cars(raw: DataFrame, layer: Layer) -> None:
     """Publish the bridge's labels and cars, numbered by label, consumption and price."""
     load = Load.from_scratch(layer, (BRIDGE_BRANDS, BRIDGE_CARS))
     accepted, rejected = screen(with_bridge_names(raw), _CAR_RULES)
-    dimensions.add_cars(load, accepted, dimensions.summarize_cars(accepted))
-    load.attach(LEFT_OUT, _left_out(rejected, *CAR, "brand_origin"))
+    cars, labels = concurrently(
+        lambda: dimensions.key_cars(load, accepted),
+        lambda: dimensions.add_labels(load, dimensions.summarize_cars(accepted)),
+    )
+    dimensions.add_cars(load, cars, labels)
+    left_out = _left_out(rejected, "auto", "gasoline_consumption", "price", "brand_origin")
+    load.attach(LEFT_OUT, left_out)
     load.publish()
 
 
@@ -72,13 +77,10 @@ def load_car_colors(raw: DataFrame, layer: Layer) -> DataFrame:
     design = (BRIDGE_BRANDS, BRIDGE_CARS, COLORS, BRIDGE_CAR_COLORS)
     load = Load.from_scratch(layer, [table.without_length_limits() for table in design])
     sales = with_bridge_names(raw.dropna(subset=["auto", "price"]))
-    keyed = designs.add_cars_and_colors(load, sales).select(*BRIDGE_CAR_COLORS.key)
-    pairs = designs.add_car_colors(load, keyed).groupBy(*BRIDGE_CAR_COLORS.key).count()
+    keyed = designs.add_cars_and_colors(load, sales)
+    load.add(BRIDGE_CAR_COLORS, keyed.select(*BRIDGE_CAR_COLORS.key).distinct())
     load.publish()
-
-    for parent in (COLORS, BRIDGE_CARS, BRIDGE_BRANDS):
-        pairs = lookup(pairs, layer[parent.name], parent.id_column)
-    return pairs.select(*CAR, "color_name", F.col("count").alias("sales"))
+    return sales.groupBy(*CAR, "color_name").agg(F.count("*").alias("sales"))
 
 
 def _publish_customers(raw: DataFrame, load: Load) -> None:

@@ -11,8 +11,8 @@ from forecourt.plans.loads.dimensions import CUSTOMER, MODEL
 from forecourt.plans.loads.end_to_end import run_end_to_end
 from forecourt.plans.loads.load import QUARANTINE
 from forecourt.plans.reports.flat import with_parents
-from forecourt.sources.folder import TableFolder
 from forecourt.sources.layer import Layer
+from forecourt.sources.stored import open_tables
 from forecourt.tables import BRIDGE_CARS, BRIDGE_SALES, SNOW_MODELS, SNOW_SALES
 
 
@@ -20,13 +20,13 @@ def snowflake_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Go from CSV lines to the snowflake and its reports; return prices by brand and year."""
-    lines = TableFolder(spark, data_dir)["csv_lines"]
+    lines = open_tables(spark, data_dir)["csv_lines"]
     return _brand_year_report(run_end_to_end(lines, SNOWFLAKE, Layer(spark, output)))
 
 
 def bridge_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from CSV lines to the bridge and its reports; return prices by label and year."""
-    lines = TableFolder(spark, data_dir)["csv_lines"]
+    lines = open_tables(spark, data_dir)["csv_lines"]
     return _brand_year_report(run_end_to_end(lines, BRIDGE, Layer(spark, output)))
 
 
@@ -135,7 +135,7 @@ def car_color_pairs(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def merge_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the feed's new buyers to a copy of the stored customers, continuing their keys."""
-    tables, layer = TableFolder(spark, data_dir), Layer(spark, output)
+    tables, layer = open_tables(spark, data_dir), Layer(spark, output)
     first_new_id = partial_loads.merge_customers(tables["raw_sales"], layer, seed=tables)
     return layer["shop_customers"].withColumn("is_new", F.col("customer_id") >= first_new_id)
 
@@ -145,7 +145,7 @@ def migrate_bridge_to_snowflake(
 ) -> DataFrame:
     """Convert the stored bridge to a snowflake, moving price and colour to the sale."""
     layer = Layer(spark, output)
-    migration.migrate_to_snowflake(TableFolder(spark, data_dir), layer)
+    migration.migrate_to_snowflake(open_tables(spark, data_dir), layer)
     sales = with_parents(layer, SNOW_SALES, via=["model_id", "brand_id", "country_id"])
     model = ["brand_name", "model_name", "country_name", "gasoline_consumption"]
     sale = ["color_id", "customer_id", "price", "sale_date", "discount"]
@@ -153,7 +153,7 @@ def migrate_bridge_to_snowflake(
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir)["raw_sales"]
+    return open_tables(spark, data_dir)["raw_sales"]
 
 
 def _brand_year_report(reports: Layer) -> DataFrame:
@@ -161,6 +161,6 @@ def _brand_year_report(reports: Layer) -> DataFrame:
 
 
 def _append(spark: SparkSession, data_dir: str, design: Design, output: str | None) -> DataFrame:
-    tables, layer = TableFolder(spark, data_dir), Layer(spark, output)
+    tables, layer = open_tables(spark, data_dir), Layer(spark, output)
     warehouse.append(tables["raw_sales"], design, layer, seed=tables)
     return layer[warehouse.APPEND_LOG].join(layer[design.sales.name], "sale_id")

@@ -47,7 +47,7 @@ BRIDGE_RULES = SNOWFLAKE_RULES - {"long_model"}
 
 
 class Screened(NamedTuple):
-    """Each screened row is in one of the two; the rejected ones carry their ``reasons``."""
+    """Each screened row is in one of the two; rejected ones are as staged, plus ``reasons``."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -85,11 +85,12 @@ def conflicting_brands(sales: DataFrame) -> DataFrame:
 def screen(sales: DataFrame, rules: Collection[str]) -> Screened:
     """Part the sales, which carry the names of their car, by whether they keep all ``rules``."""
     conditions = row_conditions(rules)
-    accepted, flagged = sales.where(~breaks_any(conditions)), sales
+    accepted = sales.where(~breaks_any(conditions))
+    flagged = sales.withColumns(conditions).drop("model_name", "color_name")
     if ORIGIN_CONFLICT in rules:
         conflicts = materialize(conflicting_brands(sales)).withColumn(ORIGIN_CONFLICT, F.lit(True))
         accepted = lookup(accepted, conflicts, "brand_name", "left_anti")
-        flagged = lookup(sales, conflicts, "brand_name", "left")
-        conditions[ORIGIN_CONFLICT] = F.col(ORIGIN_CONFLICT)
-    reasons = broken_rules(conditions).alias("reasons")
-    return Screened(accepted, flagged.where(breaks_any(conditions)).select(*sales.columns, reasons))
+        flagged = lookup(flagged, conflicts, "brand_name", "left")
+    flags = {rule: F.col(rule) for rule in sorted(rules)}
+    rejected = flagged.where(breaks_any(flags)).withColumn("reasons", broken_rules(flags))
+    return Screened(accepted, rejected.drop("brand_name", *flags))

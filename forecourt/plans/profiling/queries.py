@@ -3,74 +3,74 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.profiling import discounts, feed, partial_matches, sketches
-from forecourt.sources.folder import TableFolder
+from forecourt.sources.stored import open_tables
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each feed column's nulls, values and length, to choose types and constraints."""
-    return feed.column_profile(TableFolder(spark, data_dir)["raw_sales"])
+    return feed.column_profile(open_tables(spark, data_dir)["raw_sales"])
 
 
 def dependency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the functional dependencies that the normalisation takes for granted."""
-    return feed.dependency_check(TableFolder(spark, data_dir)["raw_sales"])
+    return feed.dependency_check(open_tables(spark, data_dir)["raw_sales"])
 
 
 def origin_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the brands and labels that come with more than one country."""
-    return feed.origin_conflicts(TableFolder(spark, data_dir)["raw_sales"])
+    return feed.origin_conflicts(open_tables(spark, data_dir)["raw_sales"])
 
 
 def double_entered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sales that were entered again under another id."""
-    return feed.double_entries(TableFolder(spark, data_dir)["raw_sales"])
+    return feed.double_entries(open_tables(spark, data_dir)["raw_sales"])
 
 
 def discount_unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per year whether the discounts look like percents or like fractions."""
-    return discounts.discount_units(TableFolder(spark, data_dir)["raw_sales"])
+    return discounts.discount_units(open_tables(spark, data_dir)["raw_sales"])
 
 
 def price_reading_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far revenue differs if the price is read as before or as after discount."""
-    return discounts.price_readings(TableFolder(spark, data_dir)["raw_sales"])
+    return discounts.price_readings(open_tables(spark, data_dir)["raw_sales"])
 
 
 def net_and_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply and undo each sale's discount, read as a percent and as a fraction."""
-    return discounts.net_and_list_prices(TableFolder(spark, data_dir)["raw_sales"])
+    return discounts.net_and_list_prices(open_tables(spark, data_dir)["raw_sales"])
 
 
 def snowflake_partial_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sales each row would become if matched by model name and by phone alone."""
-    return partial_matches.snowflake_fan_out(TableFolder(spark, data_dir)["raw_sales"])
+    return partial_matches.snowflake_fan_out(open_tables(spark, data_dir)["raw_sales"])
 
 
 def bridge_partial_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sales each row would become if matched by price and by buyer name alone."""
-    return partial_matches.bridge_fan_out(TableFolder(spark, data_dir)["raw_sales"])
+    return partial_matches.bridge_fan_out(open_tables(spark, data_dir)["raw_sales"])
 
 
 def car_colors_partial_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the colours each car would wrongly get if they were attached by price alone."""
-    return partial_matches.color_fan_out(TableFolder(spark, data_dir)["raw_sales"])
+    return partial_matches.color_fan_out(open_tables(spark, data_dir)["raw_sales"])
 
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many rows a load would give each dimension."""
-    return sketches.dimension_sizes(TableFolder(spark, data_dir)["raw_sales"])
+    return sketches.dimension_sizes(open_tables(spark, data_dir)["raw_sales"])
 
 
 def approx_buyers_by_brand_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the different buyers per brand and year, and per brand over all years."""
-    return sketches.buyers_by_brand_year(TableFolder(spark, data_dir))
+    return sketches.buyers_by_brand_year(open_tables(spark, data_dir))
 
 
 def approx_origin_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 5th, 50th and 95th price percentile per country of origin."""
-    return sketches.origin_price_quantiles(TableFolder(spark, data_dir)["raw_sales"])
+    return sketches.origin_price_quantiles(open_tables(spark, data_dir)["raw_sales"])
 
 
 def approx_heavy_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the buyers, phones and labels that each hold about a percent of the feed or more."""
-    return sketches.heavy_values(TableFolder(spark, data_dir)["raw_sales"])
+    return sketches.heavy_values(open_tables(spark, data_dir)["raw_sales"])

@@ -77,11 +77,14 @@ def origin_price_quantiles(raw: DataFrame) -> DataFrame:
         )
     )
     prices = F.kll_merge_agg_bigint("prices", QUANTILE_SKETCH_SIZE)
-    quantiles = [
-        (F.kll_sketch_get_quantile_bigint(prices, F.lit(q)) / units_per_one).cast(AMOUNT).alias(name)
-        for name, q in QUANTILES.items()
-    ]
-    return sketches.groupBy("brand_origin").agg(F.sum("sales").alias("sales"), *quantiles)
+    quantiles = {
+        name: F.kll_sketch_get_quantile_bigint(prices, F.lit(rank)) / units_per_one
+        for name, rank in QUANTILES.items()
+    }
+    return sketches.groupBy("brand_origin").agg(
+        F.sum("sales").alias("sales"),
+        *(price.cast(AMOUNT).alias(name) for name, price in quantiles.items()),
+    )
 
 
 def heavy_values(raw: DataFrame, min_share: float = 0.0075) -> DataFrame:

@@ -57,9 +57,7 @@ def label_color_range(tables: Tables) -> DataFrame:
     )
 
 
-def standard_reports(
-    tables: Tables, unit: DiscountUnit = DiscountUnit.PERCENT, year: int = REPORT_YEAR
-) -> dict[str, DataFrame]:
+def standard_reports(tables: Tables, unit: DiscountUnit, year: int) -> dict[str, DataFrame]:
     """The six reports that follow each load, by name."""
     return {
         "missing_consumption": shared.missing_consumption(tables["bridge_cars"]),

@@ -144,7 +144,9 @@ WITH favourites AS (
 SELECT customer_id, person_name, count(sale_id) AS purchases,
        CAST(coalesce(sum(price), 0) AS DECIMAL(28, 4)) AS spent,
        min(sale_date) AS first_sale, max(sale_date) AS last_sale, top_brand
-FROM shop_customers LEFT JOIN snow_sales USING (customer_id) LEFT JOIN favourites USING (customer_id)
+FROM shop_customers
+LEFT JOIN snow_sales USING (customer_id)
+LEFT JOIN favourites USING (customer_id)
 GROUP BY customer_id, person_name, top_brand
 """
 

@@ -4,100 +4,100 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.money import DiscountUnit
 from forecourt.plans.reports import bridge, flat, refresh, shared, snowflake
-from forecourt.sources.folder import TableFolder
 from forecourt.sources.layer import Layer
+from forecourt.sources.stored import open_tables
 
 
 def snowflake_missing_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the percentage of models that have no fuel consumption."""
-    return shared.missing_consumption(TableFolder(spark, data_dir)["snow_models"])
+    return shared.missing_consumption(open_tables(spark, data_dir)["snow_models"])
 
 
 def bridge_missing_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the percentage of cars that have no fuel consumption."""
-    return shared.missing_consumption(TableFolder(spark, data_dir)["bridge_cars"])
+    return shared.missing_consumption(open_tables(spark, data_dir)["bridge_cars"])
 
 
 def snowflake_brand_year_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the mean sale price per brand and year."""
-    return snowflake.brand_year_price(TableFolder(spark, data_dir))
+    return snowflake.brand_year_price(open_tables(spark, data_dir))
 
 
 def bridge_brand_year_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the mean price, less a discount in percent, per label and year."""
-    return bridge.brand_year_price(TableFolder(spark, data_dir), DiscountUnit.PERCENT)
+    return bridge.brand_year_price(open_tables(spark, data_dir), DiscountUnit.PERCENT)
 
 
 def snowflake_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the mean sale price for each month of 2022."""
-    return snowflake.monthly_price(TableFolder(spark, data_dir))
+    return snowflake.monthly_price(open_tables(spark, data_dir))
 
 
 def bridge_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the mean price, less a discount in percent, for each month of 2022."""
-    return bridge.monthly_price(TableFolder(spark, data_dir), DiscountUnit.PERCENT)
+    return bridge.monthly_price(open_tables(spark, data_dir), DiscountUnit.PERCENT)
 
 
 def snowflake_customer_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the brand and model of every car that each person bought; namesakes merge."""
-    return shared.car_lists(snowflake.purchases(TableFolder(spark, data_dir)))
+    return shared.car_lists(snowflake.purchases(open_tables(spark, data_dir)))
 
 
 def bridge_customer_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the label of every car that each person bought; namesakes merge."""
-    return shared.car_lists(bridge.purchases(TableFolder(spark, data_dir)))
+    return shared.car_lists(bridge.purchases(open_tables(spark, data_dir)))
 
 
 def customer_car_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each person bought each model: the car list in a form that any fleet fits."""
-    return shared.car_counts(snowflake.purchases(TableFolder(spark, data_dir)))
+    return shared.car_counts(snowflake.purchases(open_tables(spark, data_dir)))
 
 
 def snowflake_origin_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the range of prices before discount per country, reading discounts as fractions."""
-    report = snowflake.origin_price_range(TableFolder(spark, data_dir), DiscountUnit.FRACTION)
+    report = snowflake.origin_price_range(open_tables(spark, data_dir), DiscountUnit.FRACTION)
     return report.drop("skipped_sales")
 
 
 def snowflake_origin_price_range_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the range of prices before discount per country, reading discounts as percents."""
-    return snowflake.origin_price_range(TableFolder(spark, data_dir), DiscountUnit.PERCENT)
+    return snowflake.origin_price_range(open_tables(spark, data_dir), DiscountUnit.PERCENT)
 
 
 def bridge_origin_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the highest and lowest car price per country of origin."""
-    return bridge.origin_price_range(TableFolder(spark, data_dir))
+    return bridge.origin_price_range(open_tables(spark, data_dir))
 
 
 def customers_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customers from the USA, taken as those whose phone starts with +1."""
-    return shared.customers_by_prefix(TableFolder(spark, data_dir)["shop_customers"])
+    return shared.customers_by_prefix(open_tables(spark, data_dir)["shop_customers"])
 
 
 def customers_by_dial_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customers per international dial code, however the code is written."""
-    return shared.customers_by_dial_code(TableFolder(spark, data_dir)["shop_customers"])
+    return shared.customers_by_dial_code(open_tables(spark, data_dir)["shop_customers"])
 
 
 def hierarchy_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales and prices in total and per country, brand and model."""
-    return snowflake.hierarchy_summary(TableFolder(spark, data_dir))
+    return snowflake.hierarchy_summary(open_tables(spark, data_dir))
 
 
 def customer_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each customer's purchases, keeping namesakes apart."""
-    return snowflake.purchase_summary(TableFolder(spark, data_dir))
+    return snowflake.purchase_summary(open_tables(spark, data_dir))
 
 
 def label_color_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the colours in which each label is offered."""
-    return bridge.label_color_range(TableFolder(spark, data_dir))
+    return bridge.label_color_range(open_tables(spark, data_dir))
 
 
 def flatten_snowflake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Join the snowflake back into one table that is shaped like the feed and stored by year."""
     layer = Layer(spark, output)
-    flat.export_flat_sales(TableFolder(spark, data_dir), layer)
+    flat.export_flat_sales(open_tables(spark, data_dir), layer)
     return layer[flat.FLAT_SALES]
 
 
@@ -106,5 +106,5 @@ def refresh_brand_year_price(
 ) -> DataFrame:
     """Keep a stored price report current batch by batch; return the rows each batch revised."""
     layer = Layer(spark, output)
-    refresh.refresh_brand_year_price(TableFolder(spark, data_dir)["raw_sales"], layer)
+    refresh.refresh_brand_year_price(open_tables(spark, data_dir)["raw_sales"], layer)
     return layer[refresh.REVISIONS]

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from forecourt.functions.car_text import brand_of
 from forecourt.functions.money import divide_to_cents
 from forecourt.operators.concurrency import concurrently
+from forecourt.operators.sizes import gather_if_tiny
 from forecourt.plans.reports.shared import sale_year
 from forecourt.plans.reports.snowflake import MEAN_PRICE
 from forecourt.sources.layer import Layer
-from forecourt.sources.scratch import checkpoint
+from forecourt.sources.scratch import materialize
 
 REPORT = "brand_year_price"
 REVISIONS = "revisions"
@@ -21,52 +22,59 @@ REVISIONS = "revisions"
 
 
 def refresh_brand_year_price(raw: DataFrame, layer: Layer) -> None:
-    """Merge the staged sales into the layer's report, one batch per year of loading.
+    """Merge newly staged sales into the layer's report, one batch per year of loading.
 
-    Batches go oldest first, and each is published together with the mark that it is done. A
-    finished batch is passed over, so a run after a stop resumes at the first unfinished one.
+    Batches go oldest first, and each is published with the latest load time in it. Rows up to
+    that time are passed over from then on, so no batch is applied twice and a run that follows a
+    stop resumes at the first unfinished one. All pending batches are added up in a single scan.
     """
-    done = layer.marks.get("load_years", [])
-    pending = checkpoint(batch_totals(raw.where(~F.year("loaded_at").isin(done))))
-    if REPORT not in layer:
-        no_rows = _merged(pending.limit(0), None)
-        layer.declare(REPORT, _as_report(no_rows).schema)
-        layer.declare(REVISIONS, _as_revisions(no_rows).schema)
-    for load_year in sorted(row.load_year for row in pending.select("load_year").distinct().collect()):
-        apply_batch(pending, load_year, layer)
-
-
-def batch_totals(raw: DataFrame) -> DataFrame:
-    """The ``sales`` and their ``price_sum`` per ``load_year``, ``brand_name`` and ``year``."""
+    if merged_up_to := layer.marks.get("merged_up_to"):
+        raw = raw.where(F.col("loaded_at") > F.lit(merged_up_to).cast("timestamp_ntz"))
+    pending = materialize(_batch_totals(raw))
+    no_rows = _merge(pending.limit(0), None)
+    layer.declare(REPORT, _as_report(no_rows).schema)
+    layer.declare(REVISIONS, _as_revisions(no_rows).schema)
+
+    batches = pending.groupBy("load_year").agg(F.max("loaded_at").cast("string"))
+    for load_year, last_load_time in sorted(batches.collect()):
+        _apply_batch(pending.where(F.col("load_year") == load_year), layer)
+        layer.publish(merged_up_to=last_load_time)
+
+
+def _batch_totals(raw: DataFrame) -> DataFrame:
     batch, brand = F.year("loaded_at").alias("load_year"), brand_of("auto").alias("brand_name")
     return (
         raw.dropna(subset=["auto", "price", "sale_date"])
         .groupBy(batch, brand, sale_year())
-        .agg(F.count("*").alias("sales"), F.sum("price").alias("price_sum"))
+        .agg(
+            F.count("*").alias("sales"),
+            F.sum("price").alias("price_sum"),
+            F.max("loaded_at").alias("loaded_at"),
+        )
     )
 
 
-def apply_batch(totals: DataFrame, load_year: int, layer: Layer) -> None:
-    """Merge one load year of ``batch_totals`` into the report, unless that has been done."""
-    done = layer.marks.get("load_years", [])
-    if load_year in done:
-        return
-    merged = _merged(totals.where(F.col("load_year") == load_year), layer.get(REPORT))
+def _apply_batch(batch: DataFrame, layer: Layer) -> None:
+    merged = _merge(batch, layer[REPORT])
     concurrently(
         lambda: layer.replace(REPORT, _as_report(merged)),
         lambda: layer.append(REVISIONS, _as_revisions(merged)),
     )
-    layer.publish(load_years=[*done, load_year])
 
 
-def _merged(batch: DataFrame, report: DataFrame | None) -> DataFrame:
+def _merge(batch: DataFrame, report: DataFrame | None) -> DataFrame:
     totals = batch.withColumn("batch_sales", F.col("sales"))
     if report is not None:
-        totals = totals.unionByName(report.drop("price_avg"), allowMissingColumns=True)
-    return totals.groupBy("brand_name", "year").agg(
-        F.max("load_year").alias("load_year"),
-        *(F.sum(column).alias(column) for column in ("batch_sales", "sales", "price_sum")),
-        divide_to_cents(F.sum("price_sum"), F.sum("sales")).cast(MEAN_PRICE).alias("price_avg"),
+        totals = totals.unionByName(report, allowMissingColumns=True)
+    mean = divide_to_cents(F.sum("price_sum"), F.sum("sales"))
+    return (
+        gather_if_tiny(totals)
+        .groupBy("brand_name", "year")
+        .agg(
+            F.max("load_year").alias("load_year"),
+            *(F.sum(column).alias(column) for column in ("batch_sales", "sales", "price_sum")),
+            mean.cast(MEAN_PRICE).alias("price_avg"),
+        )
     )
 
 

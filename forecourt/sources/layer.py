@@ -83,7 +83,7 @@ class Layer(Mapping[str, DataFrame]):
         return Layer(self.spark, f"{self.path}/{name}")
 
     def revision(self, name: str) -> str:
-        """A token that changes whenever the table gets rows or is replaced."""
+        """A token that changes whenever the table is written to."""
         listing = self._tables[name]
         return "+".join(listing.parts[-1:] + listing.patches[-1:])
 
@@ -105,11 +105,8 @@ class Layer(Mapping[str, DataFrame]):
         """Add ``rows`` to the table, which need not exist, and return them as written."""
         self.declare(name, rows.schema)
         part = self._write(name, rows.to(self._schema(name)))
-        written = self._read(name, [part])
-        parts = self._tables[name].parts
-        if not parts or not written.isEmpty():
-            parts.append(part)
-        return written
+        self._tables[name].parts.append(part)
+        return self._read(name, [part])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows``, each in place of the stored row with its non-null ``key``, if any.

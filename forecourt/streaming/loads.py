@@ -53,6 +53,7 @@ def load_snowflake(raw: DataFrame) -> StreamJob:
 
     A batch's sales and their dimension rows are published together. A brand can't be refused
     for what comes later, so it keeps its first origin and others go to ``origin_conflicts``.
+    Staged ids must be unique: a batch that repeats one stops the stream and publishes nothing.
     """
 
     def apply_batch(batch: DataFrame, layer: Layer) -> None:

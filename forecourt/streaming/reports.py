@@ -11,7 +11,7 @@ from forecourt.plans.reports import snowflake
 from forecourt.plans.reports.bridge import MEAN_NET_PRICE
 from forecourt.plans.reports.shared import sale_month, sale_year
 from forecourt.sources.layer import Layer
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import checkpoint
 from forecourt.streaming.runner import StreamJob, first_arrivals
 from forecourt.tables import Tables
 
@@ -42,7 +42,7 @@ def monthly_price(sales: DataFrame, cars: DataFrame, unit: DiscountUnit) -> Stre
 
     def apply_batch(new_sales: DataFrame, layer: Layer) -> None:
         scaled_price = F.col("price") * (unit.whole - F.col("discount"))
-        totals = lookup(materialize(new_sales), cars.select("car_id", "price"), "car_id").select(
+        totals = lookup(checkpoint(new_sales), cars.select("car_id", "price"), "car_id").select(
             sale_year(),
             sale_month(),
             F.lit(1).alias("sales"),
