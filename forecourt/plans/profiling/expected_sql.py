@@ -1,8 +1,9 @@
-"""The results of the exact profiles in DuckDB's SQL, for the tests to compare with."""
+"""The profiles, and the exact figures behind the estimates, in DuckDB's SQL for the tests."""
 
 from forecourt.plans.ingest.expected_sql import FEED
 from forecourt.plans.loads.expected_sql import BRAND, PARSE_AUTO
 from forecourt.plans.reports.expected_sql import (
+    BRANDED_SALES,
     MEAN_NET_PRICE,
     MEAN_PRICE,
     WIDE_PRICE,
@@ -145,3 +146,37 @@ SELECT DISTINCT label AS brand_name, gasoline_consumption, price,
 FROM sales
 WHERE auto IS NOT NULL AND price IS NOT NULL
 """
+
+EXACT_DIMENSION_SIZES = f"""
+WITH {PARSED_SALES}
+UNPIVOT (
+    SELECT count(DISTINCT [brand_origin]) AS countries,
+           count(DISTINCT (brand, brand_origin)) AS brands,
+           count(DISTINCT (brand, model, gasoline_consumption)) AS models,
+           count(DISTINCT color) AS colors,
+           count(DISTINCT (person_name, phone)) AS customers,
+           count(DISTINCT (label, brand_origin)) AS labels,
+           count(DISTINCT (label, gasoline_consumption, price)) AS cars,
+           count(DISTINCT (label, gasoline_consumption, price, color)) AS car_colors
+    FROM sales
+    WHERE auto IS NOT NULL
+) ON COLUMNS(*)
+"""
+
+EXACT_BUYERS = f"""
+SELECT brand_name, year, count(*) AS sales, count(DISTINCT customer_id) AS buyers
+FROM (SELECT brand_name, {YEAR}, customer_id FROM {BRANDED_SALES})
+WHERE COLUMNS(*) IS NOT NULL
+GROUP BY brand_name, ROLLUP (year)
+"""
+
+SORTED_PRICES = """
+SELECT brand_origin, list(price ORDER BY price) FROM raw_sales WHERE price IS NOT NULL GROUP BY 1
+"""
+
+EXACT_VALUE_COUNTS = f"""
+WITH {PARSED_SALES}
+SELECT 'person_name', person_name, count(*) FROM sales GROUP BY 2
+UNION ALL SELECT 'phone', phone, count(*) FROM sales GROUP BY 2
+UNION ALL SELECT 'label', label, count(*) FROM sales GROUP BY 2
+"""

@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from forecourt.session import create_session
+from forecourt.sources.folder import TableFolder
 from forecourt.sources.layer import Layer
-from tests.support import LARGE_DATA, settings
+from tests.awkward_tables import AWKWARD_TABLES
+from tests.support import LARGE_DATA, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +27,16 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), AWKWARD_TABLES)
+
+
+@pytest.fixture
+def stored(spark, awkward_folder):
+    return TableFolder(spark, awkward_folder)
+
+
 @pytest.fixture
 def layer(spark, tmp_path):
     return Layer(spark, str(tmp_path / "layer"))

@@ -1,7 +1,7 @@
 """Small tables for the tests, and ways to compare results. All people and phones are made up."""
 
 import csv
-import importlib
+import importlib.util
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -122,6 +122,16 @@ def contents(tables):
     return {name: rows_of(rows) for name, rows in tables.items()}
 
 
+def levenshtein(text, other):
+    row = list(range(len(other) + 1))
+    for done, letter in enumerate(text, start=1):
+        previous, row = row, [done]
+        for place, other_letter in enumerate(other):
+            substituted = previous[place] + (letter != other_letter)
+            row.append(min(substituted, previous[place + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
 def physical_plan(result, capsys):
     result.explain("formatted")
     return capsys.readouterr().out

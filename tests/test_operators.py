@@ -12,7 +12,7 @@ from forecourt.operators.concurrency import concurrently
 from forecourt.operators.groups import sorted_lists
 from forecourt.operators.joins import lookup, narrow_to
 from forecourt.operators.keys import assign_keys, continue_keys, key_members
-from tests.support import Crash, crash, physical_plan, rows_of, settings
+from tests.support import Crash, crash, levenshtein, physical_plan, rows_of, settings
 
 
 @pytest.fixture
@@ -109,16 +109,6 @@ def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([(1, 1)], "a long, b long")).isEmpty()
 
 
-def levenshtein(text, other):
-    row = list(range(len(other) + 1))
-    for done, letter in enumerate(text, start=1):
-        previous, row = row, [done]
-        for place, other_letter in enumerate(other):
-            substituted = previous[place] + (letter != other_letter)
-            row.append(min(substituted, previous[place + 1] + 1, row[-1] + 1))
-    return row[-1]
-
-
 def misspelt(generator, text):
     for _ in range(generator.randrange(4)):
         place = generator.choice([0, len(text), generator.randrange(len(text) + 1)])

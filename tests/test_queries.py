@@ -3,8 +3,7 @@
 import pytest
 
 from forecourt.catalog import QUERIES
-from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import assert_matches_sql, expected_sql, physical_plan, write_tables
+from tests.support import assert_matches_sql, expected_sql, physical_plan
 
 WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
 SORTED_REPORTS = {
@@ -15,11 +14,6 @@ SORTED_REPORTS = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.fixture(scope="module")
-def awkward_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), AWKWARD_TABLES)
-
-
 def check(spark, name, folder):
     result = QUERIES[name](spark, str(folder))
     assert_matches_sql(result, expected_sql(QUERIES[name]), folder, name in SORTED_REPORTS)
