@@ -13,6 +13,10 @@ class ConstraintViolation(ForecourtError):
     """New rows break a declared rule of their table."""
 
 
+class MissingTable(ForecourtError, KeyError):
+    """A layer lacks a table that the job reads."""
+
+
 class TableExists(ForecourtError):
     """A table that was to be created is there already."""
 

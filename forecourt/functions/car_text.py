@@ -7,8 +7,8 @@ Nothing is trimmed or case-folded, and a null text has null parts. The examples
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The format of a well-formed car text; group 1 is the model.
-MODEL_PATTERN = r"(?s)^\S+\s+(.+?),.*$"
+# How a well-formed car text begins: a brand, white space, then the model (group 1) and a comma.
+MODEL_PATTERN = r"(?s)^\S++\s+(.[^,]*+),"
 
 
 def brand_of(auto: Column | str) -> Column:
@@ -18,7 +18,7 @@ def brand_of(auto: Column | str) -> Column:
 
 def model_of(auto: Column | str) -> Column:
     """``Grand Tour``; the whole text if it isn't well formed."""
-    return F.regexp_replace(auto, MODEL_PATTERN, "$1")
+    return F.coalesce(F.nullif(F.regexp_extract(auto, MODEL_PATTERN, 1), F.lit("")), auto)
 
 
 def label_of(auto: Column | str) -> Column:
@@ -28,7 +28,8 @@ def label_of(auto: Column | str) -> Column:
 
 def color_of(auto: Column | str) -> Column:
     """``" red"``: the second comma-separated field with its leading space; empty if missing."""
-    return F.substr(F.substring_index(auto, ",", 2), F.length(label_of(auto)) + 2)
+    first_two_fields = F.substring_index(F.concat(auto, F.lit(",")), ",", 2)
+    return F.substring_index(first_two_fields, ",", -1)
 
 
 def is_well_formed(auto: Column | str) -> Column:

@@ -52,7 +52,7 @@ def core_name(name: Column | str) -> Column:
 
 
 def generation(name: Column | str) -> Column:
-    """The suffix that tells a son from his father, such as ``jr``; empty if there is none."""
+    """The suffix that tells a child from a parent, such as ``jr``; empty if there is none."""
     return F.regexp_extract(F.lower(name), _any_word(GENERATIONS), 1)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,9 +15,10 @@ def concurrently(*actions: Callable[[], Result]) -> list[Result]:
     """Run the actions at once and return their results in order.
 
     A small dimension can't keep a cluster busy, so it is best built beside a large one. The
-    actions stay in the caller's job group. All of them end before the first failure is raised.
+    actions stay in the caller's job group and scratch scope. All of them end before the first
+    failure is raised.
     """
     in_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(in_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
     return [future.result() for future in futures]

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from forecourt.functions.text import stored_length
+from forecourt.functions.text import fingerprint, stored_length
+from forecourt.operators.joins import lookup
+from forecourt.sources.scratch import materialize
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -44,6 +46,21 @@ def repeated_values(rows: DataFrame, columns: Sequence[str], id_column: str) ->
     return counted.where(F.col("row_count") > 1)
 
 
+def later_copies(rows: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
+    """The id of each row that equals one with a smaller id in ``columns``, nulls included.
+
+    With it come the ``first_id`` and the ``row_count`` of the equal rows. Repeats are usually
+    few, so they are looked for among hashes, and only the rows under a repeated hash are compared.
+    """
+    hashed = rows.select(id_column, *columns, fingerprint(*columns).alias("_hash"))
+    repeated_hashes = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    suspects = materialize(lookup(hashed, materialize(repeated_hashes), "_hash", "left_semi"))
+    groups = repeated_values(suspects, columns, id_column)
+    copies = lookup(suspects, groups, columns, nulls_equal=True)
+    later = copies.where(F.col(id_column) != F.col("first_id"))
+    return later.select(id_column, "first_id", "row_count")
+
+
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, from one scan: ``column_name``, ``null_rows``, ``total_rows``."""
     nulls = [(F.count("*") - F.count(column)).alias(column) for column in columns]

@@ -1,23 +1,25 @@
 """All pairs of texts that share a block and are at most two edits apart.
 
 Most blocks hold a handful of rows, which are compared directly. In a crowded block that would be
-quadratic, so there only texts with a common signature are compared. Texts within two edits
-always have one, so the result is exact either way.
+quadratic, so it is split first. Cut a text into three segments, and two edits leave one of them
+intact; so near texts share a segment, and what remains of them is near again (Li, Deng, Wang and
+Feng, "Pass-Join", VLDB 2011). Buckets of texts that share a segment are split in this way until
+they are small. No pair is lost, so the result is exact either way.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.groups import union_all
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import checkpoint, materialize
 
 MAX_EDITS = 2
 
-SMALL_BLOCK = 16
-"""The most rows that a block may have to be compared directly."""
-
-SHORT_TEXT = 40
-"""The longest text whose signatures are its deletion variants; their number is quadratic."""
+SMALL_GROUP = 32
+"""The most rows that a block or bucket may have to be compared directly."""
 
 COPIES_PER_TILE = 256
 """Identical texts are paired up in tiles of about this many rows, to spread them over tasks."""
@@ -28,14 +30,14 @@ def near_pairs(rows: DataFrame, id_column: str, block: str, text: str) -> DataFr
 
     Ids must be unique. Rows with a null block or text pair with nothing.
     """
-    entries = checkpoint(rows.select(id_column, block, text).toDF("id", "block", "text").dropna())
+    entries = checkpoint(rows.select(id_column, block, text).toDF("id", "block", "text")).dropna()
     sizes = entries.groupBy("block").count()
-    crowded = materialize(sizes.where(F.col("count") > SMALL_BLOCK).select("block"))
+    crowded = materialize(sizes.where(F.col("count") > SMALL_GROUP).select("block"))
     if crowded.isEmpty():
         return _compare_directly(entries)
     in_small_blocks = lookup(entries, crowded, "block", "left_anti")
-    in_crowded_blocks = checkpoint(lookup(entries, crowded, "block", "left_semi"))
-    return _compare_directly(in_small_blocks).unionByName(_compare_by_signature(in_crowded_blocks))
+    in_crowded_blocks = lookup(entries, crowded, "block", "left_semi")
+    return _compare_directly(in_small_blocks).unionByName(_compare_in_buckets(in_crowded_blocks))
 
 
 def _compare_directly(entries: DataFrame) -> DataFrame:
@@ -44,15 +46,17 @@ def _compare_directly(entries: DataFrame) -> DataFrame:
     return _keep_near(ordered).select("id", "other_id", "distance")
 
 
-def _compare_by_signature(entries: DataFrame) -> DataFrame:
+def _compare_in_buckets(entries: DataFrame) -> DataFrame:
     """Match the distinct spellings, then pair up the rows that carry them."""
-    spellings = checkpoint(
+    spellings = materialize(
         entries.groupBy("block", "text").agg(
             F.min("id").alias("spelling"), F.ceil(F.count("*") / COPIES_PER_TILE).alias("tiles")
         )
     )
-    copies = lookup(entries, spellings, ["block", "text"]).select(
-        "id", "spelling", F.pmod(F.xxhash64("id"), F.col("tiles")).alias("tile")
+    copies = checkpoint(
+        lookup(entries, spellings, ["block", "text"]).select(
+            "id", "spelling", F.pmod(F.xxhash64("id"), F.col("tiles")).alias("tile")
+        )
     )
     pairs = (
         _near_spellings(spellings)
@@ -71,52 +75,75 @@ def _compare_by_signature(entries: DataFrame) -> DataFrame:
 
 def _near_spellings(spellings: DataFrame) -> DataFrame:
     """Each pair of near spellings once, the shorter first, and each spelling with itself."""
-    signed = _deletion_signatures(spellings).unionByName(_segment_signatures(spellings))
-    shorter = signed.where("own").drop("own")
-    longer = _as_other(signed.drop("own"), "spelling", "tiles", "text")
+    members = union_all(_small_buckets(spellings)).drop("rest", "size")
+    hosts = members.where("is_host").drop("is_host")
+    guests = _as_other(members.drop("is_host"), "spelling", "tiles", "text")
     growth = F.length("other_text") - F.length("text")
-    candidates = shorter.join(longer, ["block", "signature"]).where(
-        (growth > 0) | ((growth == 0) & (F.col("spelling") < F.col("other_spelling")))
+    candidates = hosts.join(guests, ["bucket", "block"]).where(
+        (growth > 0) | (F.col("spelling") < F.col("other_spelling"))
     )
     columns = ["spelling", "tiles", "other_spelling", "other_tiles", "distance"]
     with_itself = spellings.select("spelling", "tiles", "spelling", "tiles", F.lit(0))
     return _keep_near(candidates).select(columns).distinct().union(with_itself)
 
 
-def _deletion_signatures(spellings: DataFrame) -> DataFrame:
-    """Sign a short text with all that is left after deleting up to two of its characters."""
-    text, first, second = F.col("text"), F.col("first"), F.col("second")
-    # Deleting at a position past the end deletes nothing.
-    past_end = F.length(text) + 1
-    variant = F.overlay(F.overlay(text, F.lit(""), second, 1), F.lit(""), first, 1)
-    return (
-        spellings.where(F.length(text) <= SHORT_TEXT + MAX_EDITS)
-        .withColumn("first", _each(1, past_end))
-        .withColumn("second", _each(first + 1, F.greatest(first + 1, past_end)))
-        .select(*spellings.columns, F.xxhash64(variant).alias("signature"))
-        .withColumn("own", F.lit(True))
+def _small_buckets(spellings: DataFrame) -> Iterator[DataFrame]:
+    """The members of buckets that need no more splitting. Each near pair meets in one of them.
+
+    A bucket is cut to fit its hosts, the shorter texts of its pairs. Of each member, ``rest`` is
+    the part that the bucket doesn't fix yet; a host's has the length ``size``. Once that is two,
+    all hosts are near one another, and comparing them costs no more than listing them.
+    """
+    length = F.length("text")
+    crowded = spellings.withColumn("size", _each(F.greatest(length - MAX_EDITS, F.lit(0)), length))
+    crowded = crowded.withColumns(
+        {
+            "bucket": F.xxhash64("block", "size"),
+            "rest": F.col("text"),
+            "is_host": F.col("size") == length,
+        }
     )
+    can_split = F.col("size") > MAX_EDITS
+    yield crowded.where(~can_split)
+    crowded = crowded.where(can_split)
+
+    while not crowded.isEmpty():
+        members = _split_buckets(crowded)
+        with_pairs = materialize(
+            members.groupBy("bucket")
+            .agg(F.count("*").alias("members"), F.bool_or("is_host").alias("has_host"))
+            .where(F.col("has_host") & (F.col("members") > 1))
+            .drop("has_host")
+        )
+        counted = materialize(lookup(members, with_pairs, "bucket"))
+        is_crowded = can_split & (F.col("members") > SMALL_GROUP)
+        yield counted.where(~is_crowded).drop("members")
+        crowded = counted.where(is_crowded).drop("members")
 
 
-def _segment_signatures(spellings: DataFrame) -> DataFrame:
-    """Sign a long text with its ``own`` three segments, of which two edits leave one intact.
+def _split_buckets(members: DataFrame) -> DataFrame:
+    """Move each member to a bucket for each stretch of its rest that could be a host's segment.
 
-    It is also signed with every stretch in which it could hold a segment of a text that is up
-    to two characters shorter. See Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
+    An intact segment is shifted by no more than the number of segments before it, nor, counted
+    from the end, by more than the number after it.
     """
-    text, size, segment, shift = map(F.col, ("text", "size", "segment", "shift"))
+    rest, size, segment, shift = map(F.col, ("rest", "size", "segment", "shift"))
+    growth, later_segments = F.length(rest) - size, MAX_EDITS - segment
+    lowest_shift = F.greatest(-segment, growth - later_segments)
+    highest_shift = F.least(segment, growth + later_segments)
     start, end = (F.floor(size * cut / (MAX_EDITS + 1)) for cut in (segment, segment + 1))
-    stretch = text.substr(start + shift + 1, end - start)
+    position, width = (start + shift + 1).cast("int"), (end - start).cast("int")
+    narrowed = {
+        "bucket": F.xxhash64("bucket", segment, rest.substr(position, width)),
+        "rest": F.overlay(rest, F.lit(""), position, width),
+        "size": size - width,
+        "is_host": F.col("is_host") & (shift == 0),
+    }
     return (
-        spellings.where(F.length(text) > SHORT_TEXT)
-        .withColumn("size", _each(F.length(text) - MAX_EDITS, F.length(text)))
-        .withColumn("segment", _each(0, MAX_EDITS))
-        .withColumn("shift", _each(-segment, segment))
-        .select(
-            *spellings.columns,
-            F.xxhash64(size, segment, stretch).alias("signature"),
-            ((size == F.length(text)) & (shift == 0)).alias("own"),
-        )
+        members.withColumn("segment", _each(0, MAX_EDITS))
+        .withColumn("shift", _each(lowest_shift, highest_shift))
+        .withColumns(narrowed)
+        .drop("segment", "shift")
     )
 
 

@@ -12,7 +12,10 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLE_HITS = 10
 MAX_HOT_KEYS = 1000
 
-_SALT = "_salt"
+SALTS_PER_PARTITION = 4
+"""Salts land in shuffle partitions at random; several for each even out the load."""
+
+_SALTED_HASH = "_salted_hash"
 
 
 def lookup(
@@ -35,21 +38,26 @@ def lookup(
     that is costly, pass a cheaper frame with about the same keys as ``keys_like``.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    _require_same_types(rows, table, keys)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, nulls_equal)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = _hot_key_hashes(rows if keys_like is None else keys_like, keys, salts)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = _hot_key_hashes(rows if keys_like is None else keys_like, keys, partitions)
     if not hot_keys:
         return _join(rows, table, keys, how, nulls_equal)
 
     # Salting by input partition parts even identical rows, and a retried task repeats it.
-    is_hot = F.xxhash64(*keys).isin(hot_keys)
+    key_hash, salts = F.xxhash64(*keys), SALTS_PER_PARTITION * partitions
+    is_hot = key_hash.isin(hot_keys)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted_rows = rows.withColumn(_SALT, own_salt)
-    salted_table = table.withColumn(_SALT, F.explode(all_salts))
-    return _join(salted_rows, salted_table, [*keys, _SALT], how, nulls_equal).drop(_SALT)
+    salted_rows = rows.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(own_salt))
+    salted_table = table.withColumn(_SALTED_HASH, F.explode(all_salts))
+    salted_table = salted_table.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(F.col(_SALTED_HASH)))
+    # With the hash in front, the join sorts by a number and seldom has to compare texts.
+    joined = _join(salted_rows, salted_table, [_SALTED_HASH, *keys], how, nulls_equal)
+    return joined.drop(_SALTED_HASH)
 
 
 def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -62,6 +70,14 @@ def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     return _join(stored, F.broadcast(wanted.distinct()), wanted.columns, "left_semi", True)
 
 
+def _require_same_types(rows: DataFrame, table: DataFrame, keys: list[str]) -> None:
+    """Equal values of different types hash differently, so a salted join would miss them."""
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    for key in keys:
+        if row_types[key] != table_types[key]:
+            raise TypeError(f"Can't look up {key} as {row_types[key]} among {table_types[key]}.")
+
+
 def _hot_key_hashes(rows: DataFrame, keys: list[str], partitions: int) -> list[int]:
     """Hashes of the keys that would each fill more than half a shuffle partition."""
     hashes = rows.select(F.xxhash64(*keys).alias("key"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.sizes import gather_if_tiny
-from forecourt.sources.scratch import checkpoint
+from forecourt.sources.scratch import checkpoint, materialize
 
 # monotonically_increasing_id holds the partition above these bits and the row's place in them.
 _PLACE_BITS = 33
@@ -33,13 +33,17 @@ def assign_keys(rows: DataFrame, key: str, order_by: Sequence[str], start: int =
     return placed.withColumn(key, first_keys[range_number] + F.col(key) % 2**_PLACE_BITS)
 
 
-def continue_keys(rows: DataFrame, key: str, source_id: str, start: int) -> DataFrame:
+def continue_keys(
+    rows: DataFrame, key: str, source_id: str, start: int, same_ids: DataFrame | None = None
+) -> DataFrame:
     """Add the column ``key``: distinct numbers from ``start`` on, ordered like ``source_id``.
 
     Source ids with few gaps are just shifted, which saves sorting the rows. Sparse ones are
-    renumbered, so that they can't use up the range of the key.
+    renumbered, so that they can't use up the range of the key. To tell which they are takes a
+    scan of the rows or, if given, of a cheaper frame with the ``same_ids``.
     """
-    lowest, highest, count = rows.agg(F.min(source_id), F.max(source_id), F.count("*")).first()
+    ids = rows if same_ids is None else same_ids
+    lowest, highest, count = ids.agg(F.min(source_id), F.max(source_id), F.count("*")).first()
     if count and highest - lowest < 2 * count:
         return rows.withColumn(key, F.col(source_id) - lowest + start)
     return assign_keys(rows, key, [source_id], start)
@@ -59,7 +63,7 @@ def key_members(
         return new.withColumn("is_new", F.lit(True))
 
     marked = wanted.withColumn("_wanted", F.lit(True))
-    matched = checkpoint(
+    matched = materialize(
         gather_if_tiny(marked.unionByName(stored.select(*grain, key), allowMissingColumns=True))
         .groupBy(grain)
         .agg(F.min(key).alias(key), F.bool_or("_wanted").alias("_wanted"))

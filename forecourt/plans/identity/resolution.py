@@ -4,7 +4,7 @@ Merging two people is worse than keeping one twice, so only two kinds of evidenc
 
 * **One phone number and nearly one name.** Names are compared by their core, which drops case,
   accents, titles and word order, and may differ by a typo. The members of a household share a
-  number but not a name, and stay apart; so do a father and a son with ``Jr.``.
+  number but not a name, and stay apart; so do a parent and a child with ``Jr.``.
 * **One rare name on two numbers.** That is a person with a second phone. A name that is on more
   numbers, or that chance would give to two people, belongs to namesakes, who stay apart.
 
@@ -84,14 +84,13 @@ def resolve_customers(tables: Tables, layer: Layer) -> None:
     sales = {t.name: tables[t.name] for t in (SNOW_SALES, BRIDGE_SALES) if t.name in tables}
     buyers = union_all(rows.select("customer_id") for rows in sales.values())
     counts = buyers.groupBy("customer_id").agg(F.count("*").alias("sales"))
-    persons = layer.replace(PERSONS, find_persons(tables[CUSTOMERS.name], counts))
-
     survives = F.col("customer_id") == F.col("survivor_id")
-    merged = {"customer_id": persons.where(~survives)}
-    repointed = {name: repoint(rows, merged).drop("changed") for name, rows in sales.items()}
-    survivors = persons.where(survives).select(CUSTOMERS.columns)
-    layer.replace_all({CUSTOMERS.name: survivors, **repointed})
-    layer.publish()
+    with layer.transaction():
+        persons = layer.replace(PERSONS, find_persons(tables[CUSTOMERS.name], counts))
+        merged = {"customer_id": materialize(persons.where(~survives))}
+        repointed = {name: repoint(rows, merged).drop("changed") for name, rows in sales.items()}
+        survivors = persons.where(survives).select(CUSTOMERS.columns)
+        layer.replace_all({CUSTOMERS.name: survivors, **repointed})
 
 
 def _typo_links(contacts: DataFrame) -> DataFrame:
@@ -106,8 +105,9 @@ def _typo_links(contacts: DataFrame) -> DataFrame:
 def _second_phone_links(contacts: DataFrame) -> DataFrame:
     """The pairs of contacts that alone bear a rare full name.
 
-    If given names and surnames combined at random, a name would be expected as often as the
-    other contacts with its surname, times the share of contacts with its given name.
+    If given names and surnames combined at random, a name would be expected on as many numbers
+    as have its surname, times the share that have its given name. The pair's own two numbers are
+    left out, so that neither its misspelt copies nor its family make a name look common.
     """
     parts = contacts.where(F.col("name").contains(" ")).withColumns(
         {"given": F.substring_index("name", " ", 1), "surname": F.substring_index("name", " ", -1)}
@@ -119,10 +119,11 @@ def _second_phone_links(contacts: DataFrame) -> DataFrame:
     )
     counted = twice
     for part in ("given", "surname"):
-        bearers = parts.groupBy(part).agg(F.count("*").alias(f"with_{part}"))
+        bearers = parts.groupBy(part).agg(F.count_distinct("number").alias("numbers"))
         counted = lookup(counted, bearers, part, keys_like=twice)
-    others_with_surname = F.col("with_surname") - F.col("own")
-    expected = others_with_surname * F.try_divide("with_given", F.lit(parts.count()))
+        counted = counted.withColumn(f"with_{part}", F.col("numbers") - F.col("own")).drop("numbers")
+    all_numbers = parts.select("number").distinct().count()
+    expected = F.col("with_surname") * F.try_divide("with_given", F.lit(all_numbers))
     return counted.where(expected <= MAX_NAMESAKE_CHANCE).select("id", "other_id")
 
 

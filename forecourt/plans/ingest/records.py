@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.csv_fields import field_text, is_fully_split, split_fields, typed_value
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import checkpoint, materialize
-from forecourt.tables import CSV_LINES, FEED_COLUMNS, FEED_FIELDS, TEXT
+from forecourt.tables import CSV_LINES, FEED_COLUMNS, FEED_FIELDS
 
 HEADER_LINE_NO = 1
 
@@ -20,14 +20,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The reason is null for a good line, and else the first that applies of ``quoting``,
     ``field_count``, ``bad_value`` and ``null_id``.
     """
-    line, fields, texts = F.col("line_text"), F.col("fields"), F.col("texts")
-    text_of = {field.name: F.get(texts, place) for place, field in enumerate(FEED_FIELDS)}
-    values = {field.name: typed_value(text_of[field.name], field.type) for field in FEED_FIELDS}
-    unreadable = [
-        text_of[field.name].isNotNull() & F.isnull(field.name)
-        for field in FEED_FIELDS
-        if field.type != TEXT
-    ]
+    line, fields = F.col("line_text"), F.col("fields")
+    texts, values, unreadable = {}, {}, []
+    for place, field in enumerate(FEED_FIELDS):
+        text = f"{field.name}_text"
+        texts[text] = field_text(F.get(fields, place))
+        values[field.name] = typed_value(F.col(text), field.type)
+        unreadable.append(F.isnotnull(text) & F.isnull(field.name))
     reason = (
         F.when(~is_fully_split(line, fields), "quoting")
         .when(F.size(fields) != len(FEED_FIELDS), "field_count")
@@ -37,7 +36,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("line_no") != HEADER_LINE_NO)
         .withColumn("fields", split_fields(line))
-        .withColumn("texts", F.transform(fields, field_text))
+        .withColumns(texts)
         .withColumns(values)
         .select(*CSV_LINES.columns, *FEED_COLUMNS, reason.alias("reason"))
     )

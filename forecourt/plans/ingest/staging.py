@@ -6,7 +6,6 @@ A delivery is a DataFrame shaped like ``csv_lines``, or the path of a CSV file o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.concurrency import concurrently
 from forecourt.operators.groups import first_per_key, last_per_key
 from forecourt.operators.joins import lookup, narrow_to
 from forecourt.plans.ingest.records import faulty_lines, file_faults, sort_out_lines
@@ -29,17 +28,17 @@ def stage_files(delivery: Delivery, layer: Layer) -> None:
     delivery's such files with their reasons. An id keeps the first record delivered for it, so
     a file that is sent again, or a rerun, adds no rows.
     """
-    records, bad_lines = sort_out_lines(_lines_of(delivery, layer.spark))
-    faults = layer.replace(REJECTED_FILES, file_faults(records, bad_lines))
-    sound = lookup(records, faults.select("file_name").distinct(), "file_name", "left_anti")
-    new = as_staged(first_per_key(sound.drop("file_name"), ["id"], "line_id"))
-    is_first_run = RAW_SALES.name not in layer
-    if not is_first_run:
-        stored_ids = narrow_to(layer[RAW_SALES.name].select("id"), sound.select("id"))
-        new = checkpoint(new.join(stored_ids, "id", "left_anti"))
-    if is_first_run or not new.isEmpty():
-        layer.append(RAW_SALES.name, new)
-    layer.publish()
+    with layer.transaction():
+        records, bad_lines = sort_out_lines(_lines_of(delivery, layer.spark))
+        faults = layer.replace(REJECTED_FILES, file_faults(records, bad_lines))
+        sound = lookup(records, faults.select("file_name").distinct(), "file_name", "left_anti")
+        new = as_staged(first_per_key(sound.drop("file_name"), ["id"], "line_id"))
+        is_first_run = RAW_SALES.name not in layer
+        if not is_first_run:
+            stored_ids = narrow_to(layer[RAW_SALES.name].select("id"), sound.select("id"))
+            new = checkpoint(new.join(stored_ids, "id", "left_anti"))
+        if is_first_run or not new.isEmpty():
+            layer.append(RAW_SALES.name, new)
 
 
 def upsert_lines(delivery: Delivery, staging: DataFrame, layer: Layer) -> None:
@@ -50,24 +49,22 @@ def upsert_lines(delivery: Delivery, staging: DataFrame, layer: Layer) -> None:
     """
     is_first_run = RAW_SALES.name not in layer
     stored = staging if is_first_run else layer[RAW_SALES.name]
-    records, bad_lines = sort_out_lines(_lines_of(delivery, layer.spark))
-    latest = as_staged(last_per_key(records.drop("file_name"), ["id"], "line_id"))
-    changes, _ = concurrently(
-        lambda: layer.replace(CHANGES, _changes(latest, stored)),
-        lambda: layer.replace(BAD_LINES, bad_lines),
-    )
-    changed = changes.drop("action")
-    if is_first_run:
-        layer.replace(RAW_SALES.name, stored.join(changed, "id", "left_anti").unionByName(changed))
-    else:
-        layer.upsert(RAW_SALES.name, changed, RAW_SALES.key)
-    layer.publish()
+    with layer.transaction():
+        records, bad_lines = sort_out_lines(_lines_of(delivery, layer.spark))
+        latest = as_staged(last_per_key(records.drop("file_name"), ["id"], "line_id"))
+        layer.replace_all({CHANGES: _changes(latest, stored), BAD_LINES: bad_lines})
+        changed = layer[CHANGES].drop("action")
+        if is_first_run:
+            unchanged = stored.join(changed, "id", "left_anti")
+            layer.replace(RAW_SALES.name, unchanged.unionByName(changed))
+        else:
+            layer.upsert(RAW_SALES.name, changed, RAW_SALES.key)
 
 
 def report_faulty_lines(delivery: Delivery, layer: Layer) -> None:
     """Write every line that would keep its file from loading to ``bad_lines``, with its text."""
-    layer.replace(BAD_LINES, faulty_lines(_lines_of(delivery, layer.spark)))
-    layer.publish()
+    with layer.transaction():
+        layer.replace(BAD_LINES, faulty_lines(_lines_of(delivery, layer.spark)))
 
 
 def as_staged(records: DataFrame, *extra_columns: str) -> DataFrame:

@@ -64,15 +64,13 @@ def delete_rows(
     key = parent.id_column
     requested = {parent.name: tables[parent.name].where(condition)}
     status = F.when(F.col("blocking_rows") > 0, "blocked").otherwise("deleted")
-    outcome = layer.replace(
-        DELETIONS, reference_counts(tables, design, requested).withColumn("status", status)
-    )
-    deleted = outcome.where(F.col("status") == "deleted").select(F.col("row_id").alias(key))
+    outcome = reference_counts(tables, design, requested).withColumn("status", status)
     affected = [parent, *(child for child, field in children_of(parent, design) if field.cascade)]
-    layer.replace_all(
-        {table.name: lookup(tables[table.name], deleted, key, "left_anti") for table in affected}
-    )
-    layer.publish()
+    with layer.transaction():
+        outcome = layer.replace(DELETIONS, outcome)
+        deleted = outcome.where(F.col("status") == "deleted").select(F.col("row_id").alias(key))
+        kept = {t.name: lookup(tables[t.name], deleted, key, "left_anti") for t in affected}
+        layer.replace_all(kept)
 
 
 def purge_orphans(tables: Tables, design: Sequence[Table], layer: Layer) -> None:
@@ -88,8 +86,8 @@ def purge_orphans(tables: Tables, design: Sequence[Table], layer: Layer) -> None
         outputs[table.name] = judged[table.name].where(F.isnull("cause")).drop("cause")
         if table.foreign_keys:
             outputs[removed_from(table)] = judged[table.name].where(F.isnotnull("cause"))
-    layer.replace_all(outputs)
-    layer.publish()
+    with layer.transaction():
+        layer.replace_all(outputs)
 
 
 def removed_from(table: Table) -> str:

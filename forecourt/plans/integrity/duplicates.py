@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.constraints import repeated_values
+from forecourt.operators.constraints import later_copies
 from forecourt.operators.joins import lookup
 from forecourt.sources.layer import Layer
 from forecourt.tables import CUSTOMERS, SNOW_MODELS, SNOW_SALES, Table, Tables
@@ -13,11 +13,8 @@ REPAIRED_DIMENSIONS = (SNOW_MODELS, CUSTOMERS)
 
 def survivor_map(rows: DataFrame, table: Table) -> DataFrame:
     """The id of each row that repeats a natural key, and the key's smallest, ``survivor_id``."""
-    key, grain = table.id_column, table.natural_key
-    repeated = repeated_values(rows, grain, key).select(*grain, "first_id")
-    holders = lookup(rows, repeated, grain, nulls_equal=True)
-    later = holders.where(F.col(key) != F.col("first_id"))
-    return later.select(key, F.col("first_id").alias("survivor_id"))
+    copies = later_copies(rows, table.natural_key, table.id_column)
+    return copies.select(table.id_column, F.col("first_id").alias("survivor_id"))
 
 
 def repoint(rows: DataFrame, survivors_by_column: Tables) -> DataFrame:
@@ -42,15 +39,15 @@ def merge_rerun_duplicates(tables: Tables, layer: Layer) -> DataFrame:
     removed ids to survivors. Returns the sales with the flag ``changed``.
     """
     dimensions = REPAIRED_DIMENSIONS
-    layer.replace_all({survivors_of(t): survivor_map(tables[t.name], t) for t in dimensions})
-    survivors = {table.id_column: layer[survivors_of(table)] for table in dimensions}
-    sales = repoint(tables[SNOW_SALES.name], survivors)
-    kept = {
-        t.name: tables[t.name].join(survivors[t.id_column], t.id_column, "left_anti")
-        for t in dimensions
-    }
-    layer.replace_all({**kept, SNOW_SALES.name: sales.drop("changed")})
-    layer.publish()
+    with layer.transaction():
+        layer.replace_all({survivors_of(t): survivor_map(tables[t.name], t) for t in dimensions})
+        survivors = {table.id_column: layer[survivors_of(table)] for table in dimensions}
+        sales = repoint(tables[SNOW_SALES.name], survivors)
+        kept = {
+            t.name: tables[t.name].join(survivors[t.id_column], t.id_column, "left_anti")
+            for t in dimensions
+        }
+        layer.replace_all({**kept, SNOW_SALES.name: sales.drop("changed")})
     return sales
 
 

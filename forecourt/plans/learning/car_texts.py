@@ -12,7 +12,7 @@ from forecourt.functions.car_text import color_of, label_of, pack_car_text
 from forecourt.functions.text import squeeze
 from forecourt.operators.joins import lookup
 from forecourt.sources.layer import Layer
-from forecourt.sources.scratch import checkpoint, materialize
+from forecourt.sources.scratch import materialize
 from forecourt.tables import RAW_SALES
 
 VOCABULARY = "vocabulary"
@@ -35,6 +35,7 @@ MAX_NAME_WORDS = 8
 """A name of more words is still known when it stands alone, but not found inside a phrase."""
 
 _PARTS = ("brand", "model", "color")
+_IDENTITY = ["kind", "brand_key", "key"]
 
 
 def repair_car_texts(raw: DataFrame, layer: Layer) -> None:
@@ -44,14 +45,15 @@ def repair_car_texts(raw: DataFrame, layer: Layer) -> None:
     Incomplete texts are left as they are.
     """
     counted = raw.groupBy("auto").agg(F.count("*").alias("sales"))
-    texts = materialize(_cut_into_phrases(materialize(counted)))
-    names = materialize(_learn_names(texts))
-    repairs = layer.replace(REPAIRS, _mend(texts, names))
+    with layer.transaction():
+        texts = materialize(_cut_into_phrases(materialize(counted)))
+        names = materialize(_learn_names(texts))
+        repairs = layer.replace(REPAIRS, _mend(texts, names))
 
-    mended = with_repairs(raw, repairs).withColumn("auto", F.coalesce("repaired_auto", "auto"))
-    vocabulary = names.groupBy("kind", "brand_key", "name").agg(F.sum("sales").alias("sales"))
-    layer.replace_all({RAW_SALES.name: mended.select(raw.columns), VOCABULARY: vocabulary})
-    layer.publish()
+        changes = materialize(repairs.where(F.col("status") == "repaired"))
+        mended = with_repairs(raw, changes).withColumn("auto", F.coalesce("repaired_auto", "auto"))
+        vocabulary = names.groupBy("kind", "brand_key", "name").agg(F.sum("sales").alias("sales"))
+        layer.replace_all({RAW_SALES.name: mended.select(raw.columns), VOCABULARY: vocabulary})
 
 
 def with_repairs(raw: DataFrame, repairs: DataFrame) -> DataFrame:
@@ -99,42 +101,49 @@ def _two_word_brands(worded: DataFrame) -> DataFrame:
 def _learn_names(texts: DataFrame) -> DataFrame:
     """For each phrase, by ``kind``, ``brand_key`` and lower-case ``key``, the ``name`` it means."""
     phrases = [F.struct(*_identity(part), F.col(part).alias("phrase")) for part in _PARTS]
-    identity = ["kind", "brand_key", "key"]
-    terms = checkpoint(
+    terms = materialize(
         texts.select(F.inline(F.array(*phrases)), "sales")
         .where(F.col("phrase") != "")
-        .groupBy(*identity, "phrase")
+        .groupBy(*_IDENTITY, "phrase")
         .agg(F.sum("sales").alias("sales"))
-        .groupBy(identity)
+        .groupBy(_IDENTITY)
         .agg(
             F.max_by("phrase", F.struct("sales", "phrase")).alias("name"),
             F.sum("sales").alias("sales"),
         )
     )
-    parts = terms.select(*identity, "name", "sales").toDF(*identity[:2], "run", "meant", "support")
-    contained = lookup(
-        terms.withColumn("run", F.explode(_word_runs("key"))), parts, [*identity[:2], "run"]
-    )
+    named = terms.join(_corruptions(terms), _IDENTITY, "left")
+    return named.select(*_IDENTITY, F.coalesce("meant", "name").alias("name"), "sales")
+
+
+def _corruptions(terms: DataFrame) -> DataFrame:
+    """The rare terms that contain a common and sound one, with the longest such as ``meant``."""
+    run = ["kind", "brand_key", "run"]
+    as_runs = terms.withColumnsRenamed({"key": "run", "name": "meant", "sales": "support"})
+    contained = lookup(terms.withColumn("run", F.explode(_word_runs("key"))), as_runs, run)
     strays = F.least(F.lit(STRAY_SALES), F.col("support") / 2)
-    corrupt = checkpoint(
-        contained.where(F.col("sales") <= MAX_CORRUPT_SHARE * F.col("support") + strays)
-    )
-    corrupt_runs = corrupt.select(identity).withColumnRenamed("key", "run").distinct()
-    meanings = (
-        lookup(corrupt, corrupt_runs, corrupt_runs.columns, "left_anti")
-        .groupBy(identity)
+    is_rare = F.col("sales") <= MAX_CORRUPT_SHARE * F.col("support") + strays
+    corrupt = materialize(contained.where(is_rare))
+    corrupt_runs = corrupt.select(_IDENTITY).toDF(*run).distinct()
+    return (
+        lookup(corrupt, corrupt_runs, run, "left_anti")
+        .groupBy(_IDENTITY)
         .agg(F.max_by("meant", F.struct(F.length("run"), "support", "run")).alias("meant"))
     )
-    named = terms.join(meanings, identity, "left")
-    return named.select(*identity, F.coalesce("meant", "name").alias("name"), "sales")
 
 
 def _mend(texts: DataFrame, names: DataFrame) -> DataFrame:
-    identity = ["kind", "brand_key", "key"]
-    mended = texts
-    for part in _PARTS:
-        found = lookup(mended.select("*", *_identity(part)), names.drop("sales"), identity, "left")
-        mended = found.withColumn(part, F.col("name")).drop(*identity, "name")
+    """Each text with the names that its phrases mean, its ``repaired_auto`` and its ``status``."""
+
+    def named(rows: DataFrame, part: str) -> DataFrame:
+        found = lookup(rows.select("*", *_identity(part)), names.drop("sales"), _IDENTITY, "left")
+        return found.withColumn(part, F.col("name")).drop(*_IDENTITY, "name")
+
+    with_models = named(named(texts, "brand").withColumn("phrase", F.col("model")), "model")
+    # If the comma is lost, the colour may be what follows the model.
+    after_model = F.substr("phrase", F.length("model") + 2)
+    color = F.when(F.col("auto").contains(","), F.col("color")).otherwise(after_model)
+    mended = named(with_models.withColumn("color", color).drop("phrase"), "color")
     repaired = pack_car_text("brand", "model", F.concat(F.lit(" "), "color"))
     status = (
         F.when(repaired.isNull(), "incomplete")

@@ -50,20 +50,20 @@ def predict_prices(raw: DataFrame, layer: Layer, holdout_start: date = HOLDOUT_S
         "consumption": F.round("gasoline_consumption"),
         "brand": brand_of("label"),
     }
-    model = layer.replace(MODEL, medians.fit(training, features, F.col("price") / inflation))
-
     price, expected = F.col("price"), F.col("predicted_price")
-    is_plausible = price.between(expected / SUSPECT_FACTOR, expected * SUSPECT_FACTOR)
     predicted = F.greatest(F.round(F.col("median") * inflation, 2), F.lit(_ONE_CENT))
-    estimates = layer.replace(
-        ESTIMATES,
-        medians.predict(sales.where(F.col("sale_date") >= holdout_start), features, model)
-        .select("id", "price", predicted.alias("predicted_price"), "basis")
-        .withColumn("suspect", ~is_plausible),
-    )
+    is_plausible = price.between(expected / SUSPECT_FACTOR, expected * SUSPECT_FACTOR)
     errors = [F.abs(guess - price) / price for guess in (expected, F.lit(baseline))]
-    layer.replace(ERRORS, _median_errors(estimates.where(price > 0), *errors))
-    layer.publish(yearly_log_inflation=rate)
+
+    with layer.transaction(yearly_log_inflation=rate):
+        model = layer.replace(MODEL, medians.fit(training, features, price / inflation))
+        estimates = layer.replace(
+            ESTIMATES,
+            medians.predict(sales.where(F.col("sale_date") >= holdout_start), features, model)
+            .select("id", "price", predicted.alias("predicted_price"), "basis")
+            .withColumn("suspect", ~is_plausible),
+        )
+        layer.replace(ERRORS, _median_errors(estimates.where(price > 0), *errors))
 
 
 def estimate_consumptions(
@@ -81,25 +81,25 @@ def estimate_consumptions(
         "price_band": F.floor(F.log2("price") * _PRICE_BANDS_PER_DOUBLING),
         "brand": brand_of("label"),
     }
-    model, baseline = concurrently(
-        lambda: layer.replace(MODEL, medians.fit(training, features, stated)),
-        lambda: _median(training, "gasoline_consumption"),
-    )
-
     wanted = sales.where(stated.isNull() | (F.col("sale_date") >= holdout_start))
-    estimates = layer.replace(
-        ESTIMATES,
-        medians.predict(wanted, features, model).select(
-            "id",
-            F.when(stated.isNull(), "missing").otherwise("holdout").alias("role"),
-            "gasoline_consumption",
-            F.greatest("median", F.lit(0.0)).alias("estimate"),
-            "basis",
-        ),
-    )
-    errors = [F.abs(guess - stated) for guess in (F.col("estimate"), F.lit(baseline))]
-    layer.replace(ERRORS, _median_errors(estimates.where(stated.isNotNull()), *errors))
-    layer.publish()
+
+    with layer.transaction():
+        model, baseline = concurrently(
+            lambda: layer.replace(MODEL, medians.fit(training, features, stated)),
+            lambda: _median(training, "gasoline_consumption"),
+        )
+        estimates = layer.replace(
+            ESTIMATES,
+            medians.predict(wanted, features, model).select(
+                "id",
+                F.when(stated.isNull(), "missing").otherwise("holdout").alias("role"),
+                "gasoline_consumption",
+                F.greatest("median", F.lit(0.0)).alias("estimate"),
+                "basis",
+            ),
+        )
+        errors = [F.abs(guess - stated) for guess in (F.col("estimate"), F.lit(baseline))]
+        layer.replace(ERRORS, _median_errors(estimates.where(stated.isNotNull()), *errors))
 
 
 def _with_label(raw: DataFrame) -> DataFrame:

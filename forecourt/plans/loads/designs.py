@@ -12,7 +12,7 @@ from forecourt.operators.joins import lookup, narrow_to
 from forecourt.plans.loads import dimensions, screening
 from forecourt.plans.loads.dimensions import CAR, COLOR, CUSTOMER, MODEL
 from forecourt.plans.loads.load import Load
-from forecourt.sources.scratch import checkpoint
+from forecourt.sources.scratch import materialize
 from forecourt.tables import BRIDGE_CAR_COLORS, Table
 
 # What a keyed sale has in either design.
@@ -41,15 +41,9 @@ class Design:
 
 
 def _add_snowflake_dimensions(load: Load, sales: DataFrame) -> DataFrame:
-    def add_models_and_colors() -> list[DataFrame]:
-        summary = dimensions.summarize_cars(sales, "model_name", "gasoline_consumption", *COLOR)
-        return concurrently(
-            lambda: dimensions.add_models(load, summary),
-            lambda: dimensions.add_colors(load, summary),
-        )
-
     (models, colors), customers = concurrently(
-        add_models_and_colors, lambda: dimensions.add_customers(load, sales)
+        lambda: dimensions.add_models_and_colors(load, sales),
+        lambda: dimensions.add_customers(load, sales),
     )
     keyed = lookup(sales, models, MODEL, nulls_equal=True)
     keyed = lookup(keyed, colors, COLOR, keys_like=sales)
@@ -58,43 +52,31 @@ def _add_snowflake_dimensions(load: Load, sales: DataFrame) -> DataFrame:
 
 
 def _add_bridge_dimensions(load: Load, sales: DataFrame) -> DataFrame:
-    with_cars, customers = concurrently(
-        lambda: add_cars_and_colors(load, sales), lambda: dimensions.add_customers(load, sales)
-    )
-    keyed = lookup(with_cars, customers, CUSTOMER, keys_like=sales)
-    return _add_car_colors(load, keyed.select(*_SALE, "car_id", "new_car"))
-
-
-def add_cars_and_colors(load: Load, sales: DataFrame) -> DataFrame:
-    """Add the labels, cars and colours of the sales, and return the sales with their keys."""
-
-    def add_labels_and_colors() -> list[DataFrame]:
-        summary = dimensions.summarize_cars(sales, *COLOR)
-        return concurrently(
-            lambda: dimensions.add_labels(load, summary),
-            lambda: dimensions.add_colors(load, summary),
-        )
-
-    (labels, colors), cars = concurrently(
-        add_labels_and_colors, lambda: dimensions.key_cars(load, sales)
+    (labels, colors), cars, customers = concurrently(
+        lambda: dimensions.add_labels_and_colors(load, sales),
+        lambda: dimensions.key_cars(load, sales),
+        lambda: dimensions.add_customers(load, sales),
     )
     dimensions.add_cars(load, cars, labels)
-    return lookup(lookup(sales, colors, COLOR), cars, CAR, nulls_equal=True, keys_like=sales)
+    keyed = dimensions.with_car_keys(sales, cars, colors)
+    keyed = lookup(keyed, customers, CUSTOMER, keys_like=sales)
+    return _add_car_colors(load, keyed.select(*_SALE, "car_id", "new_car"))
 
 
 def _add_car_colors(load: Load, keyed: DataFrame) -> DataFrame:
     """Add each missing car/colour pair once; return the keyed sales with ``new_pair``."""
     pair = list(BRIDGE_CAR_COLORS.key)
-    keyed = checkpoint(keyed)
+    keyed = materialize(keyed)
+    sold = keyed.select(pair).distinct()
     stored = load.stored.get(BRIDGE_CAR_COLORS.name)
     if stored is None:
-        flagged = keyed.withColumn("new_pair", F.lit(True))
-    else:
-        known = narrow_to(stored, keyed.select(pair)).distinct()
-        flagged = lookup(keyed, known.withColumn("new_pair", F.lit(False)), pair, "left")
-        flagged = flagged.fillna({"new_pair": True})
-    load.add(BRIDGE_CAR_COLORS, flagged.where("new_pair").select(pair).distinct())
-    return flagged
+        load.add(BRIDGE_CAR_COLORS, sold)
+        return keyed.withColumn("new_pair", F.lit(True))
+
+    known = narrow_to(stored, sold).distinct()
+    load.add(BRIDGE_CAR_COLORS, sold.join(known, pair, "left_anti"))
+    flagged = lookup(keyed, known.withColumn("new_pair", F.lit(False)), pair, "left")
+    return flagged.fillna({"new_pair": True})
 
 
 SNOWFLAKE = Design(

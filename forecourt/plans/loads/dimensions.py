@@ -81,6 +81,18 @@ def add_labels(load: Load, sales: DataFrame) -> DataFrame:
     return labels.drop("is_new")
 
 
+def add_models_and_colors(load: Load, sales: DataFrame) -> list[DataFrame]:
+    """The results of ``add_models`` and ``add_colors``, from one pass over the sales."""
+    summary = summarize_cars(sales, "model_name", "gasoline_consumption", *COLOR)
+    return concurrently(lambda: add_models(load, summary), lambda: add_colors(load, summary))
+
+
+def add_labels_and_colors(load: Load, sales: DataFrame) -> list[DataFrame]:
+    """The results of ``add_labels`` and ``add_colors``, from one pass over the sales."""
+    summary = summarize_cars(sales, *COLOR)
+    return concurrently(lambda: add_labels(load, summary), lambda: add_colors(load, summary))
+
+
 def key_cars(load: Load, sales: DataFrame) -> DataFrame:
     """Returns ``CAR``, ``car_id`` and ``new_car``, for ``add_cars``.
 
@@ -95,6 +107,11 @@ def add_cars(load: Load, cars: DataFrame, labels: DataFrame) -> None:
     load.add(BRIDGE_CARS, lookup(cars.where("new_car"), labels, "brand_name"))
 
 
+def with_car_keys(sales: DataFrame, cars: DataFrame, colors: DataFrame) -> DataFrame:
+    """The sales with the keys of their car and their colour."""
+    return lookup(lookup(sales, colors, COLOR), cars, CAR, nulls_equal=True, keys_like=sales)
+
+
 def _members(
     load: Load, table: Table, wanted: DataFrame, named_by: Table | None = None
 ) -> DataFrame:

@@ -38,12 +38,13 @@ def run_end_to_end(
     shop = root.child(WAREHOUSE_LAYER)
     staged = f"{design.name}:{staging.revision(RAW_SALES.name)}"
     if shop.marks.get("built_from") != staged:
-        warehouse.plan_rebuild(staging[RAW_SALES.name], design, shop).publish(built_from=staged)
+        with shop.transaction(built_from=staged):
+            warehouse.rebuild(staging[RAW_SALES.name], design, shop)
 
     reports = root.child(REPORT_LAYER)
     unit = unit or _USUAL_UNITS[design]
     request = f"{shop.version}:{unit.value}:{year}"
     if reports.marks.get("built_from") != request:
-        reports.replace_all(_REPORTS[design](shop, unit, year))
-        reports.publish(built_from=request)
+        with reports.transaction(built_from=request):
+            reports.replace_all(_REPORTS[design](shop, unit, year))
     return reports

@@ -46,7 +46,7 @@ def load_if_clean(raw: DataFrame, layer: Layer) -> None:
     A warehouse goes to the layer's subfolder of its name. A refused one isn't touched.
     """
     counts = {name: count_broken_rules(raw, design) for name, design in DESIGNS.items()}
-    verdict = layer.replace(VERDICT, stack("variant", counts))
-    layer.publish()
+    with layer.transaction():
+        verdict = layer.replace(VERDICT, stack("variant", counts))
     for name in sorted({row.variant for row in verdict.collect() if row.may_load}):
         warehouse.rebuild(raw, DESIGNS[name], layer.child(name))

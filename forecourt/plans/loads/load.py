@@ -1,16 +1,15 @@
 """The frame of every load: gather new rows, write them, check them, publish them."""
 
-from __future__ import annotations
-
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.concurrency import concurrently
 from forecourt.operators.groups import union_all
+from forecourt.operators.sizes import gather_if_tiny
 from forecourt.plans.integrity.validation import require_valid
 from forecourt.sources.layer import Layer
 from forecourt.tables import Table, Tables, children_of
@@ -20,18 +19,17 @@ QUARANTINE = "quarantine"
 
 
 class Load:
-    """One all-or-nothing addition of rows to the tables of a design.
+    """The rows that are about to be added to the tables of a design. ``loading`` starts one.
 
     ``stored`` holds the tables as they were before; a table that didn't exist is absent.
     """
 
-    def __init__(self, layer: Layer, design: Sequence[Table], seed: Tables | None = None):
-        """Continue the layer's tables. Any that it lacks starts as a copy of that in ``seed``."""
+    def __init__(self, layer: Layer, design: Sequence[Table], seed: Tables | None):
         self.layer = layer
         self.design = design
         self.stored: dict[str, DataFrame] = {}
         self._added: dict[str, DataFrame] = {}
-        self._other_writes: list[Callable[[], Any]] = []
+        self._other_writes: list[Callable[[], DataFrame]] = []
         for name in (table.name for table in design):
             if name in layer:
                 self.stored[name] = layer[name]
@@ -39,13 +37,6 @@ class Load:
                 self.stored[name] = seed[name]
                 self.log(name, self.stored[name])
 
-    @classmethod
-    def from_scratch(cls, layer: Layer, design: Sequence[Table]) -> Load:
-        """A load whose tables take the place of those in the layer."""
-        for table in design:
-            layer.drop(table.name)
-        return cls(layer, design)
-
     def next_key(self, table: Table) -> int:
         """The first free key of a table.
 
@@ -53,7 +44,9 @@ class Load:
         """
         users = [table, *(child for child, _ in children_of(table, self.design))]
         ids = [self.stored[t.name].select(table.id_column) for t in users if t.name in self.stored]
-        highest = union_all(ids).agg(F.max(table.id_column)).first()[0] if ids else None
+        if not ids:
+            return 1
+        (highest,) = gather_if_tiny(union_all(ids)).agg(F.max(table.id_column)).first()
         return 1 if highest is None else highest + 1
 
     def add(self, table: Table, rows: DataFrame) -> None:
@@ -69,15 +62,33 @@ class Load:
         self._other_writes.append(partial(self.layer.replace, name, rows))
 
     def write(self) -> None:
-        """Write all rows, unpublished, and check the new ones as they were written."""
+        """Write all tables side by side, and check the new rows as they were written."""
         additions = [partial(self.layer.append, name, rows) for name, rows in self._added.items()]
         written = concurrently(*additions, *self._other_writes)
         require_valid(self.design, dict(zip(self._added, written)), self.stored)
 
-    def publish(self, **marks: Any) -> None:
-        """Write, check and publish. Readers see all of the load or, if it fails, none of it."""
-        self.write()
-        self.layer.publish(**marks)
+
+@contextmanager
+def loading(layer: Layer, design: Sequence[Table], seed: Tables | None = None) -> Iterator[Load]:
+    """Continue the layer's tables; any that it lacks starts as a copy of that in ``seed``.
+
+    When the block ends, its rows are written, checked and published. Readers see all of the load
+    or, if a row breaks a rule or the job stops, none of it.
+    """
+    with layer.transaction():
+        load = Load(layer, design, seed)
+        yield load
+        load.write()
+
+
+@contextmanager
+def rebuilding(layer: Layer, design: Sequence[Table]) -> Iterator[Load]:
+    """Like ``loading``, but the load's tables take the place of those in the layer."""
+    with layer.transaction():
+        for table in design:
+            layer.drop(table.name)
+        with loading(layer, design) as load:
+            yield load
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

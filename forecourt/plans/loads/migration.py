@@ -13,7 +13,7 @@ from forecourt.operators.constraints import broken_rules
 from forecourt.operators.joins import lookup
 from forecourt.operators.keys import assign_keys
 from forecourt.operators.sizes import gather_if_tiny
-from forecourt.plans.loads.load import QUARANTINE, Load
+from forecourt.plans.loads.load import QUARANTINE, rebuilding
 from forecourt.sources.layer import Layer
 from forecourt.sources.scratch import checkpoint, materialize
 from forecourt.tables import (
@@ -52,24 +52,23 @@ def migrate_to_snowflake(bridge: Tables, layer: Layer) -> None:
     discounted price moves to the sale, and so does the colour if the car has only one. Colours
     and customers keep their keys. Sales without a car, label, price or date are quarantined.
     """
-    described = checkpoint(_describe_sales(bridge))
-    is_usable = F.col("reasons") == ""
-    usable = described.where(is_usable)
-    (countries, brands, models), sales = concurrently(
-        lambda: _number_dimensions(usable), lambda: assign_keys(usable, "sale_id", _OLD_SALE)
-    )
-    split = brands.groupBy("brand_name").count().where(F.col("count") > 1)
-
-    load = Load.from_scratch(layer, (_COUNTRIES, _BRANDS, _MODELS, _SALES))
-    load.add(_COUNTRIES, countries)
-    load.add(_BRANDS, lookup(brands, countries, "country_name", "left"))
-    load.add(_MODELS, lookup(models, brands, _BRAND, nulls_equal=True))
-    load.add(_SALES, lookup(sales, models, _MODEL, nulls_equal=True))
-    load.attach(COLORS.name, bridge[COLORS.name])
-    load.attach(CUSTOMERS.name, bridge[CUSTOMERS.name])
-    load.attach(QUARANTINE, described.where(~is_usable).select(*_OLD_SALE, "reasons"))
-    load.attach(SPLIT_BRANDS, brands.join(split, "brand_name", "left_semi"))
-    load.publish()
+    with rebuilding(layer, (_COUNTRIES, _BRANDS, _MODELS, _SALES)) as load:
+        described = checkpoint(_describe_sales(bridge))
+        is_usable = F.col("reasons") == ""
+        usable = described.where(is_usable)
+        (countries, brands, models), sales = concurrently(
+            lambda: _number_dimensions(usable), lambda: assign_keys(usable, "sale_id", _OLD_SALE)
+        )
+        split = brands.groupBy("brand_name").count().where(F.col("count") > 1)
+
+        load.add(_COUNTRIES, countries)
+        load.add(_BRANDS, lookup(brands, countries, "country_name", "left"))
+        load.add(_MODELS, lookup(models, brands, _BRAND, nulls_equal=True))
+        load.add(_SALES, lookup(sales, models, _MODEL, nulls_equal=True))
+        load.attach(COLORS.name, bridge[COLORS.name])
+        load.attach(CUSTOMERS.name, bridge[CUSTOMERS.name])
+        load.attach(QUARANTINE, described.where(~is_usable).select(*_OLD_SALE, "reasons"))
+        load.attach(SPLIT_BRANDS, brands.join(split, "brand_name", "left_semi"))
 
 
 def _describe_sales(bridge: Tables) -> DataFrame:

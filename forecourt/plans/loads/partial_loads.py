@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.concurrency import concurrently
-from forecourt.plans.loads import designs, dimensions
-from forecourt.plans.loads.dimensions import CAR, CUSTOMER
-from forecourt.plans.loads.load import Load
+from forecourt.plans.loads import dimensions
+from forecourt.plans.loads.dimensions import CAR, COLOR, CUSTOMER
+from forecourt.plans.loads.load import Load, loading, rebuilding
 from forecourt.plans.loads.screening import screen, with_bridge_names, with_snowflake_names
 from forecourt.sources.layer import Layer
 from forecourt.tables import (
@@ -24,6 +24,9 @@ from forecourt.tables import (
 LEFT_OUT = "left_out"
 """The values that a dimension couldn't take, with the ``reasons`` and their number of sales."""
 
+PAIR_SALES = "pair_sales"
+"""Each car/colour pair by name, with its number of ``sales``."""
+
 _MODEL_RULES = {"null_auto", "long_brand", "long_model", "long_origin", "origin_conflict"}
 _CAR_RULES = {"null_auto", "null_price", "long_brand", "long_origin", "origin_conflict"}
 _CUSTOMER_RULES = {"null_person_name", "null_phone", "long_person_name", "long_phone"}
@@ -31,31 +34,30 @@ _CUSTOMER_RULES = {"null_person_name", "null_phone", "long_person_name", "long_p
 
 def load_models(raw: DataFrame, layer: Layer) -> None:
     """Publish the snowflake's countries, brands and models."""
-    load = Load.from_scratch(layer, (SNOW_COUNTRIES, SNOW_BRANDS, SNOW_MODELS))
-    accepted, rejected = screen(with_snowflake_names(raw), _MODEL_RULES)
-    summary = dimensions.summarize_cars(accepted, "model_name", "gasoline_consumption")
-    dimensions.add_models(load, summary)
-    load.attach(LEFT_OUT, _left_out(rejected, "auto", "gasoline_consumption", "brand_origin"))
-    load.publish()
+    with rebuilding(layer, (SNOW_COUNTRIES, SNOW_BRANDS, SNOW_MODELS)) as load:
+        accepted, rejected = screen(with_snowflake_names(raw), _MODEL_RULES)
+        summary = dimensions.summarize_cars(accepted, "model_name", "gasoline_consumption")
+        dimensions.add_models(load, summary)
+        load.attach(LEFT_OUT, _left_out(rejected, "auto", "gasoline_consumption", "brand_origin"))
 
 
 def load_cars(raw: DataFrame, layer: Layer) -> None:
     """Publish the bridge's labels and cars, numbered by label, consumption and price."""
-    load = Load.from_scratch(layer, (BRIDGE_BRANDS, BRIDGE_CARS))
-    accepted, rejected = screen(with_bridge_names(raw), _CAR_RULES)
-    cars, labels = concurrently(
-        lambda: dimensions.key_cars(load, accepted),
-        lambda: dimensions.add_labels(load, dimensions.summarize_cars(accepted)),
-    )
-    dimensions.add_cars(load, cars, labels)
-    left_out = _left_out(rejected, "auto", "gasoline_consumption", "price", "brand_origin")
-    load.attach(LEFT_OUT, left_out)
-    load.publish()
+    with rebuilding(layer, (BRIDGE_BRANDS, BRIDGE_CARS)) as load:
+        accepted, rejected = screen(with_bridge_names(raw), _CAR_RULES)
+        cars, labels = concurrently(
+            lambda: dimensions.key_cars(load, accepted),
+            lambda: dimensions.add_labels(load, dimensions.summarize_cars(accepted)),
+        )
+        dimensions.add_cars(load, cars, labels)
+        left_out = _left_out(rejected, "auto", "gasoline_consumption", "price", "brand_origin")
+        load.attach(LEFT_OUT, left_out)
 
 
 def load_customers(raw: DataFrame, layer: Layer) -> None:
     """Publish the customers, numbered from 1 by name and phone."""
-    _publish_customers(raw, Load.from_scratch(layer, (CUSTOMERS,)))
+    with rebuilding(layer, (CUSTOMERS,)) as load:
+        _add_buyers(load, raw)
 
 
 def merge_customers(raw: DataFrame, layer: Layer, seed: Tables | None = None) -> int:
@@ -63,31 +65,33 @@ def merge_customers(raw: DataFrame, layer: Layer, seed: Tables | None = None) ->
 
     Their keys follow the stored ones without a gap. Returns the key at which they start.
     """
-    load = Load(layer, (CUSTOMERS,), seed)
-    _publish_customers(raw, load)
+    with loading(layer, (CUSTOMERS,), seed) as load:
+        _add_buyers(load, raw)
     return load.next_key(CUSTOMERS)
 
 
 def load_car_colors(raw: DataFrame, layer: Layer) -> DataFrame:
     """Publish every car and colour in the feed and their pairs, whatever the length of a name.
 
-    Returns the pairs by name, each with its number of ``sales``. A label that comes with
-    several origins gets that of its first sale.
+    Returns ``pair_sales``. A label that comes with several origins gets that of its first sale.
     """
     design = (BRIDGE_BRANDS, BRIDGE_CARS, COLORS, BRIDGE_CAR_COLORS)
-    load = Load.from_scratch(layer, [table.without_length_limits() for table in design])
     sales = with_bridge_names(raw.dropna(subset=["auto", "price"]))
-    keyed = designs.add_cars_and_colors(load, sales)
-    load.add(BRIDGE_CAR_COLORS, keyed.select(*BRIDGE_CAR_COLORS.key).distinct())
-    load.publish()
-    return sales.groupBy(*CAR, "color_name").agg(F.count("*").alias("sales"))
-
-
-def _publish_customers(raw: DataFrame, load: Load) -> None:
+    counted = sales.groupBy(*CAR, *COLOR).agg(F.count("*").alias("sales"))
+    with rebuilding(layer, [table.without_length_limits() for table in design]) as load:
+        cars, (labels, colors) = concurrently(
+            lambda: dimensions.key_cars(load, layer.replace(PAIR_SALES, counted)),
+            lambda: dimensions.add_labels_and_colors(load, sales),
+        )
+        dimensions.add_cars(load, cars, labels)
+        load.add(BRIDGE_CAR_COLORS, dimensions.with_car_keys(layer[PAIR_SALES], cars, colors))
+    return layer[PAIR_SALES]
+
+
+def _add_buyers(load: Load, raw: DataFrame) -> None:
     accepted, rejected = screen(raw.select(CUSTOMER), _CUSTOMER_RULES)
     dimensions.add_customers(load, accepted)
     load.attach(LEFT_OUT, _left_out(rejected, *CUSTOMER))
-    load.publish()
 
 
 def _left_out(rejected: DataFrame, *columns: str) -> DataFrame:

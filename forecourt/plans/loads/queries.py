@@ -1,16 +1,24 @@
 """The loads, run on a folder of stored tables. Each returns what it wrote, read back."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions import car_text
 from forecourt.operators.joins import lookup
-from forecourt.plans.loads import gate, migration, partial_loads, reconciliation, warehouse
+from forecourt.plans.loads import (
+    gate,
+    migration,
+    partial_loads,
+    preparation,
+    reconciliation,
+    warehouse,
+)
 from forecourt.plans.loads.designs import BRIDGE, SNOWFLAKE, Design
 from forecourt.plans.loads.dimensions import CUSTOMER, MODEL
 from forecourt.plans.loads.end_to_end import run_end_to_end
 from forecourt.plans.loads.load import QUARANTINE
-from forecourt.plans.reports.flat import with_parents
+from forecourt.plans.parents import with_parents
 from forecourt.sources.layer import Layer
 from forecourt.sources.stored import open_tables
 from forecourt.tables import BRIDGE_CARS, BRIDGE_SALES, SNOW_MODELS, SNOW_SALES
@@ -44,8 +52,8 @@ def bridge_load(spark: SparkSession, data_dir: str, output: str | None = None) -
     layer = Layer(spark, output)
     warehouse.rebuild(_staged(spark, data_dir), BRIDGE, layer)
     colors = layer["bridge_car_colors"].groupBy("car_id").agg(F.count("*").alias("color_count"))
-    sales = with_parents(layer, BRIDGE_SALES)
-    sales = lookup(sales, colors, "car_id", keys_like=layer["bridge_sales"])
+    cars = lookup(layer["bridge_cars"], colors, "car_id")
+    sales = with_parents(ChainMap({"bridge_cars": cars}, layer), BRIDGE_SALES)
     keys = ["sale_id", "brand_id", "car_id", "customer_id"]
     car = ["brand_name", "origin", "gasoline_consumption", "price", "color_count"]
     return sales.select(*keys, *car, *CUSTOMER, "sale_date", "discount")
@@ -81,28 +89,16 @@ def load_reconciliation(spark: SparkSession, data_dir: str, output: str | None =
 
 def staging_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Part the staged rows by whether the snowflake can take them; list why not the others."""
-    raw, layer = _staged(spark, data_dir), Layer(spark, output)
-    accepted, rejected = SNOWFLAKE.screen(raw)
-    layer.replace_all({"accepted": accepted.select(raw.columns), QUARANTINE: rejected})
-    layer.publish()
+    layer = Layer(spark, output)
+    preparation.set_aside_rejects(_staged(spark, data_dir), SNOWFLAKE, layer)
     return layer[QUARANTINE].select("id", "reasons")
 
 
 def parse_auto(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the brand, model, colour and label in each staged sale's car text."""
-    parsed = _staged(spark, data_dir).select(
-        "id",
-        car_text.brand_of("auto").alias("brand"),
-        car_text.model_of("auto").alias("model"),
-        car_text.color_of("auto").alias("color"),
-        car_text.label_of("auto").alias("label"),
-        car_text.display_name("brand", "model").alias("display_name"),
-        car_text.is_well_formed("auto").alias("well_formed"),
-    )
     layer = Layer(spark, output)
-    written = layer.replace("parsed_cars", parsed)
-    layer.publish()
-    return written
+    preparation.store_parsed_cars(_staged(spark, data_dir), layer)
+    return layer[preparation.PARSED_CARS]
 
 
 def model_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -163,4 +159,4 @@ def _brand_year_report(reports: Layer) -> DataFrame:
 def _append(spark: SparkSession, data_dir: str, design: Design, output: str | None) -> DataFrame:
     tables, layer = open_tables(spark, data_dir), Layer(spark, output)
     warehouse.append(tables["raw_sales"], design, layer, seed=tables)
-    return layer[warehouse.APPEND_LOG].join(layer[design.sales.name], "sale_id")
+    return layer[warehouse.APPEND_LOG]

@@ -49,7 +49,7 @@ def require_balance(totals: DataFrame) -> None:
 
 def rebuild_reconciled(raw: DataFrame, layer: Layer) -> None:
     """Load the snowflake, and publish it with its ``control_totals`` only if they balance."""
-    warehouse.plan_rebuild(raw, SNOWFLAKE, layer).write()
-    totals = control_totals(raw, layer[SNOWFLAKE.sales.name], layer[QUARANTINE])
-    require_balance(layer.replace(CONTROL_TOTALS, totals))
-    layer.publish()
+    with layer.transaction():
+        warehouse.rebuild(raw, SNOWFLAKE, layer)
+        totals = control_totals(raw, layer[SNOWFLAKE.sales.name], layer[QUARANTINE])
+        require_balance(layer.replace(CONTROL_TOTALS, totals))

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.errors import TableExists
+from forecourt.errors import MissingTable, TableExists
 from forecourt.functions.text import stored_length
 from forecourt.operators.constraints import breaks_any, broken_rules, overflows
-from forecourt.plans.loads.load import QUARANTINE, Load
+from forecourt.plans.loads.load import QUARANTINE, loading
 from forecourt.sources.layer import Layer
 from forecourt.tables import Table
 
@@ -15,8 +15,8 @@ def create_table(table: Table, layer: Layer) -> None:
     """Publish the table without rows. Raises ``TableExists`` if the layer has it already."""
     if table.name in layer:
         raise TableExists(f"{layer.path} already has a table {table.name}.")
-    layer.declare(table.name, table.schema)
-    layer.publish()
+    with layer.transaction():
+        layer.declare(table.name, table.schema)
 
 
 def append_batch(batch: DataFrame, table: Table, layer: Layer) -> None:
@@ -26,7 +26,7 @@ def append_batch(batch: DataFrame, table: Table, layer: Layer) -> None:
     JSON. The others are stored all together, or not at all if a key is null or already taken.
     """
     if table.name not in layer:
-        raise KeyError(f"{layer.path} has no table {table.name}; create it first.")
+        raise MissingTable(f"{layer.path} has no table {table.name}; create it first.")
     if unknown := set(batch.columns) - set(table.columns):
         raise ValueError(f"{table.name} has no columns {sorted(unknown)}.")
 
@@ -36,10 +36,9 @@ def append_batch(batch: DataFrame, table: Table, layer: Layer) -> None:
         F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"),
         broken_rules(rules).alias("reasons"),
     )
-    load = Load(layer, (table,))
-    load.add(table, batch.where(~breaks_any(rules)))
-    load.log(QUARANTINE, set_aside)
-    load.publish()
+    with loading(layer, (table,)) as load:
+        load.add(table, batch.where(~breaks_any(rules)))
+        load.log(QUARANTINE, set_aside)
 
 
 def _value_rules(table: Table, supplied: list[str]) -> dict[str, Column]:

@@ -3,58 +3,69 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.groups import union_all
 from forecourt.operators.joins import narrow_to
 from forecourt.operators.keys import continue_keys
 from forecourt.plans.loads.designs import Design
-from forecourt.plans.loads.load import QUARANTINE, Load
+from forecourt.plans.loads.load import QUARANTINE, loading, rebuilding
+from forecourt.plans.loads.screening import Screened
 from forecourt.sources.layer import Layer
-from forecourt.sources.scratch import checkpoint
 from forecourt.tables import Tables
 
 APPEND_LOG = "append_log"
-"""For each appended sale: its staged ``id``, its ``sale_id`` and which members were new."""
+"""Each appended sale with its staged ``id``, and which of its dimension rows were new."""
 
 
-def plan_rebuild(raw: DataFrame, design: Design, layer: Layer) -> Load:
-    """A load that replaces the layer's warehouse by one made of ``raw``.
+def rebuild(raw: DataFrame, design: Design, layer: Layer) -> None:
+    """Normalise ``raw`` into the design's six tables, in place of any that the layer holds.
 
-    Each accepted row becomes one sale, under its staged id. Dimensions are numbered from 1 in
-    the order of their names, so the same input always gives the same keys.
+    Each accepted row becomes one sale, under its staged id, and each other row goes to the
+    quarantine. Dimensions are numbered from 1 in the order of their names, so the same input
+    always gives the same keys.
     """
-    load = Load.from_scratch(layer, design.tables)
-    layer.drop(APPEND_LOG)
-    accepted, rejected = design.screen(raw)
-    keyed = design.add_dimensions(load, accepted)
-    load.add(design.sales, keyed.withColumn("sale_id", F.col("id")))
-    load.attach(QUARANTINE, rejected)
-    return load
-
-
-def rebuild(raw: DataFrame, design: Design, layer: Layer) -> None:
-    """Normalise ``raw`` into the design's six tables; publish them with their quarantine."""
-    plan_rebuild(raw, design, layer).publish()
+    with layer.transaction():
+        with rebuilding(layer, design.tables) as load:
+            accepted, rejected = design.screen(raw)
+            keyed = design.add_dimensions(load, accepted)
+            load.add(design.sales, keyed.withColumn("sale_id", F.col("id")))
+            load.attach(QUARANTINE, rejected)
+        (last_id,) = layer[design.sales.name].agg(F.max("sale_id")).first()
+        layer.marks[_last_rebuilt_id(design)] = last_id
+        layer.drop(APPEND_LOG)
 
 
 def append(raw: DataFrame, design: Design, layer: Layer, seed: Tables | None = None) -> None:
     """Add the sales in ``raw`` to the layer's warehouse, which starts as a copy of ``seed``.
 
     Stored rows and keys stay as they are. Sales reuse stored dimension rows, and new rows get
-    keys above the stored ones. Ids in the ``append_log`` are passed over, so a rerun adds
-    nothing, while a row that has been mended moves from the quarantine into the warehouse.
+    keys above the stored ones. Staged ids that the layer has loaded before are passed over, so
+    a rerun adds nothing, while a row that has been mended leaves the quarantine.
     """
-    load = Load(layer, design.tables, seed)
-    accepted, rejected = design.screen(raw)
-    if APPEND_LOG in layer:
-        done = narrow_to(layer[APPEND_LOG].select("id"), raw.select("id"))
-        accepted, rejected = (rows.join(done, "id", "left_anti") for rows in (accepted, rejected))
-    if QUARANTINE in layer:
-        still_waiting = layer[QUARANTINE].join(raw, "id", "left_anti")
-        rejected = rejected.unionByName(still_waiting, allowMissingColumns=True)
-
-    keyed = design.add_dimensions(load, accepted)
-    sales = continue_keys(checkpoint(keyed), "sale_id", "id", load.next_key(design.sales))
-    unstored = [column for column in sales.columns if column not in design.sales.columns]
-    load.add(design.sales, sales)
-    load.log(APPEND_LOG, sales.select("sale_id", *unstored))
-    load.attach(QUARANTINE, rejected)
-    load.publish()
+    with loading(layer, design.tables, seed) as load:
+        accepted, rejected = _not_loaded_yet(raw, design, layer)
+        if QUARANTINE in layer:
+            still_waiting = layer[QUARANTINE].join(raw, "id", "left_anti")
+            rejected = rejected.unionByName(still_waiting, allowMissingColumns=True)
+
+        keyed = design.add_dimensions(load, accepted)
+        sales = continue_keys(keyed, "sale_id", "id", load.next_key(design.sales), accepted)
+        load.add(design.sales, layer.append(APPEND_LOG, sales))
+        load.attach(QUARANTINE, rejected)
+
+
+def _not_loaded_yet(raw: DataFrame, design: Design, layer: Layer) -> Screened:
+    """Screen ``raw``, leaving out the ids that a rebuild or an append has put into the layer."""
+    screened = design.screen(raw)
+    loaded = [layer[APPEND_LOG].select("id")] if APPEND_LOG in layer else []
+    if (last_id := layer.marks.get(_last_rebuilt_id(design))) is not None:
+        rebuilt = layer[design.sales.name].where(F.col("sale_id") <= last_id)
+        loaded.append(rebuilt.select(F.col("sale_id").alias("id")))
+    if not loaded:
+        return screened
+    loaded_ids = narrow_to(union_all(loaded), raw.select("id"))
+    return Screened(*(rows.join(loaded_ids, "id", "left_anti") for rows in screened))
+
+
+def _last_rebuilt_id(design: Design) -> str:
+    """The name of the mark up to which a sale's key is also its staged id."""
+    return f"last_rebuilt_{design.name}_id"

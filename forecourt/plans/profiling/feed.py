@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.car_text import brand_of, label_of, model_of
 from forecourt.functions.money import percent
-from forecourt.operators.constraints import repeated_values
+from forecourt.operators.constraints import later_copies
 from forecourt.operators.groups import stack
-from forecourt.operators.joins import lookup
-from forecourt.sources.scratch import checkpoint
+from forecourt.sources.scratch import materialize
 from forecourt.tables import FEED_COLUMNS, FEED_FIELDS, TEXT, Field
 
 
@@ -38,42 +37,59 @@ def dependency_check(raw: DataFrame) -> DataFrame:
     """Test the functional dependencies on which normalising and looking up by name rely."""
     brand, model, label = brand_of("auto"), model_of("auto"), label_of("auto")
     name, phone, origin = map(F.col, ("person_name", "phone", "brand_origin"))
-    dependencies = {
-        "brand_to_origin": (brand, origin),
-        "label_to_origin": (label, origin),
-        "label_to_consumption": (label, F.col("gasoline_consumption")),
-        "model_to_brand": (model, brand),
-        "phone_to_name": (phone, name),
-        "name_to_phone": (name, phone),
-        "price_to_label": (F.col("price"), label),
+    # Dependencies that start from the same counts share their scan and shuffle.
+    cars = raw.groupBy("auto", "brand_origin", "gasoline_consumption").count()
+    buyers = raw.groupBy(name, phone).count()
+    results = {
+        "brand_to_origin": dependency(cars, brand, origin),
+        "label_to_origin": dependency(cars, label, origin),
+        "label_to_consumption": dependency(cars, label, F.col("gasoline_consumption")),
+        "model_to_brand": dependency(cars, model, brand),
+        "phone_to_name": dependency(buyers, phone, name),
+        "name_to_phone": dependency(buyers, name, phone),
+        "price_to_label": dependency(raw.withColumn("count", F.lit(1)), F.col("price"), label),
     }
-    return stack("dependency", {n: dependency(raw, *sides) for n, sides in dependencies.items()})
+    return stack("dependency", results)
 
 
-def dependency(rows: DataFrame, left: Column, right: Column) -> DataFrame:
-    """How many non-null ``left`` values there are, and how many come with several ``right``."""
-    pairs = rows.groupBy(left.alias("left"), right.alias("right")).count()
+def dependency(counted: DataFrame, left: Column, right: Column) -> DataFrame:
+    """How many non-null ``left`` values there are, and how many come with several ``right``.
+
+    Each row of ``counted`` stands for ``count`` rows of the feed.
+    """
+    pairs = counted.groupBy(left.alias("left"), right.alias("right"))
     is_broken = F.isnotnull("left") & (F.count("*") > 1)
-    by_left = pairs.groupBy("left").agg(F.when(is_broken, F.sum("count")).alias("affected"))
-    return by_left.agg(
-        F.count("left").alias("left_values"),
-        F.count("affected").alias("broken_values"),
-        F.zeroifnull(F.sum("affected")).alias("affected_rows"),
+    return (
+        pairs.agg(F.sum("count").alias("count"))
+        .groupBy("left")
+        .agg(F.when(is_broken, F.sum("count")).alias("affected"))
+        .agg(
+            F.count("left").alias("left_values"),
+            F.count("affected").alias("broken_values"),
+            F.zeroifnull(F.sum("affected")).alias("affected_rows"),
+        )
     )
 
 
 def origin_conflicts(raw: DataFrame) -> DataFrame:
     """Each origin of every brand or label that has several, with its sales and their dates."""
-    names = F.create_map(F.lit("snowflake"), brand_of("auto"), F.lit("bridge"), label_of("auto"))
-    origins = checkpoint(
+    names = brand_of("auto").alias("snowflake"), label_of("auto").alias("bridge")
+    figures = ["sales", "first_sale", "last_sale"]
+    origins = materialize(
         raw.dropna(subset="auto")
-        .select(F.explode(names).alias("variant", "brand_name"), "brand_origin", "sale_date")
-        .groupBy("variant", "brand_name", "brand_origin")
+        .groupBy(*names, "brand_origin")
         .agg(
             F.count("*").alias("sales"),
             F.min("sale_date").alias("first_sale"),
             F.max("sale_date").alias("last_sale"),
         )
+        .unpivot(["brand_origin", *figures], ["snowflake", "bridge"], "variant", "brand_name")
+        .groupBy("variant", "brand_name", "brand_origin")
+        .agg(
+            F.sum("sales").alias("sales"),
+            F.min("first_sale").alias("first_sale"),
+            F.max("last_sale").alias("last_sale"),
+        )
     )
     conflicting = origins.groupBy("variant", "brand_name").count().where(F.col("count") > 1)
     return origins.join(conflicting, ["variant", "brand_name"], "left_semi")
@@ -82,6 +98,4 @@ def origin_conflicts(raw: DataFrame) -> DataFrame:
 def double_entries(raw: DataFrame) -> DataFrame:
     """Each row that repeats a sale under a later id, with ``first_id`` and all ``entries``."""
     sale = [column for column in FEED_COLUMNS if column != "id"]
-    copies = lookup(raw, repeated_values(raw, sale, "id"), sale, nulls_equal=True)
-    later = copies.where(F.col("id") != F.col("first_id"))
-    return later.select("id", "first_id", F.col("row_count").alias("entries"))
+    return later_copies(raw, sale, "id").withColumnRenamed("row_count", "entries")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.car_text import label_of
 from forecourt.functions.text import fingerprint
 from forecourt.plans.loads.screening import with_snowflake_names
-from forecourt.plans.reports.flat import with_parents
+from forecourt.plans.parents import with_parents
 from forecourt.plans.reports.shared import sale_year
 from forecourt.tables import AMOUNT, SNOW_SALES, Tables
 
@@ -91,20 +91,19 @@ def heavy_values(raw: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """The buyers, phones and labels whose estimated share of the rows is ``min_share`` or more."""
     fields = ["person_name", "phone", "label"]
     tracked = F.lit(TRACKED_VALUES)
-
-    def sketch(field: str) -> Column:
-        return F.call_function("approx_top_k_accumulate", F.col(field), tracked).alias(field)
-
-    def counts(field: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", F.col(field), tracked)
-        return F.call_function("approx_top_k_estimate", merged, tracked).alias(field)
-
+    sketches = [
+        F.call_function("approx_top_k_accumulate", F.col(field), tracked).alias(field)
+        for field in fields
+    ]
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    counts = F.call_function("approx_top_k_estimate", merged, tracked)
     return (
         raw.withColumn("label", label_of("auto"))
         .groupBy(_lane())
-        .agg(F.count("*").alias("total"), *map(sketch, fields))
-        .agg(F.sum("total").alias("total"), *map(counts, fields))
-        .unpivot("total", fields, "field_name", "counts")
+        .agg(F.count("*").alias("total"), *sketches)
+        .unpivot("total", fields, "field_name", "sketch")
+        .groupBy("field_name")
+        .agg(F.sum("total").alias("total"), counts.alias("counts"))
         .select("total", "field_name", F.inline("counts").alias("field_value", "estimated_rows"))
         .where(F.isnotnull("field_value") & (F.col("estimated_rows") >= min_share * F.col("total")))
         .drop("total")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.money import DiscountUnit, mean_net_price
 from forecourt.plans.reports import shared
-from forecourt.plans.reports.flat import with_parents
+from forecourt.plans.parents import with_parents
 from forecourt.plans.reports.shared import REPORT_YEAR, in_order, sale_month, sale_year, sold_in
 from forecourt.tables import BRIDGE_CAR_COLORS, BRIDGE_SALES, Tables
 

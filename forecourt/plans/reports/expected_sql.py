@@ -4,10 +4,15 @@ DuckDB divides and averages decimals in floating point, so quotients are rounded
 """
 
 
+def _digits(number: str, places: int) -> str:
+    """SQL for a decimal times ``10 ** places``, as an integer. A product could overflow."""
+    text = f"CAST(CAST({number} AS DECIMAL(38, {places})) AS VARCHAR)"
+    return f"CAST(replace({text}, '.', '') AS HUGEINT)"
+
+
 def quotient(dividend: str, divisor: str, precision: int = 18) -> str:
     """SQL for the quotient of two decimals, rounded half away from zero to two places."""
-    top = f"CAST(CAST({dividend} AS DECIMAL(38, 8)) * 100000000 AS HUGEINT)"
-    bottom = f"CAST(CAST({divisor} AS DECIMAL(38, 6)) * 1000000 AS HUGEINT)"
+    top, bottom = _digits(dividend, 8), _digits(divisor, 6)
     cents = f"sign({top}) * ((2 * abs({top}) + {bottom}) // nullif(2 * {bottom}, 0))"
     return f"CAST(CAST({cents} AS DECIMAL(36, 0)) * 0.01 AS DECIMAL({precision}, 2))"
 

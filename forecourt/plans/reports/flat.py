@@ -1,43 +1,16 @@
 """Normalised tables joined back into flat ones."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.car_text import pack_car_text
-from forecourt.operators.joins import lookup
+from forecourt.plans.parents import with_parents
 from forecourt.sources.layer import Layer
-from forecourt.tables import DECLARED, SNOW_SALES, Table, Tables
+from forecourt.tables import SNOW_SALES, Tables
 
 FLAT_SALES = "flat_sales"
 
 
-def with_parents(
-    tables: Tables,
-    table: Table,
-    via: Collection[str] | None = None,
-    how: str = "left",
-    rows: DataFrame | None = None,
-) -> DataFrame:
-    """A table's rows with the columns of all the rows that they refer to, directly or not.
-
-    ``via`` names the foreign keys to follow, by default all. With ``how="inner"``, a row whose
-    reference is null or dangles drops out. ``rows`` stands in for the stored table.
-    """
-
-    def follow(joined: DataFrame, child: Table, child_rows: DataFrame) -> DataFrame:
-        for field in child.foreign_keys:
-            if via is None or field.name in via:
-                parent_rows = tables[field.parent]
-                joined = lookup(joined, parent_rows, field.name, how, keys_like=child_rows)
-                joined = follow(joined, DECLARED[field.parent], parent_rows)
-        return joined
-
-    start = tables[table.name] if rows is None else rows
-    return follow(start, table, start)
-
-
 def flat_sales(tables: Tables) -> DataFrame:
     """Every snowflake sale in the shape of the feed, with nulls behind a broken reference."""
     return with_parents(tables, SNOW_SALES).select(
@@ -56,5 +29,5 @@ def flat_sales(tables: Tables) -> DataFrame:
 
 def export_flat_sales(tables: Tables, layer: Layer) -> None:
     """Publish ``flat_sales`` with a folder per year, so that a year can be read alone."""
-    layer.replace(FLAT_SALES, flat_sales(tables), partition_by=["sale_year"])
-    layer.publish()
+    with layer.transaction():
+        layer.replace(FLAT_SALES, flat_sales(tables), partition_by=["sale_year"])

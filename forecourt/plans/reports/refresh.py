@@ -37,8 +37,8 @@ def refresh_brand_year_price(raw: DataFrame, layer: Layer) -> None:
 
     batches = pending.groupBy("load_year").agg(F.max("loaded_at").cast("string"))
     for load_year, last_load_time in sorted(batches.collect()):
-        _apply_batch(pending.where(F.col("load_year") == load_year), layer)
-        layer.publish(merged_up_to=last_load_time)
+        with layer.transaction(merged_up_to=last_load_time):
+            _apply_batch(pending.where(F.col("load_year") == load_year), layer)
 
 
 def _batch_totals(raw: DataFrame) -> DataFrame:

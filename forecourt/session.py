@@ -9,11 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Let Spark remove a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Some streams remember every buyer or sale, which is more than the heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Join by hashing instead of sorting where every partition has been measured and is small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load has many short stages. These three keep down the time to plan and compile them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,43 +1,36 @@
 """Stored input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
-import re
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.sources.files import Folder, literal_path
 from forecourt.tables import DECLARED
 
-_GLOB_CHARACTER = re.compile(r"([*?\[\]{}\\])")
-
 
 class TableFolder(Mapping[str, DataFrame]):
     """The declared tables in a folder, read on demand and never with an inferred schema."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = literal_path(str(path).rstrip("/"))
+        self._folder = Folder(spark, str(path).rstrip("/"))
 
     def __getitem__(self, name: str) -> DataFrame:
         reader = self._spark.read.schema(DECLARED[name].schema)
-        return reader.parquet(f"{self._path}/{name}.parquet")
+        return reader.parquet(f"{literal_path(self._folder.path)}/{name}.parquet")
 
     def __contains__(self, name: object) -> bool:
-        return name in DECLARED
+        return name in DECLARED and self._folder.has(f"{name}.parquet")
 
     def __iter__(self) -> Iterator[str]:
-        return iter(DECLARED)
+        return (name for name in DECLARED if name in self)
 
     def __len__(self) -> int:
-        return len(DECLARED)
+        return sum(name in self for name in DECLARED)
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its present and future files."""
         reader = self._spark.readStream.schema(DECLARED[name].schema)
         # A stream takes a plain path only if it is a folder; a pattern also matches one file.
-        pattern = f"{self._path}/{{{name}.parquet}}"
+        pattern = f"{literal_path(self._folder.path)}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-
-
-def literal_path(path: str) -> str:
-    """``path``, escaped so that Spark's readers take none of it for a pattern."""
-    return _GLOB_CHARACTER.sub(r"\\\1", path)

@@ -7,7 +7,10 @@ the parts of every table. A job that stops earlier leaves only parts that no rea
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from typing import Any
@@ -16,10 +19,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forecourt.errors import MissingTable, StaleLayer
 from forecourt.operators.concurrency import concurrently
-from forecourt.sources.folder import literal_path
-from forecourt.sources.scratch import new_folder
-from forecourt.sources.versions import VersionFolder
+from forecourt.sources.files import Folder, literal_path
+from forecourt.sources.scratch import new_folder, scratch_scope
 
 MAX_PATCHES = 8
 """How many upserts a reader lays over a table before the next one rewrites the table."""
@@ -36,11 +39,15 @@ class _Listing:
 
 
 class Layer(Mapping[str, DataFrame]):
-    """The tables last published to a folder, and this object's own changes to them.
+    """The tables last published to a folder, by name. Change them inside a ``transaction``::
+
+        with layer.transaction():
+            layer.replace("colors", colors)
+            layer.append("sales", new_sales)
 
     The folder comes into being with the first write. Without ``path`` it is a new one in the
-    cluster's shared folder. One job at a time may write to a layer; its threads may
-    write at once.
+    cluster's shared folder. One job at a time may write to a layer; its threads may write
+    different tables at once.
 
     ``marks`` holds a job's progress, such as the last batch applied. Marks are published with
     the tables, so they always describe what is stored.
@@ -49,15 +56,20 @@ class Layer(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/") if path else new_folder(spark, "output")
-        self._versions = VersionFolder(spark, f"{self.path}/_versions")
-        self.version = self._versions.latest()
-        published = self._versions.read(self.version) if self.version else {}
+        self._versions = Folder(spark, f"{self.path}/_versions")
+        self._open_transactions = 0
+
+        latest = self._versions.last_name("*.json")
+        published = json.loads(self._versions.read_text(latest)) if latest else {}
+        self.version: int = published.get("version", 0)
         self.marks: dict[str, Any] = published.get("marks", {})
         self._tables = {
             name: _Listing(**listing) for name, listing in published.get("tables", {}).items()
         }
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise MissingTable(f"{self.path} has no table {name}.")
         listing = self._tables[name]
         rows = self._read(name, listing.parts)
         if not listing.patches:
@@ -87,6 +99,27 @@ class Layer(Mapping[str, DataFrame]):
         listing = self._tables[name]
         return "+".join(listing.parts[-1:] + listing.patches[-1:])
 
+    @contextmanager
+    def transaction(self, **marks: Any) -> Iterator[None]:
+        """Publish the block's changes and ``marks`` in one step, or forget them if it fails.
+
+        A transaction inside another is published with the outer one. Scratch tables made in the
+        block are removed at its end, so results must be read from the layer.
+        """
+        before = deepcopy((self._tables, self.marks))
+        self._open_transactions += 1
+        try:
+            with scratch_scope():
+                yield
+            self.marks.update(marks)
+            if self._open_transactions == 1:
+                self.publish()
+        except BaseException:
+            self._tables, self.marks = before
+            raise
+        finally:
+            self._open_transactions -= 1
+
     def declare(self, name: str, schema: StructType) -> None:
         """Add an empty table, unless there is one of that name."""
         self._tables.setdefault(name, _Listing(schema.jsonValue(), []))
@@ -127,17 +160,23 @@ class Layer(Mapping[str, DataFrame]):
         self._tables.pop(name, None)
 
     def publish(self, **marks: Any) -> None:
-        """Show all changes to other readers, in one step."""
+        """Show all changes to other readers, in one step. A transaction ends with this."""
         self.marks.update(marks)
+        version = self.version + 1
         tables = {name: asdict(listing) for name, listing in self._tables.items()}
-        self._versions.write(self.version + 1, {"tables": tables, "marks": self.marks})
-        self.version += 1
+        document = json.dumps({"version": version, "tables": tables, "marks": self.marks})
+        try:
+            self._versions.create_text(f"{version:010d}.json", document)
+        except FileExistsError as taken:
+            raise StaleLayer(f"Another job published version {version} of {self.path}.") from taken
+        self.version = version
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name].schema).toNullable()
 
     def _read(self, name: str, parts: list[str]) -> DataFrame:
         if not parts:
+            # The limit lets Spark see that there are no rows, and so run no task to read them.
             return self.spark.createDataFrame([], self._schema(name)).limit(0)
         folders = [literal_path(f"{self.path}/{name}/{part}") for part in parts]
         return self.spark.read.schema(self._schema(name)).parquet(*folders)

@@ -3,17 +3,22 @@
 import re
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.errors import ConfigurationError
+from forecourt.sources.files import ScratchFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 _setup_lock = threading.Lock()
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +57,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result has a known size. Use it for a result that is probably much
     smaller than its input, so that a later join can see that it may be broadcast.
     """
-    folder = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/forecourt-scratch")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder.path))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what ``materialize`` writes in the block when it ends, so nothing may use it later.
+
+    Checkpoints are Spark's to remove; ``create_session`` has it do so.
+    """
+    with ExitStack() as cleanup:
+        token = _cleanup.set(cleanup)
+        cleanup.callback(_cleanup.reset, token)
+        yield

@@ -10,7 +10,7 @@ from forecourt.plans.ingest.records import sort_out_lines
 from forecourt.plans.ingest.staging import BAD_LINES, as_staged
 from forecourt.plans.loads.designs import SNOWFLAKE
 from forecourt.plans.loads.dimensions import CAR, COLOR
-from forecourt.plans.loads.load import QUARANTINE, Load
+from forecourt.plans.loads.load import QUARANTINE, loading
 from forecourt.plans.loads.screening import (
     ORIGIN_CONFLICT,
     conflicting_brands,
@@ -57,16 +57,15 @@ def load_snowflake(raw: DataFrame) -> StreamJob:
     """
 
     def apply_batch(batch: DataFrame, layer: Layer) -> None:
-        load = Load(layer, SNOWFLAKE.tables)
         sales = SNOWFLAKE.with_names(batch)
         accepted, rejected = screen(sales, SNOWFLAKE.rules - {ORIGIN_CONFLICT})
-        keyed, _ = concurrently(
-            lambda: SNOWFLAKE.add_dimensions(load, accepted),
-            lambda: _track_origins(accepted, layer),
-        )
-        load.add(SNOWFLAKE.sales, keyed.withColumn("sale_id", F.col("id")))
-        load.log(QUARANTINE, rejected)
-        load.write()
+        with loading(layer, SNOWFLAKE.tables) as load:
+            keyed, _ = concurrently(
+                lambda: SNOWFLAKE.add_dimensions(load, accepted),
+                lambda: _track_origins(accepted, layer),
+            )
+            load.add(SNOWFLAKE.sales, keyed.withColumn("sale_id", F.col("id")))
+            load.log(QUARANTINE, rejected)
 
     return StreamJob(raw, apply_batch)
 
@@ -78,7 +77,7 @@ def collect_car_colors(raw: DataFrame) -> StreamJob:
     def apply_batch(new_pairs: DataFrame, layer: Layer) -> None:
         layer.append(CAR_COLORS, new_pairs)
 
-    return StreamJob(first_arrivals(pairs), apply_batch, "update")
+    return StreamJob(first_arrivals(pairs), apply_batch, "update", large_state=True)
 
 
 def _keep_earliest(records: DataFrame, layer: Layer) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.money import DiscountUnit
 from forecourt.plans.loads.dimensions import CUSTOMER, MODEL
-from forecourt.plans.reports.flat import with_parents
+from forecourt.plans.parents import with_parents
 from forecourt.sources.folder import TableFolder
 from forecourt.sources.layer import Layer
 from forecourt.streaming import loads, reports

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from forecourt.functions.car_text import label_of
 from forecourt.functions.money import DiscountUnit, divide_to_cents, percent
 from forecourt.operators.constraints import any_null
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, narrow_to
 from forecourt.plans.reports import snowflake
 from forecourt.plans.reports.bridge import MEAN_NET_PRICE
 from forecourt.plans.reports.shared import sale_month, sale_year
 from forecourt.sources.layer import Layer
-from forecourt.sources.scratch import checkpoint
+from forecourt.sources.scratch import materialize
 from forecourt.streaming.runner import StreamJob, first_arrivals
 from forecourt.tables import Tables
 
@@ -41,8 +41,10 @@ def monthly_price(sales: DataFrame, cars: DataFrame, unit: DiscountUnit) -> Stre
     """
 
     def apply_batch(new_sales: DataFrame, layer: Layer) -> None:
+        new_sales = materialize(new_sales.select("car_id", "sale_date", "discount"))
+        sold_cars = narrow_to(cars.select("car_id", "price"), new_sales.select("car_id"))
         scaled_price = F.col("price") * (unit.whole - F.col("discount"))
-        totals = lookup(checkpoint(new_sales), cars.select("car_id", "price"), "car_id").select(
+        totals = lookup(new_sales, sold_cars, "car_id").select(
             sale_year(),
             sale_month(),
             F.lit(1).alias("sales"),
@@ -59,7 +61,7 @@ def monthly_price(sales: DataFrame, cars: DataFrame, unit: DiscountUnit) -> Stre
         layer.replace(REPORT, report)
 
     dated = sales.dropna(subset=["car_id", "sale_date"])
-    return StreamJob(first_arrivals(dated), apply_batch, "update")
+    return StreamJob(first_arrivals(dated), apply_batch, "update", large_state=True)
 
 
 def customer_cars(raw: DataFrame) -> StreamJob:
@@ -82,7 +84,7 @@ def customer_cars(raw: DataFrame) -> StreamJob:
     def apply_batch(changed_buyers: DataFrame, layer: Layer) -> None:
         layer.upsert(REPORT, changed_buyers, buyer)
 
-    return StreamJob(buyers, apply_batch, "update")
+    return StreamJob(buyers, apply_batch, "update", large_state=True)
 
 
 def feed_health(raw: DataFrame) -> StreamJob:

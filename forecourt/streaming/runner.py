@@ -1,22 +1,37 @@
 """Running a stream into a layer, with each micro-batch applied exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.sources.layer import Layer
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and how each of its micro-batches changes a layer."""
+    """A stream, and how each of its micro-batches changes a layer.
+
+    A job with ``large_state`` remembers every buyer or sale, which is more than the heap should
+    hold. It runs with ``STATE_ON_DISK`` wherever the session doesn't say otherwise.
+    """
 
     rows: DataFrame
     apply_batch: Callable[[DataFrame, Layer], None]
     output_mode: str = "append"
+    large_state: bool = False
 
     def start(self, layer: Layer, **trigger: bool | str) -> StreamingQuery:
         """Start the job, or resume it where it stopped. Takes ``processingTime`` and the like.
@@ -28,8 +43,8 @@ class StreamJob:
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
             current = layer.reopen()
             if batch_id > current.marks.get("batch_id", -1):
-                self.apply_batch(batch, current)
-                current.publish(batch_id=batch_id)
+                with current.transaction(batch_id=batch_id):
+                    self.apply_batch(batch, current)
             else:
                 # The tables have this batch, but the stream's state still has to take it in.
                 batch.write.format("noop").mode("append").save()
@@ -37,7 +52,9 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(publish_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", f"{layer.path}/_stream").start()
+        # A stream copies the session's settings when it starts.
+        with _defaults(self.rows.sparkSession, STATE_ON_DISK if self.large_state else {}):
+            return writer.option("checkpointLocation", f"{layer.path}/_stream").start()
 
     def catch_up(self, layer: Layer) -> Layer:
         """Process all that has arrived and stop. Returns the layer as it is then."""
@@ -54,3 +71,16 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(stream.columns)
     is_new = F.min("_batch_time") == F.max("_batch_time")
     return seen.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give the session those of the settings that it doesn't have."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

@@ -85,7 +85,7 @@ def test_bridge_run_resumes_after_a_crash(spark, layer, monkeypatch):
     assert not layer.child(end_to_end.REPORT_LAYER)
 
     # The warehouse was published before the crash, so the second run must not build it again.
-    monkeypatch.setattr(warehouse, "plan_rebuild", crash)
+    monkeypatch.setattr(warehouse, "rebuild", crash)
     reports = end_to_end.run_end_to_end(lines, BRIDGE, layer)
 
     shop = layer.child(end_to_end.WAREHOUSE_LAYER)

@@ -61,6 +61,15 @@ def test_append_keeps_stored_rows_and_adds_nothing_twice(spark, stored, layer, d
     assert mended[QUARANTINE] == []
 
 
+def test_appends_pass_over_what_a_rebuild_loaded(spark, layer):
+    warehouse.rebuild(staged(spark, SIX_SALES[1:3]), SNOWFLAKE, layer)
+    # The first append gives staged id 1 the key 4, which must not hide the staged id 4.
+    for lines in (SIX_SALES[:3], SIX_SALES):
+        warehouse.append(staged(spark, lines), SNOWFLAKE, layer.reopen())
+    values = FEED_COLUMNS[1:]
+    assert rows_of(flat_sales(layer.reopen()), *values) == rows_of(staged(spark, SIX_SALES), *values)
+
+
 def test_a_stopped_append_publishes_nothing_and_can_be_redone(spark, stored, layer, monkeypatch):
     raw = staged(spark, [SIX_SALES[0].replace("Germany", "Spain"), SIX_SALES[3]])
     with monkeypatch.context() as patch, pytest.raises(Crash):

@@ -51,6 +51,11 @@ def test_lookup_broadcasts_only_within_the_limit(spark, skewed, capsys):
     assert "BroadcastHashJoin" not in physical_plan(lookup(skewed, large, "key", "left"), capsys)
 
 
+def test_lookup_refuses_keys_of_different_types(skewed, names):
+    with pytest.raises(TypeError, match="key as int among bigint"):
+        lookup(skewed.withColumn("key", F.col("key").cast("int")), names, "key")
+
+
 def test_a_small_batch_narrows_a_large_table(spark):
     stored, wanted = spark.range(2_000_000), spark.range(3).union(spark.range(2))
     assert rows_of(narrow_to(stored, wanted)) == [(0,), (1,), (2,)]
@@ -117,10 +122,12 @@ def misspelt(generator, text):
     return text
 
 
-def test_near_pairs_in_small_and_crowded_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("small_group", [edit_distance.SMALL_GROUP, 3])
+def test_near_pairs_in_small_and_crowded_blocks(spark, monkeypatch, small_group):
+    monkeypatch.setattr(edit_distance, "SMALL_GROUP", small_group)
     monkeypatch.setattr(edit_distance, "COPIES_PER_TILE", 2)
     generator = random.Random(3)
-    lengths = [0, 1, 5, *range(edit_distance.SHORT_TEXT - 1, edit_distance.SHORT_TEXT + 4), 90]
+    lengths = [0, 1, 2, 3, 5, *range(39, 44), 90]
     entries = [(None, "a"), (None, "a"), ("crowded", None)]
     for length in lengths:
         original = "".join(generator.choices("abcé🚗", k=length))

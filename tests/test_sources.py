@@ -3,17 +3,19 @@
 import gzip
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.errors import ConfigurationError, StaleLayer
+from forecourt.errors import ConfigurationError, MissingTable, StaleLayer
+from forecourt.operators.concurrency import concurrently
 from forecourt.sources import layer as layer_module
 from forecourt.sources import scratch
 from forecourt.sources.csv_files import read_csv_lines
 from forecourt.sources.layer import Layer
 from forecourt.sources.stored import open_tables
-from tests.support import contents, rows_of, settings
+from tests.support import Crash, contents, crash, rows_of, settings
 
 
 def test_changes_show_together_and_only_once_published(spark, layer):
@@ -30,6 +32,42 @@ def test_changes_show_together_and_only_once_published(spark, layer):
     assert layer.reopen().marks == {"step": 1}
 
 
+def test_a_failed_transaction_leaves_no_trace_in_the_next(spark, layer):
+    with layer.transaction(step=1):
+        layer.replace("a", spark.range(1))
+    with pytest.raises(Crash), layer.transaction():
+        layer.drop("a")
+        with layer.transaction(step=2):
+            layer.replace("b", spark.range(2))
+        crash()
+    with layer.transaction():
+        layer.replace("c", spark.range(0))
+
+    published = layer.reopen()
+    assert (published.version, published.marks) == (2, {"step": 1})
+    assert contents(published) == {"a": [(0,)], "c": []}
+    with pytest.raises(MissingTable):
+        published["b"]
+
+
+def test_a_transaction_removes_its_own_scratch_tables_and_no_others(spark, layer):
+    def scratch_file(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path)
+
+    earlier = scratch.materialize(spark.range(3))
+    with layer.transaction():
+        (own,) = concurrently(lambda: scratch.materialize(earlier))
+        layer.replace("a", own)
+    assert scratch_file(earlier).exists() and not scratch_file(own).parent.exists()
+    assert contents(layer.reopen()) == {"a": [(0,), (1,), (2,)]}
+
+
+def test_a_folder_holds_only_the_tables_that_are_there(spark, tmp_path):
+    (tmp_path / "snow_sales.parquet").mkdir()
+    (tmp_path / "unrelated.parquet").mkdir()
+    assert list(open_tables(spark, str(tmp_path))) == ["snow_sales"]
+
+
 def test_the_latest_of_many_versions_is_read(layer):
     for step in range(1, 13):
         layer.publish(step=step)
