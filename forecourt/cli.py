@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,19 +11,22 @@ from forecourt.catalog import QUERIES
 from forecourt.errors import ForecourtError
 from forecourt.functions.money import DiscountUnit
 from forecourt.plans.loads.designs import DESIGNS
-from forecourt.plans.loads.end_to_end import run_end_to_end
+from forecourt.plans.loads.end_to_end import LAYERS, run_end_to_end
 from forecourt.plans.reports.shared import REPORT_YEAR
 from forecourt.session import create_session
 from forecourt.sources.layer import Layer
+from forecourt.sources.views import create_views
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A job that refuses to publish ends the process with its reason."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("forecourt").setLevel(logging.INFO)
     try:
         options.command(options)
     except ForecourtError as error:
-        raise SystemExit(str(error)) from error
+        raise SystemExit(*error.args) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -30,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--save", metavar="FOLDER", help="write the whole result here as Parquet")
+    result.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="else print this many")
 
     run = commands.add_parser("run", help="go from CSV files to a warehouse and its reports")
@@ -39,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("output", help="the folder for the staging, warehouse and report layers")
     run.add_argument("--discounts", choices=[unit.value for unit in DiscountUnit])
     run.add_argument("--year", type=int, default=REPORT_YEAR, help="of the monthly report")
+    run.add_argument("--incremental", action="store_true", help="append instead of rebuilding")
     run.set_defaults(command=_run)
 
     query = commands.add_parser("query", parents=[result], help="run a ready-made query")
@@ -47,20 +52,24 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="the layer for the tables that the query writes")
     query.set_defaults(command=_query)
 
-    sql = commands.add_parser("sql", parents=[result], help="run Spark SQL on a layer's tables")
-    sql.add_argument("layer")
+    sql = commands.add_parser("sql", parents=[result], help="run Spark SQL on published tables")
+    sql.add_argument("folder", help="a layer, or the output of the run command")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
+    compact = commands.add_parser("compact", help="rewrite tables that have grown in many steps")
+    compact.add_argument("layer")
+    compact.set_defaults(command=_compact)
+
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser
 
 
 def _run(options: argparse.Namespace) -> None:
-    root = Layer(create_session(), options.output)
-    unit = options.discounts and DiscountUnit(options.discounts)
-    reports = run_end_to_end(options.csv, DESIGNS[options.design], root, unit, options.year)
-    print(f"Published to {reports.path}: {', '.join(sorted(reports))}")
+    design, root = DESIGNS[options.design], Layer(create_session(), options.output)
+    unit = DiscountUnit(options.discounts) if options.discounts else None
+    reports = run_end_to_end(options.csv, design, root, unit, options.year, options.incremental)
+    print(f"Reports in {reports.path}: {', '.join(sorted(reports))}")
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -72,12 +81,20 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    layer = Layer(create_session(), options.layer)
-    if not layer.version:
-        raise SystemExit(f"Nothing is published at {layer.path}.")
-    for name, rows in layer.items():
+    """A layer's tables go by their own names, and those of a run as ``car_shop.sales`` and so on."""
+    root = Layer(create_session(), options.folder)
+    layers = {name: layer for name in LAYERS if (layer := root.child(name)).version}
+    if not root.version and not layers:
+        raise SystemExit(f"Nothing is published at {root.path}.")
+    for name, rows in root.items():
         rows.createOrReplaceTempView(name)
-    _deliver(layer.spark.sql(options.statement), options)
+    for name, layer in layers.items():
+        create_views(layer, name)
+    _deliver(root.spark.sql(options.statement), options)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    Layer(create_session(), options.layer).compact()
 
 
 def _list(options: argparse.Namespace) -> None:

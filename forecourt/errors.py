@@ -14,7 +14,7 @@ class ConstraintViolation(ForecourtError):
 
 
 class MissingTable(ForecourtError, KeyError):
-    """A layer lacks a table that the job reads."""
+    """A table that the job reads is not there."""
 
 
 class TableExists(ForecourtError):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.sizes import fits_broadcast
+from forecourt.operators.sizes import fits_broadcast, is_tiny
 
 # Hot keys are found in a sample. It decides only where rows are joined, never which ones.
 SAMPLE_FRACTION = 0.01
@@ -80,9 +80,9 @@ def _require_same_types(rows: DataFrame, table: DataFrame, keys: list[str]) -> N
 
 def _hot_key_hashes(rows: DataFrame, keys: list[str], partitions: int) -> list[int]:
     """Hashes of the keys that would each fill more than half a shuffle partition."""
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    if fits_broadcast(hashes):
+    if is_tiny(rows):
         return []
+    hashes = rows.select(F.xxhash64(*keys).alias("key"))
     hits = hashes.sample(SAMPLE_FRACTION, seed=0).rollup("key").count()
     most_hit = dict(hits.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
     sampled = most_hit.pop(None, 0)

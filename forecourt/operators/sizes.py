@@ -2,32 +2,41 @@
 
 They rest on Spark's own estimate, which starts from the sizes of the files read and gives no
 credit for filters or grouping. A result thus counts as small only if what it is made from is.
+A session that forbids broadcasts gets no shortcut at all.
 """
 
 import re
 
 from pyspark.sql import DataFrame
 
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_SMALLEST_PARTITION = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 _PREFIXES = ["", "k", "m", "g", "t", "p"]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's limit for a broadcast."""
-    return _is_within(rows, "spark.sql.autoBroadcastJoinThreshold")
+    return _is_within(rows, _BROADCAST_LIMIT)
 
 
-def gather_if_tiny(rows: DataFrame) -> DataFrame:
-    """The rows in one partition, if Spark would merge any shuffle of them into one anyway.
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the rows are so few that Spark would merge any shuffle of them into one task."""
+    return _is_within(rows, _BROADCAST_LIMIT, _SMALLEST_PARTITION)
+
 
-    Grouping and sorting them then takes a single stage.
-    """
-    is_tiny = _is_within(rows, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
-    return rows.coalesce(1) if is_tiny else rows
+def gather_if_tiny(rows: DataFrame) -> DataFrame:
+    """Tiny rows in one partition, so that grouping and sorting them takes a single stage."""
+    return rows.coalesce(1) if is_tiny(rows) else rows
 
 
-def _is_within(rows: DataFrame, setting: str) -> bool:
-    limit = rows.sparkSession.conf.get(setting).strip().lower()
-    number, prefix = _BYTE_SIZE.fullmatch(limit).groups()
+def _is_within(rows: DataFrame, *settings: str) -> bool:
+    # PySpark offers this estimate only as text, in explain("cost").
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= int(number) * 1024 ** _PREFIXES.index(prefix)
+    return all(estimate <= _to_bytes(rows.sparkSession.conf.get(name)) for name in settings)
+
+
+def _to_bytes(size: str) -> int:
+    number, prefix = _BYTE_SIZE.fullmatch(size.strip().lower()).groups()
+    return int(number) * 1024 ** _PREFIXES.index(prefix)

@@ -72,6 +72,19 @@ CSV_BAD_LINES = f"WITH {_FAULTY_LINES} SELECT * FROM faulty"
 
 CSV_TO_STAGING = f"WITH {STAGED_FILES} SELECT * FROM staged"
 
+DELIVERY_SUMMARY = f"""
+WITH {_FAULTY_LINES},
+firsts AS (SELECT min(line_id) AS line_id FROM good ANTI JOIN faulty USING (file_name) GROUP BY id)
+SELECT file_name, count(*) FILTER (line_no <> 1) AS records,
+       count(*) FILTER (line_id IN (SELECT line_id FROM faulty)) AS faulty_lines,
+       count(*) FILTER (line_id IN (SELECT line_id FROM firsts)) AS new_records,
+       CASE WHEN faulty_lines > 0 THEN 'rejected' WHEN records = 0 THEN 'empty'
+            WHEN new_records = 0 THEN 'resent' ELSE 'loaded'
+       END AS status
+FROM csv_lines
+GROUP BY 1
+"""
+
 STAGING_UPSERT = f"""
 WITH {PARSED_LINES},
 latest AS (

@@ -22,10 +22,13 @@ def csv_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None)
     return layer[staging.BAD_LINES].drop("line_text")
 
 
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each delivered file whether it loads, and how many of its records are new."""
+    return staging.summarize_files(open_tables(spark, data_dir)["csv_lines"])
+
+
 def staging_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new sales and corrections into the staging table; tell what became of each id."""
     tables, layer = open_tables(spark, data_dir), Layer(spark, output)
-    staging.upsert_lines(tables["csv_lines"], tables["raw_sales"], layer)
-    actions = layer[staging.CHANGES].select("id", "action")
-    merged = layer["raw_sales"].select(*FEED_COLUMNS)
-    return merged.join(actions, "id", "left").fillna({"action": "unchanged"})
+    merged = staging.upsert_lines(tables["csv_lines"], tables["raw_sales"], layer)
+    return merged.select(*FEED_COLUMNS, "action")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.groups import first_per_key, last_per_key
 from forecourt.operators.joins import lookup, narrow_to
-from forecourt.plans.ingest.records import faulty_lines, file_faults, sort_out_lines
+from forecourt.plans.ingest.records import HEADER_LINE_NO, faulty_lines, file_faults, sort_out_lines
 from forecourt.sources.csv_files import read_csv_lines
 from forecourt.sources.layer import Layer
-from forecourt.sources.scratch import checkpoint
+from forecourt.sources.scratch import checkpoint, materialize
 from forecourt.tables import FEED_COLUMNS, RAW_SALES
 
 REJECTED_FILES = "rejected_files"
@@ -41,24 +41,27 @@ def stage_files(delivery: Delivery, layer: Layer) -> None:
             layer.append(RAW_SALES.name, new)
 
 
-def upsert_lines(delivery: Delivery, staging: DataFrame, layer: Layer) -> None:
+def upsert_lines(delivery: Delivery, staging: DataFrame, layer: Layer) -> DataFrame:
     """Merge the delivered lines into the layer's copy of ``staging``, made on the first run.
 
     The last good line of an id replaces all stored values. Bad lines go to ``bad_lines`` without
     holding up their files, and ``changes`` lists the ids ``inserted`` or ``updated`` by this run.
+    Returns the merged table with that ``action``, which is ``unchanged`` for all other ids.
     """
     is_first_run = RAW_SALES.name not in layer
     stored = staging if is_first_run else layer[RAW_SALES.name]
     with layer.transaction():
         records, bad_lines = sort_out_lines(_lines_of(delivery, layer.spark))
-        latest = as_staged(last_per_key(records.drop("file_name"), ["id"], "line_id"))
+        latest = materialize(as_staged(last_per_key(records.drop("file_name"), ["id"], "line_id")))
         layer.replace_all({CHANGES: _changes(latest, stored), BAD_LINES: bad_lines})
-        changed = layer[CHANGES].drop("action")
+        changes = layer[CHANGES]
+        unchanged = stored.join(changes, "id", "left_anti")
         if is_first_run:
-            unchanged = stored.join(changed, "id", "left_anti")
-            layer.replace(RAW_SALES.name, unchanged.unionByName(changed))
+            unchanged = layer.replace(RAW_SALES.name, unchanged)
+            layer.append(RAW_SALES.name, changes)
         else:
-            layer.upsert(RAW_SALES.name, changed, RAW_SALES.key)
+            layer.upsert(RAW_SALES.name, changes.drop("action"), RAW_SALES.key)
+    return unchanged.withColumn("action", F.lit("unchanged")).unionByName(changes)
 
 
 def report_faulty_lines(delivery: Delivery, layer: Layer) -> None:
@@ -67,6 +70,40 @@ def report_faulty_lines(delivery: Delivery, layer: Layer) -> None:
         layer.replace(BAD_LINES, faulty_lines(_lines_of(delivery, layer.spark)))
 
 
+def summarize_files(delivery: DataFrame) -> DataFrame:
+    """What loading the delivery into an empty staging table would do with each file.
+
+    Gives its ``records``, ``faulty_lines`` and ``new_records``, and a ``status``: ``rejected``,
+    ``empty``, ``resent`` if earlier files hold all of its ids, or ``loaded``.
+    """
+    records, bad_lines = sort_out_lines(delivery)
+    faults = file_faults(records, bad_lines).groupBy("file_name")
+    faults = materialize(faults.agg(F.sum("lines").alias("faulty_lines")))
+    sound = lookup(records.select("id", "line_id", "file_name"), faults, "file_name", "left_anti")
+    new = first_per_key(sound, ["id"], "line_id").groupBy("file_name")
+    status = (
+        F.when(F.col("faulty_lines") > 0, "rejected")
+        .when(F.col("records") == 0, "empty")
+        .when(F.col("new_records") == 0, "resent")
+        .otherwise("loaded")
+    )
+    return (
+        delivery.groupBy("file_name")
+        .agg(F.count_if(F.col("line_no") != HEADER_LINE_NO).alias("records"))
+        .join(faults, "file_name", "left")
+        .join(new.agg(F.count("*").alias("new_records")), "file_name", "left")
+        .fillna(0)
+        .withColumn("status", status)
+    )
+
+
+def staged_after(raw: DataFrame, load_time: str | None) -> DataFrame:
+    """The staged rows that were loaded after the given time; all of them if there is none."""
+    if load_time is None:
+        return raw
+    return raw.where(F.col("loaded_at") > F.lit(load_time).cast("timestamp_ntz"))
+
+
 def as_staged(records: DataFrame, *extra_columns: str) -> DataFrame:
     """The records as rows of the staging table, loaded now."""
     return records.select(*FEED_COLUMNS, F.localtimestamp().alias("loaded_at"), *extra_columns)

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.constraints import later_copies
+from forecourt.operators.groups import stack
 from forecourt.operators.joins import lookup
 from forecourt.sources.layer import Layer
-from forecourt.tables import CUSTOMERS, SNOW_MODELS, SNOW_SALES, Table, Tables
-
-REPAIRED_DIMENSIONS = (SNOW_MODELS, CUSTOMERS)
+from forecourt.tables import (
+    BRIDGE_CAR_COLORS,
+    BRIDGE_CARS,
+    BRIDGE_SALES,
+    CUSTOMERS,
+    SNOW_MODELS,
+    SNOW_SALES,
+    Table,
+    Tables,
+)
 
 
 def survivor_map(rows: DataFrame, table: Table) -> DataFrame:
@@ -38,19 +46,46 @@ def merge_rerun_duplicates(tables: Tables, layer: Layer) -> DataFrame:
     Publishes the three tables and, under the names given by ``survivors_of``, the maps from
     removed ids to survivors. Returns the sales with the flag ``changed``.
     """
-    dimensions = REPAIRED_DIMENSIONS
     with layer.transaction():
-        layer.replace_all({survivors_of(t): survivor_map(tables[t.name], t) for t in dimensions})
-        survivors = {table.id_column: layer[survivors_of(table)] for table in dimensions}
+        kept, survivors = _merge_dimensions(tables, layer, SNOW_MODELS, CUSTOMERS)
         sales = repoint(tables[SNOW_SALES.name], survivors)
-        kept = {
-            t.name: tables[t.name].join(survivors[t.id_column], t.id_column, "left_anti")
-            for t in dimensions
-        }
         layer.replace_all({**kept, SNOW_SALES.name: sales.drop("changed")})
     return sales
 
 
+def merge_bridge_duplicates(tables: Tables, layer: Layer) -> DataFrame:
+    """Keep one row per car and customer, and of the repointed sales and pairs one of each.
+
+    Publishes the four tables and the survivor maps. Different sales that share an id all stay.
+    Returns each table's ``rows_before`` and ``rows_after``.
+    """
+    with layer.transaction():
+        repaired, survivors = _merge_dimensions(tables, layer, BRIDGE_CARS, CUSTOMERS)
+        for child in (BRIDGE_SALES, BRIDGE_CAR_COLORS):
+            maps = {column: rows for column, rows in survivors.items() if column in child.columns}
+            repaired[child.name] = repoint(tables[child.name], maps).drop("changed").distinct()
+        layer.replace_all(repaired)
+
+    def sizes(of: Tables, column: str) -> DataFrame:
+        counts = {name: of[name].agg(F.count("*").alias(column)) for name in repaired}
+        return stack("table_name", counts)
+
+    return sizes(tables, "rows_before").join(sizes(layer, "rows_after"), "table_name")
+
+
 def survivors_of(table: Table) -> str:
     """The name of the map from the ids removed from ``table`` to their survivors."""
     return f"survivors_{table.name}"
+
+
+def _merge_dimensions(
+    tables: Tables, layer: Layer, *dimensions: Table
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Write the survivor maps. Returns the rows to keep by table, and the maps by key column."""
+    layer.replace_all({survivors_of(t): survivor_map(tables[t.name], t) for t in dimensions})
+    survivors = {table.id_column: layer[survivors_of(table)] for table in dimensions}
+    kept = {
+        t.name: tables[t.name].join(survivors[t.id_column], t.id_column, "left_anti")
+        for t in dimensions
+    }
+    return kept, survivors

@@ -189,6 +189,32 @@ UNION ALL SELECT 'snow_models', * FROM models
 UNION ALL SELECT 'snow_sales', * FROM sales
 """
 
+PURGE_BRIDGE_ORPHANS = """
+WITH cars AS (
+    SELECT car_id FROM bridge_cars ANTI JOIN bridge_brands USING (brand_id)
+    WHERE brand_id IS NOT NULL
+),
+children (table_name, car_id, other_is_missing) AS (
+    SELECT 'bridge_sales', car_id, s.customer_id IS NOT NULL AND c.customer_id IS NULL
+    FROM bridge_sales s LEFT JOIN shop_customers c USING (customer_id)
+    UNION ALL
+    SELECT 'bridge_car_colors', car_id, p.color_id IS NOT NULL AND c.color_id IS NULL
+    FROM bridge_car_colors p LEFT JOIN shop_colors c USING (color_id)
+),
+removed (table_name, cause) AS (
+    SELECT 'bridge_cars', 'missing_parent' FROM cars
+    UNION ALL
+    SELECT table_name,
+           CASE WHEN other_is_missing
+                  OR car_id IS NOT NULL AND car_id NOT IN (SELECT car_id FROM bridge_cars)
+                THEN 'missing_parent'
+                WHEN car_id IN (SELECT car_id FROM cars) THEN 'removed_parent'
+           END
+    FROM children
+)
+SELECT table_name, cause, count(*) AS removed_rows FROM removed WHERE cause IS NOT NULL GROUP BY ALL
+"""
+
 REPAIR_RERUN_DUPLICATES = f"""
 WITH models AS (
     SELECT model_id, min(model_id) OVER (PARTITION BY {_NATURAL_KEYS["snow_models"]}) AS survivor
@@ -203,3 +229,26 @@ SELECT sale_id, coalesce(m.survivor, s.model_id) AS model_id,
        coalesce(m.survivor <> s.model_id OR c.survivor <> s.customer_id, false) AS changed
 FROM snow_sales s LEFT JOIN models m USING (model_id) LEFT JOIN customers c USING (customer_id)
 """
+
+REPAIR_BRIDGE_DUPLICATES = f"""
+WITH cars AS (
+    SELECT car_id, min(car_id) OVER (PARTITION BY {_NATURAL_KEYS["bridge_cars"]}) AS car
+    FROM bridge_cars
+),
+buyers AS (
+    SELECT customer_id, min(customer_id) OVER (PARTITION BY person_name, phone) AS buyer
+    FROM shop_customers
+)
+SELECT 'bridge_cars' AS table_name, count(*) AS rows_before, count(DISTINCT car) AS rows_after
+FROM cars
+UNION ALL
+SELECT 'shop_customers', count(*), count(DISTINCT buyer) FROM buyers
+UNION ALL
+SELECT 'bridge_car_colors', count(*), count(DISTINCT (coalesce(car, car_id), color_id))
+FROM bridge_car_colors LEFT JOIN cars USING (car_id)
+UNION ALL
+SELECT 'bridge_sales', count(*), count(DISTINCT (
+           sale_id, coalesce(car, car_id), coalesce(buyer, customer_id), sale_date, discount
+       ))
+FROM bridge_sales LEFT JOIN cars USING (car_id) LEFT JOIN buyers USING (customer_id)
+"""

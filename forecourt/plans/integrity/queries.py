@@ -9,37 +9,45 @@ from forecourt.operators.groups import stack
 from forecourt.plans.integrity import audits, deletes, duplicates
 from forecourt.sources.layer import Layer
 from forecourt.sources.stored import open_tables
-from forecourt.tables import BRIDGE_CARS, BRIDGE_TABLES, COLORS, SNOWFLAKE_TABLES, WAREHOUSE_TABLES
+from forecourt.tables import (
+    BRIDGE_CARS,
+    BRIDGE_TABLES,
+    COLORS,
+    SNOWFLAKE_TABLES,
+    Table,
+    Tables,
+    stored_designs,
+)
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find null and repeated primary keys in both warehouses."""
-    return audits.primary_key_faults(open_tables(spark, data_dir), WAREHOUSE_TABLES)
+    """Find null and repeated primary keys in the stored warehouses."""
+    return audits.primary_key_faults(*_stored_warehouses(spark, data_dir))
 
 
 def audit_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find repeated names and natural keys in the dimensions of both warehouses."""
-    return audits.repeated_natural_keys(open_tables(spark, data_dir), WAREHOUSE_TABLES)
+    """Find repeated names and natural keys in the dimensions of the stored warehouses."""
+    return audits.repeated_natural_keys(*_stored_warehouses(spark, data_dir))
 
 
 def audit_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in every required column of both warehouses."""
-    return audits.missing_required_values(open_tables(spark, data_dir), WAREHOUSE_TABLES)
+    """Count the nulls in every required column of the stored warehouses."""
+    return audits.missing_required_values(*_stored_warehouses(spark, data_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find references to rows that don't exist, in both warehouses."""
-    return audits.dangling_references(open_tables(spark, data_dir), WAREHOUSE_TABLES)
+    """Find references to rows that don't exist, in the stored warehouses."""
+    return audits.dangling_references(*_stored_warehouses(spark, data_dir))
 
 
 def audit_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find texts that are longer than their column allows, in both warehouses."""
-    return audits.overlong_values(open_tables(spark, data_dir), WAREHOUSE_TABLES)
+    """Find texts that are longer than their column allows, in the stored warehouses."""
+    return audits.overlong_values(*_stored_warehouses(spark, data_dir))
 
 
 def delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each dimension row what blocks its deletion and what would be deleted with it."""
-    return deletes.deletion_outlook(open_tables(spark, data_dir), WAREHOUSE_TABLES)
+    return deletes.deletion_outlook(*_stored_warehouses(spark, data_dir))
 
 
 def delete_colors_cascade(
@@ -83,9 +91,36 @@ def purge_orphans(spark: SparkSession, data_dir: str, output: str | None = None)
     return stack("table_name", removed)
 
 
+def purge_bridge_orphans(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Remove the bridge's orphans and all that depends on them; count them by table and cause."""
+    layer = Layer(spark, output)
+    deletes.purge_orphans(open_tables(spark, data_dir), BRIDGE_TABLES, layer)
+    causes = {
+        table.name: layer[deletes.removed_from(table)].select("cause")
+        for table in BRIDGE_TABLES
+        if table.foreign_keys
+    }
+    removed = stack("table_name", causes).groupBy("table_name", "cause")
+    return removed.agg(F.count("*").alias("removed_rows"))
+
+
 def repair_rerun_duplicates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the models and customers that are stored twice; return each sale's new ids."""
     sales = duplicates.merge_rerun_duplicates(open_tables(spark, data_dir), Layer(spark, output))
     return sales.select("sale_id", "model_id", "customer_id", "changed")
+
+
+def repair_bridge_duplicates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge the bridge's repeated cars, customers, sales and colour rows; count what is left."""
+    return duplicates.merge_bridge_duplicates(open_tables(spark, data_dir), Layer(spark, output))
+
+
+def _stored_warehouses(spark: SparkSession, data_dir: str) -> tuple[Tables, list[Table]]:
+    tables = open_tables(spark, data_dir)
+    return tables, stored_designs(tables)

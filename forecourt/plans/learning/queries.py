@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans.learning import car_texts, estimates
+from forecourt.plans.learning import car_texts, estimates, origins
 from forecourt.sources.layer import Layer
 from forecourt.sources.stored import open_tables
 
@@ -28,3 +28,10 @@ def repair_car_text(spark: SparkSession, data_dir: str, output: str | None = Non
     raw, layer = open_tables(spark, data_dir)["raw_sales"], Layer(spark, output)
     car_texts.repair_car_texts(raw, layer)
     return car_texts.with_repairs(raw.select("id", "auto"), layer[car_texts.REPAIRS])
+
+
+def settle_origins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give a brand's stray or missing origins the country that nearly all its sales name."""
+    layer = Layer(spark, output)
+    origins.settle_origins(open_tables(spark, data_dir)["raw_sales"], layer)
+    return layer[origins.ORIGIN_CHANGES]

@@ -1,7 +1,9 @@
 """The whole job in one call: CSV files to staging, warehouse and reports."""
 
+from pyspark.sql import functions as F
+
 from forecourt.functions.money import DiscountUnit
-from forecourt.plans.ingest.staging import Delivery, stage_files
+from forecourt.plans.ingest.staging import Delivery, stage_files, staged_after
 from forecourt.plans.loads import warehouse
 from forecourt.plans.loads.designs import BRIDGE, SNOWFLAKE, Design
 from forecourt.plans.reports import bridge, snowflake
@@ -12,6 +14,7 @@ from forecourt.tables import RAW_SALES
 STAGING_LAYER = "raw_data"
 WAREHOUSE_LAYER = "car_shop"
 REPORT_LAYER = "reports"
+LAYERS = (STAGING_LAYER, WAREHOUSE_LAYER, REPORT_LAYER)
 
 _REPORTS = {SNOWFLAKE: snowflake.standard_reports, BRIDGE: bridge.standard_reports}
 _USUAL_UNITS = {SNOWFLAKE: DiscountUnit.FRACTION, BRIDGE: DiscountUnit.PERCENT}
@@ -23,28 +26,40 @@ def run_end_to_end(
     root: Layer,
     unit: DiscountUnit | None = None,
     year: int = REPORT_YEAR,
+    incremental: bool = False,
 ) -> Layer:
-    """Stage a delivery, normalise all that is staged, and write the six standard reports.
+    """Stage a delivery, normalise what is staged, and write the six standard reports.
 
     Each step publishes to its own subfolder of ``root``, noting what it was built from. A run
     that follows a stop therefore redoes only the steps that are missing or out of date.
 
+    The warehouse is rebuilt from all staged rows. An ``incremental`` run instead appends those
+    staged since its last load, and so keeps all keys.
+
     Without a ``unit``, the snowflake's reports read discounts as fractions and the bridge's as
     percents. Returns the layer of the reports.
     """
-    staging = root.child(STAGING_LAYER)
+    staging, shop, reports = map(root.child, LAYERS)
     stage_files(delivery, staging)
 
-    shop = root.child(WAREHOUSE_LAYER)
     staged = f"{design.name}:{staging.revision(RAW_SALES.name)}"
     if shop.marks.get("built_from") != staged:
         with shop.transaction(built_from=staged):
-            warehouse.rebuild(staging[RAW_SALES.name], design, shop)
+            _load_warehouse(staging, design, shop, incremental)
 
-    reports = root.child(REPORT_LAYER)
     unit = unit or _USUAL_UNITS[design]
     request = f"{shop.version}:{unit.value}:{year}"
     if reports.marks.get("built_from") != request:
         with reports.transaction(built_from=request):
             reports.replace_all(_REPORTS[design](shop, unit, year))
     return reports
+
+
+def _load_warehouse(staging: Layer, design: Design, shop: Layer, incremental: bool) -> None:
+    raw = staging[RAW_SALES.name]
+    if incremental and design.sales.name in shop:
+        warehouse.append(staged_after(raw, shop.marks.get("loaded_up_to")), design, shop)
+    else:
+        warehouse.rebuild(raw, design, shop)
+    (last_load_time,) = raw.agg(F.max("loaded_at").cast("string")).first()
+    shop.marks["loaded_up_to"] = last_load_time

@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.errors import ConstraintViolation
 from forecourt.operators.concurrency import concurrently
 from forecourt.operators.groups import union_all
 from forecourt.operators.sizes import gather_if_tiny
 from forecourt.plans.integrity.validation import require_valid
 from forecourt.sources.layer import Layer
-from forecourt.tables import Table, Tables, children_of
+from forecourt.tables import WAREHOUSE_TABLES, Table, Tables, children_of
 
 QUARANTINE = "quarantine"
 """The table that holds the rows a load set aside, with their ``reasons``."""
@@ -83,7 +84,13 @@ def loading(layer: Layer, design: Sequence[Table], seed: Tables | None = None) -
 
 @contextmanager
 def rebuilding(layer: Layer, design: Sequence[Table]) -> Iterator[Load]:
-    """Like ``loading``, but the load's tables take the place of those in the layer."""
+    """Like ``loading``, but the load's tables take the place of those in the layer.
+
+    Their keys are given anew, so no other table in the layer may refer to them.
+    """
+    children = {child.name for table in design for child, _ in children_of(table, WAREHOUSE_TABLES)}
+    if stranded := children.intersection(layer) - {table.name for table in design}:
+        raise ConstraintViolation(f"New keys would break the references in {sorted(stranded)}.")
     with layer.transaction():
         for table in design:
             layer.drop(table.name)

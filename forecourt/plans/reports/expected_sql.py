@@ -175,6 +175,17 @@ LEFT JOIN shop_colors USING (color_id)
 LEFT JOIN shop_customers USING (customer_id)
 """
 
+FLATTEN_BRIDGE = f"""
+SELECT sale_id, brand_name AS label, gasoline_consumption, price,
+       {quotient(_SCALED_NET_PRICE, "100", 28)} AS net_price,
+       sale_date, person_name, phone, discount, origin AS brand_origin,
+       CAST(year(sale_date) AS INTEGER) AS sale_year
+FROM bridge_sales
+LEFT JOIN bridge_cars USING (car_id)
+LEFT JOIN bridge_brands USING (brand_id)
+LEFT JOIN shop_customers USING (customer_id)
+"""
+
 REFRESH_BRAND_YEAR_PRICE = f"""
 WITH taken AS (
     SELECT CAST(year(loaded_at) AS INTEGER) AS batch, split_part(auto, ' ', 1) AS brand_name,

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.car_text import pack_car_text
+from forecourt.functions.money import DiscountUnit, net_price
 from forecourt.plans.parents import with_parents
 from forecourt.sources.layer import Layer
-from forecourt.tables import SNOW_SALES, Tables
+from forecourt.tables import BRIDGE_SALES, SNOW_SALES, Tables
 
 FLAT_SALES = "flat_sales"
 
@@ -27,7 +28,25 @@ def flat_sales(tables: Tables) -> DataFrame:
     )
 
 
-def export_flat_sales(tables: Tables, layer: Layer) -> None:
-    """Publish ``flat_sales`` with a folder per year, so that a year can be read alone."""
+def flat_bridge_sales(tables: Tables, unit: DiscountUnit) -> DataFrame:
+    """Every bridge sale with its car and buyer, and its price before and after discount."""
+    net = net_price(F.col("price"), F.col("discount"), unit).cast("decimal(28,2)")
+    return with_parents(tables, BRIDGE_SALES).select(
+        "sale_id",
+        F.col("brand_name").alias("label"),
+        "gasoline_consumption",
+        "price",
+        net.alias("net_price"),
+        "sale_date",
+        "person_name",
+        "phone",
+        "discount",
+        F.col("origin").alias("brand_origin"),
+        F.year("sale_date").alias("sale_year"),
+    )
+
+
+def export_by_year(sales: DataFrame, layer: Layer) -> DataFrame:
+    """Publish the sales as ``flat_sales`` with a folder per year, so that one can be read alone."""
     with layer.transaction():
-        layer.replace(FLAT_SALES, flat_sales(tables), partition_by=["sale_year"])
+        return layer.replace(FLAT_SALES, sales, partition_by=["sale_year"])

@@ -96,9 +96,14 @@ def label_color_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_snowflake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Join the snowflake back into one table that is shaped like the feed and stored by year."""
-    layer = Layer(spark, output)
-    flat.export_flat_sales(open_tables(spark, data_dir), layer)
-    return layer[flat.FLAT_SALES]
+    sales = flat.flat_sales(open_tables(spark, data_dir))
+    return flat.export_by_year(sales, Layer(spark, output))
+
+
+def flatten_bridge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Join the bridge back into one table of sales with their net prices, stored by year."""
+    sales = flat.flat_bridge_sales(open_tables(spark, data_dir), DiscountUnit.PERCENT)
+    return flat.export_by_year(sales, Layer(spark, output))
 
 
 def refresh_brand_year_price(

@@ -11,10 +11,11 @@ from forecourt.functions.car_text import brand_of
 from forecourt.functions.money import divide_to_cents
 from forecourt.operators.concurrency import concurrently
 from forecourt.operators.sizes import gather_if_tiny
+from forecourt.plans.ingest.staging import staged_after
 from forecourt.plans.reports.shared import sale_year
 from forecourt.plans.reports.snowflake import MEAN_PRICE
 from forecourt.sources.layer import Layer
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, scratch_scope
 
 REPORT = "brand_year_price"
 REVISIONS = "revisions"
@@ -28,17 +29,16 @@ def refresh_brand_year_price(raw: DataFrame, layer: Layer) -> None:
     that time are passed over from then on, so no batch is applied twice and a run that follows a
     stop resumes at the first unfinished one. All pending batches are added up in a single scan.
     """
-    if merged_up_to := layer.marks.get("merged_up_to"):
-        raw = raw.where(F.col("loaded_at") > F.lit(merged_up_to).cast("timestamp_ntz"))
-    pending = materialize(_batch_totals(raw))
-    no_rows = _merge(pending.limit(0), None)
-    layer.declare(REPORT, _as_report(no_rows).schema)
-    layer.declare(REVISIONS, _as_revisions(no_rows).schema)
-
-    batches = pending.groupBy("load_year").agg(F.max("loaded_at").cast("string"))
-    for load_year, last_load_time in sorted(batches.collect()):
-        with layer.transaction(merged_up_to=last_load_time):
-            _apply_batch(pending.where(F.col("load_year") == load_year), layer)
+    totals = _batch_totals(staged_after(raw, layer.marks.get("merged_up_to")))
+    layer.declare(REPORT, _as_report(_merge(totals, None)).schema)
+    layer.declare(REVISIONS, _as_revisions(_merge(totals, None)).schema)
+
+    with scratch_scope():
+        pending = materialize(totals)
+        batches = pending.groupBy("load_year").agg(F.max("loaded_at").cast("string"))
+        for load_year, last_load_time in sorted(batches.collect()):
+            with layer.transaction(merged_up_to=last_load_time):
+                _apply_batch(pending.where(F.col("load_year") == load_year), layer)
 
 
 def _batch_totals(raw: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ the parts of every table. A job that stops earlier leaves only parts that no rea
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -24,12 +25,14 @@ from forecourt.operators.concurrency import concurrently
 from forecourt.sources.files import Folder, literal_path
 from forecourt.sources.scratch import new_folder, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 MAX_PATCHES = 8
 """How many upserts a reader lays over a table before the next one rewrites the table."""
 
 
 @dataclass
-class _Listing:
+class Listing:
     """Where a table's rows are. A row in ``patches`` replaces any older row with its ``key``."""
 
     schema: dict[str, Any]
@@ -64,13 +67,11 @@ class Layer(Mapping[str, DataFrame]):
         self.version: int = published.get("version", 0)
         self.marks: dict[str, Any] = published.get("marks", {})
         self._tables = {
-            name: _Listing(**listing) for name, listing in published.get("tables", {}).items()
+            name: Listing(**listing) for name, listing in published.get("tables", {}).items()
         }
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            raise MissingTable(f"{self.path} has no table {name}.")
-        listing = self._tables[name]
+        listing = self.listing(name)
         rows = self._read(name, listing.parts)
         if not listing.patches:
             return rows
@@ -94,9 +95,19 @@ class Layer(Mapping[str, DataFrame]):
         """The separately published layer in a subfolder."""
         return Layer(self.spark, f"{self.path}/{name}")
 
+    def listing(self, name: str) -> Listing:
+        """The folders that make up a table. Raises ``MissingTable`` if there is no such table."""
+        if name not in self:
+            raise MissingTable(f"{self.path} has no table {name}.")
+        return self._tables[name]
+
+    def schema(self, name: str) -> StructType:
+        """A table's columns and types."""
+        return StructType.fromJson(self.listing(name).schema).toNullable()
+
     def revision(self, name: str) -> str:
         """A token that changes whenever the table is written to."""
-        listing = self._tables[name]
+        listing = self.listing(name)
         return "+".join(listing.parts[-1:] + listing.patches[-1:])
 
     @contextmanager
@@ -122,12 +133,12 @@ class Layer(Mapping[str, DataFrame]):
 
     def declare(self, name: str, schema: StructType) -> None:
         """Add an empty table, unless there is one of that name."""
-        self._tables.setdefault(name, _Listing(schema.jsonValue(), []))
+        self._tables.setdefault(name, Listing(schema.jsonValue(), []))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         part = self._write(name, rows, partition_by)
-        self._tables[name] = _Listing(rows.schema.jsonValue(), [part])
+        self._tables[name] = Listing(rows.schema.jsonValue(), [part])
         return self[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -137,7 +148,7 @@ class Layer(Mapping[str, DataFrame]):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, which need not exist, and return them as written."""
         self.declare(name, rows.schema)
-        part = self._write(name, rows.to(self._schema(name)))
+        part = self._write(name, rows.to(self.schema(name)))
         self._tables[name].parts.append(part)
         return self._read(name, [part])
 
@@ -151,7 +162,7 @@ class Layer(Mapping[str, DataFrame]):
         elif len(self._tables[name].patches) >= MAX_PATCHES:
             self.replace(name, _overlay(self[name], rows, list(key)))
         else:
-            patch = self._write(name, rows.to(self._schema(name)))
+            patch = self._write(name, rows.to(self.schema(name)))
             self._tables[name].patches.append(patch)
             self._tables[name].key = list(key)
 
@@ -159,6 +170,13 @@ class Layer(Mapping[str, DataFrame]):
         """Leave the table out of the next version. Its files stay, for readers of older ones."""
         self._tables.pop(name, None)
 
+    def compact(self) -> None:
+        """Rewrite and publish each table that appends or upserts have spread over many folders."""
+        spread = [name for name, at in self._tables.items() if len(at.parts + at.patches) > 1]
+        if spread:
+            with self.transaction():
+                self.replace_all({name: self[name] for name in spread})
+
     def publish(self, **marks: Any) -> None:
         """Show all changes to other readers, in one step. A transaction ends with this."""
         self.marks.update(marks)
@@ -170,16 +188,14 @@ class Layer(Mapping[str, DataFrame]):
         except FileExistsError as taken:
             raise StaleLayer(f"Another job published version {version} of {self.path}.") from taken
         self.version = version
-
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._tables[name].schema).toNullable()
+        logger.info("Published version %d of %s: %s", version, self.path, ", ".join(sorted(tables)))
 
     def _read(self, name: str, parts: list[str]) -> DataFrame:
         if not parts:
             # The limit lets Spark see that there are no rows, and so run no task to read them.
-            return self.spark.createDataFrame([], self._schema(name)).limit(0)
+            return self.spark.createDataFrame([], self.schema(name)).limit(0)
         folders = [literal_path(f"{self.path}/{name}/{part}") for part in parts]
-        return self.spark.read.schema(self._schema(name)).parquet(*folders)
+        return self.spark.read.schema(self.schema(name)).parquet(*folders)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = f"v{self.version + 1}-{uuid4().hex}"

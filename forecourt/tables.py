@@ -19,6 +19,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from forecourt.errors import MissingTable
+
 Tables = Mapping[str, DataFrame]
 """Tables by name: a ``TableFolder``, a ``Layer`` or a plain dictionary."""
 
@@ -259,3 +261,12 @@ def children_of(parent: Table, design: Iterable[Table]) -> list[tuple[Table, Fie
         for field in child.foreign_keys
         if field.parent == parent.name
     ]
+
+
+def stored_designs(tables: Tables) -> list[Table]:
+    """The declarations of the one or two designs whose sales are among ``tables``."""
+    designs = {SNOW_SALES.name: SNOWFLAKE_TABLES, BRIDGE_SALES.name: BRIDGE_TABLES}
+    stored = {table for sales, design in designs.items() if sales in tables for table in design}
+    if not stored:
+        raise MissingTable(f"A warehouse needs one of the tables {' and '.join(designs)}.")
+    return [table for table in WAREHOUSE_TABLES if table in stored]

@@ -11,12 +11,13 @@ from tests.support import LARGE_DATA, settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     return create_session(
         {
             "spark.master": "local[*]",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         }
     )

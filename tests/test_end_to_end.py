@@ -6,10 +6,11 @@ import pytest
 
 from forecourt import cli
 from forecourt.catalog import QUERIES
+from forecourt.errors import ConstraintViolation
 from forecourt.plans.loads import end_to_end, warehouse
 from forecourt.plans.loads.designs import BRIDGE
 from forecourt.sources.layer import Layer
-from tests.support import HEADER, SIX_SALES, Crash, crash, delivery, rows_of
+from tests.support import HEADER, SIX_SALES, Crash, crash, delivery, rows_of, staged
 
 CAR_LISTS = [
     ("Ann Lee", "Alto Nova, Alto Nova"),
@@ -72,6 +73,45 @@ def test_queries_and_sql_run_on_a_published_warehouse(spark, snowflake_output, t
     assert "160000.0100" in capsys.readouterr().out
 
 
+def test_own_sql_on_the_schemas_of_a_run_agrees_with_its_report(spark, snowflake_output, tmp_path):
+    statement = """
+        SELECT brand_name, year(sale_date), round(avg(price), 2)
+        FROM car_shop.sales
+        JOIN car_shop.models USING (model_id)
+        JOIN car_shop.brands USING (brand_id)
+        WHERE sale_id IN (SELECT id FROM raw_data.sales)
+        GROUP BY ALL
+    """
+    cli.main(["sql", snowflake_output.path, statement, "--save", str(tmp_path / "saved")])
+    saved = spark.read.parquet(str(tmp_path / "saved"))
+    assert rows_of(saved) == rows_of(spark.table("reports.brand_year_price")) != []
+
+
+def test_an_audit_covers_the_design_that_is_there(spark, snowflake_output):
+    staging, shop, _ = map(snowflake_output.child, end_to_end.LAYERS)
+    assert QUERIES["audit_foreign_keys"](spark, shop.path).isEmpty()
+    with pytest.raises(SystemExit, match="A warehouse needs"):
+        cli.main(["query", "audit_foreign_keys", staging.path])
+
+
+def test_a_rebuild_is_refused_if_other_tables_use_the_old_keys(spark, snowflake_output):
+    shop = snowflake_output.child(end_to_end.WAREHOUSE_LAYER)
+    with pytest.raises(ConstraintViolation, match="snow_sales"):
+        warehouse.rebuild(staged(spark, SIX_SALES[3:]), BRIDGE, shop)
+
+
+def test_an_incremental_run_adds_the_new_sales_and_keeps_all_keys(spark, layer):
+    def run(lines):
+        files = delivery(spark, {"cars.csv": lines})
+        reports = end_to_end.run_end_to_end(files, BRIDGE, layer, incremental=True)
+        return reports, rows_of(layer.child(end_to_end.WAREHOUSE_LAYER)["shop_customers"])
+
+    _, first_buyers = run(SIX_SALES[3:])
+    reports, all_buyers = run(SIX_SALES[:4])
+    assert all_buyers == [*first_buyers, (4, "Ann Lee", "+1-555-0101")]
+    assert rows_of(reports["customer_cars"]) == CAR_LISTS
+
+
 def test_every_query_is_listed_with_one_line(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -86,3 +86,12 @@ def test_a_second_repair_changes_nothing(stored, layer):
     again = duplicates.merge_rerun_duplicates(layer.reopen(), layer)
     assert again.where("changed").isEmpty()
     assert rows_of(layer["snow_sales"]) == repaired
+
+
+def test_a_repaired_bridge_has_unique_cars_buyers_and_pairs(stored, layer):
+    duplicates.merge_bridge_duplicates(stored, layer)
+    repaired = layer.reopen()
+    assert audits.repeated_natural_keys(repaired, (BRIDGE_CARS, CUSTOMERS)).isEmpty()
+    pair_faults = audits.primary_key_faults(repaired, (BRIDGE_CAR_COLORS,))
+    assert pair_faults.where("row_count > 1").isEmpty()
+    assert rows_of(repaired["bridge_sales"].where("sale_id = 1"), "car_id") == [(1,), (2,)]

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.plans.learning import car_texts, estimates
+from forecourt.plans.learning import car_texts, estimates, origins
 from forecourt.sources.folder import TableFolder
 from forecourt.tables import RAW_SALES
 from tests.support import frame, rows_of
@@ -94,3 +94,23 @@ def test_damaged_texts_are_mended_and_sound_ones_kept(spark, layer):
     assert {row[0]: row[1:] for row in repairs} == expected
     mended = [text if text in lost else "{} {}, {}".format(*expected[text]) for text in texts]
     assert rows_of(layer.reopen()["raw_sales"], "id", "auto") == list(enumerate(mended))
+
+
+def test_only_a_clear_majority_settles_an_origin(spark, layer):
+    stated = {
+        "Alto": ["Germany"] * 9 + ["Spain"],
+        "Duo": ["Germany"] * 8 + ["Spain"],
+        "Orbis": [None, None, "USA"],
+        "Volt": [None],
+    }
+    sales = [(f"{brand} One, red", origin) for brand in stated for origin in stated[brand]]
+    records = [(n, auto, *[None] * 6, origin, "2022-01-01") for n, (auto, origin) in enumerate(sales)]
+    origins.settle_origins(frame(spark, RAW_SALES, records), layer)
+
+    settled = ["Germany"] * 10 + stated["Duo"] + ["USA"] * 3 + [None]
+    assert rows_of(layer.reopen()["raw_sales"], "id", "brand_origin") == list(enumerate(settled))
+    assert rows_of(layer[origins.ORIGIN_CHANGES].drop("id")) == [
+        ("Alto", "Spain", "Germany"),
+        ("Orbis", None, "USA"),
+        ("Orbis", None, "USA"),
+    ]

@@ -30,7 +30,7 @@ def test_reports_on_an_empty_warehouse(spark, tmp_path, design):
 
 
 def test_one_year_of_flat_sales_is_read_alone(stored, layer, capsys):
-    flat.export_flat_sales(stored, layer)
+    flat.export_by_year(flat.flat_sales(stored), layer)
     one_year = layer.reopen()[flat.FLAT_SALES].where("sale_year = 2023")
     assert "PartitionFilters: [isnotnull(sale_year" in physical_plan(one_year, capsys)
     assert rows_of(one_year, "sale_id") == [(6,)]

@@ -15,6 +15,7 @@ from forecourt.sources import scratch
 from forecourt.sources.csv_files import read_csv_lines
 from forecourt.sources.layer import Layer
 from forecourt.sources.stored import open_tables
+from forecourt.sources.views import create_views
 from tests.support import Crash, contents, crash, rows_of, settings
 
 
@@ -94,6 +95,29 @@ def test_upserts_replace_by_key_before_and_after_a_rewrite(spark, layer, monkeyp
         assert rows_of(layer.reopen()["t"], "id", "at") == sorted(expected.items())
 
 
+def test_views_and_compaction_keep_appends_upserts_and_empty_tables(spark, layer):
+    def numbers(first, last, text):
+        return spark.range(first, last + 1).withColumn("text", F.lit(text))
+
+    with layer.transaction():
+        layer.append("snow_sales", numbers(1, 2, "old"))
+        layer.append("snow_sales", numbers(3, 3, "added"))
+        layer.upsert("snow_sales", numbers(2, 4, "newer"), ["id"])
+        layer.upsert("snow_sales", numbers(4, 4, "newest"), ["id"])
+        layer.declare("bridge_sales", spark.range(0).schema)
+        layer.replace("shop_colors", numbers(1, 1, "red"), partition_by=["text"])
+    sales = [(1, "old"), (2, "newer"), (3, "newer"), (4, "newest")]
+
+    create_views(layer, "mixed")
+    expected = {"snow_sales": sales, "bridge_sales": [], "colors": [(1, "red")]}
+    assert contents({name: spark.table(f"mixed.{name}") for name in expected}) == expected
+
+    layer.compact()
+    listing = layer.reopen().listing("snow_sales")
+    assert (len(listing.parts), listing.patches) == (1, [])
+    assert rows_of(layer.reopen()["snow_sales"]) == sales
+
+
 def test_a_path_may_hold_pattern_characters(spark, tmp_path):
     layer = Layer(spark, str(tmp_path / "sales [2022] {a,b}"))
     layer.replace("a", spark.range(1))
