@@ -63,9 +63,17 @@ def lookup(
 def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """``stored``, without the rows that match no row of ``wanted`` if those are cheap to drop.
 
-    It spares a small batch the shuffle of a large table that it is about to be compared with.
+    It spares a batch the shuffle of a large table that it is about to be compared with. If
+    ``wanted`` leads with an id, its range goes to the scan, which then skips most older files.
+    If ``wanted`` is small, it is broadcast as a filter.
     """
-    if fits_broadcast(stored) or not fits_broadcast(wanted):
+    if fits_broadcast(stored):
+        return stored
+    column, data_type = wanted.dtypes[0]
+    if data_type == "bigint":
+        lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
+        stored = stored.where(F.isnull(column) | F.col(column).between(lowest, highest))
+    if not fits_broadcast(wanted):
         return stored
     return _join(stored, F.broadcast(wanted.distinct()), wanted.columns, "left_semi", True)
 

@@ -1,13 +1,13 @@
 """Customer rows that resemble each other or share a name or phone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.people import phone_number, plain_name
 from forecourt.operators.components import connected_components
 from forecourt.operators.edit_distance import near_pairs
 from forecourt.operators.joins import lookup
-from forecourt.sources.scratch import checkpoint
+from forecourt.sources.scratch import checkpoint, materialize
 
 
 def similar_pairs(customers: DataFrame) -> DataFrame:
@@ -28,18 +28,15 @@ def confusable_clusters(customers: DataFrame) -> DataFrame:
     by the first of them, so a common name costs no more than its rows, and only the links between
     those first holders go into the search for components.
     """
-    linking = {
-        "person_name": F.col("person_name") != "",
-        "phone": F.col("phone").rlike("[0-9]"),
-    }
-    linked = customers
-    for column, links in linking.items():
-        holders = _first_holders(customers, column, links)
-        linked = lookup(linked, holders, column, "left", keys_like=customers)
-        linked = linked.withColumn(column, F.coalesce("holder", "customer_id")).drop("holder")
-    linked = checkpoint(linked.select("customer_id", *linking).toDF("customer_id", "node", "other"))
-
-    components = connected_components(linked.select("node", "other"))
+    by_name = _first_holders(customers.where(F.col("person_name") != ""), "person_name")
+    by_phone = _first_holders(customers.where(F.col("phone").rlike("[0-9]")), "phone")
+    linked = lookup(customers, by_name, "person_name", "left")
+    linked = lookup(linked, by_phone, "phone", "left", keys_like=customers)
+    holders = ["person_name_holder", "phone_holder"]
+    node = F.coalesce(*holders, "customer_id").alias("node")
+    linked = materialize(linked.select("customer_id", *holders, node))
+
+    components = connected_components(linked.select(holders).dropna())
     clustered = checkpoint(
         lookup(linked, components, "node", "left").select(
             "customer_id", F.coalesce("component", "node").alias("cluster_id")
@@ -49,8 +46,8 @@ def confusable_clusters(customers: DataFrame) -> DataFrame:
     return lookup(clustered, sizes, "cluster_id")
 
 
-def _first_holders(customers: DataFrame, column: str, links: Column) -> DataFrame:
-    """The smallest id that holds each shared value of the column."""
-    by_value = customers.where(links).groupBy(column)
-    holders = by_value.agg(F.min("customer_id").alias("holder"), F.count("*").alias("count"))
-    return holders.where(F.col("count") > 1).drop("count")
+def _first_holders(customers: DataFrame, column: str) -> DataFrame:
+    """Each value of the column that is shared, with the smallest id that has it as its holder."""
+    holder = F.min("customer_id").alias(f"{column}_holder")
+    by_value = customers.groupBy(column).agg(holder, F.count("*").alias("count"))
+    return by_value.where(F.col("count") > 1).drop("count")

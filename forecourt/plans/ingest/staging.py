@@ -12,7 +12,7 @@ from forecourt.plans.ingest.records import HEADER_LINE_NO, faulty_lines, file_fa
 from forecourt.sources.csv_files import read_csv_lines
 from forecourt.sources.layer import Layer
 from forecourt.sources.scratch import checkpoint, materialize
-from forecourt.tables import FEED_COLUMNS, RAW_SALES
+from forecourt.tables import FEED_COLUMNS, RAW_SALES, Tables
 
 REJECTED_FILES = "rejected_files"
 BAD_LINES = "bad_lines"
@@ -24,14 +24,18 @@ Delivery = DataFrame | str
 def stage_files(delivery: Delivery, layer: Layer) -> None:
     """Add the delivered files to the staging table, each whole or not at all.
 
-    A file with a bad line, or with one id twice, loads nothing; ``rejected_files`` lists this
-    delivery's such files with their reasons. An id keeps the first record delivered for it, so
-    a file that is sent again, or a rerun, adds no rows.
+    A file with a bad line, or with one id twice, loads nothing. It is listed with its reasons in
+    ``rejected_files``, and its bad lines in ``bad_lines``, until it is delivered again. An id
+    keeps the first record delivered for it, so a file that is resent, or a rerun, adds no rows.
     """
     with layer.transaction():
-        records, bad_lines = sort_out_lines(_lines_of(delivery, layer.spark))
-        faults = layer.replace(REJECTED_FILES, file_faults(records, bad_lines))
-        sound = lookup(records, faults.select("file_name").distinct(), "file_name", "left_anti")
+        lines = _lines_of(delivery, layer.spark)
+        records, bad_lines = sort_out_lines(lines)
+        faults = {REJECTED_FILES: file_faults(records, bad_lines), BAD_LINES: bad_lines}
+        _replace_for_files(layer, faults, lines.select("file_name").distinct())
+
+        rejected_files = layer[REJECTED_FILES].select("file_name").distinct()
+        sound = lookup(records, rejected_files, "file_name", "left_anti")
         new = as_staged(first_per_key(sound.drop("file_name"), ["id"], "line_id"))
         is_first_run = RAW_SALES.name not in layer
         if not is_first_run:
@@ -109,6 +113,14 @@ def as_staged(records: DataFrame, *extra_columns: str) -> DataFrame:
     return records.select(*FEED_COLUMNS, F.localtimestamp().alias("loaded_at"), *extra_columns)
 
 
+def _replace_for_files(layer: Layer, tables: Tables, files: DataFrame) -> None:
+    """Write the tables, keeping their stored rows about any other than the given ``files``."""
+    merged = dict(tables)
+    for name in merged.keys() & layer.keys():
+        merged[name] = lookup(layer[name], files, "file_name", "left_anti").union(tables[name])
+    layer.replace_all(merged)
+
+
 def _changes(latest: DataFrame, stored: DataFrame) -> DataFrame:
     values = F.struct(*FEED_COLUMNS)
     before = narrow_to(stored, latest.select("id")).select("id", values.alias("before"))

@@ -5,6 +5,7 @@ both the model and the baseline, which always answers with the median of the tra
 Estimates are kept in that table of their own and never written over stated values.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from forecourt.operators.concurrency import concurrently
 from forecourt.plans.learning import medians
 from forecourt.sources.layer import Layer
 
+logger = logging.getLogger(__name__)
+
 MODEL = "model"
 ESTIMATES = "estimates"
 ERRORS = "errors"
@@ -63,7 +66,7 @@ def predict_prices(raw: DataFrame, layer: Layer, holdout_start: date = HOLDOUT_S
             .select("id", "price", predicted.alias("predicted_price"), "basis")
             .withColumn("suspect", ~is_plausible),
         )
-        layer.replace(ERRORS, _median_errors(estimates.where(price > 0), *errors))
+        _report_errors(layer, estimates.where(price > 0), *errors)
 
 
 def estimate_consumptions(
@@ -99,7 +102,7 @@ def estimate_consumptions(
             ),
         )
         errors = [F.abs(guess - stated) for guess in (F.col("estimate"), F.lit(baseline))]
-        layer.replace(ERRORS, _median_errors(estimates.where(stated.isNotNull()), *errors))
+        _report_errors(layer, estimates.where(stated.isNotNull()), *errors)
 
 
 def _with_label(raw: DataFrame) -> DataFrame:
@@ -122,9 +125,12 @@ def _median(rows: DataFrame, column: str) -> float | None:
     return rows.agg(F.percentile_approx(F.col(column).cast("double"), 0.5)).first()[0]
 
 
-def _median_errors(held_out: DataFrame, of_model: Column, of_baseline: Column) -> DataFrame:
-    return held_out.agg(
+def _report_errors(layer: Layer, held_out: DataFrame, model: Column, baseline: Column) -> None:
+    """Store and log the medians of the model's and the baseline's error."""
+    errors = held_out.agg(
         F.count("*").alias("held_out_rows"),
-        F.percentile_approx(of_model.cast("double"), 0.5).alias("model_error"),
-        F.percentile_approx(of_baseline.cast("double"), 0.5).alias("baseline_error"),
+        F.percentile_approx(model.cast("double"), 0.5).alias("model_error"),
+        F.percentile_approx(baseline.cast("double"), 0.5).alias("baseline_error"),
     )
+    stored = layer.replace(ERRORS, errors).first()
+    logger.info("Median error on %s held-out sales: model %s, baseline %s", *stored)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from forecourt.errors import ConstraintViolation
 from forecourt.operators.concurrency import concurrently
 from forecourt.operators.groups import union_all
-from forecourt.operators.sizes import gather_if_tiny
 from forecourt.plans.integrity.validation import require_valid
 from forecourt.sources.layer import Layer
 from forecourt.tables import WAREHOUSE_TABLES, Table, Tables, children_of
@@ -42,13 +41,20 @@ class Load:
         """The first free key of a table.
 
         It is above the ids that children refer to as well, or a new row could adopt an orphan.
+        Asking the children only for higher ids lets their scan skip nearly every file.
         """
-        users = [table, *(child for child, _ in children_of(table, self.design))]
-        ids = [self.stored[t.name].select(table.id_column) for t in users if t.name in self.stored]
-        if not ids:
-            return 1
-        (highest,) = gather_if_tiny(union_all(ids)).agg(F.max(table.id_column)).first()
-        return 1 if highest is None else highest + 1
+        key = F.col(table.id_column)
+        highest = 0
+        if table.name in self.stored:
+            (highest,) = self.stored[table.name].agg(F.zeroifnull(F.max(key))).first()
+        beyond = [
+            self.stored[child.name].select(key).where(key > highest)
+            for child, _ in children_of(table, self.design)
+            if child.name in self.stored
+        ]
+        if beyond:
+            (highest,) = union_all(beyond).agg(F.coalesce(F.max(key), F.lit(highest))).first()
+        return highest + 1
 
     def add(self, table: Table, rows: DataFrame) -> None:
         """Set the new rows of a table. Columns that it doesn't declare are left behind."""

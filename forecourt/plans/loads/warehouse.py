@@ -10,6 +10,7 @@ from forecourt.plans.loads.designs import Design
 from forecourt.plans.loads.load import QUARANTINE, loading, rebuilding
 from forecourt.plans.loads.screening import Screened
 from forecourt.sources.layer import Layer
+from forecourt.sources.scratch import materialize
 from forecourt.tables import Tables
 
 APPEND_LOG = "append_log"
@@ -63,7 +64,8 @@ def _not_loaded_yet(raw: DataFrame, design: Design, layer: Layer) -> Screened:
     if not loaded:
         return screened
     loaded_ids = narrow_to(union_all(loaded), raw.select("id"))
-    return Screened(*(rows.join(loaded_ids, "id", "left_anti") for rows in screened))
+    accepted, rejected = (rows.join(loaded_ids, "id", "left_anti") for rows in screened)
+    return Screened(materialize(accepted), rejected)
 
 
 def _last_rebuilt_id(design: Design) -> str:

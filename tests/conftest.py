@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from forecourt.operators import joins
 from forecourt.session import create_session
 from forecourt.sources.folder import TableFolder
 from forecourt.sources.layer import Layer
@@ -48,3 +49,10 @@ def as_if_large(spark):
     """Turn off every shortcut for small data, so that a few rows take the cluster's path."""
     with settings(spark, LARGE_DATA):
         yield
+
+
+@pytest.fixture
+def as_if_skewed(as_if_large, monkeypatch):
+    """Also let a key that a few rows share count as hot, so that its joins are salted."""
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "MIN_SAMPLE_HITS", 2)

@@ -62,6 +62,12 @@ def test_a_small_batch_narrows_a_large_table(spark):
     assert narrow_to(wanted, stored) is wanted
 
 
+def test_a_large_batch_narrows_a_table_to_its_range_of_ids(spark, as_if_large, stored, capsys):
+    narrowed = narrow_to(stored["bridge_sales"], spark.range(4, 7, 2).toDF("sale_id"))
+    assert "GreaterThanOrEqual(sale_id,4)" in physical_plan(narrowed, capsys)
+    assert rows_of(narrowed, "sale_id") == [(4,), (5,), (6,), (None,), (None,)]
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_keys_are_dense_and_independent_of_the_split(spark, as_if_large, partitions):
     words = [f"{letter}{number}" for letter in "aZé🚗￮" for number in range(100)]

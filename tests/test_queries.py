@@ -26,6 +26,6 @@ def test_on_generated_tables(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_without_shortcuts(spark, awkward_folder, as_if_large, capsys, name):
+def test_on_awkward_rows_without_shortcuts(spark, awkward_folder, as_if_skewed, capsys, name):
     plan = physical_plan(check(spark, name, awkward_folder), capsys)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
