@@ -5,21 +5,27 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from forecourt.catalog import QUERIES
 from forecourt.errors import ForecourtError
 from forecourt.functions.money import DiscountUnit
-from forecourt.plans.loads.designs import DESIGNS
+from forecourt.plans.ingest.staging import REJECTED_FILES
+from forecourt.plans.loads.designs import DESIGNS, Design
 from forecourt.plans.loads.end_to_end import LAYERS, run_end_to_end
+from forecourt.plans.loads.load import QUARANTINE
 from forecourt.plans.reports.shared import REPORT_YEAR
 from forecourt.session import create_session
+from forecourt.sources.csv_files import arriving_files
 from forecourt.sources.layer import Layer
 from forecourt.sources.views import create_views
+from forecourt.streaming.loads import load_deliveries
+from forecourt.tables import RAW_SALES
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A job that refuses to publish ends the process with its reason."""
+    """Run one command. A refused job, or a wrong path or name, ends the process with a reason."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
@@ -27,6 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(options)
     except ForecourtError as error:
         raise SystemExit(*error.args) from error
+    except AnalysisException as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -37,15 +45,21 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="else print this many")
 
-    run = commands.add_parser("run", help="go from CSV files to a warehouse and its reports")
-    run.add_argument("design", choices=DESIGNS)
-    run.add_argument("csv", help="a CSV file, or a folder of them")
-    run.add_argument("output", help="the folder for the staging, warehouse and report layers")
-    run.add_argument("--discounts", choices=[unit.value for unit in DiscountUnit])
-    run.add_argument("--year", type=int, default=REPORT_YEAR, help="of the monthly report")
+    job = argparse.ArgumentParser(add_help=False)
+    job.add_argument("design", choices=DESIGNS)
+    job.add_argument("csv", help="the folder of CSV files, or for run also a single one")
+    job.add_argument("output", help="the folder for the staging, warehouse and report layers")
+    job.add_argument("--discounts", type=DiscountUnit, metavar="{percent,fraction}")
+    job.add_argument("--year", type=int, default=REPORT_YEAR, help="of the monthly report")
+
+    run = commands.add_parser("run", parents=[job], help="go from CSV files to the reports")
     run.add_argument("--incremental", action="store_true", help="append instead of rebuilding")
     run.set_defaults(command=_run)
 
+    watch = commands.add_parser("watch", parents=[job], help="append the files not seen before")
+    watch.add_argument("--every", type=int, metavar="SECONDS", help="keep looking for more")
+    watch.set_defaults(command=_watch)
+
     query = commands.add_parser("query", parents=[result], help="run a ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("tables", help="a layer, or a folder of <table>.parquet")
@@ -67,9 +81,30 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(options: argparse.Namespace) -> None:
     design, root = DESIGNS[options.design], Layer(create_session(), options.output)
-    unit = DiscountUnit(options.discounts) if options.discounts else None
-    reports = run_end_to_end(options.csv, design, root, unit, options.year, options.incremental)
-    print(f"Reports in {reports.path}: {', '.join(sorted(reports))}")
+    run_end_to_end(options.csv, design, root, options.discounts, options.year, options.incremental)
+    _print_totals(root, design)
+
+
+def _watch(options: argparse.Namespace) -> None:
+    design, root = DESIGNS[options.design], Layer(create_session(), options.output)
+    files = arriving_files(root.spark, options.csv)
+    job = load_deliveries(files, design, options.discounts, options.year)
+    if options.every:
+        job.start(root, processingTime=f"{options.every} seconds").awaitTermination()
+    else:
+        _print_totals(job.catch_up(root), design)
+
+
+def _print_totals(root: Layer, design: Design) -> None:
+    staging, shop, _ = map(root.child, LAYERS)
+    if not shop.version:
+        print("No file has arrived yet.")
+        return
+    rejected_files = staging[REJECTED_FILES].select("file_name").distinct()
+    print(
+        f"{staging[RAW_SALES.name].count()} staged, {shop[design.sales.name].count()} loaded, "
+        f"{shop[QUARANTINE].count()} in quarantine, {rejected_files.count()} rejected file(s)"
+    )
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -81,8 +116,9 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """A layer's tables go by their own names, and those of a run as ``car_shop.sales`` and so on."""
-    root = Layer(create_session(), options.folder)
+    """A layer's tables go by their own names, and a run's by names like ``car_shop.sales``."""
+    # The views are for this one statement and don't belong in a shared catalog.
+    root = Layer(create_session({"spark.sql.catalogImplementation": "in-memory"}), options.folder)
     layers = {name: layer for name in LAYERS if (layer := root.child(name)).version}
     if not root.version and not layers:
         raise SystemExit(f"Nothing is published at {root.path}.")

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # How a well-formed car text begins: a brand, white space, then the model (group 1) and a comma.
+# It runs on every sale, and the possessive quantifiers spare it all needless backtracking.
 MODEL_PATTERN = r"(?s)^\S++\s+(.[^,]*+),"
 
 

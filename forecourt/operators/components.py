@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while merges:
         groups = materialize(_rename(merges.pop(), "group", groups))
     smallest = groups.groupBy("group").agg(F.min("node").alias("component"))
-    return lookup(groups, smallest, "group").select("node", "component")
+    return materialize(lookup(groups, smallest, "group").select("node", "component"))
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def sorted_lists(rows: DataFrame, group: str, item: str, separator: str) -> Data
     """Per ``group``, all non-null values of ``item``, sorted and joined; null if there are none.
 
     Repeats travel as counts and are spelt out only in the finished text, so what is gathered
-    for a group grows with its different items, not with its rows.
+    for a group grows with its different items, not with its rows. The result is sorted by group,
+    null last; groups are gathered in ranges, so that the long texts are never shuffled.
     """
 
     def spell_out(run: Column) -> Column:
@@ -44,5 +45,6 @@ def sorted_lists(rows: DataFrame, group: str, item: str, separator: str) -> Data
 
     runs = F.collect_list(F.when(F.isnotnull(item), F.struct(item, "count")))
     text = F.array_join(F.transform(F.sort_array(runs), spell_out), separator)
-    counted = rows.groupBy(group, item).count()
-    return counted.groupBy(group).agg(F.when(F.size(runs) > 0, text).alias(item))
+    order = F.asc_nulls_last(group)
+    counted = rows.groupBy(group, item).count().repartitionByRange(order)
+    return counted.groupBy(group).agg(F.when(F.size(runs) > 0, text).alias(item)).orderBy(order)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.sizes import fits_broadcast, is_tiny
+from forecourt.operators.sizes import fits_broadcast, fits_hash_join, is_tiny
 
 # Hot keys are found in a sample. It decides only where rows are joined, never which ones.
 SAMPLE_FRACTION = 0.01
@@ -43,21 +43,15 @@ def lookup(
         return _join(rows, F.broadcast(table), keys, how, nulls_equal)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_hash_join(table, partitions):
+        table = table.hint("shuffle_hash")
     hot_keys = _hot_key_hashes(rows if keys_like is None else keys_like, keys, partitions)
     if not hot_keys:
         return _join(rows, table, keys, how, nulls_equal)
 
-    # Salting by input partition parts even identical rows, and a retried task repeats it.
-    key_hash, salts = F.xxhash64(*keys), SALTS_PER_PARTITION * partitions
-    is_hot = key_hash.isin(hot_keys)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted_rows = rows.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(own_salt))
-    salted_table = table.withColumn(_SALTED_HASH, F.explode(all_salts))
-    salted_table = salted_table.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(F.col(_SALTED_HASH)))
+    rows, table = _salt(rows, table, keys, hot_keys, SALTS_PER_PARTITION * partitions)
     # With the hash in front, the join sorts by a number and seldom has to compare texts.
-    joined = _join(salted_rows, salted_table, [_SALTED_HASH, *keys], how, nulls_equal)
-    return joined.drop(_SALTED_HASH)
+    return _join(rows, table, [_SALTED_HASH, *keys], how, nulls_equal).drop(_SALTED_HASH)
 
 
 def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -98,6 +92,24 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str], partitions: int) -> list[i
     return [key for key, count in most_hit.items() if count >= enough]
 
 
+def _salt(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: list[int], salts: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key one of the salts, and repeat its table row for all of them.
+
+    The salt is drawn from the row's first column, as a rule its id, and from its partition, which
+    parts even identical rows. A retried task draws the same salts again.
+    """
+    key_hash = F.xxhash64(*keys)
+    choices = F.when(key_hash.isin(hot_keys), salts).otherwise(1)
+    own_salt = F.pmod(F.xxhash64(rows.columns[0], F.spark_partition_id()), choices)
+    repeated = table.withColumn(_SALTED_HASH, F.explode(F.sequence(F.lit(0), choices - 1)))
+    return (
+        rows.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(own_salt)),
+        repeated.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(F.col(_SALTED_HASH))),
+    )
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, nulls_equal: bool
 ) -> DataFrame:

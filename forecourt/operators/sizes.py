@@ -21,6 +21,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _is_within(rows, _BROADCAST_LIMIT)
 
 
+def fits_hash_join(rows: DataFrame, partitions: int) -> bool:
+    """Whether, split evenly into partitions, each one is no larger than a broadcast may be."""
+    return _is_within(rows, _BROADCAST_LIMIT, shares=partitions)
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether the rows are so few that Spark would merge any shuffle of them into one task."""
     return _is_within(rows, _BROADCAST_LIMIT, _SMALLEST_PARTITION)
@@ -31,10 +36,11 @@ def gather_if_tiny(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if is_tiny(rows) else rows
 
 
-def _is_within(rows: DataFrame, *settings: str) -> bool:
+def _is_within(rows: DataFrame, *settings: str, shares: int = 1) -> bool:
     # PySpark offers this estimate only as text, in explain("cost").
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return all(estimate <= _to_bytes(rows.sparkSession.conf.get(name)) for name in settings)
+    limit = min(_to_bytes(rows.sparkSession.conf.get(name)) for name in settings)
+    return estimate <= shares * limit
 
 
 def _to_bytes(size: str) -> int:

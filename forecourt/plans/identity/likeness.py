@@ -7,7 +7,7 @@ from forecourt.functions.people import phone_number, plain_name
 from forecourt.operators.components import connected_components
 from forecourt.operators.edit_distance import near_pairs
 from forecourt.operators.joins import lookup
-from forecourt.sources.scratch import checkpoint, materialize
+from forecourt.sources.scratch import materialize
 
 
 def similar_pairs(customers: DataFrame) -> DataFrame:
@@ -37,11 +37,9 @@ def confusable_clusters(customers: DataFrame) -> DataFrame:
     linked = materialize(linked.select("customer_id", *holders, node))
 
     components = connected_components(linked.select(holders).dropna())
-    clustered = checkpoint(
-        lookup(linked, components, "node", "left").select(
-            "customer_id", F.coalesce("component", "node").alias("cluster_id")
-        )
-    )
+    cluster = F.coalesce("component", "node").alias("cluster_id")
+    clustered = lookup(linked, components, "node", "left")
+    clustered = materialize(clustered.select("customer_id", cluster))
     sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(clustered, sizes, "cluster_id")
 

@@ -11,6 +11,8 @@ Merging two people is worse than keeping one twice, so only two kinds of evidenc
 Placeholder names and phones are no evidence at all.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from forecourt.operators.joins import lookup
 from forecourt.plans.integrity.duplicates import repoint
 from forecourt.sources.layer import Layer
 from forecourt.sources.scratch import checkpoint, materialize
-from forecourt.tables import BRIDGE_SALES, CUSTOMERS, SNOW_SALES, Tables
+from forecourt.tables import CUSTOMERS, Tables, children_of, stored_designs
 
 PERSONS = "customer_persons"
 """Every customer row as it was stored, with the ``survivor_id`` of its person."""
@@ -39,54 +41,52 @@ MAX_NAMESAKE_CHANCE = 0.05
 """A name is rare if no more than this many other people are expected to bear it."""
 
 
-def find_persons(customers: DataFrame, sales_per_customer: DataFrame) -> DataFrame:
+def find_persons(
+    customers: DataFrame, sales_per_customer: DataFrame, across_phones: bool = True
+) -> DataFrame:
     """The customers with their ``sales`` and the ``survivor_id`` that stands for their person.
 
     The survivor is the person's best record: one that keeps the table's rules, is tidily
-    written, has the most sales and is the oldest, in that order of importance.
+    written, has the most sales and is the oldest, in that order of importance. Any other record
+    was ``matched_by`` its ``phone`` or, only if ``across_phones`` allows it, its ``rare_name``.
     """
-    name = core_name("person_name")
-    described = checkpoint(
-        customers.withColumns(
-            {
-                "name": name,
-                "generation": generation("person_name"),
-                "number": phone_number("phone"),
-            }
-        )
-    )
-    contact = ["name", "generation", "number"]
+    contact = {
+        "name": core_name("person_name"),
+        "generation": generation("person_name"),
+        "number": phone_number("phone"),
+    }
+    described = checkpoint(customers.withColumns(contact))
     contacts = checkpoint(
         described.where(~F.col("name").isin(*PLACEHOLDER_NAMES) & F.isnotnull("number"))
-        .groupBy(contact)
+        .groupBy(*contact)
         .agg(F.min("customer_id").alias("node"))
     )
-    links = concurrently(lambda: _typo_links(contacts), lambda: _second_phone_links(contacts))
-
-    records = lookup(described, contacts, contact, "left")
-    records = lookup(records, connected_components(union_all(links)), "node", "left")
-    records = checkpoint(
-        records.join(sales_per_customer, "customer_id", "left").select(
-            *CUSTOMERS.columns,
-            F.zeroifnull("sales").alias("sales"),
-            F.coalesce("component", "node", "customer_id").alias("person"),
-        )
+    searches = [_typo_links, _second_phone_links] if across_phones else [_typo_links]
+    links = concurrently(*(partial(search, contacts) for search in searches))
+
+    records = lookup(described, contacts, list(contact), "left")
+    records = checkpoint(records.join(sales_per_customer, "customer_id", "left"))
+    records = lookup(records, connected_components(union_all(links)), "node", "left").select(
+        *CUSTOMERS.columns,
+        F.zeroifnull("sales").alias("sales"),
+        F.coalesce("component", "node", "customer_id").alias("person"),
+        "number",
     )
-    best = F.min_by("customer_id", _worse_record()).alias("survivor_id")
-    return lookup(records, records.groupBy("person").agg(best), "person").drop("person")
+    return _with_survivors(checkpoint(records))
 
 
-def resolve_customers(tables: Tables, layer: Layer) -> None:
+def resolve_customers(tables: Tables, layer: Layer, across_phones: bool = True) -> None:
     """Publish one customer per person, and both warehouses' sales repointed to those.
 
     ``customer_persons`` keeps the merged rows, so no phone is lost and a merge can be checked.
     """
-    sales = {t.name: tables[t.name] for t in (SNOW_SALES, BRIDGE_SALES) if t.name in tables}
+    sales = {t.name: tables[t.name] for t, _ in children_of(CUSTOMERS, stored_designs(tables))}
     buyers = union_all(rows.select("customer_id") for rows in sales.values())
     counts = buyers.groupBy("customer_id").agg(F.count("*").alias("sales"))
     survives = F.col("customer_id") == F.col("survivor_id")
     with layer.transaction():
-        persons = layer.replace(PERSONS, find_persons(tables[CUSTOMERS.name], counts))
+        persons = find_persons(tables[CUSTOMERS.name], counts, across_phones)
+        persons = layer.replace(PERSONS, persons)
         merged = {"customer_id": materialize(persons.where(~survives))}
         repointed = {name: repoint(rows, merged).drop("changed") for name, rows in sales.items()}
         survivors = persons.where(survives).select(CUSTOMERS.columns)
@@ -119,14 +119,24 @@ def _second_phone_links(contacts: DataFrame) -> DataFrame:
     )
     counted = twice
     for part in ("given", "surname"):
-        bearers = parts.groupBy(part).agg(F.count_distinct("number").alias("numbers"))
-        counted = lookup(counted, bearers, part, keys_like=twice)
-        counted = counted.withColumn(f"with_{part}", F.col("numbers") - F.col("own")).drop("numbers")
+        other_numbers = (F.count_distinct("number") - 2).alias(f"with_{part}")
+        counted = lookup(counted, parts.groupBy(part).agg(other_numbers), part, keys_like=twice)
     all_numbers = parts.select("number").distinct().count()
     expected = F.col("with_surname") * F.try_divide("with_given", F.lit(all_numbers))
     return counted.where(expected <= MAX_NAMESAKE_CHANCE).select("id", "other_id")
 
 
+def _with_survivors(records: DataFrame) -> DataFrame:
+    best = F.min_by(F.struct("customer_id", "number"), _worse_record()).alias("best")
+    evidence = F.when(F.col("number") == F.col("best.number"), "phone").otherwise("rare_name")
+    return lookup(records, records.groupBy("person").agg(best), "person").select(
+        *CUSTOMERS.columns,
+        "sales",
+        F.col("best.customer_id").alias("survivor_id"),
+        F.when(F.col("customer_id") != F.col("best.customer_id"), evidence).alias("matched_by"),
+    )
+
+
 def _worse_record() -> Column:
     name = F.col("person_name")
     too_long = [stored_length(column) > limit for column, limit in CUSTOMERS.max_lengths.items()]

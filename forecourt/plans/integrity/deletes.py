@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.groups import union_all
 from forecourt.operators.joins import lookup
 from forecourt.sources.layer import Layer
-from forecourt.sources.scratch import checkpoint
+from forecourt.sources.scratch import checkpoint, materialize
 from forecourt.tables import Table, Tables, children_of
 
 DELETIONS = "deletions"
@@ -81,12 +81,15 @@ def purge_orphans(tables: Tables, design: Sequence[Table], layer: Layer) -> None
     """
     judged: dict[str, DataFrame] = {}
     outputs: dict[str, DataFrame] = {}
-    for table in design:
-        judged[table.name] = _with_cause(tables[table.name], table, judged)
-        outputs[table.name] = judged[table.name].where(F.isnull("cause")).drop("cause")
-        if table.foreign_keys:
-            outputs[removed_from(table)] = judged[table.name].where(F.isnotnull("cause"))
     with layer.transaction():
+        for table in design:
+            rows = _with_cause(tables[table.name], table, judged)
+            if table.foreign_keys:
+                # The size of a parent decides how its children are joined to it.
+                rows = materialize(rows) if children_of(table, design) else checkpoint(rows)
+                outputs[removed_from(table)] = rows.where(F.isnotnull("cause"))
+            outputs[table.name] = rows.where(F.isnull("cause")).drop("cause")
+            judged[table.name] = rows
         layer.replace_all(outputs)
 
 
@@ -108,4 +111,4 @@ def _with_cause(rows: DataFrame, table: Table, judged: Tables) -> DataFrame:
         removed.append(F.col(is_removed))
     cause = F.when(reduce(or_, missing), "missing_parent")
     cause = cause.when(reduce(or_, removed), "removed_parent")
-    return checkpoint(joined.select(*table.columns, cause.alias("cause")))
+    return joined.select(*table.columns, cause.alias("cause"))

@@ -12,6 +12,7 @@ from forecourt.operators.joins import lookup, narrow_to
 from forecourt.plans.loads import dimensions, screening
 from forecourt.plans.loads.dimensions import CAR, COLOR, CUSTOMER, MODEL
 from forecourt.plans.loads.load import Load
+from forecourt.plans.loads.screening import Screened
 from forecourt.sources.scratch import materialize
 from forecourt.tables import BRIDGE_CAR_COLORS, Table
 
@@ -33,33 +34,34 @@ class Design:
     sales: Table
     rules: frozenset[str]
     with_names: Callable[[DataFrame], DataFrame]
-    add_dimensions: Callable[[Load, DataFrame], DataFrame]
+    add_dimensions: Callable[[Load, Screened], DataFrame]
 
-    def screen(self, raw: DataFrame) -> screening.Screened:
+    def screen(self, raw: DataFrame) -> Screened:
         """Part staged rows into those that this design can take and the others."""
         return screening.screen(self.with_names(raw), self.rules)
 
 
-def _add_snowflake_dimensions(load: Load, sales: DataFrame) -> DataFrame:
+def _add_snowflake_dimensions(load: Load, sales: Screened) -> DataFrame:
     (models, colors), customers = concurrently(
-        lambda: dimensions.add_models_and_colors(load, sales),
-        lambda: dimensions.add_customers(load, sales),
+        lambda: dimensions.add_models_and_colors(load, sales.accepted),
+        lambda: dimensions.add_customers(load, sales.accepted),
     )
-    keyed = lookup(sales, models, MODEL, nulls_equal=True)
-    keyed = lookup(keyed, colors, COLOR, keys_like=sales)
-    keyed = lookup(keyed, customers, CUSTOMER, keys_like=sales)
+    keyed = lookup(sales.accepted, models, MODEL, nulls_equal=True, keys_like=sales.offered)
+    keyed = lookup(keyed, colors, COLOR, keys_like=sales.offered)
+    keyed = lookup(keyed, customers, CUSTOMER, keys_like=sales.offered)
     return keyed.select(*_SALE, "price", "model_id", "new_model")
 
 
-def _add_bridge_dimensions(load: Load, sales: DataFrame) -> DataFrame:
+def _add_bridge_dimensions(load: Load, sales: Screened) -> DataFrame:
     (labels, colors), cars, customers = concurrently(
-        lambda: dimensions.add_labels_and_colors(load, sales),
-        lambda: dimensions.key_cars(load, sales),
-        lambda: dimensions.add_customers(load, sales),
+        lambda: dimensions.add_labels_and_colors(load, sales.accepted),
+        lambda: dimensions.key_cars(load, sales.accepted),
+        lambda: dimensions.add_customers(load, sales.accepted),
     )
     dimensions.add_cars(load, cars, labels)
-    keyed = dimensions.with_car_keys(sales, cars, colors)
-    keyed = lookup(keyed, customers, CUSTOMER, keys_like=sales)
+    keyed = lookup(sales.accepted, colors, COLOR, keys_like=sales.offered)
+    keyed = lookup(keyed, cars, CAR, nulls_equal=True, keys_like=sales.offered)
+    keyed = lookup(keyed, customers, CUSTOMER, keys_like=sales.offered)
     return _add_car_colors(load, keyed.select(*_SALE, "car_id", "new_car"))
 
 

@@ -107,11 +107,6 @@ def add_cars(load: Load, cars: DataFrame, labels: DataFrame) -> None:
     load.add(BRIDGE_CARS, lookup(cars.where("new_car"), labels, "brand_name"))
 
 
-def with_car_keys(sales: DataFrame, cars: DataFrame, colors: DataFrame) -> DataFrame:
-    """The sales with the keys of their car and their colour."""
-    return lookup(lookup(sales, colors, COLOR), cars, CAR, nulls_equal=True, keys_like=sales)
-
-
 def _members(
     load: Load, table: Table, wanted: DataFrame, named_by: Table | None = None
 ) -> DataFrame:

@@ -77,9 +77,9 @@ def _describe_sales(bridge: Tables) -> DataFrame:
     sales = stored.distinct().withColumnRenamed("sale_id", "old_sale_id")
     cars = bridge["bridge_cars"].withColumn("has_car", F.lit(True))
     labels = bridge["bridge_brands"].withColumnRenamed("brand_name", "label")
-    sales = lookup(sales, cars, "car_id", "left", keys_like=stored)
-    sales = lookup(sales, _only_colors(bridge), "car_id", "left", keys_like=stored)
-    sales = lookup(sales, labels, "brand_id", "left", keys_like=cars)
+    colored_cars = cars.join(_only_colors(bridge), "car_id", "left")
+    sales = lookup(sales, colored_cars, "car_id", "left", keys_like=stored)
+    sales = lookup(sales, labels, "brand_id", "left")
 
     label, has_car = F.col("label"), F.isnotnull("has_car")
     price = net_price(F.col("price"), F.zeroifnull("discount"), DiscountUnit.PERCENT, places=4)

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.concurrency import concurrently
+from forecourt.operators.joins import lookup
 from forecourt.plans.loads import dimensions
 from forecourt.plans.loads.dimensions import CAR, COLOR, CUSTOMER
 from forecourt.plans.loads.load import Load, loading, rebuilding
-from forecourt.plans.loads.screening import screen, with_bridge_names, with_snowflake_names
+from forecourt.plans.loads.screening import (
+    Screened,
+    screen,
+    with_bridge_names,
+    with_snowflake_names,
+)
 from forecourt.sources.layer import Layer
 from forecourt.tables import (
     BRIDGE_BRANDS,
@@ -35,22 +41,22 @@ _CUSTOMER_RULES = {"null_person_name", "null_phone", "long_person_name", "long_p
 def load_models(raw: DataFrame, layer: Layer) -> None:
     """Publish the snowflake's countries, brands and models."""
     with rebuilding(layer, (SNOW_COUNTRIES, SNOW_BRANDS, SNOW_MODELS)) as load:
-        accepted, rejected = screen(with_snowflake_names(raw), _MODEL_RULES)
-        summary = dimensions.summarize_cars(accepted, "model_name", "gasoline_consumption")
+        sales = screen(with_snowflake_names(raw), _MODEL_RULES)
+        summary = dimensions.summarize_cars(sales.accepted, "model_name", "gasoline_consumption")
         dimensions.add_models(load, summary)
-        load.attach(LEFT_OUT, _left_out(rejected, "auto", "gasoline_consumption", "brand_origin"))
+        load.attach(LEFT_OUT, _left_out(sales, "auto", "gasoline_consumption", "brand_origin"))
 
 
 def load_cars(raw: DataFrame, layer: Layer) -> None:
     """Publish the bridge's labels and cars, numbered by label, consumption and price."""
     with rebuilding(layer, (BRIDGE_BRANDS, BRIDGE_CARS)) as load:
-        accepted, rejected = screen(with_bridge_names(raw), _CAR_RULES)
+        sales = screen(with_bridge_names(raw), _CAR_RULES)
         cars, labels = concurrently(
-            lambda: dimensions.key_cars(load, accepted),
-            lambda: dimensions.add_labels(load, dimensions.summarize_cars(accepted)),
+            lambda: dimensions.key_cars(load, sales.accepted),
+            lambda: dimensions.add_labels(load, dimensions.summarize_cars(sales.accepted)),
         )
         dimensions.add_cars(load, cars, labels)
-        left_out = _left_out(rejected, "auto", "gasoline_consumption", "price", "brand_origin")
+        left_out = _left_out(sales, "auto", "gasoline_consumption", "price", "brand_origin")
         load.attach(LEFT_OUT, left_out)
 
 
@@ -84,15 +90,17 @@ def load_car_colors(raw: DataFrame, layer: Layer) -> DataFrame:
             lambda: dimensions.add_labels_and_colors(load, sales),
         )
         dimensions.add_cars(load, cars, labels)
-        load.add(BRIDGE_CAR_COLORS, dimensions.with_car_keys(layer[PAIR_SALES], cars, colors))
-    return layer[PAIR_SALES]
+        pairs = layer[PAIR_SALES]
+        keyed = lookup(lookup(pairs, colors, COLOR), cars, CAR, nulls_equal=True, keys_like=pairs)
+        load.add(BRIDGE_CAR_COLORS, keyed)
+    return pairs
 
 
 def _add_buyers(load: Load, raw: DataFrame) -> None:
-    accepted, rejected = screen(raw.select(CUSTOMER), _CUSTOMER_RULES)
-    dimensions.add_customers(load, accepted)
-    load.attach(LEFT_OUT, _left_out(rejected, *CUSTOMER))
+    buyers = screen(raw.select(CUSTOMER), _CUSTOMER_RULES)
+    dimensions.add_customers(load, buyers.accepted)
+    load.attach(LEFT_OUT, _left_out(buyers, *CUSTOMER))
 
 
-def _left_out(rejected: DataFrame, *columns: str) -> DataFrame:
-    return rejected.groupBy(*columns, "reasons").agg(F.count("*").alias("sales"))
+def _left_out(sales: Screened, *columns: str) -> DataFrame:
+    return sales.rejected.groupBy(*columns, "reasons").agg(F.count("*").alias("sales"))

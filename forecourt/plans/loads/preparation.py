@@ -29,5 +29,6 @@ def store_parsed_cars(raw: DataFrame, layer: Layer) -> None:
 def set_aside_rejects(raw: DataFrame, design: Design, layer: Layer) -> None:
     """Publish each staged row whole: in ``accepted``, or with its reasons in ``quarantine``."""
     with layer.transaction():
-        accepted, rejected = design.screen(raw)
-        layer.replace_all({ACCEPTED: accepted.select(raw.columns), QUARANTINE: rejected})
+        sales = design.screen(raw)
+        accepted = sales.accepted.select(raw.columns)
+        layer.replace_all({ACCEPTED: accepted, QUARANTINE: sales.rejected})

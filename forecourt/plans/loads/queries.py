@@ -5,7 +5,6 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
 from forecourt.plans.loads import (
     gate,
     migration,
@@ -52,7 +51,7 @@ def bridge_load(spark: SparkSession, data_dir: str, output: str | None = None) -
     layer = Layer(spark, output)
     warehouse.rebuild(_staged(spark, data_dir), BRIDGE, layer)
     colors = layer["bridge_car_colors"].groupBy("car_id").agg(F.count("*").alias("color_count"))
-    cars = lookup(layer["bridge_cars"], colors, "car_id")
+    cars = layer["bridge_cars"].join(colors, "car_id")
     sales = with_parents(ChainMap({"bridge_cars": cars}, layer), BRIDGE_SALES)
     keys = ["sale_id", "brand_id", "car_id", "customer_id"]
     car = ["brand_name", "origin", "gasoline_consumption", "price", "color_count"]
@@ -158,5 +157,6 @@ def _brand_year_report(reports: Layer) -> DataFrame:
 
 def _append(spark: SparkSession, data_dir: str, design: Design, output: str | None) -> DataFrame:
     tables, layer = open_tables(spark, data_dir), Layer(spark, output)
-    warehouse.append(tables["raw_sales"], design, layer, seed=tables)
+    seed = tables if design.sales.name in tables else None
+    warehouse.append(tables["raw_sales"], design, layer, seed)
     return layer[warehouse.APPEND_LOG]

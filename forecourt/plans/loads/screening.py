@@ -5,8 +5,8 @@ limits are those of the warehouse columns that the values are bound for.
 """
 
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +46,14 @@ SNOWFLAKE_RULES = frozenset({*_ROW_RULES, ORIGIN_CONFLICT})
 BRIDGE_RULES = SNOWFLAKE_RULES - {"long_model"}
 
 
-class Screened(NamedTuple):
-    """Each screened row is in one of the two; rejected ones are as staged, plus ``reasons``."""
+@dataclass(frozen=True)
+class Screened:
+    """Each of the ``offered`` rows is either ``accepted`` or ``rejected``.
 
+    Rejected rows are as staged, plus ``reasons``; the others carry the names of their car.
+    """
+
+    offered: DataFrame
     accepted: DataFrame
     rejected: DataFrame
 
@@ -93,4 +98,4 @@ def screen(sales: DataFrame, rules: Collection[str]) -> Screened:
         flagged = lookup(flagged, conflicts, "brand_name", "left")
     flags = {rule: F.col(rule) for rule in sorted(rules)}
     rejected = flagged.where(breaks_any(flags)).withColumn("reasons", broken_rules(flags))
-    return Screened(accepted, rejected.drop("brand_name", *flags))
+    return Screened(sales, accepted, rejected.drop("brand_name", *flags))

@@ -26,10 +26,10 @@ def rebuild(raw: DataFrame, design: Design, layer: Layer) -> None:
     """
     with layer.transaction():
         with rebuilding(layer, design.tables) as load:
-            accepted, rejected = design.screen(raw)
-            keyed = design.add_dimensions(load, accepted)
+            sales = design.screen(raw)
+            keyed = design.add_dimensions(load, sales)
             load.add(design.sales, keyed.withColumn("sale_id", F.col("id")))
-            load.attach(QUARANTINE, rejected)
+            load.attach(QUARANTINE, sales.rejected)
         (last_id,) = layer[design.sales.name].agg(F.max("sale_id")).first()
         layer.marks[_last_rebuilt_id(design)] = last_id
         layer.drop(APPEND_LOG)
@@ -43,15 +43,16 @@ def append(raw: DataFrame, design: Design, layer: Layer, seed: Tables | None = N
     a rerun adds nothing, while a row that has been mended leaves the quarantine.
     """
     with loading(layer, design.tables, seed) as load:
-        accepted, rejected = _not_loaded_yet(raw, design, layer)
-        if QUARANTINE in layer:
-            still_waiting = layer[QUARANTINE].join(raw, "id", "left_anti")
-            rejected = rejected.unionByName(still_waiting, allowMissingColumns=True)
+        sales = _not_loaded_yet(raw, design, layer)
+        keyed = design.add_dimensions(load, sales)
+        keyed = continue_keys(keyed, "sale_id", "id", load.next_key(design.sales), sales.accepted)
+        load.add(design.sales, layer.append(APPEND_LOG, keyed))
 
-        keyed = design.add_dimensions(load, accepted)
-        sales = continue_keys(keyed, "sale_id", "id", load.next_key(design.sales), accepted)
-        load.add(design.sales, layer.append(APPEND_LOG, sales))
-        load.attach(QUARANTINE, rejected)
+        waiting = sales.rejected
+        if QUARANTINE in layer:
+            not_offered_again = layer[QUARANTINE].join(raw, "id", "left_anti")
+            waiting = waiting.unionByName(not_offered_again, allowMissingColumns=True)
+        load.attach(QUARANTINE, waiting)
 
 
 def _not_loaded_yet(raw: DataFrame, design: Design, layer: Layer) -> Screened:
@@ -64,8 +65,9 @@ def _not_loaded_yet(raw: DataFrame, design: Design, layer: Layer) -> Screened:
     if not loaded:
         return screened
     loaded_ids = narrow_to(union_all(loaded), raw.select("id"))
-    accepted, rejected = (rows.join(loaded_ids, "id", "left_anti") for rows in screened)
-    return Screened(materialize(accepted), rejected)
+    accepted = materialize(screened.accepted.join(loaded_ids, "id", "left_anti"))
+    rejected = screened.rejected.join(loaded_ids, "id", "left_anti")
+    return Screened(screened.offered, accepted, rejected)
 
 
 def _last_rebuilt_id(design: Design) -> str:

@@ -1,20 +1,12 @@
 """Following the declared foreign keys from a table to its parents."""
 
 from collections.abc import Collection
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from forecourt.operators.joins import lookup
 from forecourt.operators.sizes import fits_broadcast
-from forecourt.tables import DECLARED, Table, Tables
-
-
-class _Reference(NamedTuple):
-    child_rows: DataFrame
-    column: str
-    parent: Table
-    parent_rows: DataFrame
+from forecourt.tables import DECLARED, Field, Table, Tables
 
 
 def with_parents(
@@ -29,20 +21,18 @@ def with_parents(
     ``via`` names the foreign keys to follow, by default all. With ``how="inner"``, a row whose
     reference is null or dangles drops out. ``rows`` stands in for the stored table.
     """
+    start = tables[table.name] if rows is None else rows
 
-    def references(child: Table, child_rows: DataFrame) -> list[_Reference]:
-        return [
-            _Reference(child_rows, field.name, DECLARED[field.parent], tables[field.parent])
-            for field in child.foreign_keys
-            if via is None or field.name in via
-        ]
+    def references(child: Table) -> list[tuple[Field, DataFrame]]:
+        followed = (field for field in child.foreign_keys if via is None or field.name in via)
+        return [(field, tables[field.parent]) for field in followed]
 
-    joined = tables[table.name] if rows is None else rows
-    pending = references(table, joined)
+    joined, pending = start, references(table)
     while pending:
         # Parents that take a shuffle come first, while the rows are still narrow.
-        pending.sort(key=lambda reference: fits_broadcast(reference.parent_rows))
-        child_rows, column, parent, parent_rows = pending.pop(0)
-        joined = lookup(joined, parent_rows, column, how, keys_like=child_rows)
-        pending += references(parent, parent_rows)
+        pending.sort(key=lambda reference: fits_broadcast(reference[1]))
+        field, parent_rows = pending.pop(0)
+        keys_like = start if field in table.foreign_keys else joined
+        joined = lookup(joined, parent_rows, field.name, how, keys_like=keys_like)
+        pending += references(DECLARED[field.parent])
     return joined

@@ -4,6 +4,8 @@ Sketches are merged in two steps, first within lanes of input partitions, so tha
 has to merge one sketch from every partition of a very large table.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +68,8 @@ def buyers_by_brand_year(tables: Tables) -> DataFrame:
 def origin_price_quantiles(raw: DataFrame) -> DataFrame:
     """Per origin, prices near the 5th, 50th and 95th percentile, which typos can't distort."""
     # Sketched as whole ten-thousandths, so that each result is exactly a price that occurs.
-    units_per_one = 10**AMOUNT.scale
-    units = (F.col("price") * units_per_one).cast("bigint")
+    unit = Decimal(1).scaleb(-AMOUNT.scale)
+    units = (F.col("price") * 10**AMOUNT.scale).cast("bigint")
     sketches = (
         raw.dropna(subset="price")
         .groupBy("brand_origin", _lane())
@@ -78,7 +80,7 @@ def origin_price_quantiles(raw: DataFrame) -> DataFrame:
     )
     prices = F.kll_merge_agg_bigint("prices", QUANTILE_SKETCH_SIZE)
     quantiles = {
-        name: F.kll_sketch_get_quantile_bigint(prices, F.lit(rank)) / units_per_one
+        name: F.kll_sketch_get_quantile_bigint(prices, F.lit(rank)) * unit
         for name, rank in QUANTILES.items()
     }
     return sketches.groupBy("brand_origin").agg(

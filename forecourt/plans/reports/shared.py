@@ -40,9 +40,8 @@ def missing_consumption(models_or_cars: DataFrame) -> DataFrame:
 
 
 def car_lists(purchases: DataFrame) -> DataFrame:
-    """For each ``person``, every ``car`` bought as one sorted text, ``cars``."""
-    lists = sorted_lists(purchases, "person", "car", ", ").withColumnRenamed("car", "cars")
-    return in_order(lists, "person")
+    """For each ``person`` in order, every ``car`` bought as one sorted text, ``cars``."""
+    return sorted_lists(purchases, "person", "car", ", ").withColumnRenamed("car", "cars")
 
 
 def car_counts(purchases: DataFrame) -> DataFrame:

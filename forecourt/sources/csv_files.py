@@ -7,16 +7,18 @@ from forecourt.operators.joins import lookup
 from forecourt.operators.keys import assign_keys
 from forecourt.sources.scratch import checkpoint, materialize
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a UTF-8 file, folder or pattern, in the shape of the ``csv_lines`` table.
+
+def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of UTF-8 files, folders or patterns, in the shape of the ``csv_lines`` table.
 
     Files count as delivered in the order of their paths, which ``line_id`` follows; the path
-    is also the ``file_name``. A large file is read in many splits at once. Only one row per
-    split is shuffled to work out where each split starts, never the text.
+    is also the ``file_name``. A large file is read in many splits at once, and where each split
+    starts is worked out from one row per split.
     """
     lines = checkpoint(
-        spark.read.text(str(path)).select(
+        spark.read.text(list(map(str, paths))).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
@@ -40,3 +42,9 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         line_no.alias("line_no"),
         "line_text",
     )
+
+
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream with the ``path`` of each present and future file in the folder. None is opened."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    return reader.option("maxFilesPerTrigger", files_per_batch).load(str(folder)).select("path")

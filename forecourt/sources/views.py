@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from functools import reduce
 
-from forecourt.sources.files import literal_path
+from forecourt.sources.files import Folder, literal_path
 from forecourt.sources.layer import Layer
 
 _DESIGN_PREFIX = re.compile("^(raw|shop|snow|bridge)_")
@@ -33,16 +33,17 @@ def _table_sql(layer: Layer, name: str) -> str:
 
     columns = ", ".join(_quoted(field.name) for field in fields)
     key = ", ".join(map(_quoted, listing.key))
+    folder = literal_path(Folder(layer.spark, f"{layer.path}/{name}").full_path())
 
-    def read(*parts: str) -> str:
-        folders = literal_path(f"{layer.path}/{name}") + "/{" + ",".join(parts) + "}"
-        return f"SELECT {columns} FROM parquet.{_quoted(folders)}"
+    def read(part: str) -> str:
+        return f"SELECT {columns} FROM parquet.{_quoted(f'{folder}/{part}')}"
 
     def overlay(older: str, newer: str) -> str:
         kept = f"SELECT {columns} FROM ({older}) ANTI JOIN ({newer}) USING ({key})"
         return f"{kept} UNION ALL {newer}"
 
-    return reduce(overlay, map(read, listing.patches), read(*listing.parts))
+    rows = " UNION ALL ".join(map(read, listing.parts))
+    return reduce(overlay, map(read, listing.patches), rows)
 
 
 def _quoted(name: str) -> str:

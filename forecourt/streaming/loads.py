@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.money import DiscountUnit
 from forecourt.operators.concurrency import concurrently
 from forecourt.operators.groups import first_per_key
 from forecourt.operators.joins import narrow_to
 from forecourt.plans.ingest.records import sort_out_lines
 from forecourt.plans.ingest.staging import BAD_LINES, as_staged
-from forecourt.plans.loads.designs import SNOWFLAKE
+from forecourt.plans.loads.designs import SNOWFLAKE, Design
 from forecourt.plans.loads.dimensions import CAR, COLOR
+from forecourt.plans.loads.end_to_end import run_end_to_end
 from forecourt.plans.loads.load import QUARANTINE, loading
 from forecourt.plans.loads.screening import (
     ORIGIN_CONFLICT,
@@ -17,6 +19,9 @@ from forecourt.plans.loads.screening import (
     screen,
     with_bridge_names,
 )
+from forecourt.plans.reports.shared import REPORT_YEAR
+from forecourt.sources.csv_files import read_csv_lines
+from forecourt.sources.files import literal_path
 from forecourt.sources.layer import Layer
 from forecourt.sources.scratch import checkpoint
 from forecourt.streaming.runner import StreamJob, first_arrivals
@@ -31,6 +36,21 @@ ORIGIN_CONFLICTS = "origin_conflicts"
 CAR_COLORS = "car_colors"
 
 
+def load_deliveries(
+    files: DataFrame, design: Design, unit: DiscountUnit | None = None, year: int = REPORT_YEAR
+) -> StreamJob:
+    """Take ``arriving_files`` through staging, warehouse and reports, reading each file once."""
+
+    def apply_batch(batch: DataFrame, root: Layer) -> None:
+        # The source limits the files in a batch, and so the paths that are collected.
+        paths = [literal_path(row.path) for row in batch.collect()]
+        if paths:
+            lines = read_csv_lines(root.spark, *paths)
+            run_end_to_end(lines, design, root, unit, year, incremental=True)
+
+    return StreamJob(files, apply_batch)
+
+
 def stage_lines(lines: DataFrame) -> StreamJob:
     """Keep ``raw_sales`` filled from CSV lines, setting bad ones aside in ``bad_lines``.
 
@@ -57,15 +77,14 @@ def load_snowflake(raw: DataFrame) -> StreamJob:
     """
 
     def apply_batch(batch: DataFrame, layer: Layer) -> None:
-        sales = SNOWFLAKE.with_names(batch)
-        accepted, rejected = screen(sales, SNOWFLAKE.rules - {ORIGIN_CONFLICT})
+        sales = screen(SNOWFLAKE.with_names(batch), SNOWFLAKE.rules - {ORIGIN_CONFLICT})
         with loading(layer, SNOWFLAKE.tables) as load:
             keyed, _ = concurrently(
-                lambda: SNOWFLAKE.add_dimensions(load, accepted),
-                lambda: _track_origins(accepted, layer),
+                lambda: SNOWFLAKE.add_dimensions(load, sales),
+                lambda: _track_origins(sales.accepted, layer),
             )
             load.add(SNOWFLAKE.sales, keyed.withColumn("sale_id", F.col("id")))
-            load.log(QUARANTINE, rejected)
+            load.log(QUARANTINE, sales.rejected)
 
     return StreamJob(raw, apply_batch)
 

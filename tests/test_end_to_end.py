@@ -112,6 +112,24 @@ def test_an_incremental_run_adds_the_new_sales_and_keeps_all_keys(spark, layer):
     assert rows_of(reports["customer_cars"]) == CAR_LISTS
 
 
+def test_watching_a_folder_reads_each_file_once(spark, tmp_path, capsys):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+
+    def deliver(files):
+        for name, lines in files.items():
+            (inbox / name).write_text("\n".join([HEADER, *lines]))
+        cli.main(["watch", "snowflake", str(inbox), output])
+
+    deliver({"day [1].csv": SIX_SALES[:4], "torn.csv": [SIX_SALES[4][:9]]})
+    # If the first file were read again, it would now be rejected too.
+    deliver({"day [1].csv": ["emptied"], "day [2].csv": SIX_SALES[3:]})
+
+    assert "6 staged, 6 loaded, 0 in quarantine, 1 rejected file(s)" in capsys.readouterr().out
+    reports = Layer(spark, output).child(end_to_end.REPORT_LAYER)
+    assert rows_of(reports["customer_cars"]) == CAR_LISTS
+
+
 def test_every_query_is_listed_with_one_line(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
@@ -119,8 +137,15 @@ def test_every_query_is_listed_with_one_line(capsys):
 
 def test_bridge_run_resumes_after_a_crash(spark, layer, monkeypatch):
     lines = delivery(spark, {"cars.csv": SIX_SALES})
+    replace_all = Layer.replace_all
+
+    def crash_while_writing_reports(self, tables):
+        replace_all(self, tables)
+        if "brand_year_price" in tables:
+            crash()
+
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(Layer, "replace_all", crash)
+        patch.setattr(Layer, "replace_all", crash_while_writing_reports)
         end_to_end.run_end_to_end(lines, BRIDGE, layer)
     assert not layer.child(end_to_end.REPORT_LAYER)
 

@@ -1,6 +1,8 @@
 """Column expressions. The names and phones are made up for the tests."""
 
+import itertools
 import random
+import re
 from decimal import Decimal
 from fractions import Fraction
 
@@ -38,6 +40,16 @@ def test_car_text_is_split_without_trimming(spark):
     assert results_of(spark, expected, *parts) == expected
 
 
+def test_model_and_color_of_every_short_text(spark):
+    def parts(text):
+        match = re.match(r"(?s)\S+\s+(.+?),", text)
+        return match[1] if match else text, [*text.split(","), ""][1], bool(match)
+
+    texts = ["".join(t) for size in range(7) for t in itertools.product("a ,\n", repeat=size)]
+    expressions = car_text.model_of, car_text.color_of, car_text.is_well_formed
+    assert results_of(spark, texts, *expressions) == {text: parts(text) for text in texts}
+
+
 def test_mean_is_rounded_once_however_many_rows(spark):
     cases = [
         (Decimal("30000.01"), 2),

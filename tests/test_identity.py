@@ -71,3 +71,11 @@ def test_one_record_per_person_survives_and_gets_the_sales(spark, layer):
     repointed = rows_of(published[SNOW_SALES.name], "sale_id", "customer_id")
     assert repointed == list(enumerate([5, 5, 5, 5, 5, 5, 10, None, 999]))
     assert rows_of(published[BRIDGE_SALES.name], "customer_id") == [(5,)]
+    matches = rows_of(published[resolution.PERSONS].dropna(), "customer_id", "matched_by")
+    assert matches == [(1, "phone"), (2, "phone"), (3, "phone"), (4, "rare_name")]
+
+
+def test_matching_can_be_kept_to_one_phone(spark):
+    no_sales = spark.createDataFrame([], "customer_id long, sales long")
+    persons = resolution.find_persons(frame(spark, CUSTOMERS, PEOPLE[0]), no_sales, False)
+    assert rows_of(persons, "survivor_id") == [(2,), (2,), (2,), (2,), (4,)]

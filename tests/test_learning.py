@@ -104,7 +104,7 @@ def test_only_a_clear_majority_settles_an_origin(spark, layer):
         "Volt": [None],
     }
     sales = [(f"{brand} One, red", origin) for brand in stated for origin in stated[brand]]
-    records = [(n, auto, *[None] * 6, origin, "2022-01-01") for n, (auto, origin) in enumerate(sales)]
+    records = [(n, car, *[None] * 6, origin, "2022-01-01") for n, (car, origin) in enumerate(sales)]
     origins.settle_origins(frame(spark, RAW_SALES, records), layer)
 
     settled = ["Germany"] * 10 + stated["Duo"] + ["USA"] * 3 + [None]

@@ -12,8 +12,8 @@ from forecourt.plans.loads.load import QUARANTINE
 from forecourt.plans.loads.typed_table import append_batch, create_table
 from forecourt.plans.reports.flat import flat_sales
 from forecourt.sources.layer import Layer
-from forecourt.tables import FEED_COLUMNS, SNOW_SALES
-from tests.support import SIX_SALES, Crash, contents, crash, rows_of, staged
+from forecourt.tables import FEED_COLUMNS, RAW_SALES, SNOW_SALES
+from tests.support import SIX_SALES, Crash, contents, crash, rows_of, settings, staged
 
 # Each shares a model name, a phone, a buyer's name or a price with one of the six sales.
 LOOKALIKES = [
@@ -61,13 +61,32 @@ def test_append_keeps_stored_rows_and_adds_nothing_twice(spark, stored, layer, d
     assert mended[QUARANTINE] == []
 
 
+def test_a_third_of_the_sales_on_one_buyer_and_car_is_spread_out(spark, as_if_large, layer):
+    number = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    usual = staged(spark, SIX_SALES[:1]).drop("id").first().asDict()
+    raw = (
+        spark.range(30_000, numPartitions=16)
+        .withColumns({column: F.lit(value) for column, value in usual.items()})
+        .withColumns({"price": number, "phone": number.cast("string")})
+        .to(RAW_SALES.schema)
+    )
+    # With a task for each scratch file, the written files mirror the tasks of the last join.
+    cluster = {"spark.sql.shuffle.partitions": "16", "spark.sql.files.maxPartitionBytes": "1m"}
+    with settings(spark, cluster):
+        warehouse.rebuild(raw, BRIDGE, layer)
+
+    per_task = rows_of(layer["bridge_sales"].groupBy(F.input_file_name()).count(), "count")
+    assert sum(count for (count,) in per_task) == 30_000
+    assert max(per_task) < (30_000 / 6,)
+
+
 def test_appends_pass_over_what_a_rebuild_loaded(spark, layer):
     warehouse.rebuild(staged(spark, SIX_SALES[1:3]), SNOWFLAKE, layer)
     # The first append gives staged id 1 the key 4, which must not hide the staged id 4.
     for lines in (SIX_SALES[:3], SIX_SALES):
         warehouse.append(staged(spark, lines), SNOWFLAKE, layer.reopen())
-    values = FEED_COLUMNS[1:]
-    assert rows_of(flat_sales(layer.reopen()), *values) == rows_of(staged(spark, SIX_SALES), *values)
+    restored, values = flat_sales(layer.reopen()), FEED_COLUMNS[1:]
+    assert rows_of(restored, *values) == rows_of(staged(spark, SIX_SALES), *values)
 
 
 def test_a_stopped_append_publishes_nothing_and_can_be_redone(spark, stored, layer, monkeypatch):

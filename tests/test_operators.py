@@ -51,6 +51,12 @@ def test_lookup_broadcasts_only_within_the_limit(spark, skewed, capsys):
     assert "BroadcastHashJoin" not in physical_plan(lookup(skewed, large, "key", "left"), capsys)
 
 
+def test_lookup_hashes_only_partitions_within_the_limit(spark, skewed, capsys):
+    medium, large = (spark.range(size).toDF("key") for size in (2 * 10**6, 10**9))
+    assert "ShuffledHashJoin" in physical_plan(lookup(skewed, medium, "key", "left"), capsys)
+    assert "SortMergeJoin" in physical_plan(lookup(skewed, large, "key", "left"), capsys)
+
+
 def test_lookup_refuses_keys_of_different_types(skewed, names):
     with pytest.raises(TypeError, match="key as int among bigint"):
         lookup(skewed.withColumn("key", F.col("key").cast("int")), names, "key")

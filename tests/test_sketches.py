@@ -1,10 +1,11 @@
 """The estimates, against exact figures."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
-from forecourt.plans.profiling import queries
+from forecourt.plans.profiling import queries, sketches
 from forecourt.plans.profiling.expected_sql import (
     EXACT_BUYERS,
     EXACT_DIMENSION_SIZES,
@@ -12,7 +13,7 @@ from forecourt.plans.profiling.expected_sql import (
     SORTED_PRICES,
 )
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import run_sql, write_tables
+from tests.support import rows_of, run_sql, write_tables
 
 
 @pytest.fixture(params=["generated", "awkward", "empty"])
@@ -54,6 +55,12 @@ def test_quantiles_are_real_prices_within_a_percent_of_their_rank(spark, folder)
             assert first - slack <= rank * sales <= last + slack
 
 
+def test_a_quantile_keeps_all_digits_of_a_price(spark):
+    price = Decimal("98765432109876.5431")
+    raw = spark.createDataFrame([(None, price)], "brand_origin string, price decimal(18,4)")
+    assert rows_of(sketches.origin_price_quantiles(raw)) == [(None, 1, price, price, price)]
+
+
 def test_heavy_values_are_all_found_and_light_ones_are_not(spark, folder):
     exact = keyed(run_sql(EXACT_VALUE_COUNTS, folder)[1])
     total = sum(count for (field, _), count in exact.items() if field == "phone")
