@@ -6,6 +6,7 @@ also takes an ``output`` folder, by default a new one in the cluster's shared fo
 
 import inspect
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -24,3 +25,14 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
+
+
+def options_of(query: Callable[..., DataFrame]) -> dict[str, Any]:
+    """A query's options, such as the year of a report, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {p.name: p.default for p in parameters if p.kind is p.KEYWORD_ONLY}
+
+
+def writes_tables(query: Callable[..., DataFrame]) -> bool:
+    """Whether the query takes an ``output`` folder."""
+    return "output" in inspect.signature(query).parameters

@@ -1,14 +1,15 @@
 """The command line: run the whole job, a ready-made query, or your own SQL."""
 
 import argparse
-import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from forecourt.catalog import QUERIES
+from forecourt.catalog import QUERIES, options_of, writes_tables
 from forecourt.errors import ForecourtError
 from forecourt.functions.money import DiscountUnit
 from forecourt.plans.ingest.staging import REJECTED_FILES
@@ -23,6 +24,8 @@ from forecourt.sources.views import create_views
 from forecourt.streaming.loads import load_deliveries
 from forecourt.tables import RAW_SALES
 
+_TRUTH_VALUES = {"true": True, "false": False}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A refused job, or a wrong path or name, ends the process with a reason."""
@@ -64,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("tables", help="a layer, or a folder of <table>.parquet")
     query.add_argument("--output", help="the layer for the tables that the query writes")
+    query.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
     query.set_defaults(command=_query)
 
     sql = commands.add_parser("sql", parents=[result], help="run Spark SQL on published tables")
@@ -109,10 +113,25 @@ def _print_totals(root: Layer, design: Design) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
-    if options.output and "output" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{options.name} writes no tables; keep its result with --save.")
-    output = [options.output] if options.output else []
-    _deliver(query(create_session(), options.tables, *output), options)
+    arguments = dict(_parse_option(text, options_of(query)) for text in options.set)
+    if options.output:
+        if not writes_tables(query):
+            raise SystemExit(f"{options.name} writes no tables; keep its result with --save.")
+        arguments["output"] = options.output
+    _deliver(query(create_session(), options.tables, **arguments), options)
+
+
+def _parse_option(text: str, defaults: Mapping[str, Any]) -> tuple[str, Any]:
+    """The name and value in ``name=value``, the value in the type of the option's default."""
+    name, _, value = text.partition("=")
+    if name not in defaults:
+        raise SystemExit(f"The query has no option {name}; the list command shows all options.")
+    kind = type(defaults[name])
+    parsers = {date: date.fromisoformat, bool: lambda word: _TRUTH_VALUES[word.lower()]}
+    try:
+        return name, parsers.get(kind, kind)(value)
+    except (ValueError, KeyError, ArithmeticError) as error:
+        raise SystemExit(f"{name} takes a value like {defaults[name]}, not {value}.") from error
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -136,7 +155,8 @@ def _compact(options: argparse.Namespace) -> None:
 def _list(options: argparse.Namespace) -> None:
     width = max(map(len, QUERIES))
     for name, query in QUERIES.items():
-        print(f"{name:{width}}  {inspect.getdoc(query)}")
+        defaults = (f"[{option}={value}]" for option, value in options_of(query).items())
+        print(f"{name:{width}} ", query.__doc__, *defaults)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

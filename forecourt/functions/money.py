@@ -6,13 +6,13 @@ here are ordered to lose nothing before the last step.
 """
 
 from decimal import Decimal
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-class DiscountUnit(Enum):
+class DiscountUnit(StrEnum):
     """How to read a discount: a tenth off is 10 as a percent and 0.1 as a fraction."""
 
     PERCENT = "percent"

@@ -17,8 +17,10 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return likeness.confusable_clusters(open_tables(spark, data_dir)["shop_customers"])
 
 
-def resolve_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def resolve_customers(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, across_phones: bool = True
+) -> DataFrame:
     """Keep one customer per person and repoint the sales; return each row's survivor."""
     layer = Layer(spark, output)
-    resolution.resolve_customers(open_tables(spark, data_dir), layer)
+    resolution.resolve_customers(open_tables(spark, data_dir), layer, across_phones)
     return layer[resolution.PERSONS]

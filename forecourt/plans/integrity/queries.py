@@ -51,7 +51,7 @@ def delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_colors_cascade(
-    spark: SparkSession, data_dir: str, output: str | None = None, color_name: str = " red"
+    spark: SparkSession, data_dir: str, output: str | None = None, *, color_name: str = " red"
 ) -> DataFrame:
     """Delete a colour from the bridge warehouse; return the car/colour rows that remain."""
     tables, layer = open_tables(spark, data_dir), Layer(spark, output)
@@ -63,6 +63,7 @@ def delete_cars_guarded(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
+    *,
     below_price: Decimal = Decimal(15000),
 ) -> DataFrame:
     """Retire the cheap cars that were never sold, with their colours; return each car's fate."""

@@ -1,5 +1,8 @@
 """The learning jobs, run on a folder of stored tables."""
 
+from datetime import date
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.learning import car_texts, estimates, origins
@@ -7,19 +10,29 @@ from forecourt.sources.layer import Layer
 from forecourt.sources.stored import open_tables
 
 
-def predict_sale_price(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn prices from the sales before 2024, and give each later sale an expected price."""
-    layer = Layer(spark, output)
-    estimates.predict_prices(open_tables(spark, data_dir)["raw_sales"], layer)
+def predict_sale_price(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    holdout_start: date = estimates.HOLDOUT_START,
+) -> DataFrame:
+    """Learn prices from the sales before a day, and give each later sale an expected price."""
+    raw, layer = open_tables(spark, data_dir)["raw_sales"], Layer(spark, output)
+    estimates.predict_prices(raw, layer, holdout_start)
     return layer[estimates.ESTIMATES].select("id", "price", "predicted_price")
 
 
 def estimate_consumption(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    holdout_start: date = estimates.HOLDOUT_START,
 ) -> DataFrame:
-    """Estimate missing fuel consumptions and, as a test, those stated from 2024 on."""
-    layer = Layer(spark, output)
-    estimates.estimate_consumptions(open_tables(spark, data_dir)["raw_sales"], layer)
+    """Estimate missing fuel consumptions and, as a test, those stated from a day on."""
+    raw, layer = open_tables(spark, data_dir)["raw_sales"], Layer(spark, output)
+    estimates.estimate_consumptions(raw, layer, holdout_start)
     return layer[estimates.ESTIMATES].drop("basis")
 
 
@@ -30,8 +43,14 @@ def repair_car_text(spark: SparkSession, data_dir: str, output: str | None = Non
     return car_texts.with_repairs(raw.select("id", "auto"), layer[car_texts.REPAIRS])
 
 
-def settle_origins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def settle_origins(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    majority: Decimal = origins.CLEAR_MAJORITY,
+) -> DataFrame:
     """Give a brand's stray or missing origins the country that nearly all its sales name."""
     layer = Layer(spark, output)
-    origins.settle_origins(open_tables(spark, data_dir)["raw_sales"], layer)
+    origins.settle_origins(open_tables(spark, data_dir)["raw_sales"], layer, majority)
     return layer[origins.ORIGIN_CHANGES]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.money import DiscountUnit
+from forecourt.functions.people import USA_PREFIX
 from forecourt.plans.reports import bridge, flat, refresh, shared, snowflake
 from forecourt.sources.layer import Layer
 from forecourt.sources.stored import open_tables
@@ -23,19 +24,29 @@ def snowflake_brand_year_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return snowflake.brand_year_price(open_tables(spark, data_dir))
 
 
-def bridge_brand_year_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the mean price, less a discount in percent, per label and year."""
-    return bridge.brand_year_price(open_tables(spark, data_dir), DiscountUnit.PERCENT)
+def bridge_brand_year_price(
+    spark: SparkSession, data_dir: str, *, unit: DiscountUnit = DiscountUnit.PERCENT
+) -> DataFrame:
+    """Report the mean discounted price per label and year."""
+    return bridge.brand_year_price(open_tables(spark, data_dir), unit)
 
 
-def snowflake_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the mean sale price for each month of 2022."""
-    return snowflake.monthly_price(open_tables(spark, data_dir))
+def snowflake_monthly_price(
+    spark: SparkSession, data_dir: str, *, year: int = shared.REPORT_YEAR
+) -> DataFrame:
+    """Report the mean sale price for each month of a year."""
+    return snowflake.monthly_price(open_tables(spark, data_dir), year)
 
 
-def bridge_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the mean price, less a discount in percent, for each month of 2022."""
-    return bridge.monthly_price(open_tables(spark, data_dir), DiscountUnit.PERCENT)
+def bridge_monthly_price(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = shared.REPORT_YEAR,
+    unit: DiscountUnit = DiscountUnit.PERCENT,
+) -> DataFrame:
+    """Report the mean discounted price for each month of a year."""
+    return bridge.monthly_price(open_tables(spark, data_dir), unit, year)
 
 
 def snowflake_customer_cars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +80,11 @@ def bridge_origin_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridge.origin_price_range(open_tables(spark, data_dir))
 
 
-def customers_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the customers from the USA, taken as those whose phone starts with +1."""
-    return shared.customers_by_prefix(open_tables(spark, data_dir)["shop_customers"])
+def customers_by_prefix(
+    spark: SparkSession, data_dir: str, *, prefix: str = USA_PREFIX
+) -> DataFrame:
+    """Count the customers from the USA, taken as those whose phone starts with the prefix."""
+    return shared.customers_by_prefix(open_tables(spark, data_dir)["shop_customers"], prefix)
 
 
 def customers_by_dial_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +113,15 @@ def flatten_snowflake(spark: SparkSession, data_dir: str, output: str | None = N
     return flat.export_by_year(sales, Layer(spark, output))
 
 
-def flatten_bridge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def flatten_bridge(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    unit: DiscountUnit = DiscountUnit.PERCENT,
+) -> DataFrame:
     """Join the bridge back into one table of sales with their net prices, stored by year."""
-    sales = flat.flat_bridge_sales(open_tables(spark, data_dir), DiscountUnit.PERCENT)
+    sales = flat.flat_bridge_sales(open_tables(spark, data_dir), unit)
     return flat.export_by_year(sales, Layer(spark, output))
 
 

@@ -22,11 +22,15 @@ from pyspark.sql.types import StructType
 
 from forecourt.errors import MissingTable, StaleLayer
 from forecourt.operators.concurrency import concurrently
+from forecourt.operators.sizes import fits_broadcast
 from forecourt.sources.files import Folder, literal_path
 from forecourt.sources.scratch import new_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
+MAX_SMALL_PARTS = 32
+"""How many parts a small table may have before the next append merges them."""
+
 MAX_PATCHES = 8
 """How many upserts a reader lays over a table before the next one rewrites the table."""
 
@@ -148,6 +152,8 @@ class Layer(Mapping[str, DataFrame]):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, which need not exist, and return them as written."""
         self.declare(name, rows.schema)
+        if len(self._tables[name].parts) >= MAX_SMALL_PARTS and fits_broadcast(self[name]):
+            self.replace(name, self[name])
         part = self._write(name, rows.to(self.schema(name)))
         self._tables[name].parts.append(part)
         return self._read(name, [part])

@@ -46,12 +46,16 @@ def stream_brand_year_price(
 
 
 def stream_monthly_price(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    unit: DiscountUnit = DiscountUnit.PERCENT,
 ) -> DataFrame:
     """Keep the mean discounted price per month current while bridge sales arrive."""
     tables = TableFolder(spark, data_dir)
     sales = tables.stream("bridge_sales")
-    job = reports.monthly_price(sales, tables["bridge_cars"], DiscountUnit.PERCENT)
+    job = reports.monthly_price(sales, tables["bridge_cars"], unit)
     report = job.catch_up(Layer(spark, output))[reports.REPORT]
     return report.select("year", "month", "sales", "price_avg")
 

@@ -73,6 +73,16 @@ def test_queries_and_sql_run_on_a_published_warehouse(spark, snowflake_output, t
     assert "160000.0100" in capsys.readouterr().out
 
 
+def test_a_query_takes_its_options_from_the_command_line(spark, snowflake_output, tmp_path):
+    shop = snowflake_output.child(end_to_end.WAREHOUSE_LAYER).path
+    command = ["query", "snowflake_monthly_price", shop, "--save", str(tmp_path / "saved")]
+    for wrong, complaint in {"year=soon": "a value like 2022", "month=3": "no option"}.items():
+        with pytest.raises(SystemExit, match=complaint):
+            cli.main([*command, "--set", wrong])
+    cli.main([*command, "--set", "year=2021"])
+    assert rows_of(spark.read.parquet(str(tmp_path / "saved"))) == [(12, 2021, 8100)]
+
+
 def test_own_sql_on_the_schemas_of_a_run_agrees_with_its_report(spark, snowflake_output, tmp_path):
     statement = """
         SELECT brand_name, year(sale_date), round(avg(price), 2)

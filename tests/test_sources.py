@@ -95,6 +95,14 @@ def test_upserts_replace_by_key_before_and_after_a_rewrite(spark, layer, monkeyp
         assert rows_of(layer.reopen()["t"], "id", "at") == sorted(expected.items())
 
 
+def test_a_small_table_stays_in_few_parts(spark, layer, monkeypatch):
+    monkeypatch.setattr(layer_module, "MAX_SMALL_PARTS", 2)
+    for step in range(4):
+        assert rows_of(layer.append("t", spark.range(step, step + 1))) == [(step,)]
+    assert len(layer.listing("t").parts) == 2
+    assert rows_of(layer["t"]) == [(0,), (1,), (2,), (3,)]
+
+
 def test_views_and_compaction_keep_appends_upserts_and_empty_tables(spark, layer):
     def numbers(first, last, text):
         return spark.range(first, last + 1).withColumn("text", F.lit(text))
