@@ -103,24 +103,41 @@ def _small_buckets(spellings: DataFrame) -> Iterator[DataFrame]:
             "is_host": F.col("size") == length,
         }
     )
-    can_split = F.col("size") > MAX_EDITS
-    yield crowded.where(~can_split)
-    crowded = crowded.where(can_split)
-
+    is_crowded = (F.col("members") > SMALL_GROUP) & (F.col("size") > MAX_EDITS)
     while not crowded.isEmpty():
-        members = _split_buckets(crowded)
+        members = _split_buckets(_without_shared_ends(crowded))
         with_pairs = materialize(
             members.groupBy("bucket")
             .agg(F.count("*").alias("members"), F.bool_or("is_host").alias("has_host"))
             .where(F.col("has_host") & (F.col("members") > 1))
             .drop("has_host")
         )
-        counted = materialize(lookup(members, with_pairs, "bucket"))
-        is_crowded = can_split & (F.col("members") > SMALL_GROUP)
+        # A repetitive text gets into one bucket by several shifts, and must not multiply.
+        counted = materialize(lookup(members, with_pairs, "bucket").distinct())
         yield counted.where(~is_crowded).drop("members")
         crowded = counted.where(is_crowded).drop("members")
 
 
+def _without_shared_ends(members: DataFrame) -> DataFrame:
+    """Cut off what all rests in a bucket begin or end with, since it tells none of them apart."""
+    rest, size = F.col("rest"), F.col("size")
+    shared = members.groupBy("bucket").agg(
+        _shared_start(rest).alias("head"), _shared_start(F.reverse(rest)).alias("tail")
+    )
+    head = F.least("head", size)
+    cut = F.least(head + F.col("tail"), size)
+    shortened = {"rest": rest.substr(head + 1, F.length(rest) - cut), "size": size - cut}
+    measured = lookup(members, materialize(shared), "bucket")
+    return measured.withColumns(shortened).drop("head", "tail")
+
+
+def _shared_start(text: Column) -> Column:
+    """Aggregate: the number of leading characters in which all texts agree."""
+    first, last = F.min(text), F.max(text)
+    lengths = F.sequence(F.lit(0), F.length(first))
+    return F.size(F.filter(lengths, lambda length: last.startswith(F.left(first, length)))) - 1
+
+
 def _split_buckets(members: DataFrame) -> DataFrame:
     """Move each member to a bucket for each stretch of its rest that could be a host's segment.
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.sizes import gather_if_tiny
+from forecourt.operators.sizes import gather_if_tiny, is_tiny
 from forecourt.sources.scratch import checkpoint, materialize
 
 # monotonically_increasing_id holds the partition above these bits and the row's place in them.
@@ -20,12 +20,13 @@ def assign_keys(rows: DataFrame, key: str, order_by: Sequence[str], start: int =
     collected, to shift each range past those before it. If ``order_by`` tells all rows apart,
     the keys don't depend on how the input was ordered or split.
     """
-    ordered = gather_if_tiny(rows).orderBy(*map(F.asc_nulls_last, order_by))
-    # The bounds of the ranges are sampled, so counting and numbering must see one execution.
-    placed = checkpoint(ordered.withColumn(key, F.monotonically_increasing_id()))
-    if placed.rdd.getNumPartitions() <= 1:
-        return placed.withColumn(key, F.col(key) + start)
+    order, place = list(map(F.asc_nulls_last, order_by)), F.monotonically_increasing_id()
+    if is_tiny(rows):
+        one_range = gather_if_tiny(rows).sortWithinPartitions(order)
+        return checkpoint(one_range.withColumn(key, place + start))
 
+    # The bounds of the ranges are sampled, so counting and numbering must see one execution.
+    placed = materialize(rows.orderBy(order).withColumn(key, place))
     range_number = F.shiftright(key, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_number).count().collect())
     earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))

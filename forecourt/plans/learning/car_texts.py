@@ -120,7 +120,9 @@ def _corruptions(terms: DataFrame) -> DataFrame:
     """The rare terms that contain a common and sound one, with the longest such as ``meant``."""
     run = ["kind", "brand_key", "run"]
     as_runs = terms.withColumnsRenamed({"key": "run", "name": "meant", "sales": "support"})
-    contained = lookup(terms.withColumn("run", F.explode(_word_runs("key"))), as_runs, run)
+    worded = terms.withColumn("words", F.split("key", " "))
+    runs = worded.select(*_IDENTITY, "sales", F.explode(_word_runs("words")).alias("run"))
+    contained = lookup(runs, as_runs, run)
     strays = F.least(F.lit(STRAY_SALES), F.col("support") / 2)
     is_rare = F.col("sales") <= MAX_CORRUPT_SHARE * F.col("support") + strays
     corrupt = materialize(contained.where(is_rare))
@@ -159,9 +161,8 @@ def _identity(part: str) -> list[Column]:
     return [F.lit(part).alias("kind"), brand_key.alias("brand_key"), F.lower(part).alias("key")]
 
 
-def _word_runs(phrase: str) -> Column:
-    """All runs of consecutive words in the phrase that could be a name."""
-    words = F.split(phrase, " ")
+def _word_runs(words: str) -> Column:
+    """All runs of consecutive words that could be a name."""
 
     def starting_at(_: Column, place: Column) -> Column:
         sizes = F.sequence(F.lit(1), F.least(F.lit(MAX_NAME_WORDS), F.size(words) - place))

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,6 +135,15 @@ def misspelt(generator, text):
     return text
 
 
+def all_near_pairs(rows):
+    return [
+        (a[0], b[0], distance)
+        for a, b in itertools.combinations([row for row in rows if None not in row], 2)
+        if a[1] == b[1] and abs(len(a[2]) - len(b[2])) <= 2
+        if (distance := levenshtein(a[2], b[2])) <= 2
+    ]
+
+
 @pytest.mark.parametrize("small_group", [edit_distance.SMALL_GROUP, 3])
 def test_near_pairs_in_small_and_crowded_blocks(spark, monkeypatch, small_group):
     monkeypatch.setattr(edit_distance, "SMALL_GROUP", small_group)
@@ -148,14 +158,22 @@ def test_near_pairs_in_small_and_crowded_blocks(spark, monkeypatch, small_group)
     generator.shuffle(entries)
     rows = [(number, *entry) for number, entry in enumerate(entries)]
 
-    expected = [
-        (a[0], b[0], distance)
-        for a, b in itertools.combinations([row for row in rows if None not in row], 2)
-        if a[1] == b[1] and abs(len(a[2]) - len(b[2])) <= 2
-        if (distance := levenshtein(a[2], b[2])) <= 2
-    ]
     table = spark.createDataFrame(rows, "n long, block string, text string")
-    assert rows_of(edit_distance.near_pairs(table, "n", "block", "text")) == expected
+    assert rows_of(edit_distance.near_pairs(table, "n", "block", "text")) == all_near_pairs(rows)
+
+
+def test_long_repetitive_texts_take_few_splits(spark, monkeypatch):
+    generator = random.Random(4)
+    cores = ["".join(generator.choices("abcdefgh", k=8)) for _ in range(40)]
+    rows = [(n, "one", misspelt(generator, core)) for n, core in enumerate(cores * 3)]
+    # What all texts begin and end with changes no distance.
+    padded = [(n, block, "ab" * 100 + core + "a" * 500) for n, block, core in rows]
+    split = Mock(wraps=edit_distance._split_buckets)
+    monkeypatch.setattr(edit_distance, "_split_buckets", split)
+
+    table = spark.createDataFrame(padded, "n long, block string, text string")
+    assert rows_of(edit_distance.near_pairs(table, "n", "block", "text")) == all_near_pairs(rows)
+    assert split.call_count <= 2
 
 
 def test_concurrent_actions_keep_order_job_group_and_failures(spark):
