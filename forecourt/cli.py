@@ -15,7 +15,6 @@ from forecourt.functions.money import DiscountUnit
 from forecourt.plans.ingest.staging import REJECTED_FILES
 from forecourt.plans.loads.designs import DESIGNS, Design
 from forecourt.plans.loads.end_to_end import LAYERS, run_end_to_end
-from forecourt.plans.loads.load import QUARANTINE
 from forecourt.plans.reports.shared import REPORT_YEAR
 from forecourt.session import create_session
 from forecourt.sources.csv_files import arriving_files
@@ -104,11 +103,10 @@ def _print_totals(root: Layer, design: Design) -> None:
     if not shop.version:
         print("No file has arrived yet.")
         return
-    rejected_files = staging[REJECTED_FILES].select("file_name").distinct()
-    print(
-        f"{staging[RAW_SALES.name].count()} staged, {shop[design.sales.name].count()} loaded, "
-        f"{shop[QUARANTINE].count()} in quarantine, {rejected_files.count()} rejected file(s)"
-    )
+    staged, loaded = staging[RAW_SALES.name].count(), shop[design.sales.name].count()
+    waiting = shop[design.quarantine].count()
+    rejected = staging[REJECTED_FILES].select("file_name").distinct().count()
+    print(f"{staged} staged, {loaded} loaded, {waiting} in quarantine, {rejected} rejected file(s)")
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -101,13 +101,6 @@ def summarize_files(delivery: DataFrame) -> DataFrame:
     )
 
 
-def staged_after(raw: DataFrame, load_time: str | None) -> DataFrame:
-    """The staged rows that were loaded after the given time; all of them if there is none."""
-    if load_time is None:
-        return raw
-    return raw.where(F.col("loaded_at") > F.lit(load_time).cast("timestamp_ntz"))
-
-
 def as_staged(records: DataFrame, *extra_columns: str) -> DataFrame:
     """The records as rows of the staging table, loaded now."""
     return records.select(*FEED_COLUMNS, F.localtimestamp().alias("loaded_at"), *extra_columns)

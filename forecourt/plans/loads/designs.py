@@ -27,11 +27,16 @@ class Design:
     ``with_names`` splits the car text of staged rows, and ``rules`` names what those rows must
     keep. ``add_dimensions`` adds all that accepted rows refer to, and returns them with keys in
     place of names, each with a flag that tells whether this load made the key.
+
+    Two more tables go with a warehouse. Its ``quarantine`` holds the staged rows that it couldn't
+    take, with their ``reasons``, and its ``append_log`` each appended sale with its staged ``id``.
     """
 
     name: str
     tables: tuple[Table, ...]
     sales: Table
+    quarantine: str
+    append_log: str
     rules: frozenset[str]
     with_names: Callable[[DataFrame], DataFrame]
     add_dimensions: Callable[[Load, Screened], DataFrame]
@@ -85,6 +90,8 @@ SNOWFLAKE = Design(
     name="snowflake",
     tables=tables.SNOWFLAKE_TABLES,
     sales=tables.SNOW_SALES,
+    quarantine="snow_quarantine",
+    append_log="snow_append_log",
     rules=screening.SNOWFLAKE_RULES,
     with_names=screening.with_snowflake_names,
     add_dimensions=_add_snowflake_dimensions,
@@ -94,6 +101,8 @@ BRIDGE = Design(
     name="bridge",
     tables=tables.BRIDGE_TABLES,
     sales=tables.BRIDGE_SALES,
+    quarantine="bridge_quarantine",
+    append_log="bridge_append_log",
     rules=screening.BRIDGE_RULES,
     with_names=screening.with_bridge_names,
     add_dimensions=_add_bridge_dimensions,

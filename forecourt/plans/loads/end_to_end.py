@@ -1,9 +1,7 @@
 """The whole job in one call: CSV files to staging, warehouse and reports."""
 
-from pyspark.sql import functions as F
-
 from forecourt.functions.money import DiscountUnit
-from forecourt.plans.ingest.staging import Delivery, stage_files, staged_after
+from forecourt.plans.ingest.staging import Delivery, stage_files
 from forecourt.plans.loads import warehouse
 from forecourt.plans.loads.designs import BRIDGE, SNOWFLAKE, Design
 from forecourt.plans.reports import bridge, snowflake
@@ -42,24 +40,19 @@ def run_end_to_end(
     staging, shop, reports = map(root.child, LAYERS)
     stage_files(delivery, staging)
 
-    staged = f"{design.name}:{staging.revision(RAW_SALES.name)}"
-    if shop.marks.get("built_from") != staged:
-        with shop.transaction(built_from=staged):
-            _load_warehouse(staging, design, shop, incremental)
+    built_from, staged = f"{design.name}_built_from", staging.revision(RAW_SALES.name)
+    if shop.marks.get(built_from) != staged:
+        with shop.transaction():
+            if incremental and design.sales.name in shop:
+                new_rows = staging.appended_since(RAW_SALES.name, shop.marks.get(built_from))
+                warehouse.append(new_rows, design, shop)
+            else:
+                warehouse.rebuild(staging[RAW_SALES.name], design, shop)
+            shop.marks[built_from] = staged
 
     unit = unit or _USUAL_UNITS[design]
-    request = f"{shop.version}:{unit.value}:{year}"
+    request = f"{design.name}:{shop.version}:{unit.value}:{year}"
     if reports.marks.get("built_from") != request:
         with reports.transaction(built_from=request):
             reports.replace_all(_REPORTS[design](shop, unit, year))
     return reports
-
-
-def _load_warehouse(staging: Layer, design: Design, shop: Layer, incremental: bool) -> None:
-    raw = staging[RAW_SALES.name]
-    if incremental and design.sales.name in shop:
-        warehouse.append(staged_after(raw, shop.marks.get("loaded_up_to")), design, shop)
-    else:
-        warehouse.rebuild(raw, design, shop)
-    (last_load_time,) = raw.agg(F.max("loaded_at").cast("string")).first()
-    shop.marks["loaded_up_to"] = last_load_time

@@ -14,9 +14,6 @@ from forecourt.plans.integrity.validation import require_valid
 from forecourt.sources.layer import Layer
 from forecourt.tables import WAREHOUSE_TABLES, Table, Tables, children_of
 
-QUARANTINE = "quarantine"
-"""The table that holds the rows a load set aside, with their ``reasons``."""
-
 
 class Load:
     """The rows that are about to be added to the tables of a design. ``loading`` starts one.

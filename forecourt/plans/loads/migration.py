@@ -13,7 +13,7 @@ from forecourt.operators.constraints import broken_rules
 from forecourt.operators.joins import lookup
 from forecourt.operators.keys import assign_keys
 from forecourt.operators.sizes import gather_if_tiny
-from forecourt.plans.loads.load import QUARANTINE, rebuilding
+from forecourt.plans.loads.load import rebuilding
 from forecourt.sources.layer import Layer
 from forecourt.sources.scratch import checkpoint, materialize
 from forecourt.tables import (
@@ -28,6 +28,9 @@ from forecourt.tables import (
     Tables,
 )
 
+QUARANTINE = "migration_quarantine"
+"""The bridge sales that were left out, with the ``reasons``."""
+
 SPLIT_BRANDS = "split_brands"
 """The brands whose labels name several countries, with each of those countries."""
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from forecourt.functions import car_text
 from forecourt.plans.loads.designs import Design
-from forecourt.plans.loads.load import QUARANTINE
 from forecourt.sources.layer import Layer
 
 PARSED_CARS = "parsed_cars"
@@ -27,8 +26,8 @@ def store_parsed_cars(raw: DataFrame, layer: Layer) -> None:
 
 
 def set_aside_rejects(raw: DataFrame, design: Design, layer: Layer) -> None:
-    """Publish each staged row whole: in ``accepted``, or with its reasons in ``quarantine``."""
+    """Publish each staged row whole: in ``accepted``, or with its reasons in the quarantine."""
     with layer.transaction():
         sales = design.screen(raw)
         accepted = sales.accepted.select(raw.columns)
-        layer.replace_all({ACCEPTED: accepted, QUARANTINE: sales.rejected})
+        layer.replace_all({ACCEPTED: accepted, design.quarantine: sales.rejected})

@@ -16,7 +16,6 @@ from forecourt.plans.loads import (
 from forecourt.plans.loads.designs import BRIDGE, SNOWFLAKE, Design
 from forecourt.plans.loads.dimensions import CUSTOMER, MODEL
 from forecourt.plans.loads.end_to_end import run_end_to_end
-from forecourt.plans.loads.load import QUARANTINE
 from forecourt.plans.parents import with_parents
 from forecourt.sources.layer import Layer
 from forecourt.sources.stored import open_tables
@@ -90,7 +89,7 @@ def staging_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     """Part the staged rows by whether the snowflake can take them; list why not the others."""
     layer = Layer(spark, output)
     preparation.set_aside_rejects(_staged(spark, data_dir), SNOWFLAKE, layer)
-    return layer[QUARANTINE].select("id", "reasons")
+    return layer[SNOWFLAKE.quarantine].select("id", "reasons")
 
 
 def parse_auto(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -159,4 +158,4 @@ def _append(spark: SparkSession, data_dir: str, design: Design, output: str | No
     tables, layer = open_tables(spark, data_dir), Layer(spark, output)
     seed = tables if design.sales.name in tables else None
     warehouse.append(tables["raw_sales"], design, layer, seed)
-    return layer[warehouse.APPEND_LOG]
+    return layer[design.append_log]

@@ -7,7 +7,6 @@ from forecourt.errors import UnbalancedLoad
 from forecourt.operators.groups import stack
 from forecourt.plans.loads import warehouse
 from forecourt.plans.loads.designs import SNOWFLAKE
-from forecourt.plans.loads.load import QUARANTINE
 from forecourt.sources.layer import Layer
 
 CONTROL_TOTALS = "control_totals"
@@ -51,5 +50,5 @@ def rebuild_reconciled(raw: DataFrame, layer: Layer) -> None:
     """Load the snowflake, and publish it with its ``control_totals`` only if they balance."""
     with layer.transaction():
         warehouse.rebuild(raw, SNOWFLAKE, layer)
-        totals = control_totals(raw, layer[SNOWFLAKE.sales.name], layer[QUARANTINE])
+        totals = control_totals(raw, layer[SNOWFLAKE.sales.name], layer[SNOWFLAKE.quarantine])
         require_balance(layer.replace(CONTROL_TOTALS, totals))

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from forecourt.errors import MissingTable, TableExists
 from forecourt.functions.text import stored_length
 from forecourt.operators.constraints import breaks_any, broken_rules, overflows
-from forecourt.plans.loads.load import QUARANTINE, loading
+from forecourt.plans.loads.load import loading
 from forecourt.sources.layer import Layer
 from forecourt.tables import Table
 
+QUARANTINE = "quarantine"
+"""Each ``row`` that a batch set aside, as JSON, with its ``table_name`` and the ``reasons``."""
+
 
 def create_table(table: Table, layer: Layer) -> None:
     """Publish the table without rows. Raises ``TableExists`` if the layer has it already."""
@@ -22,8 +25,8 @@ def create_table(table: Table, layer: Layer) -> None:
 def append_batch(batch: DataFrame, table: Table, layer: Layer) -> None:
     """Append a batch, converting its values and filling omitted columns with their defaults.
 
-    A row with a missing required value, or with one that doesn't fit, goes to the quarantine as
-    JSON. The others are stored all together, or not at all if a key is null or already taken.
+    A row with a missing required value, or with one that doesn't fit, goes to the quarantine.
+    The others are stored all together, or not at all if a key is null or already taken.
     """
     if table.name not in layer:
         raise MissingTable(f"{layer.path} has no table {table.name}; create it first.")

@@ -7,15 +7,12 @@ from forecourt.operators.groups import union_all
 from forecourt.operators.joins import narrow_to
 from forecourt.operators.keys import continue_keys
 from forecourt.plans.loads.designs import Design
-from forecourt.plans.loads.load import QUARANTINE, loading, rebuilding
+from forecourt.plans.loads.load import loading, rebuilding
 from forecourt.plans.loads.screening import Screened
 from forecourt.sources.layer import Layer
 from forecourt.sources.scratch import materialize
 from forecourt.tables import Tables
 
-APPEND_LOG = "append_log"
-"""Each appended sale with its staged ``id``, and which of its dimension rows were new."""
-
 
 def rebuild(raw: DataFrame, design: Design, layer: Layer) -> None:
     """Normalise ``raw`` into the design's six tables, in place of any that the layer holds.
@@ -29,10 +26,10 @@ def rebuild(raw: DataFrame, design: Design, layer: Layer) -> None:
             sales = design.screen(raw)
             keyed = design.add_dimensions(load, sales)
             load.add(design.sales, keyed.withColumn("sale_id", F.col("id")))
-            load.attach(QUARANTINE, sales.rejected)
+            load.attach(design.quarantine, sales.rejected)
         (last_id,) = layer[design.sales.name].agg(F.max("sale_id")).first()
         layer.marks[_last_rebuilt_id(design)] = last_id
-        layer.drop(APPEND_LOG)
+        layer.drop(design.append_log)
 
 
 def append(raw: DataFrame, design: Design, layer: Layer, seed: Tables | None = None) -> None:
@@ -46,19 +43,19 @@ def append(raw: DataFrame, design: Design, layer: Layer, seed: Tables | None = N
         sales = _not_loaded_yet(raw, design, layer)
         keyed = design.add_dimensions(load, sales)
         keyed = continue_keys(keyed, "sale_id", "id", load.next_key(design.sales), sales.accepted)
-        load.add(design.sales, layer.append(APPEND_LOG, keyed))
+        load.add(design.sales, layer.append(design.append_log, keyed))
 
         waiting = sales.rejected
-        if QUARANTINE in layer:
-            not_offered_again = layer[QUARANTINE].join(raw, "id", "left_anti")
+        if design.quarantine in layer:
+            not_offered_again = layer[design.quarantine].join(raw, "id", "left_anti")
             waiting = waiting.unionByName(not_offered_again, allowMissingColumns=True)
-        load.attach(QUARANTINE, waiting)
+        load.attach(design.quarantine, waiting)
 
 
 def _not_loaded_yet(raw: DataFrame, design: Design, layer: Layer) -> Screened:
     """Screen ``raw``, leaving out the ids that a rebuild or an append has put into the layer."""
     screened = design.screen(raw)
-    loaded = [layer[APPEND_LOG].select("id")] if APPEND_LOG in layer else []
+    loaded = [layer[design.append_log].select("id")] if design.append_log in layer else []
     if (last_id := layer.marks.get(_last_rebuilt_id(design))) is not None:
         rebuilt = layer[design.sales.name].where(F.col("sale_id") <= last_id)
         loaded.append(rebuilt.select(F.col("sale_id").alias("id")))

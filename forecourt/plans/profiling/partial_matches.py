@@ -18,22 +18,22 @@ def snowflake_fan_out(raw: DataFrame) -> DataFrame:
     """Per staged row: the models of its name, the customers of its phone, and their product."""
     sales = with_snowflake_names(raw)
     models = sales.dropna(subset="auto").select(MODEL)
-    matches = {
-        "model_name": materialize(_count_members(models, "model_name", "model_matches")),
-        "phone": _count_members(raw.select(CUSTOMER).dropna(), "phone", "customer_matches"),
-    }
-    return _fan_out(sales, matches)
+    model_matches = materialize(_count_members(models, "model_name", "model_matches"))
+    customer_matches = _count_members(raw.select(CUSTOMER).dropna(), "phone", "customer_matches")
+    matched = lookup(sales, model_matches, "model_name", "left")
+    matched = lookup(matched, customer_matches, "phone", "left", keys_like=raw)
+    return _sales_made(matched, "model_matches", "customer_matches")
 
 
 def bridge_fan_out(raw: DataFrame) -> DataFrame:
     """Per staged row: the cars of its price, the customers of its name, and their product."""
     cars = with_bridge_names(raw).dropna(subset=["auto", "price"]).select(CAR)
     customers = raw.select(CUSTOMER).dropna()
-    matches = {
-        "price": _count_members(cars, "price", "car_matches"),
-        "person_name": _count_members(customers, "person_name", "customer_matches"),
-    }
-    return _fan_out(raw, matches)
+    car_matches = _count_members(cars, "price", "car_matches")
+    customer_matches = _count_members(customers, "person_name", "customer_matches")
+    matched = lookup(raw, customer_matches, "person_name", "left")
+    matched = lookup(matched, car_matches, "price", "left", keys_like=raw)
+    return _sales_made(matched, "car_matches", "customer_matches")
 
 
 def color_fan_out(raw: DataFrame) -> DataFrame:
@@ -52,10 +52,6 @@ def _count_members(members: DataFrame, column: str, name: str) -> DataFrame:
     return members.distinct().groupBy(column).agg(F.count("*").alias(name))
 
 
-def _fan_out(sales: DataFrame, matches: dict[str, DataFrame]) -> DataFrame:
-    counted = sales
-    for column, counts in matches.items():
-        counted = lookup(counted, counts, column, "left", keys_like=sales)
-    first, second = counted.drop(*sales.columns).columns
-    counted = counted.select("id", first, second).fillna(0, [first, second])
-    return counted.withColumn("sales_made", F.col(first) * F.col(second))
+def _sales_made(matched: DataFrame, first: str, second: str) -> DataFrame:
+    counts = matched.select("id", first, second).fillna(0, [first, second])
+    return counts.withColumn("sales_made", F.col(first) * F.col(second))

@@ -11,7 +11,6 @@ from forecourt.functions.car_text import brand_of
 from forecourt.functions.money import divide_to_cents
 from forecourt.operators.concurrency import concurrently
 from forecourt.operators.sizes import gather_if_tiny
-from forecourt.plans.ingest.staging import staged_after
 from forecourt.plans.reports.shared import sale_year
 from forecourt.plans.reports.snowflake import MEAN_PRICE
 from forecourt.sources.layer import Layer
@@ -29,7 +28,9 @@ def refresh_brand_year_price(raw: DataFrame, layer: Layer) -> None:
     that time are passed over from then on, so no batch is applied twice and a run that follows a
     stop resumes at the first unfinished one. All pending batches are added up in a single scan.
     """
-    totals = _batch_totals(staged_after(raw, layer.marks.get("merged_up_to")))
+    if merged_up_to := layer.marks.get("merged_up_to"):
+        raw = raw.where(F.col("loaded_at") > F.lit(merged_up_to).cast("timestamp_ntz"))
+    totals = _batch_totals(raw)
     layer.declare(REPORT, _as_report(_merge(totals, None)).schema)
     layer.declare(REVISIONS, _as_revisions(_merge(totals, None)).schema)
 

@@ -114,6 +114,13 @@ class Layer(Mapping[str, DataFrame]):
         listing = self.listing(name)
         return "+".join(listing.parts[-1:] + listing.patches[-1:])
 
+    def appended_since(self, name: str, revision: str | None) -> DataFrame:
+        """The rows added after a ``revision``; all rows if the table has changed in other ways."""
+        listing = self.listing(name)
+        if listing.patches or revision not in listing.parts:
+            return self[name]
+        return self._read(name, listing.parts[listing.parts.index(revision) + 1 :])
+
     @contextmanager
     def transaction(self, **marks: Any) -> Iterator[None]:
         """Publish the block's changes and ``marks`` in one step, or forget them if it fails.
@@ -121,7 +128,7 @@ class Layer(Mapping[str, DataFrame]):
         A transaction inside another is published with the outer one. Scratch tables made in the
         block are removed at its end, so results must be read from the layer.
         """
-        before = deepcopy((self._tables, self.marks))
+        before = deepcopy((self.version, self._tables, self.marks))
         self._open_transactions += 1
         try:
             with scratch_scope():
@@ -130,7 +137,7 @@ class Layer(Mapping[str, DataFrame]):
             if self._open_transactions == 1:
                 self.publish()
         except BaseException:
-            self._tables, self.marks = before
+            self.version, self._tables, self.marks = before
             raise
         finally:
             self._open_transactions -= 1

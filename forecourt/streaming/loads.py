@@ -12,7 +12,7 @@ from forecourt.plans.ingest.staging import BAD_LINES, as_staged
 from forecourt.plans.loads.designs import SNOWFLAKE, Design
 from forecourt.plans.loads.dimensions import CAR, COLOR
 from forecourt.plans.loads.end_to_end import run_end_to_end
-from forecourt.plans.loads.load import QUARANTINE, loading
+from forecourt.plans.loads.load import loading
 from forecourt.plans.loads.screening import (
     ORIGIN_CONFLICT,
     conflicting_brands,
@@ -84,7 +84,7 @@ def load_snowflake(raw: DataFrame) -> StreamJob:
                 lambda: _track_origins(sales.accepted, layer),
             )
             load.add(SNOWFLAKE.sales, keyed.withColumn("sale_id", F.col("id")))
-            load.log(QUARANTINE, sales.rejected)
+            load.log(SNOWFLAKE.quarantine, sales.rejected)
 
     return StreamJob(raw, apply_batch)
 

@@ -10,7 +10,7 @@ from forecourt.errors import ConstraintViolation
 from forecourt.plans.loads import end_to_end, warehouse
 from forecourt.plans.loads.designs import BRIDGE
 from forecourt.sources.layer import Layer
-from tests.support import HEADER, SIX_SALES, Crash, crash, delivery, rows_of, staged
+from tests.support import HEADER, SIX_SALES, Crash, crash, delivery, rows_of, settings, staged
 
 CAR_LISTS = [
     ("Ann Lee", "Alto Nova, Alto Nova"),
@@ -38,7 +38,7 @@ def test_snowflake_tables(snowflake_output):
     assert rows_of(shop["snow_countries"]) == [(1, "Germany"), (2, "USA"), (3, None)]
     assert rows_of(shop["snow_brands"]) == [(1, "Alto", 1), (2, "Orbis", None), (3, "Volt", 2)]
     assert rows_of(shop["shop_colors"]) == [(1, " blue"), (2, " red"), (3, " white")]
-    sizes = {"snow_models": 4, "shop_customers": 4, "snow_sales": 6, "quarantine": 0}
+    sizes = {"snow_models": 4, "shop_customers": 4, "snow_sales": 6, "snow_quarantine": 0}
     assert {name: shop[name].count() for name in sizes} == sizes
 
 
@@ -117,7 +117,9 @@ def test_an_incremental_run_adds_the_new_sales_and_keeps_all_keys(spark, layer):
         return reports, rows_of(layer.child(end_to_end.WAREHOUSE_LAYER)["shop_customers"])
 
     _, first_buyers = run(SIX_SALES[3:])
-    reports, all_buyers = run(SIX_SALES[:4])
+    # The second run's clock is hours behind, which must not hide its rows.
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Honolulu"}):
+        reports, all_buyers = run(SIX_SALES[:4])
     assert all_buyers == [*first_buyers, (4, "Ann Lee", "+1-555-0101")]
     assert rows_of(reports["customer_cars"]) == CAR_LISTS
 

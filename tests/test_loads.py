@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.errors import ConstraintViolation, TableExists, UnbalancedLoad
 from forecourt.plans.loads import gate, migration, partial_loads, reconciliation, warehouse
 from forecourt.plans.loads.designs import BRIDGE, SNOWFLAKE
-from forecourt.plans.loads.load import QUARANTINE
-from forecourt.plans.loads.typed_table import append_batch, create_table
+from forecourt.plans.loads.typed_table import QUARANTINE, append_batch, create_table
 from forecourt.plans.reports.flat import flat_sales
 from forecourt.sources.layer import Layer
 from forecourt.tables import FEED_COLUMNS, RAW_SALES, SNOW_SALES
@@ -52,13 +51,13 @@ def test_append_keeps_stored_rows_and_adds_nothing_twice(spark, stored, layer, d
         before = stored[table.name]
         assert before.exceptAll(layer.reopen()[table.name]).isEmpty()
     assert len(first_run[design.sales.name]) == stored[design.sales.name].count() + 6
-    assert [(row[0], row[-1]) for row in first_run[QUARANTINE]] == [(11, "null_phone")]
+    assert [(row[0], row[-1]) for row in first_run[design.quarantine]] == [(11, "null_phone")]
     assert append([*SIX_SALES, NO_PHONE]) == first_run
 
     mended = append([*SIX_SALES, NO_PHONE.replace("Di Fox,null", "Di Fox,+1-555-0104")])
     assert len(mended[design.sales.name]) == len(first_run[design.sales.name]) + 1
     assert mended["shop_customers"] == first_run["shop_customers"]
-    assert mended[QUARANTINE] == []
+    assert mended[design.quarantine] == []
 
 
 def test_a_third_of_the_sales_on_one_buyer_and_car_is_spread_out(spark, as_if_large, layer):
@@ -89,6 +88,13 @@ def test_appends_pass_over_what_a_rebuild_loaded(spark, layer):
     assert rows_of(restored, *values) == rows_of(staged(spark, SIX_SALES), *values)
 
 
+def test_both_designs_can_be_appended_to_in_one_layer(spark, layer):
+    for design in (SNOWFLAKE, BRIDGE):
+        warehouse.append(staged(spark, SIX_SALES), design, layer)
+    sizes = {"snow_sales": 6, "bridge_sales": 6, "shop_customers": 4}
+    assert {name: layer[name].count() for name in sizes} == sizes
+
+
 def test_a_stopped_append_publishes_nothing_and_can_be_redone(spark, stored, layer, monkeypatch):
     raw = staged(spark, [SIX_SALES[0].replace("Germany", "Spain"), SIX_SALES[3]])
     with monkeypatch.context() as patch, pytest.raises(Crash):
@@ -163,7 +169,7 @@ def test_control_totals_expose_a_damaged_load(spark, damage):
 
 def test_migration_accounts_for_every_sale(stored, layer):
     migration.migrate_to_snowflake(stored, layer)
-    assert rows_of(layer[QUARANTINE], "old_sale_id", "reasons") == [
+    assert rows_of(layer[migration.QUARANTINE], "old_sale_id", "reasons") == [
         (2, "no_label"),
         (4, "null_price"),
         (5, "no_car"),

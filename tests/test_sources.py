@@ -95,6 +95,16 @@ def test_upserts_replace_by_key_before_and_after_a_rewrite(spark, layer, monkeyp
         assert rows_of(layer.reopen()["t"], "id", "at") == sorted(expected.items())
 
 
+def test_new_rows_are_told_apart_until_the_table_is_rewritten(spark, layer):
+    layer.append("t", spark.range(1))
+    seen = layer.revision("t")
+    assert layer.appended_since("t", seen).isEmpty()
+    layer.append("t", spark.range(1, 2))
+    assert rows_of(layer.appended_since("t", seen)) == [(1,)]
+    layer.compact()
+    assert rows_of(layer.appended_since("t", seen)) == [(0,), (1,)]
+
+
 def test_a_small_table_stays_in_few_parts(spark, layer, monkeypatch):
     monkeypatch.setattr(layer_module, "MAX_SMALL_PARTS", 2)
     for step in range(4):

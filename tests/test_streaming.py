@@ -95,7 +95,7 @@ def test_a_streamed_warehouse_never_changes_a_key(spark, tmp_path, monkeypatch):
 
     shop = Layer(spark, str(arrivals.output))
     assert rows_of(shop[loads.ORIGIN_CONFLICTS]) == [("Duo", "Spain"), ("Duo", None)]
-    assert shop["quarantine"].count() + sales.count() == len(AWKWARD_TABLES["raw_sales"])
+    assert shop["snow_quarantine"].count() + sales.count() == len(AWKWARD_TABLES["raw_sales"])
 
 
 def test_an_earlier_line_that_arrives_late_replaces_the_stored_one(spark, stored, layer):
