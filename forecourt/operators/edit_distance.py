@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.groups import union_all
 from forecourt.operators.joins import lookup
+from forecourt.operators.sizes import shuffle_partitions
 from forecourt.sources.scratch import checkpoint, materialize
 
 MAX_EDITS = 2
@@ -58,11 +59,15 @@ def _compare_in_buckets(entries: DataFrame) -> DataFrame:
             "id", "spelling", F.pmod(F.xxhash64("id"), F.col("tiles")).alias("tile")
         )
     )
+    # Few copies make many pairs. Going by the size of its input, Spark would use a single task.
+    tasks = shuffle_partitions(entries)
     pairs = (
         _near_spellings(spellings)
         .withColumn("tile", _each(0, F.col("tiles") - 1))
+        .repartition(tasks, "spelling", "tile")
         .join(copies, ["spelling", "tile"])
         .withColumn("other_tile", _each(0, F.col("other_tiles") - 1))
+        .repartition(tasks, "other_spelling", "other_tile")
         .join(_as_other(copies, "id", "spelling", "tile"), ["other_spelling", "other_tile"])
         .where((F.col("distance") > 0) | (F.col("id") < F.col("other_id")))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.sizes import fits_broadcast, fits_hash_join, is_tiny
+from forecourt.operators.sizes import fits_broadcast, fits_hash_join, is_tiny, shuffle_partitions
 
 # Hot keys are found in a sample. It decides only where rows are joined, never which ones.
 SAMPLE_FRACTION = 0.01
@@ -42,14 +42,13 @@ def lookup(
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, nulls_equal)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if fits_hash_join(table, partitions):
+    if fits_hash_join(table):
         table = table.hint("shuffle_hash")
-    hot_keys = _hot_key_hashes(rows if keys_like is None else keys_like, keys, partitions)
+    hot_keys = _hot_key_hashes(rows if keys_like is None else keys_like, keys)
     if not hot_keys:
         return _join(rows, table, keys, how, nulls_equal)
 
-    rows, table = _salt(rows, table, keys, hot_keys, SALTS_PER_PARTITION * partitions)
+    rows, table = _salt(rows, table, keys, hot_keys)
     # With the hash in front, the join sorts by a number and seldom has to compare texts.
     return _join(rows, table, [_SALTED_HASH, *keys], how, nulls_equal).drop(_SALTED_HASH)
 
@@ -80,7 +79,7 @@ def _require_same_types(rows: DataFrame, table: DataFrame, keys: list[str]) -> N
             raise TypeError(f"Can't look up {key} as {row_types[key]} among {table_types[key]}.")
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str], partitions: int) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     """Hashes of the keys that would each fill more than half a shuffle partition."""
     if is_tiny(rows):
         return []
@@ -88,19 +87,19 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str], partitions: int) -> list[i
     hits = hashes.sample(SAMPLE_FRACTION, seed=0).rollup("key").count()
     most_hit = dict(hits.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
     sampled = most_hit.pop(None, 0)
-    enough = max(MIN_SAMPLE_HITS, sampled / (2 * partitions))
+    enough = max(MIN_SAMPLE_HITS, sampled / (2 * shuffle_partitions(rows)))
     return [key for key, count in most_hit.items() if count >= enough]
 
 
 def _salt(
-    rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: list[int], salts: int
+    rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: list[int]
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot key one of the salts, and repeat its table row for all of them.
 
     The salt is drawn from the row's first column, as a rule its id, and from its partition, which
     parts even identical rows. A retried task draws the same salts again.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash, salts = F.xxhash64(*keys), SALTS_PER_PARTITION * shuffle_partitions(rows)
     choices = F.when(key_hash.isin(hot_keys), salts).otherwise(1)
     own_salt = F.pmod(F.xxhash64(rows.columns[0], F.spark_partition_id()), choices)
     repeated = table.withColumn(_SALTED_HASH, F.explode(F.sequence(F.lit(0), choices - 1)))

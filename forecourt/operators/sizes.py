@@ -16,14 +16,19 @@ _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 _PREFIXES = ["", "k", "m", "g", "t", "p"]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the rows' session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's limit for a broadcast."""
     return _is_within(rows, _BROADCAST_LIMIT)
 
 
-def fits_hash_join(rows: DataFrame, partitions: int) -> bool:
-    """Whether, split evenly into partitions, each one is no larger than a broadcast may be."""
-    return _is_within(rows, _BROADCAST_LIMIT, shares=partitions)
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether an even shuffle of the rows leaves no partition larger than a broadcast may be."""
+    return _is_within(rows, _BROADCAST_LIMIT, shares=shuffle_partitions(rows))
 
 
 def is_tiny(rows: DataFrame) -> bool:

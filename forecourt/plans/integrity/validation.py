@@ -22,12 +22,16 @@ from forecourt.tables import Table, Tables, children_of
 
 
 class _Role(IntEnum):
+    """How a row holds a key value: as its own, old or new, or as a reference to another row."""
+
     STORED = 0
     ADDED = 1
     REFERRED = 2
 
 
 class _UniqueKey(NamedTuple):
+    """A primary or natural key of a table."""
+
     table: Table
     columns: tuple[str, ...]
 
@@ -71,6 +75,8 @@ def find_violations(design: Sequence[Table], added: Tables, stored: Tables) -> d
 
 
 def _row_violations(tables: list[Table], added: Tables) -> dict[str, int]:
+    """The missing and overlong values in the added rows, counted by rule."""
+
     def faults(table: Table) -> DataFrame:
         never_null = (*table.key, *table.required_columns)
         rules = {f"{table.name}.{column} is null": F.isnull(column) for column in never_null}
@@ -86,6 +92,7 @@ def _row_violations(tables: list[Table], added: Tables) -> dict[str, int]:
 def _key_violations(
     keys: list[_UniqueKey], design: Sequence[Table], added: Tables, stored: Tables
 ) -> dict[str, int]:
+    """The repeated and the missing values of the keys, counted by key. All must be of one type."""
     uses = [
         rows.select(F.lit(number).alias("key"), key.value().alias("value"), _tag(role))
         for number, key in enumerate(keys)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.car_text import color_of, label_of, pack_car_text
 from forecourt.functions.text import squeeze
 from forecourt.operators.joins import lookup
+from forecourt.operators.sizes import shuffle_partitions
 from forecourt.sources.layer import Layer
 from forecourt.sources.scratch import materialize
 from forecourt.tables import RAW_SALES
@@ -120,7 +121,9 @@ def _corruptions(terms: DataFrame) -> DataFrame:
     """The rare terms that contain a common and sound one, with the longest such as ``meant``."""
     run = ["kind", "brand_key", "run"]
     as_runs = terms.withColumnsRenamed({"key": "run", "name": "meant", "sales": "support"})
-    worded = terms.withColumn("words", F.split("key", " "))
+    # Long phrases take little space but have many runs, so they are dealt out to all tasks first.
+    dealt_out = terms.repartition(shuffle_partitions(terms), "key")
+    worded = dealt_out.withColumn("words", F.split("key", " "))
     runs = worded.select(*_IDENTITY, "sales", F.explode(_word_runs("words")).alias("run"))
     contained = lookup(runs, as_runs, run)
     strays = F.least(F.lit(STRAY_SALES), F.col("support") / 2)

@@ -48,5 +48,6 @@ def load_if_clean(raw: DataFrame, layer: Layer) -> None:
     counts = {name: count_broken_rules(raw, design) for name, design in DESIGNS.items()}
     with layer.transaction():
         verdict = layer.replace(VERDICT, stack("variant", counts))
-    for name in sorted({row.variant for row in verdict.collect() if row.may_load}):
-        warehouse.rebuild(raw, DESIGNS[name], layer.child(name))
+    for name, design in DESIGNS.items():
+        if verdict.where(F.col("variant") == name).first().may_load:
+            warehouse.rebuild(raw, design, layer.child(name))

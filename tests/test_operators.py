@@ -162,6 +162,15 @@ def test_near_pairs_in_small_and_crowded_blocks(spark, monkeypatch, small_group)
     assert rows_of(edit_distance.near_pairs(table, "n", "block", "text")) == all_near_pairs(rows)
 
 
+def test_the_pairs_of_many_copies_are_made_in_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "COPIES_PER_TILE", 10)
+    copies = spark.range(600).withColumns({"block": F.lit("one"), "text": F.lit("same")})
+    pairs = edit_distance.near_pairs(copies, "id", "block", "text")
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600 * 599 / 2
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_long_repetitive_texts_take_few_splits(spark, monkeypatch):
     generator = random.Random(4)
     cores = ["".join(generator.choices("abcdefgh", k=8)) for _ in range(40)]
