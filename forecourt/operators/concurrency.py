@@ -18,7 +18,9 @@ def concurrently(*actions: Callable[[], Result]) -> list[Result]:
     actions stay in the caller's job group and scratch scope. All of them end before the first
     failure is raised.
     """
-    in_job_group = inheritable_thread_target(SparkSession.active())
+    session = SparkSession.active()
+    # Each wrapper takes its own copy of the caller's properties, to which Spark adds a query's id.
+    targets = [inheritable_thread_target(session)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt import tables
 from forecourt.operators.concurrency import concurrently
+from forecourt.operators.groups import stack
 from forecourt.operators.joins import lookup, narrow_to
 from forecourt.plans.loads import dimensions, screening
 from forecourt.plans.loads.dimensions import CAR, COLOR, CUSTOMER, MODEL
@@ -74,16 +75,23 @@ def _add_car_colors(load: Load, keyed: DataFrame) -> DataFrame:
     """Add each missing car/colour pair once; return the keyed sales with ``new_pair``."""
     pair = list(BRIDGE_CAR_COLORS.key)
     keyed = materialize(keyed)
-    sold = keyed.select(pair).distinct()
+    sold = keyed.select(pair)
     stored = load.stored.get(BRIDGE_CAR_COLORS.name)
     if stored is None:
-        load.add(BRIDGE_CAR_COLORS, sold)
+        load.add(BRIDGE_CAR_COLORS, sold.distinct())
         return keyed.withColumn("new_pair", F.lit(True))
 
-    known = narrow_to(stored, sold).distinct()
-    load.add(BRIDGE_CAR_COLORS, sold.join(known, pair, "left_anti"))
-    flagged = lookup(keyed, known.withColumn("new_pair", F.lit(False)), pair, "left")
-    return flagged.fillna({"new_pair": True})
+    # Not an anti join: Spark may move that before the grouping, and a best seller into one task.
+    is_sold = F.col("source") == "sold"
+    pairs = materialize(
+        stack("source", {"sold": sold, "stored": narrow_to(stored, sold)})
+        .groupBy(pair)
+        .agg(F.bool_or(is_sold).alias("is_sold"), F.bool_and(is_sold).alias("new_pair"))
+        .where("is_sold")
+        .drop("is_sold")
+    )
+    load.add(BRIDGE_CAR_COLORS, pairs.where("new_pair"))
+    return lookup(keyed, pairs, pair)
 
 
 SNOWFLAKE = Design(

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import threading
 from unittest.mock import Mock
 
 import pytest
@@ -191,3 +192,14 @@ def test_concurrent_actions_keep_order_job_group_and_failures(spark):
     assert concurrently(lambda: 1, lambda: context.getLocalProperty("test.owner")) == [1, "caller"]
     with pytest.raises(Crash):
         concurrently(lambda: 1, crash)
+
+
+def test_concurrent_actions_do_not_see_each_others_properties(spark):
+    context, both_have_set = spark.sparkContext, threading.Barrier(2, timeout=60)
+
+    def claim(name):
+        context.setLocalProperty("test.claim", name)
+        both_have_set.wait()
+        return context.getLocalProperty("test.claim")
+
+    assert concurrently(lambda: claim("first"), lambda: claim("second")) == ["first", "second"]
