@@ -5,7 +5,7 @@ intervals' ends are sorted in among the keys, and one sweep keeps the stack of o
 sorted order is cut into blocks that are swept side by side, so neither side has to be small.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.operators.sizes import shuffle_partitions
@@ -17,9 +17,6 @@ _BLOCKS_PER_PARTITION = 4
 _SAMPLED_PER_BLOCK = 20
 _LONGEST_BOUND = 512
 
-_SWEEP = Window.partitionBy("block").orderBy("position")
-_SO_FAR = _SWEEP.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
 
 def stack_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Give each probe the ``stack`` of the values of its key's prefixes, shortest prefix first.
@@ -39,10 +36,10 @@ def stack_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     placed = points.withColumn("block", _block_of(F.col("position"), bounds))
     # The stack's nth place holds the last interval that was opened at depth n.
     places = [
-        F.last(F.when(F.col("depth") == depth, F.col("value")), ignorenulls=True).over(_SO_FAR)
+        F.last(F.when(F.col("depth") == depth, F.col("value")), ignorenulls=True).over(_so_far())
         for depth in range(1, deepest + 1)
     ]
-    height = F.coalesce(F.last("depth", ignorenulls=True).over(_SO_FAR), F.lit(0))
+    height = F.coalesce(F.last("depth", ignorenulls=True).over(_so_far()), F.lit(0))
     merged = placed.unionByName(events, allowMissingColumns=True)
     swept = merged.withColumn("stack", F.slice(F.array(*places), 1, height))
     return swept.where(F.isnull("depth")).select("probe", "stack")
@@ -57,11 +54,17 @@ def _interval_events(starts: DataFrame, bounds: list[bytes]) -> DataFrame:
         starts.withColumn("block", F.explode(blocks))
         .withColumn("change", F.explode(F.lit([1, -1])))
         .withColumn("position", F.when(opens, start).otherwise(end))
-        .withColumn("depth", F.sum("change").over(_SO_FAR).cast("int"))
+        .withColumn("depth", F.sum("change").over(_so_far()).cast("int"))
         .select("block", "position", "depth", F.when(opens, F.col("value")).alias("value"))
     )
 
 
+def _so_far() -> WindowSpec:
+    """All that the sweep of a block has passed."""
+    sweep = Window.partitionBy("block").orderBy("position")
+    return sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _block_bounds(positions: DataFrame) -> list[bytes]:
     """Positions that cut a sample into even blocks. Any bounds give the same join result."""
     wanted = _SAMPLED_PER_BLOCK * _BLOCKS_PER_PARTITION * shuffle_partitions(positions)
