@@ -4,6 +4,7 @@ A *term* is a whole word followed by a space, or the first few letters of a word
 labelled examples stand for all inflections of an insult, in any language.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -30,7 +31,9 @@ _LETTERS, _STRETCHED = re.compile(r"[^\W\d_]+"), re.compile(r"(.)\1\1+")
 
 _STEM_LENGTHS = (3, 4, 5, 6)
 _MIN_PRECISION = 0.9
-_MIN_NEW_DOCUMENTS = 2
+_MAX_CHANCE = 3e-4
+"""How seldom a harmless term may look as toxic by chance. Such terms then hit about one clean text
+in 500, whatever the number of examples."""
 
 Hits = Mapping[str, tuple[frozenset[int], frozenset[int]]]
 """For some terms, the ids of the toxic and of the clean examples that hold them."""
@@ -74,7 +77,7 @@ def find_hits(examples: DataFrame, max_terms: int) -> Hits:
     partial = map_rows(examples, count_documents, "term string, toxic long, total long")
     lead = F.sum(2 * F.col("toxic") - F.col("total")).alias("lead")
     counts = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), lead)
-    leaning = counts.where((F.col("toxic") >= _MIN_NEW_DOCUMENTS) & (F.col("lead") >= 0))
+    leaning = counts.where((F.col("toxic") > 1) & (F.col("lead") >= 0))
     candidates = {row.term for row in leaning.orderBy(F.desc("lead"), "term").take(max_terms)}
 
     def list_hits(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -86,22 +89,18 @@ def find_hits(examples: DataFrame, max_terms: int) -> Hits:
     return {term: (frozenset(a), frozenset(b)) for term, a, b in found.agg(*ids).collect()}
 
 
-def choose_terms(hits: Hits, left_out: frozenset[int] = frozenset()) -> frozenset[str]:
-    """Few precise terms that together explain the toxic examples, apart from those ``left_out``.
+def choose_terms(
+    hits: Hits, toxic_share: float, left_out: frozenset[int] = frozenset()
+) -> frozenset[str]:
+    """The terms that nearly only toxic examples hold, and too many of them for it to be chance.
 
-    Terms are taken greedily for the examples that they newly explain. A harmless rare word that
-    only happens to stand beside insults explains none.
+    ``toxic_share`` is that of all examples. Those ``left_out`` count neither for nor against a term.
     """
-    unexplained = {}
-    for term, (toxic, clean) in sorted(hits.items(), key=lambda hit: (len(hit[0]), hit[0])):
-        toxic, clean = toxic - left_out, clean - left_out
-        if len(toxic) >= max(_MIN_NEW_DOCUMENTS, _MIN_PRECISION * (len(toxic) + len(clean))):
-            unexplained[term] = toxic
-
-    chosen = set()
-    while unexplained:
-        best = max(unexplained, key=lambda term: len(unexplained[term]))
-        chosen.add(best)
-        rest = ((term, ids - unexplained[best]) for term, ids in unexplained.items())
-        unexplained = {term: ids for term, ids in rest if len(ids) >= _MIN_NEW_DOCUMENTS}
-    return frozenset(chosen)
+
+    def is_abusive(toxic: int, clean: int) -> bool:
+        log_chance = math.log(math.comb(toxic + clean, clean)) + toxic * math.log(toxic_share)
+        return toxic >= _MIN_PRECISION * (toxic + clean) and log_chance <= math.log(_MAX_CHANCE)
+
+    return frozenset(
+        term for term, sides in hits.items() if is_abusive(*(len(ids - left_out) for ids in sides))
+    )

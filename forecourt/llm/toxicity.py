@@ -7,6 +7,7 @@ is also kept from the trees, to fit the isotonic calibration.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -17,14 +18,16 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.common.keyed_rows import labelled_examples
 from forecourt.llm.common.tasks import map_rows
+from forecourt.llm.shingles import hash_multipliers, min_hashes, shingle_set
 from forecourt.llm.toxic_features import FeatureReader, features
-from forecourt.llm.toxic_lexicon import Hits, choose_terms, find_hits
+from forecourt.llm.toxic_lexicon import choose_terms, find_hits
 from forecourt.sources.scratch import materialize
 
 TOXIC_FROM = 0.7
 """The score from which a text counts as toxic."""
 
-_FOLDS = 4
+_FOLDS = 5
+_BANDS, _HASHES_PER_BAND = 8, 4
 
 
 @dataclass(frozen=True)
@@ -53,16 +56,18 @@ class ToxicityModel:
         """
         known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)")
         examples = labelled_examples(documents, known, "toxic", max_examples)
-        ids = sorted(examples.select("label", F.xxhash64("doc_id"), "doc_id").collect())
-        toxic = sum(row.label for row in ids)
-        if toxic in (0, len(ids)):
+        label_of = _without_near_copies(examples)
+        toxic = sum(label_of.values())
+        if toxic in (0, len(label_of)):
             return cls(frozenset(), None)
 
         # Dealt in turn, the folds get equal shares of both kinds.
-        fold_of = {row.doc_id: place % _FOLDS for place, row in enumerate(ids)}
-        hits = find_hits(examples, max_terms)
-        for_trees = for_calibration = _measure_out_of_fold(examples, hits, fold_of)
-        if min(toxic, len(ids) - toxic) >= _FOLDS:
+        by_kind = sorted(label_of, key=label_of.get)
+        folds = [frozenset(by_kind[fold::_FOLDS]) for fold in range(_FOLDS)]
+        examples = examples.where(f"doc_id IN ({', '.join(map(str, label_of))})")
+        learn = partial(choose_terms, find_hits(examples, max_terms), toxic / len(label_of))
+        for_trees = for_calibration = _measure(examples, folds, list(map(learn, folds)))
+        if min(toxic, len(label_of) - toxic) >= _FOLDS:
             for_trees, for_calibration = for_trees.where("fold > 0"), for_trees.where("fold = 0")
         booster = GBTClassifier(
             maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=5, seed=0
@@ -70,7 +75,7 @@ class ToxicityModel:
         calibration = IsotonicRegression(
             featuresCol="probability", featureIndex=1, predictionCol="score"
         ).fit(booster.transform(for_calibration))
-        return cls(choose_terms(hits), PipelineModel([booster, calibration]))
+        return cls(learn(), PipelineModel([booster, calibration]))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row: ``doc_id`` and ``score``, the chance from its text alone that it is toxic.
@@ -93,12 +98,31 @@ class ToxicityModel:
         return self.calibrated_trees.transform(measured)
 
 
-def _measure_out_of_fold(examples: DataFrame, hits: Hits, fold_of: dict[int, int]) -> DataFrame:
-    """The ``fold``, ``label`` and ``features`` of each example, in the same order in any run."""
-    lexicons = [
-        choose_terms(hits, frozenset(doc_id for doc_id, own in fold_of.items() if own == fold))
-        for fold in range(_FOLDS)
-    ]
+def _without_near_copies(examples: DataFrame) -> dict[int, int]:
+    """The labels, by id, of the examples that share no MinHash band with an earlier one of their kind.
+
+    Copies of one toxic text would make all its rare words look abusive.
+    """
+
+    def with_bands(rows: Iterator[tuple]) -> Iterator[tuple]:
+        multipliers = hash_multipliers(_BANDS * _HASHES_PER_BAND)
+        for doc_id, label, text in rows:
+            yield doc_id, label, min_hashes(shingle_set(text.encode(), 5), multipliers).view("i8")
+
+    banded = map_rows(examples, with_bands, "doc_id long, label int, bands array<long>")
+    label_of, seen = {}, {0: set(), 1: set()}
+    for _, doc_id, label, bands in sorted(banded.select(F.xxhash64("doc_id"), "*").collect()):
+        if seen[label].isdisjoint(bands):
+            label_of[doc_id] = label
+        seen[label].update(bands)
+    return label_of
+
+
+def _measure(
+    examples: DataFrame, folds: list[frozenset[int]], lexicons: list[frozenset[str]]
+) -> DataFrame:
+    """The ``fold``, ``label`` and ``features`` of each example, by the lexicon of its fold."""
+    fold_of = {doc_id: fold for fold, ids in enumerate(folds) for doc_id in ids}
 
     def measure(rows: Iterator[tuple]) -> Iterator[tuple]:
         readers = {lexicon: FeatureReader(lexicon) for lexicon in lexicons}
