@@ -103,7 +103,7 @@ def paragraph_digests(text: str | None) -> dict[int, str]:
     """Each paragraph by its 63-bit digest. Every repeat of a paragraph has a digest of its own."""
     repeats = Counter(filter(None, map(str.strip, (text or "").split("\n"))))
     return {
-        xxh3_64_intdigest(paragraph.encode(), seed=repeat) >> 1: paragraph
+        xxh3_64_intdigest(f"{repeat}:{paragraph}".encode()) >> 1: paragraph
         for paragraph, times in repeats.items()
         for repeat in range(times)
     }
