@@ -87,7 +87,7 @@ def find_similar_vectors(
         F.coalesce("cluster", "key").alias("cluster"),
         (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    named = name_components(keyed, lookup(digests, materialize(by_digest), "digest"))
+    named = name_components(keyed, lookup(digests.distinct(), materialize(by_digest), "digest"))
     n_links = F.coalesce("n_links", F.lit(0)).alias("n_links")
     return named.select(F.col("id").alias("vec_id"), n_links, "component_id", "kept")
 
