@@ -30,7 +30,7 @@ def map_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = iter(transform(row for batch in batches for row in tuples_of(batch)))
-        while some := list(islice(results, 2048)):
+        while some := list(islice(results, 512)):
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
     return rows.mapInArrow(run, columns)
@@ -54,7 +54,7 @@ class WordCache(dict):
     Frequent words turn up early, so it is the latest ones that make room when the cache is full.
     """
 
-    def __init__(self, compute: Callable, capacity: int = 400_000):
+    def __init__(self, compute: Callable, capacity: int = 300_000):
         super().__init__()
         self._compute, self._capacity = compute, capacity
 

@@ -1,7 +1,10 @@
 """Vocabulary files of the ``tokenizers`` library, applied once to each different word."""
 
+import codecs
 import json
 import os
+import re
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +19,23 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 
 # Latin, Greek, Cyrillic and punctuation have long had the same classes in every regex engine.
 # Text with any other character is split by the library, whose Unicode tables may differ from ours.
-_UNSETTLED_CHARACTER = regex.compile(r"[^\x00-\u052f\u1e00-\u205f]")
+_UNSETTLED_CHARACTER = re.compile(r"[^\x00-\u052f\u1e00-\u205f]")
+
+# Normalising steps that change a Latin letter the same way whatever stands beside it.
+_LOCAL_STEPS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_FIRST_COMBINING_MARK = 0x300
+_BEYOND_LATIN = r"[^\x00-\u02ff]"
+
+# A byte-level vocabulary spells each visible Latin-1 byte as itself, and the others from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_ALPHABET = "".join(
+    chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
 
 
 def tokenizer_file(name: str) -> str:
@@ -25,21 +44,28 @@ def tokenizer_file(name: str) -> str:
 
 
 class TextTokenizer:
-    """Gives the library's own tokens, without added special tokens, truncation or padding."""
+    """Gives the library's own tokens, without added special tokens, truncation or padding.
+
+    Vocabularies that are split by a pattern and spelt in bytes are taken apart into pre-tokens.
+    Any other kind works too, but each text is then a single pre-token.
+    """
 
     def __init__(self, definition: str):
         self._library = library = Tokenizer.from_str(definition)
         library.no_truncation()
         library.no_padding()
+        self._model, self._normalizer = library.model, library.normalizer
         self.id_type = np.min_scalar_type(max(library.get_vocab().values()))
 
         added = [token.content for token in library.get_added_tokens_decoder().values()]
-        longest_first = map(regex.escape, sorted(added, key=len, reverse=True))
-        self._added_token = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        pattern = _split_pattern(json.loads(definition)["pre_tokenizer"])
+        any_added = "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) or "(?!)"
+        self._added_token = regex.compile(f"({any_added})")
+        self._needs_care = re.compile(f"{_BEYOND_LATIN}|{any_added}")
+        pattern = _split_pattern(json.loads(definition))
         self._pattern = regex.compile(pattern) if pattern else None
         self._drops_spaces = self._pattern is not None and not self._pattern.search(" \t\n\r\v\f")
-        self._word_ids = WordCache(self._encode_word, capacity=1_000_000)
+        self._normal_latin = [self._normalize(chr(code)) for code in range(_FIRST_COMBINING_MARK)]
+        self._word_ids = WordCache(self._encode_word)
 
     def pre_tokens(self, text: str) -> list[str]:
         """The parts of a text that the vocabulary encodes each on its own."""
@@ -47,12 +73,14 @@ class TextTokenizer:
             return [text]
         found = []
         for place, part in enumerate(self._added_token.split(text)):
-            found += [part] if place % 2 else self._split(part)
+            found += [part] if place % 2 else self._split(self._normalize(part))
         return found
 
     def count_pieces(self, pre_token: str) -> int:
         """The number of tokens that a pre-token becomes."""
-        return len(self._library.encode(pre_token, add_special_tokens=False))
+        if self._pattern is None or self._needs_care.search(pre_token):
+            return len(self._encode_whole(pre_token))
+        return len(self._pieces(pre_token.encode()))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. If the vocabulary drops spaces, each word is encoded only once."""
@@ -61,16 +89,27 @@ class TextTokenizer:
         words = text.encode().split()
         return np.frombuffer(b"".join(map(self._word_ids.__getitem__, words)), self.id_type)
 
+    def _normalize(self, text: str) -> str:
+        return self._normalizer.normalize_str(text) if self._normalizer else text
+
     def _split(self, text: str) -> list[str]:
-        if self._library.normalizer:
-            text = self._library.normalizer.normalize_str(text)
         if not _UNSETTLED_CHARACTER.search(text):
             return self._pattern.findall(text)
         parts = self._library.pre_tokenizer.pre_tokenize_str(text)
         return [text[start:end] for _, (start, end) in parts]
 
     def _encode_word(self, word: bytes) -> bytes:
-        return self._encode_whole(word.decode()).tobytes()
+        """A Latin word skips the library's slow steps, and ``Word,`` reuses ``word`` and ``,``."""
+        text = word.decode()
+        if self._needs_care.search(text):
+            return self._encode_whole(text).tobytes()
+        parts = self._pattern.findall(text.translate(self._normal_latin))
+        if parts != [text]:
+            return b"".join([self._word_ids[part.encode()] for part in parts])
+        return array(self.id_type.char, [piece.id for piece in self._pieces(word)]).tobytes()
+
+    def _pieces(self, pre_token: bytes) -> list:
+        return self._model.tokenize(codecs.charmap_decode(pre_token, "strict", _BYTE_ALPHABET)[0])
 
     def _encode_whole(self, text: str) -> np.ndarray:
         return np.array(self._library.encode(text, add_special_tokens=False).ids, self.id_type)
@@ -91,9 +130,15 @@ class SharedTokenizer:
         return own_copy["tokenizer"]
 
 
-def _split_pattern(pre_tokenizer: dict | None) -> str | None:
+def _split_pattern(definition: dict) -> str | None:
     """The pattern whose matches are the pre-tokens, for the kinds of vocabulary that have one."""
-    match pre_tokenizer:
+    steps = [definition["normalizer"]] if definition["normalizer"] else []
+    if any(step not in _LOCAL_STEPS for outer in steps for step in outer.get("normalizers", steps)):
+        return None
+    flags = ("lstrip", "rstrip", "single_word", *(["normalized"] if steps else []))
+    if any(token[flag] for token in definition["added_tokens"] for flag in flags):
+        return None
+    match definition["pre_tokenizer"]:
         case {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}:
             return BYTE_LEVEL_PATTERN
         case {
