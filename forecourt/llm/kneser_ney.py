@@ -38,7 +38,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _COUNTS = "model string, shard int, grams binary, counts binary"
 _SUMS = "key long, n_tokens long, surprise long"
-_TEXT_BYTES_PER_SHARD = 2**23
+_TEXT_BYTES_PER_SHARD = 2**25
 _SAMPLED_TEXTS = 3000
 _UNITS_PER_NAT = 2**16
 """Surprise is added up in whole units, so that the order of the sum can't change it."""
@@ -113,7 +113,7 @@ class KneserNey:
         )
 
     def _busy_shards(self, texts: DataFrame) -> DataFrame:
-        """The shards that a sample asks for over half a partition's share: two per partition at most."""
+        """The shards that would each fill over half a partition: two per partition at most."""
         sharding = self.sharding
 
         def weigh(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -132,7 +132,7 @@ class KneserNey:
             rare = F.array(*(F.sum(F.col("rare")[place]) for place in range(4))).alias("rare")
             whole = table.drop("rare").join(table.groupBy("model").agg(rare), "model")
             served = F.sequence("shard", last_shard, F.lit(self.sharding.shards(order)))
-            parts.append(whole.withColumn("shard", F.explode(served)).withColumn("order", F.lit(order)))
+            parts.append(whole.withColumns({"shard": F.explode(served), "order": F.lit(order)}))
         tables = union_all(parts).join(F.broadcast(busy), ["model", "shard"], "left")
         copies = F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)
         return tables.withColumn("copy", F.explode(copies))
@@ -157,7 +157,8 @@ class _Order:
         taken = np.array(discounts(rare))[np.minimum(counts, 3) - 1]
         totals = np.add.reduceat(counts, starts)
         own_totals = np.repeat(totals, np.diff(starts, append=len(grams)))
-        self._order, self._grams, self._contexts = order, pd.Index(grams), pd.Index(contexts[starts])
+        self._order = order
+        self._grams, self._contexts = pd.Index(grams), pd.Index(contexts[starts])
         self._shares = np.append((counts - taken) / own_totals, 0.0)
         self._backoffs = np.append(np.add.reduceat(taken, starts) / totals, 1.0)
 
@@ -168,7 +169,9 @@ class _Order:
         return self._shares[self._grams.get_indexer(grams)] + backoffs * lower
 
 
-def _surprise(orders: list[_Order], outcomes: int, keys: bytes, starts: bytes, grams: bytes) -> tuple:
+def _surprise(
+    orders: list[_Order], outcomes: int, keys: bytes, starts: bytes, grams: bytes
+) -> tuple:
     """The keys of one packed question, and the number and total surprise of the n-grams of each."""
     asked, firsts, probability = unpack(grams), unpack_gaps(starts).astype(np.int64), 1 / outcomes
     for order in orders:
@@ -179,16 +182,15 @@ def _surprise(orders: list[_Order], outcomes: int, keys: bytes, starts: bytes, g
 
 
 def _merge(partial_counts: DataFrame) -> DataFrame:
-    """One row per model and shard. ``rare`` tells how many of its n-grams have the counts 1 to 4."""
+    """One row per model and shard. ``rare`` tells how many n-grams have the counts 1 to 4."""
 
     def merge(parts: pa.Table) -> Iterator[list]:
-        grams, counts = [], []
-        for packed_grams, packed_counts in tuples_of(parts.select(["grams", "counts"])):
-            grams.append(unpack_gaps(packed_grams))
-            counts.append(unpack(packed_counts))
-            if len(grams) > 256:
-                grams, counts = map(list, zip(add_up(np.concatenate(grams), np.concatenate(counts))))
-        grams, counts = add_up(np.concatenate(grams), np.concatenate(counts))
+        grams = counts = np.empty(0, np.uint64)
+        for some in parts.to_batches(max_chunksize=256):
+            grams, counts = add_up(
+                np.concatenate([grams, *map(unpack_gaps, some["grams"].to_pylist())]),
+                np.concatenate([counts, *map(unpack, some["counts"].to_pylist())]),
+            )
         rare = [int((counts == count).sum()) for count in (1, 2, 3, 4)]
         return parts["model"][:1], parts["shard"][:1], [pack_gaps(grams)], [pack(counts)], [rare]
 

@@ -15,7 +15,7 @@ from forecourt.llm.ngram_vocabulary import END, START, Vocabulary
 
 TOKEN_BITS = 16
 
-_TOKENS_AT_ONCE = 2_000_000
+_TOKENS_AT_ONCE = 1_500_000
 
 
 @dataclass(frozen=True)
