@@ -4,11 +4,10 @@
 2. Each tree of the forest sorts the documents by another run of their MinHash values. A document's
    candidates are its neighbours with the longest common prefix. Where many share a prefix, as with
    boilerplate, it looks deeper. See Bawa, Condie and Ganesan, "LSH Forest" (WWW 2005).
-3. Candidates with roughly agreeing signatures form a cluster, whose links are then settled exactly.
-   Each member is compared with the cluster's most central one. Those that don't link to it are
-   compared with all members, so that a bounded number of neighbours loses no link in a crowd.
+3. Candidates with roughly agreeing signatures form a cluster, whose links ``text_links`` settles
+   exactly. A bounded number of neighbours thus loses no link in a crowd of near copies.
 
-Only the texts of cluster members are shuffled, and a group of n near copies costs n comparisons.
+Only the texts of cluster members are shuffled.
 """
 
 import math
@@ -22,17 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from forecourt.llm.common.blocks import TILE_PAIR, sides_of, sorted_blocks, tile_pairs
+from forecourt.llm.common.blocks import sorted_blocks
 from forecourt.llm.common.graph import clusters_of, merge_links, name_components
 from forecourt.llm.common.keyed_rows import KeyedRows, key_rows, only_keys, without_keys
 from forecourt.llm.common.tasks import map_groups, map_rows
-from forecourt.llm.shingles import (
-    count_shared,
-    hash_multipliers,
-    is_similar,
-    min_hashes,
-    shingle_set,
-)
+from forecourt.llm.shingles import hash_multipliers, min_hashes, shingle_set
+from forecourt.llm.text_links import Likeness, confirm_links
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
 
@@ -41,18 +35,15 @@ _SKETCH_DEVIATIONS = 4.0
 
 
 @dataclass(frozen=True)
-class Forest:
+class Forest(Likeness):
     """What counts as a near duplicate, and the shape of the search for them."""
 
-    threshold: float = 0.75
-    shingle_words: int = 5
     trees: int = 20
     min_depth: int = 3
     """With 20 trees, a pair at 0.75 shares no prefix this long about once in 60,000 times."""
     max_depth: int = 12
     neighbours: int = 16
     block_rows: int = 8192
-    tile_documents: int = 256
 
     @property
     def hashes(self) -> int:
@@ -94,11 +85,14 @@ def _components(keyed: KeyedRows, forest: Forest) -> DataFrame:
     worded = signed.where(F.col("n_shingles") > 0)
 
     firsts = worded.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("rows"))
-    repeated = lookup(worded.select("key", "digest"), materialize(firsts.where("rows > 1")), "digest")
+    repeated = lookup(worded, materialize(firsts.where("rows > 1")), "digest")
     copies = materialize(repeated.where("key != first").select("key", "first"))
 
     candidates = materialize(_search_forest(without_keys(worded, copies), forest))
-    clusters = clusters_of(copies.union(_confirm(candidates, texts, forest)))
+    suspects = clusters_of(candidates.select("key", "partner"))
+    support = candidates.groupBy("key").agg(F.sum("support").alias("support"))
+    members = only_keys(texts, suspects).join(suspects, "key").join(support, "key")
+    clusters = clusters_of(copies.union(confirm_links(members, forest)))
     return name_components(keyed, signed.select("key", "n_shingles").join(clusters, "key", "left"))
 
 
@@ -176,45 +170,3 @@ def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     unequal |= unequal >> np.uint64(2)
     unequal |= unequal >> np.uint64(1)
     return np.bitwise_count(~unequal & np.uint64(0x1111111111111111)).sum(axis=1)
-
-
-def _confirm(candidates: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """Links on full sets that connect exactly what all links within each cluster would."""
-    clusters = clusters_of(candidates.select("key", "partner"))
-    support = candidates.groupBy("key").agg(F.sum("support").alias("support"))
-    members = materialize(only_keys(texts, clusters).join(clusters, "key").join(support, "key"))
-    most_central = F.max_by("key", F.struct("support", "key")).alias("key")
-    pivots = members.select("key", "text").join(members.groupBy("cluster").agg(most_central), "key")
-
-    def compare_with_pivot(rows: Iterator[tuple]) -> Iterator[tuple]:
-        last_pivot = pivot_set = None
-        for key, text, pivot, pivot_text in rows:
-            if pivot != last_pivot:
-                last_pivot, pivot_set = pivot, shingle_set(pivot_text, forest.shingle_words)
-            own_set = shingle_set(text, forest.shingle_words)
-            shared = len(np.intersect1d(own_set, pivot_set, assume_unique=True))
-            if is_similar(shared, len(own_set), len(pivot_set), forest.threshold):
-                yield key, pivot
-
-    def compare_tiles(pair: pa.Table) -> tuple:
-        first, second = sides_of(pair)
-        left = _sets_of(first, forest)
-        right = left if second is first else _sets_of(second, forest)
-        sizes, other_sizes = (np.array([len(one) for one in sets]) for sets in (left, right))
-        similar = is_similar(count_shared(left, right), sizes[:, None], other_sizes, forest.threshold)
-        rows, columns = np.nonzero(similar)
-        return merge_links(first["key"].to_numpy()[rows], second["key"].to_numpy()[columns])
-
-    beside_pivot = lookup(members, pivots.toDF("pivot", "pivot_text", "cluster"), "cluster")
-    pairs = beside_pivot.select("key", "text", "pivot", "pivot_text")
-    core = materialize(map_rows(pairs, compare_with_pivot, "key long, partner long"))
-    marked = members.join(core, "key", "left").select(
-        "key", "cluster", "text", F.isnotnull("partner").alias("is_core")
-    )
-    # A long text takes the place of several short ones, which bounds a tile in bytes as well.
-    tiles = tile_pairs(marked, forest.tile_documents, 1 + F.octet_length("text") / 16_384)
-    return core.union(map_groups(tiles, TILE_PAIR, compare_tiles, "key long, partner long"))
-
-
-def _sets_of(members: pa.Table, forest: Forest) -> list[np.ndarray]:
-    return [shingle_set(text, forest.shingle_words) for text in members["text"].to_pylist()]
