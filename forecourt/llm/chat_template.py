@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
+_BLOCK_LENGTH = 1024
+
 
 def render(turns: Column) -> Column:
     """The conversation as one text."""
@@ -51,8 +53,13 @@ def parse(text: Column) -> Column:
 
 def trained_text(text: Column, spans: Column) -> Column:
     """All that the loss spans cover in a rendered conversation, unescaped and joined."""
-    covered = F.transform(spans, lambda span: unescape(text.substr(span.start + 1, span.length)))
-    return F.array_join(covered, "")
+
+    def read_spans(blocks: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: unescape(_read(blocks, span))), "")
+
+    # Finding a code point in UTF-8 takes a scan, so the text is cut into blocks once for all spans.
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_LENGTH}}}"), 0)
+    return F.transform(F.array(cut), read_spans)[0]
 
 
 def escape(text: Column) -> Column:
@@ -65,6 +72,12 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
+def _read(blocks: Column, span: Column) -> Column:
+    first, count = ((part / _BLOCK_LENGTH).cast("int") for part in (span.start, span.length))
+    nearby = F.array_join(F.slice(blocks, first + 1, count + 2), "")
+    return nearby.substr(span.start % _BLOCK_LENGTH + 1, span.length)
+
+
 def _header(turn: Column) -> Column:
     """The start of a turn. A line break ends the role, so one inside it is percent-encoded."""
     role = F.replace(F.replace(turn["role"], F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
