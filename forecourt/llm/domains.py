@@ -1,4 +1,4 @@
-"""A naive Bayes classifier that gives each text its posterior over domains, in built-in functions."""
+"""A naive Bayes classifier in built-in functions, which gives texts their domain posteriors."""
 
 import math
 from collections.abc import Sequence

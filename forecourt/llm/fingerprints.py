@@ -13,7 +13,7 @@ import struct
 from base64 import b64decode, b64encode
 from collections import Counter
 from collections.abc import Callable, Iterable
-from itertools import count
+from itertools import chain, count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -53,7 +53,7 @@ class Sketch:
 
     def to_text(self) -> str:
         """The cells in Base64."""
-        values = [value for cell in zip(self.counts, self.digests, self.checksums) for value in cell]
+        values = chain(*zip(self.counts, self.digests, self.checksums))
         return b64encode(struct.pack("<" + "iQI" * len(self.counts), *values)).decode()
 
     def difference(self, newer: "Sketch") -> tuple[list[int], list[int], float, int] | None:
@@ -122,7 +122,10 @@ def subtract_fingerprints(old: Column | str, new: Column | str) -> Column:
     """
 
     def subtract(*fingerprints: str | None) -> tuple | None:
-        return None if None in fingerprints else Sketch.difference(*map(Sketch.from_text, fingerprints))
+        if None in fingerprints:
+            return None
+        older, newer = map(Sketch.from_text, fingerprints)
+        return older.difference(newer)
 
     return _per_row(subtract, _DIFFERENCE, old, new)
 
@@ -155,7 +158,8 @@ def compare_snapshots(old: DataFrame, new: DataFrame, width: int = DEFAULT_WIDTH
         older, newer = (_fingerprints_by_key(side, width) for side in sides)
         paired = older.toDF("key", "old").join(newer.toDF("key", "new"), "key", "full")
         filled = paired.fillna(Sketch.of([], width).to_text())
-        tried = materialize(filled.select("key", subtract_fingerprints("old", "new").alias("found")))
+        found = subtract_fingerprints("old", "new").alias("found")
+        tried = materialize(filled.select("key", found))
         solved.append(tried.where(F.isnotnull("found")))
         stuck = tried.where(F.isnull("found"))
         if stuck.isEmpty():

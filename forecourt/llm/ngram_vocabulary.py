@@ -44,7 +44,7 @@ class Vocabulary:
         return cls([row.token for row in fit.orderBy(F.desc("count"), "token").take(size)])
 
     def encoder(self) -> Callable[[str | None], bytes]:
-        """A function that gives the 16-bit ids of a text's tokens. It remembers what it has seen."""
+        """A function that gives the 16-bit ids of a text's tokens. It remembers words."""
         known = WordCache(self._encode_word)
         return lambda text: b"".join(map(known.__getitem__, (text or "").split()))
 

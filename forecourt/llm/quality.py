@@ -39,9 +39,9 @@ def score_quality(
     document is kept unless its perplexity is above its language's threshold, so ties stay.
 
     A null language is a language of its own. Where there is no trusted text to score or compare
-    with, perplexity or threshold is null and the document is kept. A null text is scored as an empty
-    one, and a long one whole. Rows with null or repeated ids each get a result. Other columns are
-    ignored, and either table may be empty.
+    with, perplexity or threshold is null and the document is kept. A null text is scored as an
+    empty one, and a long one whole. Rows with null or repeated ids each get a result. Other columns
+    are ignored, and either table may be empty.
     """
     keyed = key_rows(documents, "doc_id", "lang", "text")
     judged = keyed.annotate(_judge(keyed, trusted, rule))

@@ -52,7 +52,7 @@ def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give each document its perplexity, and keep those that read like their language's good ones."""
+    """Give each document its perplexity, and keep those that read like trusted text."""
     labels = read_table(spark, sf_dir, "labels")
     return score_quality(read_table(spark, sf_dir, "documents"), trusted_documents(labels))
 

@@ -55,7 +55,7 @@ def format_reply_trees(messages: DataFrame, branches_per_tree: int | None = 1) -
 
 
 def root_paths(nodes: DataFrame) -> DataFrame:
-    """Every ``node`` on the path from each ``leaf`` to its root, with its ``height`` above the leaf.
+    """Every ``node`` on the path from each ``leaf`` to its root, with its ``height`` in steps.
 
     ``nodes`` has a unique ``node`` and its ``parent``. Each self-join doubles the distance that
     the paths and the links between ancestors cover, so depth d takes log₂ d passes.
@@ -89,8 +89,8 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
 
     Every row is a message. Null turns come last, and rows with the same turn go by role and text.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    place = F.row_number().over(in_order)
+    order = map(F.asc_nulls_last, ("turn", "role", "text"))
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
     return conversations.select(
         F.col("conv_id").alias("tree_id"),
         place.alias("message_id"),

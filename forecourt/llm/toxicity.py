@@ -99,7 +99,7 @@ class ToxicityModel:
 
 
 def _without_near_copies(examples: DataFrame) -> dict[int, int]:
-    """The labels, by id, of the examples that share no MinHash band with an earlier one of their kind.
+    """By id, the labels of the examples that share no MinHash band with an earlier, like one.
 
     Copies of one toxic text would make all its rare words look abusive.
     """
