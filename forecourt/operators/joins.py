@@ -1,21 +1,33 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.sizes import fits_broadcast, fits_hash_join, is_tiny, shuffle_partitions
+from forecourt.operators.sizes import (
+    broadcast_limit,
+    estimated_bytes,
+    fits_broadcast,
+    fits_hash_join,
+    is_tiny,
+    shuffle_partitions,
+)
 
 # Hot keys are found in a sample. It decides only where rows are joined, never which ones.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLE_HITS = 10
-MAX_HOT_KEYS = 1000
 
 SALTS_PER_PARTITION = 4
 """Salts land in shuffle partitions at random; several for each even out the load."""
 
+ROW_COUNT = "_row_count"
+"""In a summary that stands in for rows, the number of rows that each of its own stands for."""
+
 _SALTED_HASH = "_salted_hash"
+_BYTES_PER_FILTER_WORD = 16
 
 
 def lookup(
@@ -35,7 +47,8 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The result has the columns of
     ``rows``, then any other columns of the table. Finding hot keys reads ``rows`` once more; if
-    that is costly, pass a cheaper frame with about the same keys as ``keys_like``.
+    that is costly, pass as ``keys_like`` a cheaper frame with about the same keys, or a summary
+    with their ``ROW_COUNT``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     _require_same_types(rows, table, keys)
@@ -44,11 +57,11 @@ def lookup(
 
     if fits_hash_join(table):
         table = table.hint("shuffle_hash")
-    hot_keys = _hot_key_hashes(rows if keys_like is None else keys_like, keys)
-    if not hot_keys:
+    salts = {} if is_tiny(rows) else hot_key_salts(rows if keys_like is None else keys_like, keys)
+    if not salts:
         return _join(rows, table, keys, how, nulls_equal)
 
-    rows, table = _salt(rows, table, keys, hot_keys)
+    rows, table = _salt(rows, table, keys, salts)
     # With the hash in front, the join sorts by a number and seldom has to compare texts.
     return _join(rows, table, [_SALTED_HASH, *keys], how, nulls_equal).drop(_SALTED_HASH)
 
@@ -58,7 +71,7 @@ def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
 
     It spares a batch the shuffle of a large table that it is about to be compared with. If
     ``wanted`` leads with an id, its range goes to the scan, which then skips most older files.
-    If ``wanted`` is small, it is broadcast as a filter.
+    If ``wanted`` is small, it is broadcast as a filter, and otherwise a Bloom filter of it is.
     """
     if fits_broadcast(stored):
         return stored
@@ -66,9 +79,49 @@ def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     if data_type == "bigint":
         lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
         stored = stored.where(F.isnull(column) | F.col(column).between(lowest, highest))
-    if not fits_broadcast(wanted):
+    if fits_broadcast(wanted):
+        return _join(stored, F.broadcast(wanted.distinct()), wanted.columns, "left_semi", True)
+    words = broadcast_limit(stored) // _BYTES_PER_FILTER_WORD
+    if words <= 0 or estimated_bytes(wanted) > estimated_bytes(stored):
         return stored
-    return _join(stored, F.broadcast(wanted.distinct()), wanted.columns, "left_semi", True)
+    return _bloom_filtered(stored, wanted, words)
+
+
+def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By their hashes, the keys that would each fill over half a shuffle partition, with salts.
+
+    There can be two such keys per partition at most. Each gets salts in proportion to its rows,
+    rounded up to a power of two, so all together have a few per partition.
+    """
+    partitions, hashes = shuffle_partitions(rows), F.xxhash64(*keys).alias("key")
+    if ROW_COUNT in rows.columns:
+        weight = F.col(ROW_COUNT) * SAMPLE_FRACTION
+        sample = rows.where(F.rand(0) < weight).select(hashes, F.ceil(weight).alias("hits"))
+    elif is_tiny(rows):
+        return {}
+    else:
+        sample = rows.select(hashes, F.lit(1).alias("hits")).sample(SAMPLE_FRACTION, seed=0)
+    hits = sample.rollup("key").agg(F.sum("hits").alias("hits"))
+    most_hit = dict(hits.orderBy(F.desc("hits"), "key").take(2 * partitions + 1))
+    sampled = most_hit.pop(None, None) or 0
+    return {
+        key: 2 ** math.ceil(math.log2(SALTS_PER_PARTITION * partitions * count / sampled))
+        for key, count in most_hit.items()
+        if count >= max(MIN_SAMPLE_HITS, sampled / (2 * partitions))
+    }
+
+
+def _bloom_filtered(stored: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The stored rows that pass a filter of so many ``words``. A key sets three bits in one."""
+    _require_same_types(stored, wanted, wanted.columns)
+    word = F.pmod(F.xxhash64(*wanted.columns), F.lit(words)).alias("_word")
+    bits = F.lit(0).cast("long")
+    for shift in (0, 6, 12):
+        place = F.shiftright(F.hash(*wanted.columns), shift).bitwiseAND(63)
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    bloom = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = stored.select("*", word).join(F.broadcast(bloom), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(stored.columns)
 
 
 def _require_same_types(rows: DataFrame, table: DataFrame, keys: list[str]) -> None:
@@ -79,34 +132,34 @@ def _require_same_types(rows: DataFrame, table: DataFrame, keys: list[str]) -> N
             raise TypeError(f"Can't look up {key} as {row_types[key]} among {table_types[key]}.")
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    """Hashes of the keys that would each fill more than half a shuffle partition."""
-    if is_tiny(rows):
-        return []
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    hits = hashes.sample(SAMPLE_FRACTION, seed=0).rollup("key").count()
-    most_hit = dict(hits.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1))
-    sampled = most_hit.pop(None, 0)
-    enough = max(MIN_SAMPLE_HITS, sampled / (2 * shuffle_partitions(rows)))
-    return [key for key, count in most_hit.items() if count >= enough]
-
-
 def _salt(
-    rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: list[int]
+    rows: DataFrame, table: DataFrame, keys: list[str], salts: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a hot key one of the salts, and repeat its table row for all of them.
+    """Give each row of a hot key one of its salts, and repeat its table row for all of them.
 
     The salt is drawn from the row's first column, as a rule its id, and from its partition, which
     parts even identical rows. A retried task draws the same salts again.
     """
-    key_hash, salts = F.xxhash64(*keys), SALTS_PER_PARTITION * shuffle_partitions(rows)
-    choices = F.when(key_hash.isin(hot_keys), salts).otherwise(1)
+    key_hash, choices = F.col(_SALTED_HASH), _salt_counts(salts)
     own_salt = F.pmod(F.xxhash64(rows.columns[0], F.spark_partition_id()), choices)
-    repeated = table.withColumn(_SALTED_HASH, F.explode(F.sequence(F.lit(0), choices - 1)))
+    rows, table = (side.withColumn(_SALTED_HASH, F.xxhash64(*keys)) for side in (rows, table))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), choices - 1)))
     return (
         rows.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(own_salt)),
-        repeated.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(F.col(_SALTED_HASH))),
+        repeated.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(F.col("_salt"))).drop("_salt"),
+    )
+
+
+def _salt_counts(salts: Mapping[int, int]) -> Column:
+    """A key's number of salts, by one set lookup for each different number."""
+    hashes_by_count = defaultdict(list)
+    for key_hash, count in salts.items():
+        hashes_by_count[count].append(f"{key_hash}L")
+    cases = (
+        f"WHEN {_SALTED_HASH} IN ({', '.join(hashes)}) THEN {count}"
+        for count, hashes in hashes_by_count.items()
     )
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def _join(

@@ -41,11 +41,20 @@ def gather_if_tiny(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if is_tiny(rows) else rows
 
 
-def _is_within(rows: DataFrame, *settings: str, shares: int = 1) -> bool:
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the rows' session broadcasts; negative if it forbids broadcasts."""
+    return _to_bytes(rows.sparkSession.conf.get(_BROADCAST_LIMIT))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of the rows."""
     # PySpark offers this estimate only as text, in explain("cost").
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _is_within(rows: DataFrame, *settings: str, shares: int = 1) -> bool:
     limit = min(_to_bytes(rows.sparkSession.conf.get(name)) for name in settings)
-    return estimate <= shares * limit
+    return estimated_bytes(rows) <= shares * limit
 
 
 def _to_bytes(size: str) -> int:

@@ -2,7 +2,8 @@
 
 Only the new rows are judged, so faults that a warehouse already holds don't block it. Instead of
 one join per constraint, one aggregation counts how often each key is stored, added and referred
-to, for all tables at once.
+to, for all tables at once. Keys other than ids take part as hashes, and their values are compared
+only if a hash is repeated.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.errors import ConstraintViolation
-from forecourt.functions.text import stored_length
+from forecourt.functions.text import fingerprint, stored_length
 from forecourt.operators.concurrency import concurrently
 from forecourt.operators.constraints import any_null, breaks_any
 from forecourt.operators.groups import union_all
@@ -43,11 +44,12 @@ class _UniqueKey(NamedTuple):
     def is_id(self) -> bool:
         return self.columns == self.table.key and len(self.columns) == 1
 
-    def value(self) -> Column:
-        """An id as it is and any other key as text; null if the key holds a null."""
+    def value(self, as_text: bool) -> Column:
+        """An id as it is and any other key as a hash or text; null if the key holds a null."""
         if self.is_id:
             return F.col(self.table.id_column)
-        return F.when(~any_null(self.columns), F.to_json(F.struct(*self.columns)))
+        value = F.to_json(F.struct(*self.columns)) if as_text else fingerprint(*self.columns)
+        return F.when(~any_null(self.columns), value)
 
 
 def require_valid(design: Sequence[Table], added: Tables, stored: Tables) -> None:
@@ -66,12 +68,14 @@ def find_violations(design: Sequence[Table], added: Tables, stored: Tables) -> d
         for columns in (table.key, table.natural_key)
         if columns
     ]
-    in_rows, in_ids, in_other_keys = concurrently(
+    in_rows, in_keys = concurrently(
         lambda: _row_violations([table for table in design if table.name in added], added),
-        lambda: _key_violations([key for key in keys if key.is_id], design, added, stored),
-        lambda: _key_violations([key for key in keys if not key.is_id], design, added, stored),
+        lambda: _key_violations(keys, design, added, stored, as_text=False),
     )
-    return in_rows | in_ids | in_other_keys
+    confirmed = [fault for fault in in_keys if fault[0].is_id]
+    suspected = [key for key, _, _ in in_keys if not key.is_id]
+    confirmed += _key_violations(suspected, design, added, stored, as_text=True)
+    return in_rows | {f"{key.name} {problem}": count for key, problem, count in confirmed}
 
 
 def _row_violations(tables: list[Table], added: Tables) -> dict[str, int]:
@@ -90,23 +94,23 @@ def _row_violations(tables: list[Table], added: Tables) -> dict[str, int]:
 
 
 def _key_violations(
-    keys: list[_UniqueKey], design: Sequence[Table], added: Tables, stored: Tables
-) -> dict[str, int]:
-    """The repeated and the missing values of the keys, counted by key. All must be of one type."""
+    keys: list[_UniqueKey], design: Sequence[Table], added: Tables, stored: Tables, as_text: bool
+) -> list[tuple[_UniqueKey, str, int]]:
+    """Each key that has repeated or missing values, with the problem and the number of values."""
     uses = [
-        rows.select(F.lit(number).alias("key"), key.value().alias("value"), _tag(role))
+        rows.select(F.lit(number).alias("key"), key.value(as_text).alias("value"), _tag(role))
         for number, key in enumerate(keys)
         for role, rows in _users(key, design, added, stored)
     ]
     if not uses:
-        return {}
+        return []
     holders = F.count_if(F.col("role") != _Role.REFERRED.value)
     is_added = F.bool_or(F.col("role") == _Role.ADDED.value)
     problem = F.when(holders == 0, "is referred to but missing")
     problem = problem.when((holders > 1) & is_added, "is repeated")
     faults = union_all(uses).dropna().groupBy("key", "value").agg(problem.alias("problem")).dropna()
     counts = faults.groupBy("key", "problem").count().collect()
-    return {f"{keys[number].name} {problem}": count for number, problem, count in counts}
+    return [(keys[number], problem, count) for number, problem, count in counts]
 
 
 def _users(
