@@ -61,6 +61,12 @@ def list_price(price: Column, discount: Column, unit: DiscountUnit) -> Column:
     return F.when(discount < unit.whole, price * unit.whole / (unit.whole - discount))
 
 
+def list_price_in_cents(price: Column, discount: Column, unit: DiscountUnit) -> Column:
+    """``list_price`` to two places. Rounding its rounded quotient could be a cent off."""
+    undone = divide_to_cents(price * unit.whole, unit.whole - discount)
+    return F.when(discount < unit.whole, undone)
+
+
 def percent(part: Column, total: Column) -> Column:
     """``part`` as an unrounded percentage of ``total``; null if that is zero."""
     return F.try_divide(part * 100.0, total)

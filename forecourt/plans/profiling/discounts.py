@@ -8,7 +8,7 @@ from forecourt.functions.money import (
     DiscountUnit,
     divide_to_cents,
     exact_mean,
-    list_price,
+    list_price_in_cents,
     mean_net_price,
     net_price,
     percent,
@@ -62,7 +62,7 @@ def net_and_list_prices(raw: DataFrame) -> DataFrame:
         "id",
         *(
             reading(price, discount, unit).cast("decimal(38,2)").alias(f"{name}_{unit.value}")
-            for name, reading in (("net", net_price), ("list", list_price))
+            for name, reading in (("net", net_price), ("list", list_price_in_cents))
             for unit in DiscountUnit
         ),
     )

@@ -74,9 +74,11 @@ def test_discounts_agree_with_fractions(spark, unit):
 
     cases = [(amount(p), amount(d)) for p in (3, 9, 18) for d in (4, 6, 18) for _ in range(40)]
     cases += [(Decimal("0.005"), Decimal(0)), (Decimal(7), Decimal(unit.whole))]
+    # Undone as a percent, this is a hair below half a cent.
+    cases += [(Decimal(500_000_000), Decimal("-9999999999900.0001"))]
     sales = spark.createDataFrame(cases, "price decimal(18,4), discount decimal(18,4)")
     arguments = F.col("price"), F.col("discount"), unit
-    found = sales.select(money.net_price(*arguments), F.round(money.list_price(*arguments), 2))
+    found = sales.select(money.net_price(*arguments), money.list_price_in_cents(*arguments))
     for (price, discount), (net, undone) in zip(cases, found.collect(), strict=True):
         kept = 1 - Fraction(discount) / unit.whole
         assert net == to_cents(Fraction(price) * kept)
