@@ -12,9 +12,10 @@ WITH sales AS (
 usual AS (
     SELECT brand_name, stated_origin AS settled_origin
     FROM sales
-    WHERE stated_origin IS NOT NULL
     GROUP BY 1, 2
-    QUALIFY 10 * count(*) >= 9 * sum(count(*)) OVER (PARTITION BY brand_name)
+    WINDOW brand AS (PARTITION BY brand_name)
+    QUALIFY 10 * count(stated_origin) >= 9 * sum(count(stated_origin)) OVER brand
+        AND 2 * count(stated_origin) > sum(count(*)) OVER brand
 )
 SELECT id, brand_name, stated_origin, settled_origin
 FROM sales JOIN usual USING (brand_name)

@@ -25,18 +25,23 @@ CLEAR_MAJORITY = Decimal("0.9")
 
 
 def usual_origins(sales: DataFrame, majority: Decimal = CLEAR_MAJORITY) -> DataFrame:
-    """For brands with several origins, the one named by ``majority`` of the sales that name one."""
+    """For brands with several origins, the one named by ``majority`` of the sales that name one.
+
+    It must also be named by over half of all the brand's sales, so that a stray entry doesn't
+    decide for a brand whose origin is usually left out.
+    """
     if majority <= Decimal("0.5"):
         raise ValueError("A majority must be more than half of the sales.")
     stated = F.col("stated_sales")
+    is_clear = (F.max(stated) >= majority * F.sum(stated)) & (2 * F.max(stated) > F.sum("sales"))
     return (
         sales.dropna(subset="brand_name")
         .groupBy("brand_name", "brand_origin")
-        .agg(F.count("brand_origin").alias("stated_sales"))
+        .agg(F.count("brand_origin").alias("stated_sales"), F.count("*").alias("sales"))
         .groupBy("brand_name")
         .agg(
             F.max_by("brand_origin", stated).alias("settled_origin"),
-            ((F.count("*") > 1) & (F.max(stated) >= majority * F.sum(stated))).alias("is_settled"),
+            ((F.count("*") > 1) & is_clear).alias("is_settled"),
         )
         .where("is_settled")
         .drop("is_settled")
