@@ -1,15 +1,17 @@
 """Learning the real brands, models and colours from the feed, and mending car texts with them.
 
 No list of cars is given. Most texts are right, so the feed is its own dictionary: a name is
-spelt the way it is spelt most often, and a rare phrase that contains a common one is that one
-with something added. All learning runs on the distinct texts, not on the sales.
+spelt the way it is spelt most often, and a rare phrase may be a common one that is misspelt or has
+something added. A rare phrase that recurs is a name of its own, however well its relative sells,
+unless it reads as a remark. All learning runs on the distinct texts, not on the sales.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.car_text import color_of, label_of, pack_car_text
-from forecourt.functions.text import squeeze
+from forecourt.functions.text import fingerprint, squeeze
+from forecourt.operators.edit_distance import near_pairs
 from forecourt.operators.joins import lookup
 from forecourt.operators.sizes import shuffle_partitions
 from forecourt.sources.layer import Layer
@@ -23,20 +25,24 @@ REPAIRS = "repairs"
 """Each distinct car text with its parts, its ``repaired_auto`` and its ``status``."""
 
 # A second word belongs to the brand if it nearly always follows the first, hardly ever ends the
-# label, and is itself followed by several different words.
+# label, and is itself followed by more than one word. These words start a model all the same.
 MIN_SECOND_WORD_SHARE = 0.9
-MIN_MODELS_OF_LONG_BRAND = 3
+SERIES_WORDS = ("class", "model", "series", "type")
 
-# A phrase is a corruption of one that it contains if it has at most this share of that one's
-# sales, give or take the few strays that a small feed has by chance.
+# A phrase is rare beside another if it has at most this share of that one's sales, give or take
+# the few strays that a small feed has by chance. With more sales or several buyers, it recurs.
 MAX_CORRUPT_SHARE = 0.01
 STRAY_SALES = 2
 
-MAX_NAME_WORDS = 8
-"""A name of more words is still known when it stands alone, but not found inside a phrase."""
+MIN_SALES_PER_SLIP = 20
+"""A name must have sold this often for a one-off that differs by a letter to be its misspelling."""
+
+REMARK_WORDS = 3
+"""So many added words in lower case are prose, not a trim level or a shade."""
 
 _PARTS = ("brand", "model", "color")
 _IDENTITY = ["kind", "brand_key", "key"]
+_ORIGINAL = ["kind", "brand_key", "run"]
 
 
 def repair_car_texts(raw: DataFrame, layer: Layer) -> None:
@@ -45,11 +51,16 @@ def repair_car_texts(raw: DataFrame, layer: Layer) -> None:
     A text is ``intact``, ``repaired``, or ``incomplete`` if a part of it is lost for good.
     Incomplete texts are left as they are.
     """
-    counted = raw.groupBy("auto").agg(F.count("*").alias("sales"))
+    buyer = fingerprint("person_name", "phone")
+    counted = raw.groupBy("auto").agg(
+        F.count("*").alias("sales"),
+        F.min(buyer).alias("one_buyer"),
+        F.max(buyer).alias("other_buyer"),
+    )
     with layer.transaction():
         texts = materialize(_cut_into_phrases(materialize(counted)))
         names = materialize(_learn_names(texts))
-        repairs = layer.replace(REPAIRS, _mend(texts, names))
+        repairs = layer.replace(REPAIRS, _mend(texts.select("auto", "sales", *_PARTS), names))
 
         changes = materialize(repairs.where(F.col("status") == "repaired"))
         mended = with_repairs(raw, changes).withColumn("auto", F.coalesce("repaired_auto", "auto"))
@@ -72,8 +83,7 @@ def _cut_into_phrases(texts: DataFrame) -> DataFrame:
     two_words, one_word = (F.substring_index("label", " ", count) for count in (2, 1))
     brand = F.when(F.col("is_brand"), two_words).otherwise(one_word)
     return marked.select(
-        "auto",
-        "sales",
+        *texts.columns,
         brand.alias("brand"),
         F.substr("label", F.length(brand) + 2).alias("model"),
         squeeze(color_of("auto")).alias("color"),
@@ -92,7 +102,7 @@ def _two_word_brands(worded: DataFrame) -> DataFrame:
     )
     totals = openings.groupBy("first").agg(F.sum("sales").alias("total"))
     return (
-        openings.where(F.col("continuations") >= MIN_MODELS_OF_LONG_BRAND)
+        openings.where((F.col("continuations") > 1) & ~F.col("second").isin(*SERIES_WORDS))
         .join(totals, "first")
         .where(F.col("continued") >= MIN_SECOND_WORD_SHARE * F.col("total"))
         .select("first", "second", F.lit(True).alias("is_brand"))
@@ -102,15 +112,24 @@ def _two_word_brands(worded: DataFrame) -> DataFrame:
 def _learn_names(texts: DataFrame) -> DataFrame:
     """For each phrase, by ``kind``, ``brand_key`` and lower-case ``key``, the ``name`` it means."""
     phrases = [F.struct(*_identity(part), F.col(part).alias("phrase")) for part in _PARTS]
+    several_buyers = F.min("one_buyer") != F.max("other_buyer")
+    # Without its comma a text runs model and colour together, however often that happens.
+    recurs = F.bool_or("has_comma") & (several_buyers | (F.sum("sales") > STRAY_SALES))
     terms = materialize(
-        texts.select(F.inline(F.array(*phrases)), "sales")
+        texts.select("*", F.inline(F.array(*phrases)))
         .where(F.col("phrase") != "")
         .groupBy(*_IDENTITY, "phrase")
-        .agg(F.sum("sales").alias("sales"))
+        .agg(
+            F.sum("sales").alias("sales"),
+            F.min("one_buyer").alias("one_buyer"),
+            F.max("other_buyer").alias("other_buyer"),
+            F.bool_or(F.col("auto").contains(",")).alias("has_comma"),
+        )
         .groupBy(_IDENTITY)
         .agg(
             F.max_by("phrase", F.struct("sales", "phrase")).alias("name"),
             F.sum("sales").alias("sales"),
+            recurs.alias("recurs"),
         )
     )
     named = terms.join(_corruptions(terms), _IDENTITY, "left")
@@ -118,31 +137,63 @@ def _learn_names(texts: DataFrame) -> DataFrame:
 
 
 def _corruptions(terms: DataFrame) -> DataFrame:
-    """The rare terms that contain a common and sound one, with the longest such as ``meant``."""
-    run = ["kind", "brand_key", "run"]
-    as_runs = terms.withColumnsRenamed({"key": "run", "name": "meant", "sales": "support"})
-    # Long phrases take little space but have many runs, so they are dealt out to all tasks first.
-    dealt_out = terms.repartition(shuffle_partitions(terms), "key")
-    worded = dealt_out.withColumn("words", F.split("key", " "))
-    runs = worded.select(*_IDENTITY, "sales", F.explode(_word_runs("words")).alias("run"))
-    contained = lookup(runs, as_runs, run)
+    """The rare terms that stand for a common and sound one, with the longest such as ``meant``."""
+    originals = terms.select(*_IDENTITY, "name", "sales").toDF(*_ORIGINAL, "meant", "support")
     strays = F.least(F.lit(STRAY_SALES), F.col("support") / 2)
     is_rare = F.col("sales") <= MAX_CORRUPT_SHARE * F.col("support") + strays
-    corrupt = materialize(contained.where(is_rare))
-    corrupt_runs = corrupt.select(_IDENTITY).toDF(*run).distinct()
+    suspects = _padded(terms, originals).unionByName(_misspelt(terms, originals))
+    corrupt = materialize(suspects.where(is_rare))
+    corrupt_originals = corrupt.select(_IDENTITY).toDF(*_ORIGINAL).distinct()
     return (
-        lookup(corrupt, corrupt_runs, run, "left_anti")
+        lookup(corrupt, corrupt_originals, _ORIGINAL, "left_anti")
         .groupBy(_IDENTITY)
         .agg(F.max_by("meant", F.struct(F.length("run"), "support", "run")).alias("meant"))
     )
 
 
+def _padded(terms: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each term beside those that it contains, if the rest is a one-off or reads as a remark."""
+    # Only a phrase that was sold twice can make another look rare. These are few numbers.
+    word_counts = originals.where("support > 1").select(F.size(F.split("run", " "))).distinct()
+    sizes = [size for (size,) in word_counts.collect()] or [1]
+    # Long phrases take little space but have many runs, so they are dealt out to all tasks first.
+    dealt_out = terms.repartition(shuffle_partitions(terms), "key")
+    worded = dealt_out.withColumn("words", F.split("key", " "))
+    runs = worded.select(*terms.columns, F.explode(_word_runs("words", sizes)).alias("run"))
+
+    own, meant = (F.regexp_count(name, F.lit(r"(^| )\p{Ll}")) for name in ("name", "meant"))
+    is_remark = (own - meant >= REMARK_WORDS) | F.col("name").contains('"')
+    return lookup(runs, originals, _ORIGINAL).where(~F.col("recurs") | is_remark)
+
+
+def _misspelt(terms: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each term beside those that it equals but for two swapped letters or, once, a wrong one.
+
+    Digits and short words must agree, since ``X3`` and ``X5`` are different models.
+    """
+    outline = F.regexp_replace("key", r"\p{L}{3,}", "_")
+    blocked = terms.withColumns(
+        {"id": fingerprint(*_IDENTITY), "block": F.concat_ws("/", "kind", "brand_key", outline)}
+    )
+    pairs = materialize(near_pairs(blocked, "id", "block", "key"))
+    both_ways = pairs.union(pairs.select("other_id", "id", "distance"))
+    others = originals.select(fingerprint(*_ORIGINAL).alias("other_id"), "run", "meant", "support")
+    compared = both_ways.join(blocked, "id").join(others, "other_id")
+
+    letters, meant_letters = (F.sort_array(F.split(text, "")) for text in ("key", "run"))
+    is_slip = (F.col("distance") == 1) & ~F.col("recurs") & (F.col("support") >= MIN_SALES_PER_SLIP)
+    misspelt = compared.where((letters == meant_letters) | is_slip)
+    return misspelt.select(*terms.columns, "run", "meant", "support")
+
+
 def _mend(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Each text with the names that its phrases mean, its ``repaired_auto`` and its ``status``."""
 
     def named(rows: DataFrame, part: str) -> DataFrame:
         found = lookup(rows.select("*", *_identity(part)), names.drop("sales"), _IDENTITY, "left")
-        return found.withColumn(part, F.col("name")).drop(*_IDENTITY, "name")
+        # The model of a misspelt brand may be unknown under the brand that was meant.
+        name = F.coalesce("name", F.nullif(part, F.lit("")))
+        return found.withColumn(part, name).drop(*_IDENTITY, "name")
 
     with_models = named(named(texts, "brand").withColumn("phrase", F.col("model")), "model")
     # If the comma is lost, the colour may be what follows the model.
@@ -164,11 +215,11 @@ def _identity(part: str) -> list[Column]:
     return [F.lit(part).alias("kind"), brand_key.alias("brand_key"), F.lower(part).alias("key")]
 
 
-def _word_runs(words: str) -> Column:
-    """All runs of consecutive words that could be a name."""
+def _word_runs(words: str, sizes: list[int]) -> Column:
+    """All runs of consecutive words that are as long as some name."""
 
     def starting_at(_: Column, place: Column) -> Column:
-        sizes = F.sequence(F.lit(1), F.least(F.lit(MAX_NAME_WORDS), F.size(words) - place))
-        return F.transform(sizes, lambda size: F.array_join(F.slice(words, place + 1, size), " "))
+        fitting = F.filter(F.lit(sizes), lambda size: place + size <= F.size(words))
+        return F.transform(fitting, lambda size: F.array_join(F.slice(words, place + 1, size), " "))
 
     return F.array_distinct(F.flatten(F.transform(words, starting_at)))

@@ -96,21 +96,56 @@ def test_damaged_texts_are_mended_and_sound_ones_kept(spark, layer):
     assert rows_of(layer.reopen()["raw_sales"], "id", "auto") == list(enumerate(mended))
 
 
+def test_rare_names_stay_beside_best_sellers_and_misspellings_go(spark, layer):
+    eight, nine = "A B C D E F G H", "K L M N O P Q R S"
+    sound = {
+        ("Alto", "Nova", "blue"): 3000,
+        ("Alto", "Nova Sport", "blue"): 5,
+        ("Alto", "Nova Grand Tour Sport", "blue"): 3,
+        ("Alto", "Nova", "dark blue"): 15,
+        ("Alto", "Novo", "blue"): 5,
+        ("Alto", "X3", "blue"): 300,
+        ("Alto", "X5", "blue"): 1,
+        ("Alto", eight, "blue"): 300,
+        ("Alto", nine, "blue"): 300,
+        ("Red Rock", "Canyon", "blue"): 500,
+        ("Red Rock", "Mesa", "blue"): 479,
+        ("Volt", "Model Y", "blue"): 1,
+        ("Volt", "Model Z", "blue"): 300,
+    }
+    # The damage is made up for the test.
+    damaged = {
+        "Atlo Nova, bleu": ("Alto", "Nova", "blue"),
+        "Red Rock Canyn, blue": ("Red Rock", "Canyon", "blue"),
+        f"Alto {eight} xx, blue": ("Alto", eight, "blue"),
+        f"Alto {nine} xx, blue": ("Alto", nine, "blue"),
+    }
+    spelt = {parts: "{} {}, {}".format(*parts) for parts in sound}
+    texts = [spelt[parts] for parts, sales in sound.items() for _ in range(sales)] + [*damaged]
+    records = [(n, text, *[None] * 7, "2022-01-01") for n, text in enumerate(texts)]
+    car_texts.repair_car_texts(frame(spark, RAW_SALES, records), layer)
+
+    expected = [(text, *parts, "intact") for parts, text in spelt.items()]
+    expected += [(text, *parts, "repaired") for text, parts in damaged.items()]
+    repairs = rows_of(layer[car_texts.REPAIRS], "auto", "brand", "model", "color", "status")
+    assert repairs == sorted(expected)
+
+
 def test_only_a_clear_majority_settles_an_origin(spark, layer):
     stated = {
         "Alto": ["Germany"] * 9 + ["Spain"],
         "Duo": ["Germany"] * 8 + ["Spain"],
-        "Orbis": [None, None, "USA"],
+        "Orbis": [None, "USA", "USA"],
         "Volt": [None],
+        "Wisp": [None] * 10_000 + ["Spian"],
     }
     sales = [(f"{brand} One, red", origin) for brand in stated for origin in stated[brand]]
     records = [(n, car, *[None] * 6, origin, "2022-01-01") for n, (car, origin) in enumerate(sales)]
     origins.settle_origins(frame(spark, RAW_SALES, records), layer)
 
-    settled = ["Germany"] * 10 + stated["Duo"] + ["USA"] * 3 + [None]
+    settled = ["Germany"] * 10 + stated["Duo"] + ["USA"] * 3 + [None] + stated["Wisp"]
     assert rows_of(layer.reopen()["raw_sales"], "id", "brand_origin") == list(enumerate(settled))
     assert rows_of(layer[origins.ORIGIN_CHANGES].drop("id")) == [
         ("Alto", "Spain", "Germany"),
         ("Orbis", None, "USA"),
-        ("Orbis", None, "USA"),
     ]
