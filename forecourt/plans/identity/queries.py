@@ -18,7 +18,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_customers(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, across_phones: bool = True
+    spark: SparkSession, data_dir: str, output: str | None = None, *, across_phones: bool = False
 ) -> DataFrame:
     """Keep one customer per person and repoint the sales; return each row's survivor."""
     layer = Layer(spark, output)

@@ -1,18 +1,16 @@
 """Deciding which stored customers are one person, and merging them.
 
-Merging two people is worse than keeping one twice, so only two kinds of evidence count:
+Merging two people is worse than keeping one twice. There are two kinds of evidence:
 
-* **One phone number and nearly one name.** Names are compared by their core, which drops case,
-  accents, titles and word order, and may differ by a typo. The members of a household share a
+* **One phone number and nearly one name** merge. Names are compared by their core, which drops
+  case, accents, titles and word order, and may differ by a typo. The members of a household share a
   number but not a name, and stay apart; so do a parent and a child with ``Jr.``.
-* **One rare name on two numbers.** That is a person with a second phone. A name that is on more
-  numbers, or that chance would give to two people, belongs to namesakes, who stay apart.
+* **One rare name on two numbers** may be a person with a second phone, but nothing in the tables
+  tells that from two namesakes. Such pairs are listed for review, and merged only on request.
 
 Placeholder names and phones are no evidence at all.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +29,9 @@ from forecourt.tables import CUSTOMERS, Tables, children_of, stored_designs
 PERSONS = "customer_persons"
 """Every customer row as it was stored, with the ``survivor_id`` of its person."""
 
+CANDIDATES = "customer_candidates"
+"""Pairs of remaining customers, ``customer_id`` and ``other_id``, who alone bear a rare name."""
+
 # What gets typed when the buyer's name isn't known, in the form that core_name gives it.
 PLACEHOLDER_NAMES = ("", "null", "none", "unknown", "n a")
 
@@ -42,9 +43,10 @@ MAX_NAMESAKE_CHANCE = 0.05
 
 
 def find_persons(
-    customers: DataFrame, sales_per_customer: DataFrame, across_phones: bool = True
-) -> DataFrame:
-    """The customers with their ``sales`` and the ``survivor_id`` that stands for their person.
+    customers: DataFrame, sales_per_customer: DataFrame, across_phones: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The customers with their ``sales`` and the ``survivor_id`` that stands for their person, and
+    the pairs of an ``id`` and an ``other_id`` that share a rare name.
 
     The survivor is the person's best record: one that keeps the table's rules, is tidily
     written, has the most sales and is the oldest, in that order of importance. Any other record
@@ -61,36 +63,45 @@ def find_persons(
         .groupBy(*contact)
         .agg(F.min("customer_id").alias("node"))
     )
-    searches = [_typo_links, _second_phone_links] if across_phones else [_typo_links]
-    links = concurrently(*(partial(search, contacts) for search in searches))
+    typos, rare_names = concurrently(
+        lambda: _typo_links(contacts), lambda: materialize(_second_phone_links(contacts))
+    )
+    links = typos.union(rare_names) if across_phones else typos
 
     records = lookup(described, contacts, list(contact), "left")
     records = checkpoint(records.join(sales_per_customer, "customer_id", "left"))
-    records = lookup(records, connected_components(union_all(links)), "node", "left").select(
+    records = lookup(records, connected_components(links), "node", "left").select(
         *CUSTOMERS.columns,
         F.zeroifnull("sales").alias("sales"),
         F.coalesce("component", "node", "customer_id").alias("person"),
         "number",
     )
-    return _with_survivors(checkpoint(records))
+    return _with_survivors(checkpoint(records)), rare_names
 
 
-def resolve_customers(tables: Tables, layer: Layer, across_phones: bool = True) -> None:
-    """Publish one customer per person, and both warehouses' sales repointed to those.
+def resolve_customers(tables: Tables, layer: Layer, across_phones: bool = False) -> None:
+    """Publish the warehouses with one customer per person, and the sales repointed to those.
 
     ``customer_persons`` keeps the merged rows, so no phone is lost and a merge can be checked.
+    ``customer_candidates`` lists who else may be one person.
     """
     sales = {t.name: tables[t.name] for t, _ in children_of(CUSTOMERS, stored_designs(tables))}
     buyers = union_all(rows.select("customer_id") for rows in sales.values())
     counts = buyers.groupBy("customer_id").agg(F.count("*").alias("sales"))
     survives = F.col("customer_id") == F.col("survivor_id")
     with layer.transaction():
-        persons = find_persons(tables[CUSTOMERS.name], counts, across_phones)
+        persons, rare_names = find_persons(tables[CUSTOMERS.name], counts, across_phones)
         persons = layer.replace(PERSONS, persons)
         merged = {"customer_id": materialize(persons.where(~survives))}
         repointed = {name: repoint(rows, merged).drop("changed") for name, rows in sales.items()}
         survivors = persons.where(survives).select(CUSTOMERS.columns)
-        layer.replace_all({CUSTOMERS.name: survivors, **repointed})
+        others = {t.name: tables[t.name] for t in stored_designs(tables) if t.name in tables}
+        merged["other_id"] = merged["customer_id"].withColumnRenamed("customer_id", "other_id")
+        pairs = repoint(rare_names.toDF(*merged), merged).where("customer_id != other_id")
+        candidates = pairs.select(F.least(*merged), F.greatest(*merged)).toDF(*merged).distinct()
+        layer.replace_all(
+            {**others, **repointed, CUSTOMERS.name: survivors, CANDIDATES: candidates}
+        )
 
 
 def _typo_links(contacts: DataFrame) -> DataFrame:

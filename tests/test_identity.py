@@ -1,6 +1,7 @@
 """Matching and merging customers. The people and phones written out here are made up."""
 
 import itertools
+import random
 import re
 from collections import defaultdict
 
@@ -62,7 +63,7 @@ def test_one_record_per_person_survives_and_gets_the_sales(spark, layer):
         SNOW_SALES.name: frame(spark, SNOW_SALES, snow_sales),
         BRIDGE_SALES.name: frame(spark, BRIDGE_SALES, [(None, 1, 3, "2022-01-01", 0)]),
     }
-    resolution.resolve_customers(tables, layer)
+    resolution.resolve_customers(tables, layer, across_phones=True)
 
     published = layer.reopen()
     survivors = sorted((record[0], person[0][0]) for person in PEOPLE for record in person)
@@ -75,7 +76,61 @@ def test_one_record_per_person_survives_and_gets_the_sales(spark, layer):
     assert matches == [(1, "phone"), (2, "phone"), (3, "phone"), (4, "rare_name")]
 
 
-def test_matching_can_be_kept_to_one_phone(spark):
+def test_a_rare_name_alone_is_only_a_candidate(spark, layer):
+    tables = {
+        CUSTOMERS.name: frame(spark, CUSTOMERS, PEOPLE[0]),
+        SNOW_SALES.name: frame(spark, SNOW_SALES, []),
+    }
+    resolution.resolve_customers(tables, layer)
+    assert rows_of(layer[resolution.PERSONS], "survivor_id") == [(2,), (2,), (2,), (2,), (4,)]
+    assert rows_of(layer[resolution.CANDIDATES]) == [(2, 4)]
+
+
+def population(size):
+    """Rows of true person, name and phone: typos, second phones, households and namesakes."""
+    generator, numbers = random.Random(6), itertools.count(2_025_550_000)
+
+    def word():
+        return "".join(
+            generator.choice("bdfgklmnprstvz") + generator.choice("aeiou") for _ in range(3)
+        ).title()
+
+    given_names, surnames = [word() for _ in range(300)], [word() for _ in range(3000)]
+    for person in range(size):
+        given, surname, phone = generator.choice(given_names), generator.choice(surnames), str(
+            next(numbers)
+        )
+        name, slip = f"{given} {surname}", generator.randrange(1, 5)
+        yield person, name, phone
+        yield from {
+            0: [(person, f"{given} {surname[:slip]}{surname[slip + 1 :]}", f"+1-{phone}")],
+            1: [(person, f"{surname}, Dr. {given}".upper(), f"({phone[:3]}) {phone[3:]}x7")],
+            2: [(person, name[:slip] + name[slip + 1] + name[slip] + name[slip + 2 :], phone)],
+            3: [(person, name, str(next(numbers)))],
+            4: [(size + person, f"{generator.choice(given_names)} {surname}", phone)],
+            5: [(size + person, f"{name} Jr.", phone)],
+            6: [(size + person, name, str(next(numbers)))],
+        }.get(person % 12, [])
+
+
+def test_precision_and_recall_on_people_with_known_identities(spark):
+    people = list(population(3000))
+    customers = frame(
+        spark, CUSTOMERS, [(n, name, phone) for n, (_, name, phone) in enumerate(people)]
+    )
     no_sales = spark.createDataFrame([], "customer_id long, sales long")
-    persons = resolution.find_persons(frame(spark, CUSTOMERS, PEOPLE[0]), no_sales, False)
-    assert rows_of(persons, "survivor_id") == [(2,), (2,), (2,), (2,), (4,)]
+    persons, rare_names = resolution.find_persons(customers, no_sales)
+
+    def pairs(groups):
+        members = defaultdict(list)
+        for customer_id, group in enumerate(groups):
+            members[group].append(customer_id)
+        return {pair for ids in members.values() for pair in itertools.combinations(ids, 2)}
+
+    true, suggested = pairs(person for person, *_ in people), set(rows_of(rare_names))
+    merged = pairs(survivor for _, survivor in rows_of(persons, "customer_id", "survivor_id"))
+    assert len(merged & true) >= 0.99 * len(merged)
+    assert len(merged & true) >= 0.74 * len(true)
+    assert len((merged | suggested) & true) >= 0.98 * len(true)
+    # Names alone are right about half the time, which is why they don't merge.
+    assert 0.4 * len(suggested) < len(suggested & true) < 0.6 * len(suggested)
