@@ -4,62 +4,69 @@ The stored report holds each mean's count and sum, so merging a batch needs no e
 a late sale revises a past year exactly as a full recomputation would.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.car_text import brand_of
 from forecourt.functions.money import divide_to_cents
 from forecourt.operators.concurrency import concurrently
+from forecourt.operators.joins import narrow_to
 from forecourt.operators.sizes import gather_if_tiny
 from forecourt.plans.reports.shared import sale_year
 from forecourt.plans.reports.snowflake import MEAN_PRICE
 from forecourt.sources.layer import Layer
-from forecourt.sources.scratch import materialize, scratch_scope
+from forecourt.sources.scratch import materialize
 
 REPORT = "brand_year_price"
 REVISIONS = "revisions"
 """For each batch, the report rows that it changed, as they stood after it."""
 
+COUNTED_IDS = "counted_ids"
+"""The staged ids that are in the report, or in ``pending``."""
+
+PENDING = "pending"
+"""The totals of the batches that have been read but not merged yet."""
+
 
 def refresh_brand_year_price(raw: DataFrame, layer: Layer) -> None:
-    """Merge newly staged sales into the layer's report, one batch per year of loading.
+    """Merge the staged sales that the layer's report lacks into it, one batch per year of loading.
 
-    Batches go oldest first, and each is published with the latest load time in it. Rows up to
-    that time are passed over from then on, so no batch is applied twice and a run that follows a
-    stop resumes at the first unfinished one. All pending batches are added up in a single scan.
+    A sale is known by its id, so ``raw`` may be the whole staging table or any part of it, in any
+    order, and no sale counts twice. New sales are first added up into pending batches. Those go
+    oldest first, each published on its own, so a run after a stop resumes at the first unfinished.
     """
-    if merged_up_to := layer.marks.get("merged_up_to"):
-        raw = raw.where(F.col("loaded_at") > F.lit(merged_up_to).cast("timestamp_ntz"))
-    totals = _batch_totals(raw)
-    layer.declare(REPORT, _as_report(_merge(totals, None)).schema)
-    layer.declare(REVISIONS, _as_revisions(_merge(totals, None)).schema)
+    with layer.transaction():
+        pending = _queue_new_sales(raw, layer)
+        layer.declare(REPORT, _as_report(_merge(pending, None)).schema)
+        layer.declare(REVISIONS, _as_revisions(_merge(pending, None)).schema)
+    for (load_year,) in pending.select("load_year").distinct().orderBy("load_year").collect():
+        with layer.transaction():
+            _apply_batch(F.col("load_year").eqNullSafe(load_year), layer)
 
-    with scratch_scope():
-        pending = materialize(totals)
-        batches = pending.groupBy("load_year").agg(F.max("loaded_at").cast("string"))
-        for load_year, last_load_time in sorted(batches.collect()):
-            with layer.transaction(merged_up_to=last_load_time):
-                _apply_batch(pending.where(F.col("load_year") == load_year), layer)
 
-
-def _batch_totals(raw: DataFrame) -> DataFrame:
+def _queue_new_sales(raw: DataFrame, layer: Layer) -> DataFrame:
     batch, brand = F.year("loaded_at").alias("load_year"), brand_of("auto").alias("brand_name")
-    return (
-        raw.dropna(subset=["auto", "price", "sale_date"])
-        .groupBy(batch, brand, sale_year())
-        .agg(
-            F.count("*").alias("sales"),
-            F.sum("price").alias("price_sum"),
-            F.max("loaded_at").alias("loaded_at"),
-        )
+    complete = raw.dropna(subset=["auto", "price", "sale_date"])
+    new = complete.select("id", batch, brand, sale_year(), "price")
+    if COUNTED_IDS in layer:
+        counted = narrow_to(layer[COUNTED_IDS], raw.select("id"))
+        new = materialize(new.join(counted, "id", "left_anti"))
+    totals = new.groupBy("load_year", "brand_name", "year").agg(
+        F.count("*").alias("sales"), F.sum("price").alias("price_sum")
+    )
+    concurrently(
+        lambda: layer.append(COUNTED_IDS, new.select("id")), lambda: layer.append(PENDING, totals)
     )
+    return layer[PENDING]
 
 
-def _apply_batch(batch: DataFrame, layer: Layer) -> None:
-    merged = _merge(batch, layer[REPORT])
+def _apply_batch(in_batch: Column, layer: Layer) -> None:
+    pending = layer[PENDING]
+    merged = _merge(pending.where(in_batch), layer[REPORT])
     concurrently(
         lambda: layer.replace(REPORT, _as_report(merged)),
         lambda: layer.append(REVISIONS, _as_revisions(merged)),
+        lambda: layer.replace(PENDING, pending.where(~in_batch)),
     )
 
 

@@ -41,8 +41,8 @@ def test_refresh_resumes_repeats_nothing_and_takes_late_sales(spark, layer, monk
     raw = raw.union(staged(spark, SIX_SALES[1:2], "2022-01-05"))
     publish = Layer.publish
 
-    def publish_only_once(self, **marks):
-        if self.version:
+    def publish_only_the_first_batch(self, **marks):
+        if self[refresh.REVISIONS].count() > 1:
             raise Crash
         publish(self, **marks)
 
@@ -51,10 +51,27 @@ def test_refresh_resumes_repeats_nothing_and_takes_late_sales(spark, layer, monk
         return rows_of(layer.reopen()[refresh.REPORT], "year", "sales", "price_avg")
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(Layer, "publish", publish_only_once)
+        patch.setattr(Layer, "publish", publish_only_the_first_batch)
         report_after(raw)
     assert rows_of(layer.reopen()[refresh.REVISIONS], "load_year") == [(2021,)]
 
     assert report_after(raw) == report_after(raw) == [(2021, 1, 8100), (2022, 1, 10000)]
     later_that_year = staged(spark, SIX_SALES[2:3], "2022-11-11")
     assert report_after(later_that_year) == [(2021, 1, 8100), (2022, 2, Decimal("15000.01"))]
+
+
+def test_refresh_takes_sales_whatever_their_load_time(spark, layer):
+    first = staged(spark, SIX_SALES[1:2], "2023-06-01")
+    same_time = first.union(staged(spark, SIX_SALES[2:4], "2023-06-01"))
+    earlier = staged(spark, SIX_SALES[4:], "2023-02-01").union(
+        staged(spark, SIX_SALES[:1], "2021-12-31")
+    )
+    for sales in (first, same_time, earlier):
+        refresh.refresh_brand_year_price(sales, layer.reopen())
+    assert rows_of(layer.reopen()[refresh.REPORT].drop("price_sum")) == [
+        ("Alto", 2021, 1, 8100),
+        ("Alto", 2022, 2, Decimal("15000.01")),
+        ("Orbis", 2022, 1, 50000),
+        ("Volt", 2022, 1, 32000),
+        ("Volt", 2023, 1, 39900),
+    ]
