@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import lookup
+from forecourt.sources.scratch import materialize
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames that have the same column names."""
@@ -17,18 +20,22 @@ def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """For each value of ``key``, the row with the lowest ``order``."""
-    return _pick_per_key(rows, key, F.min_by(F.struct(*rows.columns), order))
+def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """For each non-null ``key``, the rows with the lowest ``order``. Reads ``rows`` twice."""
+    return _pick_per_key(rows, key, order, F.min(order))
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """For each value of ``key``, the row with the highest ``order``."""
-    return _pick_per_key(rows, key, F.max_by(F.struct(*rows.columns), order))
+def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """For each non-null ``key``, the rows with the highest ``order``. Reads ``rows`` twice."""
+    return _pick_per_key(rows, key, order, F.max(order))
 
 
-def _pick_per_key(rows: DataFrame, key: Sequence[str], picked_row: Column) -> DataFrame:
-    return rows.groupBy(*key).agg(picked_row.alias("_picked")).select("_picked.*")
+def _pick_per_key(rows: DataFrame, key: Sequence[str], order: str, picked: Column) -> DataFrame:
+    """Repeated keys are found without the other columns. While they are few, no whole row moves."""
+    counted = rows.groupBy(*key).agg(picked.alias("_picked"), F.count("*").alias("_rows"))
+    contested = materialize(counted.where(F.col("_rows") > 1).drop("_rows"))
+    compared = lookup(rows, contested, key, "left")
+    return compared.where(F.coalesce("_picked", order) == F.col(order)).drop("_picked")
 
 
 def sorted_lists(rows: DataFrame, group: str, item: str, separator: str) -> DataFrame:

@@ -49,7 +49,7 @@ parsed AS (
 good AS (SELECT * FROM parsed WHERE reason IS NULL)
 """
 
-_FAULTY_LINES = f"""
+FAULTY_LINES = f"""
 {PARSED_LINES},
 faulty AS (
     SELECT line_id, file_name, line_no, reason FROM parsed WHERE reason IS NOT NULL
@@ -60,7 +60,7 @@ faulty AS (
 """
 
 STAGED_FILES = f"""
-{_FAULTY_LINES},
+{FAULTY_LINES},
 staged AS (
     SELECT {FEED} FROM good
     WHERE file_name NOT IN (SELECT file_name FROM faulty)
@@ -68,18 +68,21 @@ staged AS (
 )
 """
 
-CSV_BAD_LINES = f"WITH {_FAULTY_LINES} SELECT * FROM faulty"
+CSV_BAD_LINES = f"WITH {FAULTY_LINES} SELECT * FROM faulty"
 
 CSV_TO_STAGING = f"WITH {STAGED_FILES} SELECT * FROM staged"
 
 DELIVERY_SUMMARY = f"""
-WITH {_FAULTY_LINES},
-firsts AS (SELECT min(line_id) AS line_id FROM good ANTI JOIN faulty USING (file_name) GROUP BY id)
+WITH {FAULTY_LINES},
+sound AS (SELECT * FROM good ANTI JOIN faulty USING (file_name)),
+firsts AS (SELECT min(line_id) AS line_id FROM sound GROUP BY id),
+changed AS (SELECT min(line_id) AS line_id FROM sound GROUP BY {FEED} EXCEPT SELECT * FROM firsts)
 SELECT file_name, count(*) FILTER (line_no <> 1) AS records,
        count(*) FILTER (line_id IN (SELECT line_id FROM faulty)) AS faulty_lines,
        count(*) FILTER (line_id IN (SELECT line_id FROM firsts)) AS new_records,
+       count(*) FILTER (line_id IN (SELECT line_id FROM changed)) AS corrections,
        CASE WHEN faulty_lines > 0 THEN 'rejected' WHEN records = 0 THEN 'empty'
-            WHEN new_records = 0 THEN 'resent' ELSE 'loaded'
+            WHEN new_records > 0 THEN 'loaded' WHEN corrections > 0 THEN 'correcting' ELSE 'resent'
        END AS status
 FROM csv_lines
 GROUP BY 1

@@ -23,7 +23,7 @@ def csv_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each delivered file whether it loads, and how many of its records are new."""
+    """Tell for each delivered file whether it loads, and how many records it adds or corrects."""
     return staging.summarize_files(open_tables(spark, data_dir)["csv_lines"])
 
 

@@ -18,7 +18,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line but the headers, with its nine typed values and the ``reason`` why it is bad.
 
     The reason is null for a good line, and else the first that applies of ``quoting``,
-    ``field_count``, ``bad_value`` and ``null_id``.
+    ``field_count``, ``bad_value`` and ``null_id``. A line without text stands for a whole file
+    that couldn't be read for its ``hidden_name``.
     """
     line, fields = F.col("line_text"), F.col("fields")
     texts, values, unreadable = {}, {}, []
@@ -28,13 +29,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         values[field.name] = typed_value(F.col(text), field.type)
         unreadable.append(F.isnotnull(text) & F.isnull(field.name))
     reason = (
-        F.when(~is_fully_split(line, fields), "quoting")
+        F.when(line.isNull(), "hidden_name")
+        .when(~is_fully_split(line, fields), "quoting")
         .when(F.size(fields) != len(FEED_FIELDS), "field_count")
         .when(reduce(or_, unreadable), "bad_value")
         .when(F.isnull("id"), "null_id")
     )
     return (
-        lines.where(F.col("line_no") != HEADER_LINE_NO)
+        lines.where((F.col("line_no") != HEADER_LINE_NO) | line.isNull())
         .withColumn("fields", split_fields(line))
         .withColumns(texts)
         .withColumns(values)

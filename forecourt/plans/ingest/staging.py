@@ -36,7 +36,7 @@ def stage_files(delivery: Delivery, layer: Layer) -> None:
 
         rejected_files = layer[REJECTED_FILES].select("file_name").distinct()
         sound = lookup(records, rejected_files, "file_name", "left_anti")
-        new = as_staged(first_per_key(sound.drop("file_name"), ["id"], "line_id"))
+        new = as_staged(first_per_key(sound, ["id"], "line_id"))
         is_first_run = RAW_SALES.name not in layer
         if not is_first_run:
             stored_ids = narrow_to(layer[RAW_SALES.name].select("id"), sound.select("id"))
@@ -48,17 +48,14 @@ def stage_files(delivery: Delivery, layer: Layer) -> None:
 def upsert_lines(delivery: Delivery, staging: DataFrame, layer: Layer) -> DataFrame:
     """Merge the delivered lines into the layer's copy of ``staging``, made on the first run.
 
-    The last good line of an id replaces all stored values. Bad lines go to ``bad_lines`` without
-    holding up their files, and ``changes`` lists the ids ``inserted`` or ``updated`` by this run.
-    Returns the merged table with that ``action``, which is ``unchanged`` for all other ids.
+    The last good line of an id replaces all stored values. Bad lines don't hold up their file, and
+    stay in ``bad_lines`` until it is delivered again. ``changes`` lists the ids ``inserted`` or
+    ``updated`` by this run. Returns the merged table with that ``action``, or ``unchanged``.
     """
     is_first_run = RAW_SALES.name not in layer
     stored = staging if is_first_run else layer[RAW_SALES.name]
     with layer.transaction():
-        records, bad_lines = sort_out_lines(_lines_of(delivery, layer.spark))
-        latest = materialize(as_staged(last_per_key(records.drop("file_name"), ["id"], "line_id")))
-        layer.replace_all({CHANGES: _changes(latest, stored), BAD_LINES: bad_lines})
-        changes = layer[CHANGES]
+        changes = layer.replace(CHANGES, find_changes(delivery, stored, layer))
         unchanged = stored.join(changes, "id", "left_anti")
         if is_first_run:
             unchanged = layer.replace(RAW_SALES.name, unchanged)
@@ -68,6 +65,23 @@ def upsert_lines(delivery: Delivery, staging: DataFrame, layer: Layer) -> DataFr
     return unchanged.withColumn("action", F.lit("unchanged")).unionByName(changes)
 
 
+def find_changes(delivery: Delivery, stored: DataFrame, layer: Layer) -> DataFrame:
+    """Each id's last good record if it differs from ``stored``, with its ``action``.
+
+    The delivery's bad lines are written to the layer, beside those of other files.
+    """
+    lines = _lines_of(delivery, layer.spark)
+    records, bad_lines = sort_out_lines(lines)
+    _replace_for_files(layer, {BAD_LINES: bad_lines}, lines.select("file_name").distinct())
+    latest = materialize(as_staged(last_per_key(records, ["id"], "line_id")))
+
+    values = F.struct(*FEED_COLUMNS)
+    before = narrow_to(stored, latest.select("id")).select("id", values.alias("before"))
+    action = F.when(F.isnull("before"), "inserted").otherwise("updated")
+    differing = latest.join(before, "id", "left").where(~F.equal_null(values, "before"))
+    return differing.select(*RAW_SALES.columns, action.alias("action"))
+
+
 def report_faulty_lines(delivery: Delivery, layer: Layer) -> None:
     """Write every line that would keep its file from loading to ``bad_lines``, with its text."""
     with layer.transaction():
@@ -77,26 +91,36 @@ def report_faulty_lines(delivery: Delivery, layer: Layer) -> None:
 def summarize_files(delivery: DataFrame) -> DataFrame:
     """What loading the delivery into an empty staging table would do with each file.
 
-    Gives its ``records``, ``faulty_lines`` and ``new_records``, and a ``status``: ``rejected``,
-    ``empty``, ``resent`` if earlier files hold all of its ids, or ``loaded``.
+    Gives its ``records``, ``faulty_lines``, ``new_records`` and ``corrections``: records that bring
+    an earlier id with values that no earlier file had, which only an upsert applies. The ``status``
+    is the first that fits of ``rejected``, ``empty``, ``loaded`` if it has new records,
+    ``correcting`` and ``resent``.
     """
     records, bad_lines = sort_out_lines(delivery)
     faults = file_faults(records, bad_lines).groupBy("file_name")
     faults = materialize(faults.agg(F.sum("lines").alias("faulty_lines")))
-    sound = lookup(records.select("id", "line_id", "file_name"), faults, "file_name", "left_anti")
-    new = first_per_key(sound, ["id"], "line_id").groupBy("file_name")
+    digest = F.md5(F.to_json(F.struct(*FEED_COLUMNS))).alias("values")
+    versions = records.select("id", digest, "line_id", "file_name")
+    sound = lookup(versions, faults, "file_name", "left_anti")
+    new_ids, new_versions = (
+        first_per_key(sound, key, "line_id").groupBy("file_name").agg(F.count("*").alias(name))
+        for name, key in (("new_records", ["id"]), ("corrections", ["id", "values"]))
+    )
     status = (
         F.when(F.col("faulty_lines") > 0, "rejected")
         .when(F.col("records") == 0, "empty")
-        .when(F.col("new_records") == 0, "resent")
-        .otherwise("loaded")
+        .when(F.col("new_records") > 0, "loaded")
+        .when(F.col("corrections") > 0, "correcting")
+        .otherwise("resent")
     )
     return (
         delivery.groupBy("file_name")
         .agg(F.count_if(F.col("line_no") != HEADER_LINE_NO).alias("records"))
         .join(faults, "file_name", "left")
-        .join(new.agg(F.count("*").alias("new_records")), "file_name", "left")
+        .join(new_ids, "file_name", "left")
+        .join(new_versions, "file_name", "left")
         .fillna(0)
+        .withColumn("corrections", F.col("corrections") - F.col("new_records"))
         .withColumn("status", status)
     )
 
@@ -114,13 +138,5 @@ def _replace_for_files(layer: Layer, tables: Tables, files: DataFrame) -> None:
     layer.replace_all(merged)
 
 
-def _changes(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    values = F.struct(*FEED_COLUMNS)
-    before = narrow_to(stored, latest.select("id")).select("id", values.alias("before"))
-    action = F.when(F.isnull("before"), "inserted").otherwise("updated")
-    differing = latest.join(before, "id", "left").where(~F.equal_null(values, "before"))
-    return differing.select(*RAW_SALES.columns, action.alias("action"))
-
-
 def _lines_of(delivery: Delivery, spark: SparkSession) -> DataFrame:
     return delivery if isinstance(delivery, DataFrame) else read_csv_lines(spark, delivery)

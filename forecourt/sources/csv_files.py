@@ -5,26 +5,33 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 from forecourt.operators.keys import assign_keys
+from forecourt.sources.arrivals import FILES_PER_BATCH, arrival_reader
+from forecourt.sources.files import hidden_paths
 from forecourt.sources.scratch import checkpoint, materialize
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """The lines of UTF-8 files, folders or patterns, in the shape of the ``csv_lines`` table.
+    """The lines of UTF-8 files, folder trees or patterns, shaped like the ``csv_lines`` table.
 
     Files count as delivered in the order of their paths, which ``line_id`` follows; the path
     is also the ``file_name``. A large file is read in many splits at once, and where each split
     starts is worked out from one row per split.
+
+    Spark won't read a file or folder whose name starts with ``_`` or ``.``. Each of those gives a
+    single line with a null text, so that it is reported instead of being passed over.
     """
-    lines = checkpoint(
-        spark.read.text(list(map(str, paths))).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
+    patterns = list(map(str, paths))
+    lines = spark.read.text(patterns, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
     )
+    if hidden := [(path, 0, 0, None) for path in hidden_paths(spark, *patterns)]:
+        lines = lines.union(spark.createDataFrame(hidden, lines.schema))
+    lines = checkpoint(lines)
     up_to_split = Window.partitionBy("file_name").orderBy("split")
     splits = materialize(
         lines.groupBy("file_name", "split")
@@ -44,7 +51,9 @@ def read_csv_lines(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
-def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream with the ``path`` of each present and future file in the folder. None is opened."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(str(folder)).select("path")
+def arriving_files(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A stream of the ``path`` of each present and future file in a tree. None is opened."""
+    reader = arrival_reader(spark, _FILE_COLUMNS, files_per_batch).format("binaryFile")
+    return reader.option("recursiveFileLookup", True).load(str(folder)).select("path")

@@ -13,6 +13,27 @@ def literal_path(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\1", path)
 
 
+def hidden_paths(spark: SparkSession, *patterns: str) -> list[str]:
+    """What Spark's readers skip for its name among the files or folder trees that match.
+
+    Empty files, such as ``_SUCCESS``, hold no data and don't count.
+    """
+    hadoop_path, settings = spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+    def matches(pattern: str) -> list:
+        return hadoop_path(pattern).getFileSystem(settings).globStatus(hadoop_path(pattern)) or []
+
+    hidden = []
+    for pattern in patterns:
+        if pattern.rpartition("/")[2].startswith(("_", ".")):
+            hidden += [entry for entry in matches(pattern) if entry.isFile()]
+        while len(matches(f"{pattern}/*")):
+            hidden += matches(f"{pattern}/[_.]*")
+            pattern += "/[^_.]*"
+    with_data = (entry for entry in hidden if entry.isDirectory() or entry.getLen())
+    return sorted({entry.getPath().toString() for entry in with_data})
+
+
 class Folder:
     """A folder, which need not exist, reached through the session's Hadoop file system."""
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.sources.arrivals import FILES_PER_BATCH, arrival_reader
 from forecourt.sources.files import Folder, literal_path
 from forecourt.tables import DECLARED
 
@@ -28,9 +29,8 @@ class TableFolder(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(name in self for name in DECLARED)
 
-    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of its present and future files."""
-        reader = self._spark.readStream.schema(DECLARED[name].schema)
         # A stream takes a plain path only if it is a folder; a pattern also matches one file.
         pattern = f"{literal_path(self._folder.path)}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return arrival_reader(self._spark, DECLARED[name].schema, files_per_batch).parquet(pattern)

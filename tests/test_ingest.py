@@ -116,3 +116,44 @@ def test_upsert_applies_the_last_correction_and_repeats_without_effect(spark, la
     staging.upsert_lines(lines, stored, layer)
     assert rows_of(layer.reopen()["raw_sales"]) == merged
     assert layer[staging.CHANGES].isEmpty()
+
+    staging.upsert_lines(delivery(spark, {"g": SIX_SALES[4:]}), stored, layer)
+    assert rows_of(layer[staging.BAD_LINES], "file_name", "line_text") == [("f", "broken")]
+
+
+def test_nested_files_load_and_hidden_ones_are_reported(spark, layer, tmp_path):
+    folder = tmp_path / "csv"
+    names = ["a.csv", "2024/b.csv", "year=2025/march/c.csv", "_d.csv", "2024/.e.csv", "_old/f.csv"]
+    for name, line in zip(names, SIX_SALES):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(f"{HEADER}\n{line}")
+    (folder / "_SUCCESS").touch()
+    staging.stage_files(str(folder), layer)
+
+    assert rows_of(layer["raw_sales"], "id") == [(1,), (2,), (3,)]
+    rejected = [
+        (name.split("/csv/")[1], why) for name, why, _ in rows_of(layer[staging.REJECTED_FILES])
+    ]
+    assert rejected == [(name, "hidden_name") for name in ("2024/.e.csv", "_d.csv", "_old")]
+
+
+def test_a_correcting_file_is_told_from_a_resent_one(spark):
+    corrected = SIX_SALES[0].replace("8100.00", "999")
+    files = {
+        "a": SIX_SALES[:2],
+        "b": [SIX_SALES[0].replace("8100.00", "8100"), SIX_SALES[1]],
+        "c": [corrected, SIX_SALES[1]],
+        "d": [corrected],
+        "e": [SIX_SALES[2], "broken"],
+        "f": [],
+        "g": [SIX_SALES[2], SIX_SALES[1].replace("Germany", "null")],
+    }
+    assert rows_of(staging.summarize_files(delivery(spark, files))) == [
+        ("a", 2, 0, 2, 0, "loaded"),
+        ("b", 2, 0, 0, 0, "resent"),
+        ("c", 2, 0, 0, 1, "correcting"),
+        ("d", 1, 0, 0, 0, "resent"),
+        ("e", 2, 1, 0, 0, "rejected"),
+        ("f", 0, 0, 0, 0, "empty"),
+        ("g", 2, 0, 1, 1, "loaded"),
+    ]
