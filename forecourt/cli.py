@@ -17,7 +17,6 @@ from forecourt.plans.loads.designs import DESIGNS, Design
 from forecourt.plans.loads.end_to_end import LAYERS, run_end_to_end
 from forecourt.plans.reports.shared import REPORT_YEAR
 from forecourt.session import create_session
-from forecourt.sources.csv_files import arriving_files
 from forecourt.sources.layer import Layer
 from forecourt.sources.views import create_views
 from forecourt.streaming.loads import load_deliveries
@@ -90,8 +89,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _watch(options: argparse.Namespace) -> None:
     design, root = DESIGNS[options.design], Layer(create_session(), options.output)
-    files = arriving_files(root.spark, options.csv)
-    job = load_deliveries(files, design, options.discounts, options.year)
+    job = load_deliveries(root.spark, options.csv, design, options.discounts, options.year)
     if options.every:
         job.start(root, processingTime=f"{options.every} seconds").awaitTermination()
     else:

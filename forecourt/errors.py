@@ -27,3 +27,7 @@ class StaleLayer(ForecourtError):
 
 class UnbalancedLoad(ForecourtError):
     """A load's control totals show that it lost or invented sales or money."""
+
+
+class NotAppendOnly(ForecourtError):
+    """A table that a stream follows has had rows replaced, which a stream can't take back."""

@@ -34,22 +34,6 @@ def assign_keys(rows: DataFrame, key: str, order_by: Sequence[str], start: int =
     return placed.withColumn(key, first_keys[range_number] + F.col(key) % 2**_PLACE_BITS)
 
 
-def continue_keys(
-    rows: DataFrame, key: str, source_id: str, start: int, same_ids: DataFrame | None = None
-) -> DataFrame:
-    """Add the column ``key``: distinct numbers from ``start`` on, ordered like ``source_id``.
-
-    Source ids with few gaps are just shifted, which saves sorting the rows. Sparse ones are
-    renumbered, so that they can't use up the range of the key. To tell which they are takes a
-    scan of the rows or, if given, of a cheaper frame with the ``same_ids``.
-    """
-    ids = rows if same_ids is None else same_ids
-    lowest, highest, count = ids.agg(F.min(source_id), F.max(source_id), F.count("*")).first()
-    if count and highest - lowest < 2 * count:
-        return rows.withColumn(key, F.col(source_id) - lowest + start)
-    return assign_keys(rows, key, [source_id], start)
-
-
 def key_members(
     wanted: DataFrame, key: str, stored: DataFrame | None = None, start: int = 1
 ) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from forecourt import tables
 from forecourt.operators.concurrency import concurrently
-from forecourt.operators.groups import stack
 from forecourt.operators.joins import lookup, narrow_to
 from forecourt.plans.loads import dimensions, screening
 from forecourt.plans.loads.dimensions import CAR, COLOR, CUSTOMER, MODEL
 from forecourt.plans.loads.load import Load
-from forecourt.plans.loads.screening import Screened
+from forecourt.plans.loads.screening import Screened, Tallied
 from forecourt.sources.scratch import materialize
 from forecourt.tables import BRIDGE_CAR_COLORS, Table
 
@@ -26,11 +25,13 @@ class Design:
     """What the loads need to know about a warehouse design.
 
     ``with_names`` splits the car text of staged rows, and ``rules`` names what those rows must
-    keep. ``add_dimensions`` adds all that accepted rows refer to, and returns them with keys in
-    place of names, each with a flag that tells whether this load made the key.
+    keep. ``car_columns`` are what its dimensions store of a car besides brand and origin.
+    ``add_dimensions`` adds all that accepted rows refer to, and returns them with keys in place of
+    names, each with a flag that tells whether this load made the key.
 
-    Two more tables go with a warehouse. Its ``quarantine`` holds the staged rows that it couldn't
-    take, with their ``reasons``, and its ``append_log`` each appended sale with its staged ``id``.
+    Three more tables go with a warehouse. Its ``quarantine`` holds the staged rows that it couldn't
+    take, with their ``reasons``, its ``append_log`` each appended sale with its staged ``id``, and
+    its ``origins`` the origin that the loaded sales of each brand came with.
     """
 
     name: str
@@ -38,60 +39,58 @@ class Design:
     sales: Table
     quarantine: str
     append_log: str
+    origins: str
+    car_columns: tuple[str, ...]
     rules: frozenset[str]
     with_names: Callable[[DataFrame], DataFrame]
-    add_dimensions: Callable[[Load, Screened], DataFrame]
+    add_dimensions: Callable[[Load, Tallied], DataFrame]
 
     def screen(self, raw: DataFrame) -> Screened:
         """Part staged rows into those that this design can take and the others."""
         return screening.screen(self.with_names(raw), self.rules)
 
+    def tally(self, raw: DataFrame, known_origins: DataFrame | None = None) -> Tallied:
+        """Screen staged rows, and sum up the cars and buyers of those that this design can take."""
+        return screening.tally(self.with_names(raw), self.rules, self.car_columns, known_origins)
 
-def _add_snowflake_dimensions(load: Load, sales: Screened) -> DataFrame:
-    (models, colors), customers = concurrently(
-        lambda: dimensions.add_models_and_colors(load, sales.accepted),
-        lambda: dimensions.add_customers(load, sales.accepted),
+
+def _add_snowflake_dimensions(load: Load, sales: Tallied) -> DataFrame:
+    models, colors, customers = concurrently(
+        lambda: dimensions.add_models(load, sales.cars),
+        lambda: dimensions.add_colors(load, sales.cars),
+        lambda: dimensions.add_customers(load, sales.buyers),
     )
-    keyed = lookup(sales.accepted, models, MODEL, nulls_equal=True, keys_like=sales.offered)
-    keyed = lookup(keyed, colors, COLOR, keys_like=sales.offered)
-    keyed = lookup(keyed, customers, CUSTOMER, keys_like=sales.offered)
+    keyed = lookup(sales.accepted, models, MODEL, nulls_equal=True, keys_like=sales.cars)
+    keyed = lookup(keyed, colors, COLOR, keys_like=sales.cars)
+    keyed = lookup(keyed, customers, CUSTOMER, keys_like=sales.buyers)
     return keyed.select(*_SALE, "price", "model_id", "new_model")
 
 
-def _add_bridge_dimensions(load: Load, sales: Screened) -> DataFrame:
+def _add_bridge_dimensions(load: Load, sales: Tallied) -> DataFrame:
     (labels, colors), cars, customers = concurrently(
-        lambda: dimensions.add_labels_and_colors(load, sales.accepted),
-        lambda: dimensions.key_cars(load, sales.accepted),
-        lambda: dimensions.add_customers(load, sales.accepted),
+        lambda: dimensions.add_labels_and_colors(load, sales.cars),
+        lambda: dimensions.key_cars(load, sales.cars),
+        lambda: dimensions.add_customers(load, sales.buyers),
     )
     dimensions.add_cars(load, cars, labels)
-    keyed = lookup(sales.accepted, colors, COLOR, keys_like=sales.offered)
-    keyed = lookup(keyed, cars, CAR, nulls_equal=True, keys_like=sales.offered)
-    keyed = lookup(keyed, customers, CUSTOMER, keys_like=sales.offered)
-    return _add_car_colors(load, keyed.select(*_SALE, "car_id", "new_car"))
+    sold = lookup(sales.cars.select(*CAR, *COLOR), colors, COLOR)
+    pairs = _add_car_colors(load, lookup(sold, cars, CAR, nulls_equal=True))
+    keyed = lookup(sales.accepted, pairs, [*CAR, *COLOR], nulls_equal=True, keys_like=sales.cars)
+    keyed = lookup(keyed, customers, CUSTOMER, keys_like=sales.buyers)
+    return keyed.select(*_SALE, "car_id", "new_car", "new_pair")
 
 
-def _add_car_colors(load: Load, keyed: DataFrame) -> DataFrame:
-    """Add each missing car/colour pair once; return the keyed sales with ``new_pair``."""
+def _add_car_colors(load: Load, sold: DataFrame) -> DataFrame:
+    """Add those of the different sold pairs that are missing; return all with ``new_pair``."""
     pair = list(BRIDGE_CAR_COLORS.key)
-    keyed = materialize(keyed)
-    sold = keyed.select(pair)
-    stored = load.stored.get(BRIDGE_CAR_COLORS.name)
-    if stored is None:
-        load.add(BRIDGE_CAR_COLORS, sold.distinct())
-        return keyed.withColumn("new_pair", F.lit(True))
-
-    # Not an anti join: Spark may move that before the grouping, and a best seller into one task.
-    is_sold = F.col("source") == "sold"
-    pairs = materialize(
-        stack("source", {"sold": sold, "stored": narrow_to(stored, sold)})
-        .groupBy(pair)
-        .agg(F.bool_or(is_sold).alias("is_sold"), F.bool_and(is_sold).alias("new_pair"))
-        .where("is_sold")
-        .drop("is_sold")
-    )
+    pairs = sold.withColumn("new_pair", F.lit(True))
+    if (stored := load.stored.get(BRIDGE_CAR_COLORS.name)) is not None:
+        sold = materialize(sold)
+        known = narrow_to(stored, sold.select(pair)).distinct().withColumn("new_pair", F.lit(False))
+        pairs = sold.join(known, pair, "left").fillna({"new_pair": True})
+    pairs = materialize(pairs)
     load.add(BRIDGE_CAR_COLORS, pairs.where("new_pair"))
-    return lookup(keyed, pairs, pair)
+    return pairs
 
 
 SNOWFLAKE = Design(
@@ -100,6 +99,8 @@ SNOWFLAKE = Design(
     sales=tables.SNOW_SALES,
     quarantine="snow_quarantine",
     append_log="snow_append_log",
+    origins="snow_origins",
+    car_columns=("model_name", "gasoline_consumption", "color_name"),
     rules=screening.SNOWFLAKE_RULES,
     with_names=screening.with_snowflake_names,
     add_dimensions=_add_snowflake_dimensions,
@@ -111,6 +112,8 @@ BRIDGE = Design(
     sales=tables.BRIDGE_SALES,
     quarantine="bridge_quarantine",
     append_log="bridge_append_log",
+    origins="bridge_origins",
+    car_columns=("gasoline_consumption", "price", "color_name"),
     rules=screening.BRIDGE_RULES,
     with_names=screening.with_bridge_names,
     add_dimensions=_add_bridge_dimensions,

@@ -1,6 +1,6 @@
 """The results of the loads in DuckDB's SQL, for the tests to compare with."""
 
-from forecourt.plans.ingest.expected_sql import STAGED_FILES
+from forecourt.plans.ingest.expected_sql import FEED, PARSED_LINES, STAGED_FILES
 from forecourt.plans.reports.expected_sql import MEAN_NET_PRICE, MEAN_PRICE, WIDE_PRICE, YEAR
 
 _WELL_FORMED = r"(?s)^[^\s\v]+[\s\v]+(.+?),.*$"
@@ -110,14 +110,8 @@ def _continued(sales: str, member: str, grain: str, stored: str, users: list[str
 
 
 def _continued_sale_id(table: str) -> str:
-    """SQL for keys above those of ``table``: shifted ids if they are dense enough, else ranks."""
-    return f"""
-    (SELECT coalesce(max(sale_id), 0) FROM {table}) + CAST(if(
-        max(id) OVER () - CAST(min(id) OVER () AS HUGEINT) < 2 * count(*) OVER (),
-        id - CAST(min(id) OVER () AS HUGEINT) + 1,
-        row_number() OVER (ORDER BY id)
-    ) AS BIGINT)
-    """
+    """SQL for keys that follow those of ``table``, in the order of the staged ids."""
+    return f"(SELECT coalesce(max(sale_id), 0) FROM {table}) + row_number() OVER (ORDER BY id)"
 
 
 _MODEL_GRAIN = "brand_name, model_name, gasoline_consumption"
@@ -148,6 +142,29 @@ SELECT id, {_continued_sale_id("bridge_sales")} AS sale_id, car_id, color_id, cu
 FROM d LEFT JOIN (SELECT DISTINCT *, true AS paired FROM bridge_car_colors) USING (car_id, color_id)
 """
 
+RESTATE_AFTER_CORRECTIONS = f"""
+WITH {PARSED_LINES},
+latest AS (SELECT {FEED} FROM good QUALIFY line_id = max(line_id) OVER (PARTITION BY id)),
+corrected AS (
+    SELECT * FROM latest UNION ALL SELECT {FEED} FROM raw_sales ANTI JOIN latest USING (id)
+),
+figures AS (
+    SELECT brand_name, {YEAR}, is_after, count(*) AS sales, {MEAN_PRICE} AS price_avg
+    FROM (
+        SELECT false AS is_after, * FROM ({_SNOWFLAKE_SALES})
+        UNION ALL BY NAME
+        SELECT true AS is_after, * FROM ({accepted("corrected", BRAND, MODEL)})
+    )
+    GROUP BY 1, 2, 3
+)
+SELECT brand_name, year,
+       max(if(is_after, 0, sales)) AS sales_before, max(if(is_after, sales, 0)) AS sales_after,
+       max(price_avg) FILTER (NOT is_after) AS price_avg_before,
+       max(price_avg) FILTER (is_after) AS price_avg_after
+FROM figures
+GROUP BY 1, 2
+"""
+
 STAGING_QUARANTINE = f"""
 SELECT id, array_to_string(broken, ',') AS reasons
 FROM ({screened("raw_sales", BRAND, MODEL)})

@@ -5,7 +5,9 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.money import DiscountUnit
 from forecourt.plans.loads import (
+    corrections,
     gate,
     migration,
     partial_loads,
@@ -71,6 +73,21 @@ def bridge_append(spark: SparkSession, data_dir: str, output: str | None = None)
     return _append(spark, data_dir, BRIDGE, output).select(*keys, *flags, "sale_date")
 
 
+def restate_after_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    unit: DiscountUnit = DiscountUnit.FRACTION,
+) -> DataFrame:
+    """Carry corrected CSV sales through a loaded snowflake; compare prices before and after."""
+    tables, layer = open_tables(spark, data_dir), Layer(spark, output)
+    if corrections.LOADED_VERSION not in layer.marks:
+        corrections.load_for_corrections(tables["raw_sales"], layer, unit)
+    corrections.apply_corrections(tables["csv_lines"], layer, unit)
+    return corrections.compare_figures(layer.as_of(layer.marks[corrections.LOADED_VERSION]), layer)
+
+
 def strict_load_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the staged rows that break each rule, and load a warehouse only if none does."""
     layer = Layer(spark, output)

@@ -4,7 +4,7 @@ A rule is known by its name, which is also the reason recorded for a row that br
 limits are those of the warehouse columns that the values are bound for.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from forecourt.functions import car_text
 from forecourt.functions.text import stored_length
 from forecourt.operators.constraints import breaks_any, broken_rules, overflows
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import ROW_COUNT, lookup
+from forecourt.operators.sizes import gather_if_tiny
 from forecourt.sources.scratch import materialize
 from forecourt.tables import COLORS, CUSTOMERS, DISCOUNT, SNOW_BRANDS, SNOW_COUNTRIES, SNOW_MODELS
 
@@ -45,19 +46,35 @@ ORIGIN_CONFLICT = "origin_conflict"
 SNOWFLAKE_RULES = frozenset({*_ROW_RULES, ORIGIN_CONFLICT})
 BRIDGE_RULES = SNOWFLAKE_RULES - {"long_model"}
 
+ORIGIN = ["brand_name", "brand_origin"]
+
+_NAMES = ("brand_name", "model_name", "color_name")
+_BUYER = CUSTOMERS.natural_key
+
 
 @dataclass(frozen=True)
 class Screened:
-    """Each of the ``offered`` rows is either ``accepted`` or ``rejected``.
+    """Staged rows, each either ``accepted`` or ``rejected``.
 
     Rejected rows are as staged, plus ``reasons``; the others carry the names of their car.
     """
 
-    offered: DataFrame
     accepted: DataFrame
     rejected: DataFrame
 
 
+@dataclass(frozen=True)
+class Tallied(Screened):
+    """Screened rows with all that the dimensions need, so that only keying reads them again.
+
+    ``cars`` and ``buyers`` hold each one that the accepted rows have, with its ``ROW_COUNT``.
+    A car comes with its brand's origin and the first ``id`` that has it.
+    """
+
+    cars: DataFrame
+    buyers: DataFrame
+
+
 def with_snowflake_names(raw: DataFrame) -> DataFrame:
     """Staged sales with the ``brand_name``, ``model_name`` and ``color_name`` of their car."""
     return raw.withColumns(
@@ -89,13 +106,62 @@ def conflicting_brands(sales: DataFrame) -> DataFrame:
 
 def screen(sales: DataFrame, rules: Collection[str]) -> Screened:
     """Part the sales, which carry the names of their car, by whether they keep all ``rules``."""
+    judged = _with_reasons(sales, rules, _conflicts(rules, sales))
+    is_sound = F.col("reasons") == ""
+    return Screened(judged.where(is_sound).drop("reasons"), judged.where(~is_sound).drop(*_NAMES))
+
+
+def tally(
+    sales: DataFrame,
+    rules: Collection[str],
+    car_columns: Sequence[str],
+    known_origins: DataFrame | None = None,
+) -> Tallied:
+    """Screen the sales in two passes: one finds the cars, the other the buyers and the rejects.
+
+    A brand's origins include those that ``known_origins`` lists for it.
+    """
+    has_fault = breaks_any(row_conditions(rules)).alias("has_fault")
+    row_count = F.count("*").alias(ROW_COUNT)
+    described = sales.groupBy(*ORIGIN, *car_columns, has_fault)
+    cars = materialize(described.agg(F.min("id").alias("id"), row_count))
+    origins = cars if known_origins is None else cars.select(ORIGIN).unionByName(known_origins)
+    conflicts = _conflicts(rules, origins)
+
+    judged, is_sound = _with_reasons(sales, rules, conflicts), F.col("reasons") == ""
+    reject_columns = judged.drop(*_NAMES).columns
+    # An accepted row is reduced to its buyer, so that the aggregation merges it with its like.
+    reduced = [
+        F.col(name) if name in _BUYER else F.when(~is_sound, F.col(name)).alias(name)
+        for name in reject_columns
+    ]
+    counted = materialize(judged.groupBy(reduced).agg(row_count))
+    each_copy = F.explode(F.sequence(F.lit(1), ROW_COUNT))
+    sound_cars = cars.where(~F.col("has_fault")).drop("has_fault")
+    if conflicts is not None:
+        sound_cars = lookup(sound_cars, conflicts, "brand_name", "left_anti")
+    return Tallied(
+        accepted=judged.where(is_sound).drop("reasons"),
+        rejected=counted.dropna(subset="reasons").withColumn(ROW_COUNT, each_copy).drop(ROW_COUNT),
+        cars=sound_cars,
+        buyers=counted.where(F.isnull("reasons")).select(*_BUYER, ROW_COUNT),
+    )
+
+
+def _conflicts(rules: Collection[str], origins: DataFrame) -> DataFrame | None:
+    """The brands whose sales break the rule on origins, if that is among the rules."""
+    if ORIGIN_CONFLICT not in rules:
+        return None
+    conflicts = materialize(conflicting_brands(gather_if_tiny(origins)))
+    return conflicts.withColumn(ORIGIN_CONFLICT, F.lit(True))
+
+
+def _with_reasons(
+    sales: DataFrame, rules: Collection[str], conflicts: DataFrame | None
+) -> DataFrame:
+    """The sales with their ``reasons``, which are empty for a sound one."""
     conditions = row_conditions(rules)
-    accepted = sales.where(~breaks_any(conditions))
-    flagged = sales.withColumns(conditions).drop("model_name", "color_name")
-    if ORIGIN_CONFLICT in rules:
-        conflicts = materialize(conflicting_brands(sales)).withColumn(ORIGIN_CONFLICT, F.lit(True))
-        accepted = lookup(accepted, conflicts, "brand_name", "left_anti")
-        flagged = lookup(flagged, conflicts, "brand_name", "left")
-    flags = {rule: F.col(rule) for rule in sorted(rules)}
-    rejected = flagged.where(breaks_any(flags)).withColumn("reasons", broken_rules(flags))
-    return Screened(sales, accepted, rejected.drop("brand_name", *flags))
+    if conflicts is not None:
+        conditions[ORIGIN_CONFLICT] = F.col(ORIGIN_CONFLICT)
+        sales = lookup(sales, conflicts, "brand_name", "left")
+    return sales.withColumn("reasons", broken_rules(conditions)).drop(ORIGIN_CONFLICT)

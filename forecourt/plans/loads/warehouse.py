@@ -1,14 +1,16 @@
 """Loading the staging table into a whole warehouse: afresh, or on top of stored sales."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.groups import union_all
 from forecourt.operators.joins import narrow_to
-from forecourt.operators.keys import continue_keys
+from forecourt.operators.keys import assign_keys
 from forecourt.plans.loads.designs import Design
 from forecourt.plans.loads.load import loading, rebuilding
-from forecourt.plans.loads.screening import Screened
+from forecourt.plans.loads.screening import ORIGIN
 from forecourt.sources.layer import Layer
 from forecourt.sources.scratch import materialize
 from forecourt.tables import Tables
@@ -23,10 +25,11 @@ def rebuild(raw: DataFrame, design: Design, layer: Layer) -> None:
     """
     with layer.transaction():
         with rebuilding(layer, design.tables) as load:
-            sales = design.screen(raw)
+            sales = design.tally(raw)
             keyed = design.add_dimensions(load, sales)
             load.add(design.sales, keyed.withColumn("sale_id", F.col("id")))
             load.attach(design.quarantine, sales.rejected)
+            load.attach(design.origins, sales.cars.select(ORIGIN).distinct())
         (last_id,) = layer[design.sales.name].agg(F.max("sale_id")).first()
         layer.marks[_last_rebuilt_id(design)] = last_id
         layer.drop(design.append_log)
@@ -38,33 +41,49 @@ def append(raw: DataFrame, design: Design, layer: Layer, seed: Tables | None = N
     Stored rows and keys stay as they are. Sales reuse stored dimension rows, and new rows get
     keys above the stored ones. Staged ids that the layer has loaded before are passed over, so
     a rerun adds nothing, while a row that has been mended leaves the quarantine.
+
+    A brand's origins are those of the new rows and of all that this layer has loaded or holds in
+    quarantine. A sale thus fares the same whether or not earlier rows are offered along with it.
     """
     with loading(layer, design.tables, seed) as load:
-        sales = _not_loaded_yet(raw, design, layer)
-        keyed = design.add_dimensions(load, sales)
-        keyed = continue_keys(keyed, "sale_id", "id", load.next_key(design.sales), sales.accepted)
-        load.add(design.sales, layer.append(design.append_log, keyed))
-
-        waiting = sales.rejected
+        loaded_origins = [layer[design.origins]] if design.origins in layer else []
+        held_back = []
         if design.quarantine in layer:
-            not_offered_again = layer[design.quarantine].join(raw, "id", "left_anti")
-            waiting = waiting.unionByName(not_offered_again, allowMissingColumns=True)
-        load.attach(design.quarantine, waiting)
+            held_back.append(materialize(layer[design.quarantine].join(raw, "id", "left_anti")))
+        known = loaded_origins + [design.with_names(rows).select(ORIGIN) for rows in held_back]
+
+        sales = design.tally(
+            _not_loaded_yet(raw, design, layer), union_all(known) if known else None
+        )
+        keyed = materialize(design.add_dimensions(load, sales))
+        keyed = assign_keys(keyed, "sale_id", ["id"], load.next_key(design.sales))
+        load.add(design.sales, keyed)
+        load.log(design.append_log, keyed)
+
+        any_columns = partial(DataFrame.unionByName, allowMissingColumns=True)
+        load.attach(design.quarantine, reduce(any_columns, held_back, sales.rejected))
+        origins = union_all([sales.cars.select(ORIGIN), *loaded_origins])
+        load.attach(design.origins, origins.distinct())
+
+
+def sales_with_staged_ids(tables: Tables, design: Design) -> DataFrame:
+    """The sales that rebuilds and appends have loaded, each with its staged ``id``."""
+    sales = tables[design.sales.name]
+    if design.append_log not in tables:
+        return sales.withColumn("id", F.col("sale_id"))
+    logged = sales.join(tables[design.append_log].select("sale_id", "id"), "sale_id", "left")
+    return logged.withColumn("id", F.coalesce("id", "sale_id"))
 
 
-def _not_loaded_yet(raw: DataFrame, design: Design, layer: Layer) -> Screened:
-    """Screen ``raw``, leaving out the ids that a rebuild or an append has put into the layer."""
-    screened = design.screen(raw)
+def _not_loaded_yet(raw: DataFrame, design: Design, layer: Layer) -> DataFrame:
+    """``raw`` without the ids that a rebuild or an append has put into the layer."""
     loaded = [layer[design.append_log].select("id")] if design.append_log in layer else []
     if (last_id := layer.marks.get(_last_rebuilt_id(design))) is not None:
         rebuilt = layer[design.sales.name].where(F.col("sale_id") <= last_id)
         loaded.append(rebuilt.select(F.col("sale_id").alias("id")))
     if not loaded:
-        return screened
-    loaded_ids = narrow_to(union_all(loaded), raw.select("id"))
-    accepted = materialize(screened.accepted.join(loaded_ids, "id", "left_anti"))
-    rejected = screened.rejected.join(loaded_ids, "id", "left_anti")
-    return Screened(screened.offered, accepted, rejected)
+        return raw
+    return materialize(raw.join(narrow_to(union_all(loaded), raw.select("id")), "id", "left_anti"))
 
 
 def _last_rebuilt_id(design: Design) -> str:

@@ -20,9 +20,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forecourt.errors import MissingTable, StaleLayer
+from forecourt.errors import MissingTable, NotAppendOnly, StaleLayer
 from forecourt.operators.concurrency import concurrently
-from forecourt.operators.sizes import fits_broadcast
+from forecourt.operators.sizes import estimated_bytes, fits_broadcast
+from forecourt.sources.arrivals import FILES_PER_BATCH, arrival_reader
 from forecourt.sources.files import Folder, literal_path
 from forecourt.sources.scratch import new_folder, scratch_scope
 
@@ -32,17 +33,29 @@ MAX_SMALL_PARTS = 32
 """How many parts a small table may have before the next append merges them."""
 
 MAX_PATCHES = 8
-"""How many upserts a reader lays over a table before the next one rewrites the table."""
+"""How many upserts a reader lays over a table before the next one merges them."""
+
+MAX_PATCHED_SHARE = 0.25
+"""Patches are merged with each other until they are this large beside the table, then into it."""
 
 
 @dataclass
 class Listing:
-    """Where a table's rows are. A row in ``patches`` replaces any older row with its ``key``."""
+    """Where a table's rows are. A row in ``patches`` replaces any older row with its ``key``.
+
+    If the table has been compacted, its first part holds the rows of the parts in ``compacted``.
+    """
 
     schema: dict[str, Any]
     parts: list[str]
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    compacted: list[str] = field(default_factory=list)
+
+    @property
+    def history(self) -> list[str]:
+        """The parts in which the rows were first written, oldest first."""
+        return self.compacted + self.parts[1:] if self.compacted else self.parts
 
 
 class Layer(Mapping[str, DataFrame]):
@@ -60,27 +73,22 @@ class Layer(Mapping[str, DataFrame]):
     the tables, so they always describe what is stored.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, known_version: int = 0):
         self.spark = spark
         self.path = str(path).rstrip("/") if path else new_folder(spark, "output")
         self._versions = Folder(spark, f"{self.path}/_versions")
         self._open_transactions = 0
 
-        latest = self._versions.last_name("*.json")
-        published = json.loads(self._versions.read_text(latest)) if latest else {}
-        self.version: int = published.get("version", 0)
-        self.marks: dict[str, Any] = published.get("marks", {})
-        self._tables = {
-            name: Listing(**listing) for name, listing in published.get("tables", {}).items()
-        }
+        # Versions have no gaps, so stepping on from a known one spares listing them all.
+        while known_version and self._versions.has(_version_file(known_version + 1)):
+            known_version += 1
+        known = _version_file(known_version) if known_version else None
+        self._open(known or self._versions.last_name("*.json"))
 
     def __getitem__(self, name: str) -> DataFrame:
         listing = self.listing(name)
         rows = self._read(name, listing.parts)
-        if not listing.patches:
-            return rows
-        overlay = partial(_overlay, key=listing.key)
-        return overlay(rows, reduce(overlay, (self._read(name, [p]) for p in listing.patches)))
+        return _overlay(rows, self._merged_patches(name), listing.key) if listing.patches else rows
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -93,7 +101,13 @@ class Layer(Mapping[str, DataFrame]):
 
     def reopen(self) -> Layer:
         """The layer as it is published now."""
-        return Layer(self.spark, self.path)
+        return Layer(self.spark, self.path, self.version)
+
+    def as_of(self, version: int) -> Layer:
+        """The layer as it was published in an earlier version, for reading."""
+        earlier = self.reopen()
+        earlier._open(_version_file(version))
+        return earlier
 
     def child(self, name: str) -> Layer:
         """The separately published layer in a subfolder."""
@@ -110,16 +124,30 @@ class Layer(Mapping[str, DataFrame]):
         return StructType.fromJson(self.listing(name).schema).toNullable()
 
     def revision(self, name: str) -> str:
-        """A token that changes whenever the table is written to."""
+        """A token that changes whenever rows are written to the table."""
         listing = self.listing(name)
-        return "+".join(listing.parts[-1:] + listing.patches[-1:])
+        return "+".join(listing.history[-1:] + listing.patches[-1:])
 
     def appended_since(self, name: str, revision: str | None) -> DataFrame:
         """The rows added after a ``revision``; all rows if the table has changed in other ways."""
         listing = self.listing(name)
-        if listing.patches or revision not in listing.parts:
+        if listing.patches or revision not in listing.history:
             return self[name]
-        return self._read(name, listing.parts[listing.parts.index(revision) + 1 :])
+        return self._read(name, listing.history[listing.history.index(revision) + 1 :])
+
+    def stream(
+        self, name: str, after: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> DataFrame:
+        """The table's published rows as a stream. Started again, it takes up those added since.
+
+        A resumed stream passes the ``revision`` that it saw before as ``after``. Raises
+        ``NotAppendOnly`` if rows have been replaced.
+        """
+        listing = self.listing(name)
+        if listing.patches or (after and after not in listing.history):
+            raise NotAppendOnly(f"Rows of {name} in {self.path} have been replaced.")
+        pattern = f"{literal_path(f'{self.path}/{name}')}/{{{','.join(listing.history) or '-'}}}"
+        return arrival_reader(self.spark, self.schema(name), files_per_batch).parquet(pattern)
 
     @contextmanager
     def transaction(self, **marks: Any) -> Iterator[None]:
@@ -160,7 +188,7 @@ class Layer(Mapping[str, DataFrame]):
         """Add ``rows`` to the table, which need not exist, and return them as written."""
         self.declare(name, rows.schema)
         if len(self._tables[name].parts) >= MAX_SMALL_PARTS and fits_broadcast(self[name]):
-            self.replace(name, self[name])
+            self._compact(name)
         part = self._write(name, rows.to(self.schema(name)))
         self._tables[name].parts.append(part)
         return self._read(name, [part])
@@ -168,16 +196,22 @@ class Layer(Mapping[str, DataFrame]):
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows``, each in place of the stored row with its non-null ``key``, if any.
 
-        Only the given rows are written, except once in ``MAX_PATCHES`` calls.
+        The rows are written as a patch. The table is rewritten only once much of it is patched.
         """
         if name not in self:
             self.replace(name, rows)
-        elif len(self._tables[name].patches) >= MAX_PATCHES:
-            self.replace(name, _overlay(self[name], rows, list(key)))
-        else:
-            patch = self._write(name, rows.to(self.schema(name)))
-            self._tables[name].patches.append(patch)
-            self._tables[name].key = list(key)
+            return
+        listing = self._tables[name]
+        listing.patches.append(self._write(name, rows.to(self.schema(name))))
+        listing.key = list(key)
+        if len(listing.patches) > MAX_PATCHES:
+            stored, patched = (
+                self._read(name, parts) for parts in (listing.parts, listing.patches)
+            )
+            if estimated_bytes(patched) > MAX_PATCHED_SHARE * estimated_bytes(stored):
+                self._compact(name)
+            else:
+                listing.patches = [self._write(name, self._merged_patches(name))]
 
     def drop(self, name: str) -> None:
         """Leave the table out of the next version. Its files stay, for readers of older ones."""
@@ -188,7 +222,7 @@ class Layer(Mapping[str, DataFrame]):
         spread = [name for name, at in self._tables.items() if len(at.parts + at.patches) > 1]
         if spread:
             with self.transaction():
-                self.replace_all({name: self[name] for name in spread})
+                concurrently(*(partial(self._compact, name) for name in spread))
 
     def publish(self, **marks: Any) -> None:
         """Show all changes to other readers, in one step. A transaction ends with this."""
@@ -197,12 +231,31 @@ class Layer(Mapping[str, DataFrame]):
         tables = {name: asdict(listing) for name, listing in self._tables.items()}
         document = json.dumps({"version": version, "tables": tables, "marks": self.marks})
         try:
-            self._versions.create_text(f"{version:010d}.json", document)
+            self._versions.create_text(_version_file(version), document)
         except FileExistsError as taken:
             raise StaleLayer(f"Another job published version {version} of {self.path}.") from taken
         self.version = version
         logger.info("Published version %d of %s: %s", version, self.path, ", ".join(sorted(tables)))
 
+    def _open(self, version_file: str | None) -> None:
+        published = json.loads(self._versions.read_text(version_file)) if version_file else {}
+        self.version: int = published.get("version", 0)
+        self.marks: dict[str, Any] = published.get("marks", {})
+        self._tables = {
+            name: Listing(**listing) for name, listing in published.get("tables", {}).items()
+        }
+
+    def _compact(self, name: str) -> None:
+        before = self._tables[name]
+        self.replace(name, self[name])
+        if not before.patches:
+            self._tables[name].compacted = before.history
+
+    def _merged_patches(self, name: str) -> DataFrame:
+        listing = self._tables[name]
+        patches = (self._read(name, [patch]) for patch in listing.patches)
+        return reduce(partial(_overlay, key=listing.key), patches)
+
     def _read(self, name: str, parts: list[str]) -> DataFrame:
         if not parts:
             # The limit lets Spark see that there are no rows, and so run no task to read them.
@@ -216,5 +269,9 @@ class Layer(Mapping[str, DataFrame]):
         return part
 
 
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _overlay(older: DataFrame, newer: DataFrame, key: list[str]) -> DataFrame:
     return older.join(newer, key, "left_anti").select(older.columns).unionByName(newer)

@@ -1,6 +1,8 @@
 """Staging and normalising sales as they arrive."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import DiscountUnit
@@ -13,15 +15,10 @@ from forecourt.plans.loads.designs import SNOWFLAKE, Design
 from forecourt.plans.loads.dimensions import CAR, COLOR
 from forecourt.plans.loads.end_to_end import run_end_to_end
 from forecourt.plans.loads.load import loading
-from forecourt.plans.loads.screening import (
-    ORIGIN_CONFLICT,
-    conflicting_brands,
-    screen,
-    with_bridge_names,
-)
+from forecourt.plans.loads.screening import ORIGIN_CONFLICT, conflicting_brands, with_bridge_names
 from forecourt.plans.reports.shared import REPORT_YEAR
-from forecourt.sources.csv_files import read_csv_lines
-from forecourt.sources.files import literal_path
+from forecourt.sources.csv_files import arriving_files, read_csv_lines
+from forecourt.sources.files import hidden_paths, literal_path
 from forecourt.sources.layer import Layer
 from forecourt.sources.scratch import checkpoint
 from forecourt.streaming.runner import StreamJob, first_arrivals
@@ -37,18 +34,25 @@ CAR_COLORS = "car_colors"
 
 
 def load_deliveries(
-    files: DataFrame, design: Design, unit: DiscountUnit | None = None, year: int = REPORT_YEAR
+    spark: SparkSession,
+    folder: str,
+    design: Design,
+    unit: DiscountUnit | None = None,
+    year: int = REPORT_YEAR,
 ) -> StreamJob:
-    """Take ``arriving_files`` through staging, warehouse and reports, reading each file once."""
+    """Take each CSV file that arrives in a folder tree through staging, warehouse and reports.
+
+    A file with a hidden name starts no batch, and is reported as rejected with the next one.
+    """
 
     def apply_batch(batch: DataFrame, root: Layer) -> None:
         # The source limits the files in a batch, and so the paths that are collected.
-        paths = [literal_path(row.path) for row in batch.collect()]
-        if paths:
-            lines = read_csv_lines(root.spark, *paths)
+        if paths := [row.path for row in batch.collect()]:
+            paths += hidden_paths(root.spark, str(folder))
+            lines = read_csv_lines(root.spark, *map(literal_path, paths))
             run_end_to_end(lines, design, root, unit, year, incremental=True)
 
-    return StreamJob(files, apply_batch)
+    return StreamJob(arriving_files(spark, folder), apply_batch)
 
 
 def stage_lines(lines: DataFrame) -> StreamJob:
@@ -77,11 +81,11 @@ def load_snowflake(raw: DataFrame) -> StreamJob:
     """
 
     def apply_batch(batch: DataFrame, layer: Layer) -> None:
-        sales = screen(SNOWFLAKE.with_names(batch), SNOWFLAKE.rules - {ORIGIN_CONFLICT})
         with loading(layer, SNOWFLAKE.tables) as load:
+            sales = replace(SNOWFLAKE, rules=SNOWFLAKE.rules - {ORIGIN_CONFLICT}).tally(batch)
             keyed, _ = concurrently(
                 lambda: SNOWFLAKE.add_dimensions(load, sales),
-                lambda: _track_origins(sales.accepted, layer),
+                lambda: _track_origins(sales.cars, layer),
             )
             load.add(SNOWFLAKE.sales, keyed.withColumn("sale_id", F.col("id")))
             load.log(SNOWFLAKE.quarantine, sales.rejected)
@@ -100,7 +104,8 @@ def collect_car_colors(raw: DataFrame) -> StreamJob:
 
 
 def _keep_earliest(records: DataFrame, layer: Layer) -> None:
-    earliest = as_staged(first_per_key(records, ["id"], "line_id"), "line_id")
+    # A batch may hold the very same line twice.
+    earliest = as_staged(first_per_key(records, ["id"], "line_id").distinct(), "line_id")
     if RAW_SALES.name not in layer:
         layer.append(RAW_SALES.name, earliest)
         return

@@ -1,48 +1,50 @@
-"""The continuous jobs, run on the files now in a folder of stored tables.
+"""The continuous jobs, run on what is now in a layer or a folder of stored tables.
 
 Called again with the same ``output``, each takes up only the files that have arrived since.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.money import DiscountUnit
 from forecourt.plans.loads.dimensions import CUSTOMER, MODEL
 from forecourt.plans.parents import with_parents
-from forecourt.sources.folder import TableFolder
 from forecourt.sources.layer import Layer
+from forecourt.sources.stored import open_tables
 from forecourt.streaming import loads, reports
+from forecourt.streaming.runner import StreamJob
 from forecourt.tables import FEED_COLUMNS, SNOW_SALES
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Feed a staging table from arriving CSV lines, ignoring redeliveries."""
-    job = loads.stage_lines(TableFolder(spark, data_dir).stream("csv_lines"))
-    return job.catch_up(Layer(spark, output))["raw_sales"].select(*FEED_COLUMNS)
+    staging = _follow(spark, data_dir, "csv_lines", loads.stage_lines, output)
+    return staging["raw_sales"].select(*FEED_COLUMNS)
 
 
 def stream_snowflake_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Normalise arriving sales into a snowflake; return each sale with its keys and names."""
-    job = loads.load_snowflake(TableFolder(spark, data_dir).stream("raw_sales"))
+    shop = _follow(spark, data_dir, "raw_sales", loads.load_snowflake, output)
     keys = ["model_id", "color_id", "customer_id"]
-    sales = with_parents(job.catch_up(Layer(spark, output)), SNOW_SALES, [*keys, "brand_id"])
+    sales = with_parents(shop, SNOW_SALES, [*keys, "brand_id"])
     return sales.select("sale_id", *keys, *MODEL, "color_name", *CUSTOMER, "price", "sale_date")
 
 
 def stream_car_colors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each car/colour pair once, when it first appears among the arriving sales."""
-    job = loads.collect_car_colors(TableFolder(spark, data_dir).stream("raw_sales"))
-    return job.catch_up(Layer(spark, output))[loads.CAR_COLORS]
+    return _follow(spark, data_dir, "raw_sales", loads.collect_car_colors, output)[loads.CAR_COLORS]
 
 
 def stream_brand_year_price(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the prices per brand and year current while snowflake sales arrive."""
-    tables = TableFolder(spark, data_dir)
-    job = reports.brand_year_price(tables.stream("snow_sales"), tables)
-    return job.catch_up(Layer(spark, output))[reports.REPORT]
+    job = partial(reports.brand_year_price, tables=open_tables(spark, data_dir))
+    return _follow(spark, data_dir, "snow_sales", job, output)[reports.REPORT]
 
 
 def stream_monthly_price(
@@ -53,10 +55,10 @@ def stream_monthly_price(
     unit: DiscountUnit = DiscountUnit.PERCENT,
 ) -> DataFrame:
     """Keep the mean discounted price per month current while bridge sales arrive."""
-    tables = TableFolder(spark, data_dir)
-    sales = tables.stream("bridge_sales")
-    job = reports.monthly_price(sales, tables["bridge_cars"], unit)
-    report = job.catch_up(Layer(spark, output))[reports.REPORT]
+    job = partial(
+        reports.monthly_price, cars=open_tables(spark, data_dir)["bridge_cars"], unit=unit
+    )
+    report = _follow(spark, data_dir, "bridge_sales", job, output)[reports.REPORT]
     return report.select("year", "month", "sales", "price_avg")
 
 
@@ -64,11 +66,26 @@ def stream_customer_cars(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep each buyer's purchase count and list of cars current while sales arrive."""
-    job = reports.customer_cars(TableFolder(spark, data_dir).stream("raw_sales"))
-    return job.catch_up(Layer(spark, output))[reports.REPORT]
+    return _follow(spark, data_dir, "raw_sales", reports.customer_cars, output)[reports.REPORT]
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor the arriving feed per load day for missing values and late sales."""
-    job = reports.feed_health(TableFolder(spark, data_dir).stream("raw_sales"))
-    return job.catch_up(Layer(spark, output))[reports.REPORT]
+    return _follow(spark, data_dir, "raw_sales", reports.feed_health, output)[reports.REPORT]
+
+
+def _follow(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    job_on: Callable[[DataFrame], StreamJob],
+    output: str | None,
+) -> Layer:
+    """Run a job on what has arrived in a table, and return the layer that it wrote to."""
+    source, layer = open_tables(spark, data_dir), Layer(spark, output)
+    if not isinstance(source, Layer):
+        return job_on(source.stream(table)).catch_up(layer)
+    rows = source.stream(table, after=layer.marks.get("source_revision"))
+    if layer.marks.get("source_revision") != source.revision(table):
+        layer.publish(source_revision=source.revision(table))
+    return job_on(rows).catch_up(layer)

@@ -39,9 +39,11 @@ class StreamJob:
         A batch's number is published with its changes, so a batch that Spark replays after a
         crash is recognised. The stream's checkpoint lies in the layer, to keep the two together.
         """
+        current = layer
 
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
-            current = layer.reopen()
+            nonlocal current
+            current = current.reopen()
             if batch_id > current.marks.get("batch_id", -1):
                 with current.transaction(batch_id=batch_id):
                     self.apply_batch(batch, current)
@@ -57,9 +59,17 @@ class StreamJob:
             return writer.option("checkpointLocation", f"{layer.path}/_stream").start()
 
     def catch_up(self, layer: Layer) -> Layer:
-        """Process all that has arrived and stop. Returns the layer as it is then."""
+        """Process all that has arrived and stop. Returns the layer as it is then.
+
+        If nothing has ever arrived, the job's tables are there all the same, and empty.
+        """
         self.start(layer, availableNow=True).awaitTermination()
-        return layer.reopen()
+        current = layer.reopen()
+        if "batch_id" not in current.marks:
+            with current.transaction(batch_id=-1):
+                no_rows = layer.spark.createDataFrame([], self.rows.schema).limit(0)
+                self.apply_batch(no_rows, current)
+        return current
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import csv
 import importlib.util
+import os
+import time
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -112,6 +114,12 @@ def write_tables(folder, records_by_table):
     return str(folder)
 
 
+def backdate(path, years=1):
+    """Make a file look as old as a backfill that is moved in with its times kept."""
+    then = time.time() - years * 366 * 86_400
+    os.utime(path, (then, then))
+
+
 def rows_of(result, *columns):
     """The rows as sorted tuples, nulls last."""
     rows = map(tuple, (result.select(*columns) if columns else result).collect())

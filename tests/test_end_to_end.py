@@ -8,9 +8,19 @@ from forecourt import cli
 from forecourt.catalog import QUERIES
 from forecourt.errors import ConstraintViolation
 from forecourt.plans.loads import end_to_end, warehouse
-from forecourt.plans.loads.designs import BRIDGE
+from forecourt.plans.loads.designs import BRIDGE, SNOWFLAKE
 from forecourt.sources.layer import Layer
-from tests.support import HEADER, SIX_SALES, Crash, crash, delivery, rows_of, settings, staged
+from tests.support import (
+    HEADER,
+    SIX_SALES,
+    Crash,
+    backdate,
+    crash,
+    delivery,
+    rows_of,
+    settings,
+    staged,
+)
 
 CAR_LISTS = [
     ("Ann Lee", "Alto Nova, Alto Nova"),
@@ -124,20 +134,41 @@ def test_an_incremental_run_adds_the_new_sales_and_keeps_all_keys(spark, layer):
     assert rows_of(reports["customer_cars"]) == CAR_LISTS
 
 
+@pytest.mark.parametrize(
+    "rewrite", [None, Layer.compact, lambda layer: layer.replace_all(dict(layer))]
+)
+def test_a_second_origin_is_held_back_however_staging_is_stored(spark, layer, rewrite):
+    def run(lines):
+        end_to_end.run_end_to_end(delivery(spark, {"f": lines}), SNOWFLAKE, layer, incremental=True)
+
+    run(SIX_SALES[:1])
+    staging = layer.child(end_to_end.STAGING_LAYER)
+    with staging.transaction():
+        staging.append("raw_sales", staged(spark, SIX_SALES[3:4]))
+        if rewrite:
+            rewrite(staging)
+    run([SIX_SALES[1].replace("Germany", "Spain")])
+
+    shop = layer.child(end_to_end.WAREHOUSE_LAYER)
+    assert rows_of(warehouse.sales_with_staged_ids(shop, SNOWFLAKE), "id") == [(1,), (4,)]
+    assert rows_of(shop[SNOWFLAKE.quarantine], "id", "reasons") == [(2, "origin_conflict")]
+
+
 def test_watching_a_folder_reads_each_file_once(spark, tmp_path, capsys):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
-    inbox.mkdir()
+    (inbox / "backfill").mkdir(parents=True)
 
-    def deliver(files):
+    def deliver(files, years_old=0):
         for name, lines in files.items():
             (inbox / name).write_text("\n".join([HEADER, *lines]))
+            backdate(inbox / name, years_old)
         cli.main(["watch", "snowflake", str(inbox), output])
 
     deliver({"day [1].csv": SIX_SALES[:4], "torn.csv": [SIX_SALES[4][:9]]})
     # If the first file were read again, it would now be rejected too.
-    deliver({"day [1].csv": ["emptied"], "day [2].csv": SIX_SALES[3:]})
+    deliver({"day [1].csv": ["emptied"], "backfill/day [2].csv": SIX_SALES[3:], "_x.csv": []}, 1)
 
-    assert "6 staged, 6 loaded, 0 in quarantine, 1 rejected file(s)" in capsys.readouterr().out
+    assert "6 staged, 6 loaded, 0 in quarantine, 2 rejected file(s)" in capsys.readouterr().out
     reports = Layer(spark, output).child(end_to_end.REPORT_LAYER)
     assert rows_of(reports["customer_cars"]) == CAR_LISTS
 

@@ -88,6 +88,13 @@ def test_appends_pass_over_what_a_rebuild_loaded(spark, layer):
     assert rows_of(restored, *values) == rows_of(staged(spark, SIX_SALES), *values)
 
 
+@pytest.mark.parametrize("ids", [[1, 3, 5], [-(2**62), 3, 2**62]], ids=["dense", "sparse"])
+def test_appended_sales_are_numbered_without_gaps(spark, stored, layer, ids):
+    lines = [f"{staged_id}{SIX_SALES[0][1:]}" for staged_id in ids]
+    warehouse.append(staged(spark, lines), SNOWFLAKE, layer, seed=stored)
+    assert rows_of(layer[SNOWFLAKE.append_log], "id", "sale_id") == list(zip(ids, [12, 13, 14]))
+
+
 def test_both_designs_can_be_appended_to_in_one_layer(spark, layer):
     for design in (SNOWFLAKE, BRIDGE):
         warehouse.append(staged(spark, SIX_SALES), design, layer)

@@ -12,8 +12,8 @@ from forecourt.operators import edit_distance
 from forecourt.operators.components import connected_components
 from forecourt.operators.concurrency import concurrently
 from forecourt.operators.groups import sorted_lists
-from forecourt.operators.joins import lookup, narrow_to
-from forecourt.operators.keys import assign_keys, continue_keys, key_members
+from forecourt.operators.joins import ROW_COUNT, hot_key_salts, lookup, narrow_to
+from forecourt.operators.keys import assign_keys, key_members
 from tests.support import Crash, crash, levenshtein, physical_plan, rows_of, settings
 
 
@@ -47,6 +47,32 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large, skewed, names):
         assert max(count for _, count in per_task.collect()) < 30_000 / 6
 
 
+def test_every_hot_key_gets_salts_by_its_weight(spark, as_if_large):
+    rows = F.when(F.col("id") == 0, 10**8).when(F.col("id") <= 2000, 10**5).otherwise(1)
+    with settings(
+        spark,
+        {
+            "spark.sql.shuffle.partitions": "2000",
+            "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        },
+    ):
+        salts = hot_key_salts(
+            spark.range(9000, numPartitions=1).withColumn(ROW_COUNT, rows), ["id"]
+        )
+    assert sorted(salts.values()) == [4] * 2000 + [4096]
+
+
+def test_a_batch_too_large_to_broadcast_still_narrows_a_table_of_texts(spark):
+    stored, wanted = (
+        spark.range(0, 200_000, step).selectExpr("string(nullif(id, 0)) AS name")
+        for step in (1, 50)
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        narrowed = narrow_to(stored, wanted)
+    assert wanted.exceptAll(narrowed).isEmpty()
+    assert 4000 < narrowed.count() < 6000
+
+
 def test_lookup_broadcasts_only_within_the_limit(spark, skewed, capsys):
     small, large = (spark.range(size).toDF("key") for size in (100, 10**9))
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, small, "key", "left"), capsys)
@@ -85,14 +111,6 @@ def test_keys_are_dense_and_independent_of_the_split(spark, as_if_large, partiti
     assert rows_of(keyed, "key", "word") == list(enumerate([*sorted(words), None], 2**31 - 200))
 
 
-@pytest.mark.parametrize(
-    ("ids", "keys"), [([-3, -2, 0], [10, 11, 13]), ([-(2**62), 5, 2**62], [10, 11, 12]), ([], [])]
-)
-def test_continued_keys_shift_dense_ids_and_renumber_sparse_ones(spark, ids, keys):
-    rows = spark.createDataFrame([(value,) for value in ids], "id long")
-    assert rows_of(continue_keys(rows, "key", "id", 10)) == list(zip(ids, keys))
-
-
 def test_members_take_their_smallest_stored_key(spark):
     stored = spark.createDataFrame([(9, "a"), (4, "a"), (5, None), (6, "z")], "key long, x string")
     wanted = spark.createDataFrame([("c",), ("a",), (None,), ("b",), ("c",)], "x string")

@@ -13,6 +13,7 @@ from forecourt.operators.concurrency import concurrently
 from forecourt.sources import layer as layer_module
 from forecourt.sources import scratch
 from forecourt.sources.csv_files import read_csv_lines
+from forecourt.sources.files import Folder
 from forecourt.sources.layer import Layer
 from forecourt.sources.stored import open_tables
 from forecourt.sources.views import create_views
@@ -95,14 +96,36 @@ def test_upserts_replace_by_key_before_and_after_a_rewrite(spark, layer, monkeyp
         assert rows_of(layer.reopen()["t"], "id", "at") == sorted(expected.items())
 
 
-def test_new_rows_are_told_apart_until_the_table_is_rewritten(spark, layer):
+def test_new_rows_are_told_apart_until_the_table_is_replaced(spark, layer):
     layer.append("t", spark.range(1))
     seen = layer.revision("t")
     assert layer.appended_since("t", seen).isEmpty()
     layer.append("t", spark.range(1, 2))
     assert rows_of(layer.appended_since("t", seen)) == [(1,)]
     layer.compact()
-    assert rows_of(layer.appended_since("t", seen)) == [(0,), (1,)]
+    layer.append("t", spark.range(2, 3))
+    assert rows_of(layer.appended_since("t", seen)) == [(1,), (2,)]
+    layer.replace("t", layer["t"])
+    assert rows_of(layer.appended_since("t", seen)) == [(0,), (1,), (2,)]
+
+
+def test_small_patches_are_merged_without_rewriting_the_table(spark, layer, monkeypatch):
+    monkeypatch.setattr(layer_module, "MAX_PATCHES", 2)
+    layer.replace("t", spark.range(100_000).withColumn("at", F.lit(0)))
+    parts = list(layer.listing("t").parts)
+    for step in (1, 2, 3):
+        layer.upsert("t", spark.range(step, step + 2).withColumn("at", F.lit(step)), ["id"])
+    assert (layer.listing("t").parts, len(layer.listing("t").patches)) == (parts, 1)
+    assert rows_of(layer["t"].where("id < 6"), "id", "at") == list(enumerate([0, 1, 2, 3, 3, 0]))
+
+
+def test_reopening_steps_on_from_the_known_version(layer, monkeypatch):
+    layer.publish(step=1)
+    behind = layer.reopen()
+    for step in (2, 3):
+        layer.publish(step=step)
+    monkeypatch.setattr(Folder, "last_name", crash)
+    assert (behind.reopen().marks, behind.as_of(2).marks) == ({"step": 3}, {"step": 2})
 
 
 def test_a_small_table_stays_in_few_parts(spark, layer, monkeypatch):

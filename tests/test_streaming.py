@@ -7,16 +7,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forecourt.catalog import QUERIES
+from forecourt.errors import NotAppendOnly
 from forecourt.sources.layer import Layer
 from forecourt.streaming import loads, queries
 from forecourt.tables import DECLARED
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.support import (
+    SIX_SALES,
     arrow_table,
     assert_matches_sql,
+    backdate,
     crash,
     expected_sql,
     rows_of,
+    staged,
     write_tables,
 )
 
@@ -24,7 +29,7 @@ KEYS = ["model_id", "color_id", "customer_id"]
 
 
 class Arrivals:
-    """The awkward tables, one of which arrives in three shuffled batches."""
+    """The awkward tables, one of which arrives in three shuffled files, each a year older."""
 
     def __init__(self, root: Path, streamed: str):
         self.complete = write_tables(root, AWKWARD_TABLES)
@@ -39,7 +44,9 @@ class Arrivals:
         self._batches = [arrow_table(DECLARED[streamed], shuffled[n::3]) for n in range(3)]
 
     def deliver(self):
-        pq.write_table(self._batches.pop(), self._inbox / f"{len(self._batches)}.parquet")
+        path = self._inbox / f"{len(self._batches)}.parquet"
+        pq.write_table(self._batches.pop(), path)
+        backdate(path, years=2 - len(self._batches))
 
     def run(self, spark, query):
         return query(spark, str(self.folder), str(self.output))
@@ -104,3 +111,33 @@ def test_an_earlier_line_that_arrives_late_replaces_the_stored_one(spark, stored
     for file_name in ("corrections.csv", "first.csv", "corrections.csv"):
         apply_batch(lines.where(lines.file_name == file_name), layer)
     assert rows_of(layer["raw_sales"].where("id <= 2"), "id", "price") == [(1, 8100), (2, 10000)]
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path, name):
+    for table in DECLARED.keys() - {"csv_lines"}:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert QUERIES[name](spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stream_follows_what_a_layer_publishes_until_rows_are_replaced(spark, layer, tmp_path):
+    def counted_rows():
+        report = queries.stream_feed_health(spark, layer.path, str(tmp_path / "health"))
+        return sum(row.staged_rows for row in report.collect())
+
+    with layer.transaction():
+        layer.declare("raw_sales", DECLARED["raw_sales"].schema)
+    assert counted_rows() == 0
+    with layer.transaction():
+        layer.append("raw_sales", staged(spark, SIX_SALES[:2]))
+    layer.reopen().append("raw_sales", staged(spark, SIX_SALES))
+    assert counted_rows() == 2
+
+    with layer.transaction():
+        layer.append("raw_sales", staged(spark, SIX_SALES[2:]))
+    layer.compact()
+    assert counted_rows() == 6
+    with layer.transaction():
+        layer.replace("raw_sales", staged(spark, SIX_SALES))
+    with pytest.raises(NotAppendOnly):
+        counted_rows()
