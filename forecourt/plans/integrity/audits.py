@@ -93,3 +93,19 @@ def overlong_values(tables: Tables, design: Sequence[Table]) -> DataFrame:
         if table.max_lengths
     }
     return stack("table_name", found)
+
+
+def all_audits(tables: Tables, design: Sequence[Table]) -> dict[str, DataFrame]:
+    """The five audits, by the names under which jobs store them."""
+    return {
+        "audit_primary_keys": primary_key_faults(tables, design),
+        "audit_unique_values": repeated_natural_keys(tables, design),
+        "audit_required_values": missing_required_values(tables, design),
+        "audit_text_lengths": overlong_values(tables, design),
+        "audit_foreign_keys": dangling_references(tables, design),
+    }
+
+
+def has_findings(audit: DataFrame) -> bool:
+    """Whether an audit found a broken rule. That of required values also lists sound columns."""
+    return not (audit.where("null_rows > 0") if "null_rows" in audit.columns else audit).isEmpty()

@@ -11,7 +11,7 @@ from forecourt.operators.groups import union_all
 from forecourt.operators.joins import lookup
 from forecourt.sources.layer import Layer
 from forecourt.sources.scratch import checkpoint, materialize
-from forecourt.tables import Table, Tables, children_of
+from forecourt.tables import Table, Tables, children_of, whole_warehouse
 
 DELETIONS = "deletions"
 
@@ -58,19 +58,32 @@ def delete_rows(
 ) -> None:
     """Delete the rows of ``parent`` that meet ``condition`` and that no reference blocks.
 
-    Publishes the parent and its cascading children without the deleted rows, together with
+    Publishes the whole warehouse without those rows and their cascading children, together with
     ``deletions``: the ``reference_counts`` and ``status`` of each row that was asked for.
     """
-    key = parent.id_column
+    with layer.transaction():
+        outcome = layer.replace(DELETIONS, judge_deletion(tables, design, parent, condition))
+        layer.replace_all(without_deleted(tables, design, parent, outcome))
+
+
+def judge_deletion(
+    tables: Tables, design: Sequence[Table], parent: Table, condition: Column
+) -> DataFrame:
+    """The ``reference_counts`` of the rows that meet ``condition``, ``deleted`` or ``blocked``."""
     requested = {parent.name: tables[parent.name].where(condition)}
     status = F.when(F.col("blocking_rows") > 0, "blocked").otherwise("deleted")
-    outcome = reference_counts(tables, design, requested).withColumn("status", status)
+    return reference_counts(tables, design, requested).withColumn("status", status)
+
+
+def without_deleted(
+    tables: Tables, design: Sequence[Table], parent: Table, outcome: DataFrame
+) -> Tables:
+    """The whole warehouse without the rows that ``judge_deletion`` let go, and their children."""
+    key = parent.id_column
+    deleted = outcome.where(F.col("status") == "deleted").select(F.col("row_id").alias(key))
     affected = [parent, *(child for child, field in children_of(parent, design) if field.cascade)]
-    with layer.transaction():
-        outcome = layer.replace(DELETIONS, outcome)
-        deleted = outcome.where(F.col("status") == "deleted").select(F.col("row_id").alias(key))
-        kept = {t.name: lookup(tables[t.name], deleted, key, "left_anti") for t in affected}
-        layer.replace_all(kept)
+    kept = {table.name: lookup(tables[table.name], deleted, key, "left_anti") for table in affected}
+    return whole_warehouse(design, tables, kept)
 
 
 def purge_orphans(tables: Tables, design: Sequence[Table], layer: Layer) -> None:

@@ -11,11 +11,14 @@ from forecourt.tables import (
     BRIDGE_CAR_COLORS,
     BRIDGE_CARS,
     BRIDGE_SALES,
+    BRIDGE_TABLES,
     CUSTOMERS,
     SNOW_MODELS,
     SNOW_SALES,
+    SNOWFLAKE_TABLES,
     Table,
     Tables,
+    whole_warehouse,
 )
 
 
@@ -43,28 +46,28 @@ def repoint(rows: DataFrame, survivors_by_column: Tables) -> DataFrame:
 def merge_rerun_duplicates(tables: Tables, layer: Layer) -> DataFrame:
     """Undo a load that ran twice: keep one row per model and customer, and repoint the sales.
 
-    Publishes the three tables and, under the names given by ``survivors_of``, the maps from
+    Publishes the whole snowflake and, under the names given by ``survivors_of``, the maps from
     removed ids to survivors. Returns the sales with the flag ``changed``.
     """
     with layer.transaction():
         kept, survivors = _merge_dimensions(tables, layer, SNOW_MODELS, CUSTOMERS)
         sales = repoint(tables[SNOW_SALES.name], survivors)
-        layer.replace_all({**kept, SNOW_SALES.name: sales.drop("changed")})
+        kept[SNOW_SALES.name] = sales.drop("changed")
+        layer.replace_all(whole_warehouse(SNOWFLAKE_TABLES, tables, kept))
     return sales
 
 
 def merge_bridge_duplicates(tables: Tables, layer: Layer) -> DataFrame:
     """Keep one row per car and customer, and of the repointed sales and pairs one of each.
 
-    Publishes the four tables and the survivor maps. Different sales that share an id all stay.
+    Publishes the whole bridge and the survivor maps. Different sales that share an id all stay.
     Returns each table's ``rows_before`` and ``rows_after``.
     """
     with layer.transaction():
-        repaired, survivors = _merge_dimensions(tables, layer, BRIDGE_CARS, CUSTOMERS)
+        repaired = merge_cars_and_customers(tables, layer)
         for child in (BRIDGE_SALES, BRIDGE_CAR_COLORS):
-            maps = {column: rows for column, rows in survivors.items() if column in child.columns}
-            repaired[child.name] = repoint(tables[child.name], maps).drop("changed").distinct()
-        layer.replace_all(repaired)
+            repaired[child.name] = repaired[child.name].distinct()
+        layer.replace_all(whole_warehouse(BRIDGE_TABLES, tables, repaired))
 
     def sizes(of: Tables, column: str) -> DataFrame:
         counts = {name: of[name].agg(F.count("*").alias(column)) for name in repaired}
@@ -73,6 +76,15 @@ def merge_bridge_duplicates(tables: Tables, layer: Layer) -> DataFrame:
     return sizes(tables, "rows_before").join(sizes(layer, "rows_after"), "table_name")
 
 
+def merge_cars_and_customers(tables: Tables, layer: Layer) -> dict[str, DataFrame]:
+    """Write the bridge's survivor maps. Returns its cars, customers and repointed children."""
+    merged, survivors = _merge_dimensions(tables, layer, BRIDGE_CARS, CUSTOMERS)
+    for child in (BRIDGE_SALES, BRIDGE_CAR_COLORS):
+        maps = {column: rows for column, rows in survivors.items() if column in child.columns}
+        merged[child.name] = repoint(tables[child.name], maps).drop("changed")
+    return merged
+
+
 def survivors_of(table: Table) -> str:
     """The name of the map from the ids removed from ``table`` to their survivors."""
     return f"survivors_{table.name}"

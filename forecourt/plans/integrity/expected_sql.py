@@ -3,6 +3,8 @@
 The rules are listed here once more, so that a mistake in the declarations shows as a difference.
 """
 
+from forecourt.plans.reports.expected_sql import MEAN_NET_PRICE
+
 from collections.abc import Iterable
 
 _KEYS = {
@@ -252,3 +254,112 @@ SELECT 'bridge_sales', count(*), count(DISTINCT (
        ))
 FROM bridge_sales LEFT JOIN cars USING (car_id) LEFT JOIN buyers USING (customer_id)
 """
+
+DELETE_AND_REPORT = f"""
+WITH car AS (
+    SELECT *, min(car_id) OVER (PARTITION BY brand_id, gasoline_consumption, price) AS car
+    FROM bridge_cars
+),
+buyer AS (
+    SELECT customer_id, min(customer_id) OVER (PARTITION BY person_name, phone) AS buyer
+    FROM shop_customers
+),
+remaining AS (
+    SELECT * FROM car JOIN bridge_brands USING (brand_id)
+    WHERE coalesce(price >= 15000, true)
+       OR car IN (SELECT car FROM bridge_sales JOIN car USING (car_id))
+),
+facts AS (
+    SELECT 'car' AS kind, brand_name, car, price AS car_price FROM remaining
+    UNION ALL BY NAME
+    SELECT 'pair' AS kind, brand_name, car, color_id
+    FROM remaining JOIN bridge_car_colors USING (car_id) JOIN shop_colors USING (color_id)
+    WHERE color_name IS DISTINCT FROM ' red'
+    UNION ALL BY NAME
+    SELECT 'sale' AS kind, brand_name, car, price, discount, buyer
+    FROM remaining JOIN bridge_sales USING (car_id) LEFT JOIN buyer USING (customer_id)
+)
+SELECT brand_name, count(DISTINCT car) AS cars,
+       min(car_price) AS price_min, max(car_price) AS price_max,
+       count(DISTINCT (car, color_id)) FILTER (kind = 'pair') AS color_pairs,
+       count(*) FILTER (kind = 'sale') AS sales, count(DISTINCT buyer) AS buyers,
+       {MEAN_NET_PRICE} AS price_avg
+FROM facts
+GROUP BY 1
+"""
+
+
+def _fates(
+    table: str, key: str, faults: str, same: str, *parents: str, conflict: str = "false"
+) -> str:
+    """SQL for a table's outcomes. ``faults`` are CASE branches; ``same`` is what copies share."""
+    joins = " ".join(f"LEFT JOIN {parent} ON {parent}.row_id = {parent}_id" for parent in parents)
+    repointed = "".join(f"{parent}.survivor_id AS new_{parent}, " for parent in parents)
+    is_orphan = "".join(
+        f" OR {parent}_id IS NOT NULL AND new_{parent} IS NULL" for parent in parents
+    )
+    has_moved = "".join(f" OR {parent}_id <> new_{parent}" for parent in parents)
+    return f"""
+    {key} AS (
+        SELECT '{table}' AS table_name, {key}_id AS row_id,
+               CASE WHEN cause IS NOT NULL THEN cause WHEN first_id < row_id THEN 'merged'
+                    WHEN false {has_moved} THEN 'repointed' ELSE 'kept'
+               END AS outcome,
+               if(cause IS NULL, first_id, NULL) AS survivor_id
+        FROM (SELECT *, min({key}_id) OVER (PARTITION BY cause, {same}) AS first_id FROM (
+            SELECT *, coalesce(fault, if({conflict}, 'origin_conflict', NULL)) AS cause FROM (
+                SELECT t.*, {repointed}
+                       CASE {faults} WHEN false {is_orphan} THEN 'orphan' END AS fault
+                FROM {table} t {joins}
+            )
+        ))
+    )"""
+
+
+def _too_long(column: str, limit: int) -> str:
+    return f" WHEN length(rtrim({column}, ' ')) > {limit} THEN 'too_long'"
+
+
+def _null(*columns: str) -> str:
+    return "".join(f" WHEN {column} IS NULL THEN 'null_value'" for column in columns)
+
+
+_ALL_FATES = (
+    _fates(
+        "snow_countries",
+        "country",
+        _too_long("country_name", 50),
+        "country_name, if(country_name IS NULL, country_id, 0)",
+    ),
+    _fates(
+        "snow_brands",
+        "brand",
+        _null("brand_name") + _too_long("brand_name", 50),
+        "brand_name, new_country",
+        "country",
+        conflict="count(DISTINCT [new_country]) OVER (PARTITION BY brand_name, fault) > 1",
+    ),
+    _fates(
+        "snow_models",
+        "model",
+        _null("model_name") + _too_long("model_name", 50),
+        "model_name, new_brand, gasoline_consumption",
+        "brand",
+    ),
+    _fates("shop_colors", "color", _null("color_name") + _too_long("color_name", 30), "color_name"),
+    _fates(
+        "shop_customers",
+        "customer",
+        _null("person_name", "phone") + _too_long("person_name", 100) + _too_long("phone", 50),
+        "person_name, phone",
+    ),
+    _fates(
+        "snow_sales", "sale", _null("price", "sale_date"), "sale_id", "model", "color", "customer"
+    ),
+)
+
+RESTORE_CONSTRAINTS = f"""
+WITH {", ".join(_ALL_FATES)}
+FROM country UNION ALL FROM brand UNION ALL FROM model
+UNION ALL FROM color UNION ALL FROM customer UNION ALL FROM sale
+"""

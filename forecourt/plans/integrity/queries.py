@@ -5,8 +5,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.money import DiscountUnit
 from forecourt.operators.groups import stack
-from forecourt.plans.integrity import audits, deletes, duplicates
+from forecourt.plans.integrity import audits, deletes, duplicates, maintenance, restoration
+from forecourt.plans.reports import bridge
 from forecourt.sources.layer import Layer
 from forecourt.sources.stored import open_tables
 from forecourt.tables import (
@@ -122,6 +124,29 @@ def repair_bridge_duplicates(
     return duplicates.merge_bridge_duplicates(open_tables(spark, data_dir), Layer(spark, output))
 
 
+def delete_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    below_price: Decimal = Decimal(15000),
+    color_name: str = " red",
+    unit: DiscountUnit = DiscountUnit.PERCENT,
+) -> DataFrame:
+    """Merge, retire cheap cars and a colour, audit and report on the bridge; sum up each label."""
+    tables, layer = open_tables(spark, data_dir), Layer(spark, output)
+    cars, colors = F.col("price") < below_price, F.col("color_name") == color_name
+    maintenance.maintain_bridge(tables, cars, colors, layer, unit)
+    return bridge.label_summary(layer, unit)
+
+
+def restore_constraints(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge and remove snowflake rows until every declared rule holds; return each row's fate."""
+    layer = Layer(spark, output)
+    restoration.restore_snowflake(open_tables(spark, data_dir), layer)
+    return layer[restoration.FATES]
+
+
 def _stored_warehouses(spark: SparkSession, data_dir: str) -> tuple[Tables, list[Table]]:
     tables = open_tables(spark, data_dir)
     return tables, stored_designs(tables)

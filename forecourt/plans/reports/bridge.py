@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import DiscountUnit, mean_net_price
+from forecourt.operators.joins import lookup
 from forecourt.plans.parents import with_parents
 from forecourt.plans.reports import shared
 from forecourt.plans.reports.shared import REPORT_YEAR, in_order, sale_month, sale_year, sold_in
-from forecourt.tables import BRIDGE_CAR_COLORS, BRIDGE_SALES, Tables
+from forecourt.sources.scratch import materialize
+from forecourt.tables import BRIDGE_CAR_COLORS, BRIDGE_CARS, BRIDGE_SALES, Tables
 
 MEAN_NET_PRICE = "decimal(24,2)"
 
@@ -57,6 +59,36 @@ def label_color_range(tables: Tables) -> DataFrame:
     )
 
 
+def label_summary(tables: Tables, unit: DiscountUnit) -> DataFrame:
+    """Per label that has cars: their number, prices and colour pairs, and their sales and buyers.
+
+    Only colours and buyers that are stored count.
+    """
+    # In a struct, the cars without a name can be joined like any others.
+    label = F.struct("brand_name").alias("label")
+    cars = with_parents(tables, BRIDGE_CARS, how="inner")
+    cars = materialize(cars.select("car_id", label, "price"))
+    pairs = with_parents(tables, BRIDGE_CAR_COLORS, ["color_id"], "inner")
+    colored = lookup(pairs.select(*BRIDGE_CAR_COLORS.key).distinct(), cars, "car_id")
+    sold = lookup(tables[BRIDGE_SALES.name], cars, "car_id")
+    sold = materialize(sold.select("label", "customer_id", "price", "discount"))
+    stored_buyers = tables["shop_customers"].select("customer_id")
+    buyers = sold.select("label", "customer_id").distinct().join(stored_buyers, "customer_id")
+
+    extremes = F.min("price").alias("price_min"), F.max("price").alias("price_max")
+    summary = cars.groupBy("label").agg(F.count("*").alias("cars"), *extremes)
+    for rows, *figures in (
+        (colored, F.count("*").alias("color_pairs")),
+        (sold, F.count("*").alias("sales"), _price_avg(unit)),
+        (buyers, F.count("*").alias("buyers")),
+    ):
+        summary = summary.join(rows.groupBy("label").agg(*figures), "label", "left")
+    counts = (F.zeroifnull(name).alias(name) for name in ("color_pairs", "sales", "buyers"))
+    return summary.select(
+        "label.brand_name", "cars", "price_min", "price_max", *counts, "price_avg"
+    )
+
+
 def standard_reports(tables: Tables, unit: DiscountUnit, year: int) -> dict[str, DataFrame]:
     """The six reports that follow each load, by name."""
     return {

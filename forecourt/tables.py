@@ -263,6 +263,12 @@ def children_of(parent: Table, design: Iterable[Table]) -> list[tuple[Table, Fie
     ]
 
 
+def whole_warehouse(design: Iterable[Table], tables: Tables, changed: Tables) -> Tables:
+    """All tables of ``design``: the ``changed`` ones, and the others as they are in ``tables``."""
+    unchanged = {table.name: tables[table.name] for table in design if table.name not in changed}
+    return {**unchanged, **changed}
+
+
 def stored_designs(tables: Tables) -> list[Table]:
     """The declarations of the one or two designs whose sales are among ``tables``."""
     designs = {SNOW_SALES.name: SNOWFLAKE_TABLES, BRIDGE_SALES.name: BRIDGE_TABLES}
