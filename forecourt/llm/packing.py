@@ -18,13 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.common.keyed_rows import key_rows
 from forecourt.llm.common.tasks import map_groups, map_rows, tuples_of
 from forecourt.llm.common.tokenizing import SharedTokenizer
+from forecourt.operators.sizes import shuffle_partitions
 
 ID_FORMAT = np.dtype("<u4")
 """How ids are stored in the binary columns: little-endian unsigned 32-bit integers."""
 
-_CHUNK_COLUMNS = "doc_id long, start long, doc_tokens long, length int, ids binary"
+_COPIES_PER_RUN = 1024
+_CHUNK_COLUMNS = "doc_id long, start long, doc_tokens long, length int, ids binary, copy long"
 _PIECE_COLUMNS = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "cost double, ids binary"
@@ -63,18 +66,18 @@ def pack_documents(
     their ids. Other columns are ignored, and an empty table gives an empty result.
     """
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_path)
-    text = F.coalesce("text", F.lit(""))
-    text_bytes = documents.agg(F.sum(F.octet_length(text) + 1)).first()[0] or 1
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     pools = math.ceil(text_bytes / pool_bytes)
 
     def cut_into_chunks(rows: Iterator[tuple]) -> Iterator[tuple]:
         encode = tokenizer.load().encode
         end = np.array([end_id], np.min_scalar_type(end_id))
-        for doc_id, whole_text in rows:
-            ids = np.concatenate([encode(whole_text), end])
+        for doc_id, text, copy in rows:
+            ids = np.concatenate([encode(text), end])
             for start in range(0, len(ids), capacity):
                 chunk = ids[start : start + capacity]
-                yield doc_id, start, len(ids), len(chunk), chunk.tobytes()
+                yield doc_id, start, len(ids), len(chunk), chunk.tobytes(), copy
 
     def pack_pool(pool: pa.Table) -> Iterator[tuple]:
         number = pool["pool"][0].as_py()
@@ -90,11 +93,23 @@ def pack_documents(
             pieces.append((*in_document, *in_sequence, ids.astype(ID_FORMAT).tobytes()))
         return zip(*pieces)
 
-    chunks = map_rows(documents.select("doc_id", text), cut_into_chunks, _CHUNK_COLUMNS)
-    pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
+    chunks = map_rows(_number_copies(texts), cut_into_chunks, _CHUNK_COLUMNS)
+    draw = F.xxhash64("doc_id", "start", "ids", "copy")
+    pooled = chunks.withColumn("pool", F.pmod(draw, F.lit(pools))).drop("copy")
     return map_groups(pooled, ["pool"], pack_pool, _PIECE_COLUMNS)
 
 
+def _number_copies(texts: DataFrame) -> DataFrame:
+    """Tell identical rows apart by a ``copy`` number, so that they don't all fall into one pool."""
+    if key_rows(texts, "doc_id").ids_are_keys:
+        return texts.withColumn("copy", F.lit(0))
+    first, last = F.col("first"), F.col("count") - 1
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
+    runs = texts.groupBy(texts.columns).count().withColumn("first", firsts)
+    copy = F.explode(F.sequence(first, F.least(first + _COPIES_PER_RUN - 1, last))).alias("copy")
+    return runs.repartition(shuffle_partitions(runs), *runs.columns).select(*texts.columns, copy)
+
+
 def balance(lengths: Sequence[int], capacity: int, break_even: float) -> Iterator[Placement]:
     """Place items, longest first, each in the cheapest of the fewest sequences that has room.
 

@@ -34,7 +34,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     parsed = pages.select("page_id", _lower(host).alias("host"), path.alias("path"))
-    urls = materialize(parsed.groupBy(parsed.columns).agg(F.count("*").alias("rows")))
+    # Identical rows are judged once per input split, so that no task has to repeat them all.
+    identical = parsed.withColumn("split", F.spark_partition_id()).groupBy(*parsed.columns, "split")
+    urls = materialize(identical.agg(F.count("*").alias("rows")))
     rules = _canonical(rules)
 
     under_hosts = stack_prefixes(

@@ -119,6 +119,13 @@ def test_repeated_rows_and_null_ids_are_all_packed(spark):
     assert {np.frombuffer(ids, ID_FORMAT)[-1] for (ids,) in rows_of(pieces, "ids")} == {2**20}
 
 
+def test_many_identical_rows_are_spread_over_the_pools(spark):
+    documents, path = documents_of(spark, [(7, "a b")] * 3000), tokenizer_file(VOCABULARIES[1])
+    pieces = pack_documents(documents, path, end_id=1, capacity=30, pool_bytes=1200)
+    per_pool = Counter(sequence % 10 for (sequence,) in rows_of(pieces, "sequence_id"))
+    assert per_pool.total() == 3000 and max(per_pool.values()) < 400
+
+
 def test_no_documents_give_no_counts_and_no_pieces(spark):
     documents, path = documents_of(spark, []), tokenizer_file(VOCABULARIES[0])
     assert count_tokens(documents, path).isEmpty()
