@@ -29,7 +29,8 @@ from forecourt.llm.ngram_shards import (
     unpack_gaps,
 )
 from forecourt.llm.ngram_vocabulary import START, Vocabulary
-from forecourt.operators.groups import union_all
+from forecourt.operators.groups import stack
+from forecourt.operators.joins import lookup
 from forecourt.operators.sizes import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
@@ -49,8 +50,8 @@ class KneserNey:
     """Any number of models, such as one per language, over one vocabulary."""
 
     sharding: Sharding
-    counts: Sequence[DataFrame]
-    """From the unigrams up: a row of packed n-grams and counts for each model and shard."""
+    counts: DataFrame
+    """A row of packed n-grams and counts for each ``model``, ``order`` and ``shard``."""
 
     @classmethod
     def fit(cls, texts: DataFrame, order: int = 3, vocabulary_size: int = 4096) -> "KneserNey":
@@ -67,10 +68,10 @@ class KneserNey:
                 different, counts = np.unique(grams, return_counts=True)
                 yield model, shard, pack_gaps(different), pack(counts)
 
-        tables = [_merge(map_rows(texts, count_grams, _COUNTS))]
-        for lower in range(order - 1, 0, -1):
-            tables.insert(0, _merge(_continuations(tables[0], lower, sharding.shards(lower))))
-        return cls(sharding, tables)
+        tables = {order: _merge(map_rows(texts, count_grams, _COUNTS))}
+        for n in range(order - 1, 0, -1):
+            tables[n] = _merge(_continuations(tables[n + 1], n, sharding.shards(n)))
+        return cls(sharding, stack("order", tables))
 
     def cross_entropy(self, texts: DataFrame) -> DataFrame:
         """For each unique ``key`` whose ``model`` was trained: ``n_tokens`` and ``cross_entropy``.
@@ -127,13 +128,16 @@ class KneserNey:
 
     def _tables_by_top_shard(self, busy: DataFrame) -> DataFrame:
         """Each stored shard, with its order's counts of counts, for every copy that needs it."""
-        last_shard, parts = F.lit(self.sharding.shards(self.sharding.order) - 1), []
-        for order, table in enumerate(self.counts, start=1):
-            rare = F.array(*(F.sum(F.col("rare")[place]) for place in range(4))).alias("rare")
-            whole = table.drop("rare").join(table.groupBy("model").agg(rare), "model")
-            served = F.sequence("shard", last_shard, F.lit(self.sharding.shards(order)))
-            parts.append(whole.withColumns({"shard": F.explode(served), "order": F.lit(order)}))
-        tables = union_all(parts).join(F.broadcast(busy), ["model", "shard"], "left")
+        rare = F.array(*(F.sum(F.col("rare")[place]) for place in range(4))).alias("rare")
+        totals = materialize(self.counts.groupBy("model", "order").agg(rare))
+        stored = self.counts.select("shard", "model", "order", "grams", "counts")
+        last_shard = F.lit(self.sharding.shards(self.sharding.order) - 1)
+        own_shards = F.pow(self.sharding.fanout, F.col("order") - 1).cast("int")
+        tables = (
+            lookup(stored, totals, ["model", "order"])
+            .withColumn("shard", F.explode(F.sequence("shard", last_shard, own_shards)))
+            .join(F.broadcast(busy), ["model", "shard"], "left")
+        )
         copies = F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)
         return tables.withColumn("copy", F.explode(copies))
 
