@@ -68,7 +68,9 @@ def language_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plan how often to draw each document so that the languages get their shares of the tokens."""
     documents = read_table(spark, sf_dir, "documents")
     labelled = labelled_languages(documents, read_table(spark, sf_dir, "labels"))
-    return plan_mixture(documents, labelled, Mixture(LANGUAGE_WEIGHTS))
+    plan = plan_mixture(documents, labelled, Mixture(LANGUAGE_WEIGHTS))
+    chances = (F.zeroifnull(plan.posteriors[lang]).alias(f"p_{lang}") for lang in LANGUAGE_WEIGHTS)
+    return plan.select("doc_id", "n_tokens", *chances, "rate", "copies")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
