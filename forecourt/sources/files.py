@@ -25,8 +25,8 @@ def hidden_paths(spark: SparkSession, *patterns: str) -> list[str]:
 
     hidden = []
     for pattern in patterns:
-        if pattern.rpartition("/")[2].startswith(("_", ".")):
-            hidden += [entry for entry in matches(pattern) if entry.isFile()]
+        files = (entry for entry in matches(pattern) if entry.isFile())
+        hidden += [file for file in files if file.getPath().getName().startswith(("_", "."))]
         while len(matches(f"{pattern}/*")):
             hidden += matches(f"{pattern}/[_.]*")
             pattern += "/[^_.]*"

@@ -8,6 +8,7 @@ import pytest
 
 from forecourt.plans.ingest import staging
 from forecourt.plans.ingest.records import parse_lines
+from forecourt.sources.files import hidden_paths
 from forecourt.tables import FEED_COLUMNS
 from tests.support import HEADER, SIX_SALES, delivery, rows_of, staged
 
@@ -135,6 +136,7 @@ def test_nested_files_load_and_hidden_ones_are_reported(spark, layer, tmp_path):
         (name.split("/csv/")[1], why) for name, why, _ in rows_of(layer[staging.REJECTED_FILES])
     ]
     assert rejected == [(name, "hidden_name") for name in ("2024/.e.csv", "_d.csv", "_old")]
+    assert hidden_paths(spark, f"{folder}/*.csv") == [f"file:{folder}/_d.csv"]
 
 
 def test_a_correcting_file_is_told_from_a_resent_one(spark):
