@@ -4,13 +4,24 @@ from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LONGEST_CACHED_WORD = 64
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 4 MB at a time, unless the session has chosen a size.
+
+    A batch is held several times over outside the heap, which at Spark's usual size adds up to
+    hundreds of megabytes per task.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, "4m")
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a list of columns such as ``"key long, text string"``."""
     return to_arrow_schema(StructType.fromDDL(columns))
@@ -26,6 +37,7 @@ def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str
 ) -> DataFrame:
     """Stream each partition through ``transform``, which turns tuples into other tuples."""
+    use_small_batches(rows.sparkSession)
     schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import islice
+from itertools import chain, islice
 from string import punctuation
 
 from pyspark.sql import DataFrame
@@ -60,15 +60,15 @@ def find_hits(examples: DataFrame, max_terms: int) -> Hits:
     """Where the ``max_terms`` terms occur that lean most towards the examples with ``label`` 1."""
 
     def with_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
-        known = WordCache(lambda word: terms_of(readings(word)[0]), capacity=150_000)
+        known = WordCache(lambda word: tuple(terms_of(readings(word)[0])), capacity=80_000)
         for doc_id, label, text in rows:
             yield doc_id, label == 1, set().union(*map(known.__getitem__, set(text.split())))
 
     def count_documents(rows: Iterator[tuple]) -> Iterator[tuple]:
         documents = with_terms(rows)
-        while some := list(islice(documents, 1000)):
+        for first in documents:
             in_any, in_toxic = Counter(), Counter()
-            for _, is_toxic, terms in some:
+            for _, is_toxic, terms in chain([first], islice(documents, 1000)):
                 in_any.update(terms)
                 in_toxic.update(terms if is_toxic else ())
             yield from ((term, in_toxic.get(term, 0), total) for term, total in in_any.items())
@@ -85,7 +85,8 @@ def find_hits(examples: DataFrame, max_terms: int) -> Hits:
             yield from ((term, doc_id, is_toxic) for term in terms & candidates)
 
     found = map_rows(examples, list_hits, "term string, doc_id long, toxic boolean").groupBy("term")
-    ids = (F.collect_list(F.when(F.col("toxic") == side, F.col("doc_id"))) for side in (True, False))
+    sides = F.col("toxic"), ~F.col("toxic")
+    ids = (F.collect_list(F.when(side, F.col("doc_id"))) for side in sides)
     return {term: (frozenset(a), frozenset(b)) for term, a, b in found.agg(*ids).collect()}
 
 
@@ -94,7 +95,7 @@ def choose_terms(
 ) -> frozenset[str]:
     """The terms that nearly only toxic examples hold, and too many of them for it to be chance.
 
-    ``toxic_share`` is that of all examples. Those ``left_out`` count neither for nor against a term.
+    ``toxic_share`` is that of all examples. Those ``left_out`` are ignored.
     """
 
     def is_abusive(toxic: int, clean: int) -> bool:
