@@ -4,9 +4,9 @@ Nothing else in the library depends on this package. Each module holds one opera
 of DataFrames, ``common`` what several of them share, and ``queries`` runs them on a folder.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Task code travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import forecourt
+
+# Task code travels with its tasks, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(forecourt)

@@ -6,15 +6,18 @@ spelling still shows.
 """
 
 import re
+import zlib
 from array import array
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from itertools import chain, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.common.tasks import WordCache, map_rows
+from forecourt.operators.sizes import shuffle_partitions
 
 START, END = 0, 1
 
@@ -22,6 +25,7 @@ _TOKEN = re.compile(r"\w+|[^\w\s]+")
 # A rare token is of the first of these kinds that fits it; the last one takes all the rest.
 _KINDS = (str.isdigit, str.islower, str.istitle, str.isupper, str.isalnum, bool)
 _LENGTHS = 16
+_TEXTS_AT_ONCE = 4000
 _FIRST_CLASS = 2
 _FIRST_WORD = _FIRST_CLASS + len(_KINDS) * _LENGTHS
 
@@ -38,9 +42,7 @@ class Vocabulary:
     @classmethod
     def fit(cls, texts: DataFrame, size: int) -> "Vocabulary":
         """Take the ``size`` commonest tokens that recur in the column ``text``, over all rows."""
-        partial = map_rows(texts.select("text"), _count_tokens, "token string, count long")
-        counts = partial.groupBy("token").agg(F.sum("count").alias("count"))
-        fit = counts.where((F.col("count") > 1) & (F.length("token") <= 64))
+        fit = _count_tokens(texts).where((F.col("count") > 1) & (F.length("token") <= 64))
         return cls([row.token for row in fit.orderBy(F.desc("count"), "token").take(size)])
 
     def encoder(self) -> Callable[[str | None], bytes]:
@@ -58,12 +60,29 @@ def _class_of(token: str) -> int:
     return _FIRST_CLASS + kind * _LENGTHS + min(len(token), _LENGTHS) - 1
 
 
-def _count_tokens(rows: Iterator[tuple]) -> Iterator[tuple]:
-    while some := list(islice(rows, 4000)):
-        words, tokens = Counter(), Counter()
-        for (text,) in some:
-            words.update((text or "").split())
-        for word, count in words.items():
-            for token in _TOKEN.findall(word):
-                tokens[token] += count
-        yield from tokens.items()
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """The ``count`` of each ``token``. Most are rare, so partial counts travel compressed."""
+    buckets = shuffle_partitions(texts)
+
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for first in rows:
+            words, by_bucket = Counter(), defaultdict(Counter)
+            for (text,) in chain([first], islice(rows, _TEXTS_AT_ONCE)):
+                words.update((text or "").split())
+            for word, times in words.items():
+                for token in _TOKEN.findall(word):
+                    by_bucket[zlib.crc32(token.encode()) % buckets][token] += times
+            for bucket, counts in by_bucket.items():
+                listed = "\n".join(sorted(f"{token} {times}" for token, times in counts.items()))
+                yield bucket, zlib.compress(listed.encode(), 4)
+
+    @F.arrow_udf("binary")
+    def inflate(packed: pa.Array) -> pa.Array:
+        return pa.array(map(zlib.decompress, packed.to_pylist()), pa.binary())
+
+    partial = map_rows(texts.select("text"), count, "bucket int, packed binary")
+    line = F.explode(F.split(inflate("packed").cast("string"), "\n")).alias("line")
+    lines = partial.repartition("bucket").select("bucket", line)
+    token, times = (F.substring_index("line", " ", side) for side in (1, -1))
+    total = F.sum(times.cast("long")).alias("count")
+    return lines.groupBy("bucket", token.alias("token")).agg(total)

@@ -2,15 +2,23 @@
 
 import itertools
 import random
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from forecourt.llm.common import graph, keyed_rows
 from forecourt.llm.common.blocks import TILE_PAIR, sorted_blocks, tile_pairs
 from forecourt.llm.common.tasks import WordCache
+from forecourt.llm.common.tokenizing import TextTokenizer
+from forecourt.llm.ngram_shards import Sharding
+from forecourt.llm.ngram_vocabulary import Vocabulary
+from forecourt.llm.text_dedup import Forest
+from forecourt.llm.toxic_features import FeatureReader
 from tests.llm.support import documents_of, smallest_reachable
 from tests.support import rows_of
 
@@ -71,6 +79,12 @@ def test_all_members_but_two_of_the_core_meet_once_in_tiles(spark):
     assert met == Counter((a[0], b[0]) for a, b in pairs if a[1] == b[1] and not (a[2] and b[2]))
 
 
+def test_task_code_loads_where_the_library_is_not_installed():
+    script = "import pickle, sys; sys.modules['forecourt'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([Vocabulary, TextTokenizer, Sharding, FeatureReader, Forest()])
+    subprocess.run([sys.executable, "-c", script], input=shipped, check=True)
+
+
 def test_a_full_cache_keeps_its_earliest_words():
     cache = WordCache(str.upper, capacity=8)
     words = [f"w{number}" for number in range(100)] + ["long" * 50]

@@ -117,6 +117,12 @@ def test_rare_tokens_are_told_apart_by_their_spelling_alone():
     assert [ids.tolist().index(token) for token in ids] == [0, 1, 2, 2, 4, 5, 6, 7, 8]
 
 
+def test_the_vocabulary_holds_the_commonest_tokens_beside_any_others(spark):
+    texts = ['b a "\x00\\ a é', 'é "\x00\\ a once', "x" * 70_000, "x" * 70_000, None]
+    fitted = Vocabulary.fit(documents_of(spark, enumerate(texts)), size=9)
+    assert vars(fitted) == vars(Vocabulary(["a", '"\x00\\', "é"]))
+
+
 def test_packing_keeps_any_integers():
     values = np.array([0, 2**63 - 1, -(2**63), -1, 5, 5, 4])
     assert unpack_gaps(pack_gaps(values)).astype(np.int64).tolist() == values.tolist()
