@@ -6,6 +6,7 @@ the targets by least squares with projected gradient steps. Each step is one agg
 the documents, whose rates never leave the cluster. Only built-in functions are used.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,9 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.common.keyed_rows import KeyedRows, key_rows, labelled_examples
+from forecourt.llm.common.keyed_rows import KeyedRows, key_rows, labelled_examples, mark_keys
 from forecourt.llm.domains import DomainClassifier
-from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
 
 _STEPS_BETWEEN_WRITES = 8
@@ -64,9 +64,14 @@ def plan_mixture(documents: DataFrame, labelled: DataFrame, mixture: Mixture) ->
 def mix_documents(documents: DataFrame, labelled: DataFrame, mixture: Mixture) -> DataFrame:
     """Each document, with all its columns, as many times as ``plan_mixture`` says."""
     keyed = key_rows(documents, "doc_id", "text")
-    drawn = _plan(keyed, documents, labelled, mixture).where("copies > 0").select("key", "copies")
-    rows = lookup(keyed.rows.select("key", "row"), materialize(drawn.distinct()), "key")
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    plan = _plan(keyed, documents, labelled, mixture)
+    # The copies reach the documents as one bitmap per binary digit, so no text is shuffled.
+    rows = keyed.rows.withColumn("copies", F.lit(0))
+    for digit in range(math.ceil(mixture.max_rate).bit_length()):
+        marked = mark_keys(rows, plan.where(F.bit_get("copies", F.lit(digit)) == 1), "is_set")
+        copies = F.col("copies") + F.col("is_set").cast("int") * 2**digit
+        rows = marked.withColumn("copies", copies).drop("is_set")
+    return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
 def fit_rates(members: DataFrame, weights: Sequence[float], mixture: Mixture) -> DataFrame:
