@@ -82,9 +82,10 @@ def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     if fits_broadcast(wanted):
         return _join(stored, F.broadcast(wanted.distinct()), wanted.columns, "left_semi", True)
     words = broadcast_limit(stored) // _BYTES_PER_FILTER_WORD
-    if words <= 0 or estimated_bytes(wanted) > estimated_bytes(stored):
-        return stored
-    return _bloom_filtered(stored, wanted, words)
+    hash_alike = stored.select(wanted.columns).dtypes == wanted.dtypes
+    if words > 0 and hash_alike and estimated_bytes(wanted) <= estimated_bytes(stored):
+        return _bloom_filtered(stored, wanted, words)
+    return stored
 
 
 def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -113,7 +114,6 @@ def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 def _bloom_filtered(stored: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """The stored rows that pass a filter of so many ``words``. A key sets three bits in one."""
-    _require_same_types(stored, wanted, wanted.columns)
     word = F.pmod(F.xxhash64(*wanted.columns), F.lit(words)).alias("_word")
     bits = F.lit(0).cast("long")
     for shift in (0, 6, 12):

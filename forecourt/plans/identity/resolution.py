@@ -24,7 +24,7 @@ from forecourt.operators.joins import lookup
 from forecourt.plans.integrity.duplicates import repoint
 from forecourt.sources.layer import Layer
 from forecourt.sources.scratch import checkpoint, materialize
-from forecourt.tables import CUSTOMERS, Tables, children_of, stored_designs
+from forecourt.tables import CUSTOMERS, Tables, children_of, stored_designs, whole_warehouse
 
 PERSONS = "customer_persons"
 """Every customer row as it was stored, with the ``survivor_id`` of its person."""
@@ -95,13 +95,11 @@ def resolve_customers(tables: Tables, layer: Layer, across_phones: bool = False)
         merged = {"customer_id": materialize(persons.where(~survives))}
         repointed = {name: repoint(rows, merged).drop("changed") for name, rows in sales.items()}
         survivors = persons.where(survives).select(CUSTOMERS.columns)
-        others = {t.name: tables[t.name] for t in stored_designs(tables) if t.name in tables}
         merged["other_id"] = merged["customer_id"].withColumnRenamed("customer_id", "other_id")
         pairs = repoint(rare_names.toDF(*merged), merged).where("customer_id != other_id")
         candidates = pairs.select(F.least(*merged), F.greatest(*merged)).toDF(*merged).distinct()
-        layer.replace_all(
-            {**others, **repointed, CUSTOMERS.name: survivors, CANDIDATES: candidates}
-        )
+        changed = {**repointed, CUSTOMERS.name: survivors, CANDIDATES: candidates}
+        layer.replace_all(whole_warehouse(stored_designs(tables), tables, changed))
 
 
 def _typo_links(contacts: DataFrame) -> DataFrame:

@@ -264,9 +264,9 @@ def children_of(parent: Table, design: Iterable[Table]) -> list[tuple[Table, Fie
 
 
 def whole_warehouse(design: Iterable[Table], tables: Tables, changed: Tables) -> Tables:
-    """All tables of ``design``: the ``changed`` ones, and the others as they are in ``tables``."""
-    unchanged = {table.name: tables[table.name] for table in design if table.name not in changed}
-    return {**unchanged, **changed}
+    """The ``changed`` tables, and all others of ``design`` that ``tables`` has, as they are."""
+    unchanged = [table.name for table in design if table.name not in changed]
+    return {name: tables[name] for name in unchanged if name in tables} | dict(changed)
 
 
 def stored_designs(tables: Tables) -> list[Table]:
