@@ -1,4 +1,4 @@
-"""Vocabulary files of the ``tokenizers`` library, applied once to each different word."""
+"""Vocabulary files of the ``tokenizers`` library, applied once to each different pre-token."""
 
 import codecs
 import json
@@ -20,6 +20,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # Latin, Greek, Cyrillic and punctuation have long had the same classes in every regex engine.
 # Text with any other character is split by the library, whose Unicode tables may differ from ours.
 _UNSETTLED_CHARACTER = re.compile(r"[^\x00-\u052f\u1e00-\u205f]")
+_CHARACTER_CLASS = re.compile(r"\[(?:\\.|[^\]])*\]|\\[pP]\{\w+\}|\\[sSwWdD]")
 
 # Normalising steps that change a Latin letter the same way whatever stands beside it.
 _LOCAL_STEPS = (
@@ -28,7 +29,7 @@ _LOCAL_STEPS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _FIRST_COMBINING_MARK = 0x300
-_BEYOND_LATIN = r"[^\x00-\u02ff]"
+_BEYOND_LATIN = re.compile(r"[^\x00-\u02ff]")
 
 # A byte-level vocabulary spells each visible Latin-1 byte as itself, and the others from U+0100 on.
 _INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
@@ -57,15 +58,17 @@ class TextTokenizer:
         self._model, self._normalizer = library.model, library.normalizer
         self.id_type = np.min_scalar_type(max(library.get_vocab().values()))
 
-        added = [token.content for token in library.get_added_tokens_decoder().values()]
-        any_added = "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) or "(?!)"
-        self._added_token = regex.compile(f"({any_added})")
-        self._needs_care = re.compile(f"{_BEYOND_LATIN}|{any_added}")
+        self._added = {token.content for token in library.get_added_tokens_decoder().values()}
+        longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
+        self._added_token = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         pattern = _split_pattern(json.loads(definition))
-        self._pattern = regex.compile(pattern) if pattern else None
-        self._drops_spaces = self._pattern is not None and not self._pattern.search(" \t\n\r\v\f")
-        self._normal_latin = [self._normalize(chr(code)) for code in range(_FIRST_COMBINING_MARK)]
-        self._word_ids = WordCache(self._encode_word)
+        self._pattern = _for_settled_text(pattern) if pattern else None
+        # For Latin text, str.lower is many times faster than a normaliser that does no more.
+        self._only_lowers = self._pattern is not None and all(
+            self._split(self._normalize(letters)) == self._split(letters.lower())
+            for letters in (2 * chr(code) for code in range(_FIRST_COMBINING_MARK))
+        )
+        self._ids = WordCache(self._encode_pre_token, capacity=400_000)
 
     def pre_tokens(self, text: str) -> list[str]:
         """The parts of a text that the vocabulary encodes each on its own."""
@@ -73,46 +76,44 @@ class TextTokenizer:
             return [text]
         found = []
         for place, part in enumerate(self._added_token.split(text)):
-            found += [part] if place % 2 else self._split(self._normalize(part))
+            if place % 2:
+                found.append(part)
+            elif self._only_lowers and _is_latin(lowered := part.lower()):
+                found += self._pattern.findall(lowered)
+            else:
+                found += self._split(self._normalize(part))
         return found
 
     def count_pieces(self, pre_token: str) -> int:
         """The number of tokens that a pre-token becomes."""
-        if self._pattern is None or self._needs_care.search(pre_token):
-            return len(self._encode_whole(pre_token))
-        return len(self._pieces(pre_token.encode()))
+        if self._pattern is None or pre_token in self._added:
+            return len(self._library.encode(pre_token, add_special_tokens=False))
+        return len(self._pieces(pre_token))
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. If the vocabulary drops spaces, each word is encoded only once."""
-        if not self._drops_spaces:
-            return self._encode_whole(text)
-        words = text.encode().split()
-        return np.frombuffer(b"".join(map(self._word_ids.__getitem__, words)), self.id_type)
+        """The ids of a text. A pre-token that has been seen lately is not encoded again."""
+        ids = b"".join(map(self._ids.__getitem__, self.pre_tokens(text)))
+        return np.frombuffer(ids, self.id_type)
 
     def _normalize(self, text: str) -> str:
         return self._normalizer.normalize_str(text) if self._normalizer else text
 
     def _split(self, text: str) -> list[str]:
-        if not _UNSETTLED_CHARACTER.search(text):
+        if text.isascii() or not _UNSETTLED_CHARACTER.search(text):
             return self._pattern.findall(text)
         parts = self._library.pre_tokenizer.pre_tokenize_str(text)
         return [text[start:end] for _, (start, end) in parts]
 
-    def _encode_word(self, word: bytes) -> bytes:
-        """A Latin word skips the library's slow steps, and ``Word,`` reuses ``word`` and ``,``."""
-        text = word.decode()
-        if self._needs_care.search(text):
-            return self._encode_whole(text).tobytes()
-        parts = self._pattern.findall(text.translate(self._normal_latin))
-        if parts != [text]:
-            return b"".join([self._word_ids[part.encode()] for part in parts])
-        return array(self.id_type.char, [piece.id for piece in self._pieces(word)]).tobytes()
+    def _encode_pre_token(self, pre_token: str) -> bytes:
+        if self._pattern is None or pre_token in self._added:
+            ids = self._library.encode(pre_token, add_special_tokens=False).ids
+        else:
+            ids = [piece.id for piece in self._pieces(pre_token)]
+        return array(self.id_type.char, ids).tobytes()
 
-    def _pieces(self, pre_token: bytes) -> list:
-        return self._model.tokenize(codecs.charmap_decode(pre_token, "strict", _BYTE_ALPHABET)[0])
-
-    def _encode_whole(self, text: str) -> np.ndarray:
-        return np.array(self._library.encode(text, add_special_tokens=False).ids, self.id_type)
+    def _pieces(self, pre_token: str) -> list:
+        spelt, _ = codecs.charmap_decode(pre_token.encode(), "strict", _BYTE_ALPHABET)
+        return self._model.tokenize(spelt)
 
 
 class SharedTokenizer:
@@ -130,6 +131,21 @@ class SharedTokenizer:
         return own_copy["tokenizer"]
 
 
+def _is_latin(text: str) -> bool:
+    return text.isascii() or not _BEYOND_LATIN.search(text)
+
+
+def _for_settled_text(pattern: str) -> re.Pattern:
+    """The pattern with its Unicode classes spelt out, which lets the faster ``re`` match it."""
+    settled = _UNSETTLED_CHARACTER.sub("", "".join(map(chr, range(2**16))))
+
+    def spell_out(found: re.Match) -> str:
+        members = "".join(regex.findall(found[0], settled))
+        return f"[{re.escape(members)}]" if members else r"[^\s\S]"
+
+    return re.compile(_CHARACTER_CLASS.sub(spell_out, pattern))
+
+
 def _split_pattern(definition: dict) -> str | None:
     """The pattern whose matches are the pre-tokens, for the kinds of vocabulary that have one."""
     steps = [definition["normalizer"]] if definition["normalizer"] else []
