@@ -25,9 +25,9 @@ class QualityRule:
     vocabulary_size: int = 4096
     quantile: float = 0.995
     """At least this share of a language's trusted documents is kept."""
-    fence: float = 3.0
-    """Nor is a log-perplexity rejected that is within so many interquartile ranges of the upper
-    quartile. This protects languages with too few trusted documents for a far quantile."""
+    fence: float = 4.0
+    """The threshold is also at least so many times as far above the median as the ninth decile is,
+    in log-perplexity. This protects languages with too few trusted documents for a far quantile."""
 
 
 def score_quality(
@@ -91,6 +91,6 @@ def _limits(trusted: DataFrame, rule: QualityRule) -> DataFrame:
     """
     step = (F.ceil(F.col("cross_entropy") * 1000) / 1000).alias("step")
     histogram = trusted.select("lang", "cross_entropy").distinct().groupBy("lang", step).count()
-    quantiles = F.percentile("step", [0.25, 0.75, rule.quantile], F.col("count"))
-    fence = quantiles[1] + rule.fence * (quantiles[1] - quantiles[0])
+    quantiles = F.percentile("step", [0.5, 0.9, rule.quantile], F.col("count"))
+    fence = quantiles[0] + rule.fence * (quantiles[1] - quantiles[0])
     return histogram.groupBy("lang").agg(F.greatest(quantiles[2], fence).alias("limit"))

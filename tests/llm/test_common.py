@@ -36,9 +36,8 @@ def test_examples_are_bounded_and_unambiguous(spark):
     documents = documents_of(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d")])
     labels = [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (4, 1)]
     labels = spark.createDataFrame(labels, "doc_id long, toxic int")
-    assert rows_of(
-        keyed_rows.labelled_examples(documents, labels, "toxic", 9)
-    ) == [(1, 1, "b"), (2, 0, "")]
+    examples = keyed_rows.labelled_examples(documents, labels, "toxic", 9)
+    assert rows_of(examples) == [(1, 1, "b"), (2, 0, "")]
     assert keyed_rows.labelled_examples(documents, labels, "toxic", 1).count() == 1
 
 
@@ -70,9 +69,8 @@ def test_all_members_but_two_of_the_core_meet_once_in_tiles(spark):
     members = [(key, key // 40, key % 40 >= 9 or key >= 80) for key in range(100)]
     tiles = tile_pairs(spark.createDataFrame(members, "key long, cluster long, is_core boolean"), 4)
     met = Counter()
-    for _, first, second, rows in tiles.groupBy(*TILE_PAIR).agg(
-        F.collect_list(F.struct("key", "tile"))
-    ).collect():
+    groups = tiles.groupBy(*TILE_PAIR).agg(F.collect_list(F.struct("key", "tile")))
+    for _, first, second, rows in groups.collect():
         pairs = itertools.combinations(sorted(rows), 2)
         met.update((a.key, b.key) for a, b in pairs if {a.tile, b.tile} == {first, second})
     pairs = itertools.combinations(members, 2)

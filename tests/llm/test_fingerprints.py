@@ -15,17 +15,16 @@ from tests.llm.support import ODD_TEXTS, documents_of, made_up_words
 from tests.support import rows_of
 
 
+def paragraphs(text):
+    return Counter(line.strip() for line in (text or "").split("\n") if line.strip())
+
+
 def assert_is_difference(found, old, new):
-    before, after = (
-        Counter(
-            line.strip() for line in (text or "").split("\n") if line.strip()
-        ) for text in (old, new)
-    )
+    before, after = paragraphs(old), paragraphs(new)
     assert Counter(map(paragraph_digests(old).get, found.removed)) == before - after
     assert Counter(map(paragraph_digests(new).get, found.added)) == after - before
-    assert found.likeness == (
-        (before & after).total() / (before | after).total() if before | after else 1
-    )
+    in_both, in_either = (before & after).total(), (before | after).total()
+    assert found.likeness == (in_both / in_either if in_either else 1)
 
 
 def versions():
@@ -42,9 +41,8 @@ def versions():
 def test_peeling_recovers_exactly_the_changed_paragraphs(spark):
     pairs = spark.createDataFrame(versions(), "old string, new string")
     stored = subtract_fingerprints(fingerprint("old"), fingerprint("new")).alias("stored")
-    rows = pairs.select(
-        "old", "new", stored, compare_texts("old", "new").alias("retried")
-    ).collect()
+    with_retries = compare_texts("old", "new").alias("retried")
+    rows = pairs.select("old", "new", stored, with_retries).collect()
     for old, new, from_stored, retried in rows:
         assert_is_difference(retried, old, new)
         assert from_stored == (retried if retried.width == DEFAULT_WIDTH else None)

@@ -19,9 +19,8 @@ def fitted(spark, tokens, posteriors, weights, **settings):
         (n, int(count), list(map(float, own)))
         for n, (count, own) in enumerate(zip(tokens, posteriors))
     ]
-    members = spark.createDataFrame(
-        rows, "n long, n_tokens long, posteriors array<double>"
-    ).coalesce(1).cache()
+    columns = "n long, n_tokens long, posteriors array<double>"
+    members = spark.createDataFrame(rows, columns).coalesce(1).cache()
     rated = fit_rates(members, weights, Mixture({"any": 1}, **settings))
     return np.array([rate for _, rate in rows_of(rated, "n", "rate")])
 
@@ -53,9 +52,8 @@ def test_the_drawn_documents_have_the_wanted_shares(spark, capsys):
     ]
     documents = documents_of(spark, [*enumerate(texts), *odd])
     labels = [*list(enumerate(domains))[::10], (5, None), (None, "a"), (6, "unweighted")]
-    labelled, mixture = documents_of(spark, labels, LABELLED), Mixture(
-        {"a": 1, "b": 1, "absent": 5}
-    )
+    labelled = documents_of(spark, labels, LABELLED)
+    mixture = Mixture({"a": 1, "b": 1, "absent": 5})
 
     planned = plan_mixture(documents, labelled, mixture)
     assert not re.search("Python|Arrow|Pandas", physical_plan(planned, capsys))
@@ -67,9 +65,8 @@ def test_the_drawn_documents_have_the_wanted_shares(spark, capsys):
     assert by_id[-3].posteriors["b"] > 100 * by_id[0].posteriors["b"]
     half = sum(row.n_tokens for row in plan) / 2
     for name in words:
-        assert sum(
-            r.rate * r.n_tokens * r.posteriors[name] for r in plan
-        ) == pytest.approx(half, rel=1e-3)
+        expected = sum(row.rate * row.n_tokens * row.posteriors[name] for row in plan)
+        assert expected == pytest.approx(half, rel=1e-3)
         drawn = (
             by_id[n].copies * by_id[n].n_tokens for n, own in enumerate(domains) if own == name
         )
@@ -87,9 +84,8 @@ def test_the_drawn_documents_have_the_wanted_shares(spark, capsys):
 )
 def test_with_nothing_to_go_by_each_document_stays_once(spark, text, labels):
     documents, labelled = documents_of(spark, [(1, text)]), spark.createDataFrame(labels, LABELLED)
-    assert rows_of(
-        plan_mixture(documents, labelled, Mixture({"a": 1})), "rate", "copies"
-    ) == [(1, 1)]
+    plan = plan_mixture(documents, labelled, Mixture({"a": 1}))
+    assert rows_of(plan, "rate", "copies") == [(1, 1)]
 
 
 @pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": 2, "b": -1}])

@@ -42,9 +42,8 @@ class TextbookModel:
                 self.followers.setdefault(gram[:-1], []).append(count)
 
     def grams(self, text):
-        ids = [START] * (self.order - 1) + np.frombuffer(
-            self.encode(text), np.uint16
-        ).tolist() + [END]
+        tokens = np.frombuffer(self.encode(text), np.uint16).tolist()
+        ids = [START] * (self.order - 1) + tokens + [END]
         return [tuple(ids[end - self.order : end]) for end in range(self.order, len(ids) + 1)]
 
     def probability(self, gram):
@@ -80,12 +79,8 @@ def test_sharded_scores_equal_the_textbook_recursion(spark, order):
         table([(0, name, text) for name in training for text in training[name]]), order, 100
     )
     asked = dict(enumerate(((name, text) for name in "abc" for text in scored), start=-20))
-    found = {
-        key: rest
-        for key, *rest in fitted.cross_entropy(
-            table([(key, *row) for key, row in asked.items()])
-        ).collect()
-    }
+    entropies = fitted.cross_entropy(table([(key, *row) for key, row in asked.items()]))
+    found = {key: rest for key, *rest in entropies.collect()}
 
     models = {
         name: TextbookModel(texts, fitted.sharding.vocabulary, order)
@@ -95,9 +90,8 @@ def test_sharded_scores_equal_the_textbook_recursion(spark, order):
     for key, (n_tokens, cross_entropy) in found.items():
         name, text = asked[key]
         surprises = [-math.log(models[name].probability(gram)) for gram in models[name].grams(text)]
-        assert (n_tokens, cross_entropy) == (
-            len(surprises) - 1, pytest.approx(np.mean(surprises), abs=1e-5)
-        )
+        assert n_tokens == len(surprises) - 1
+        assert cross_entropy == pytest.approx(np.mean(surprises), abs=1e-5)
     context = models["a"].grams(training["a"][0])[5][:-1]
     everything = (
         models["a"].probability((*context, token + 1)) for token in range(models["a"].outcomes)
@@ -160,6 +154,5 @@ def test_each_language_has_its_own_threshold(spark, as_if_large):
 
 def test_without_trusted_text_all_is_kept(spark):
     documents = documents_of(spark, [(1, "en", "some words")], DOCUMENTS)
-    assert rows_of(score_quality(documents, documents.limit(0))) == [
-        (1, "en", None, None, None, True)
-    ]
+    scores = score_quality(documents, documents.limit(0))
+    assert rows_of(scores) == [(1, "en", None, None, None, True)]

@@ -35,10 +35,10 @@ def test_each_stage_of_the_pipeline_does_its_part(spark, data_root, tmp_path):
     sample, labels = (
         queries.read_table(spark, data_root / "sf0.01", name) for name in ("documents", "labels")
     )
-    odd = [(None if n == 3 else -1 - n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
-    documents = sample.union(sample.where("doc_id < 5")).union(
-        spark.createDataFrame(odd, sample.schema)
-    )
+    texts = [*ODD_TEXTS, "very-long," * 50_000]
+    odd = [(None if n == 3 else -1 - n, text, None, None, None) for n, text in enumerate(texts)]
+    repeated = sample.where("doc_id < 5")
+    documents = sample.union(repeated).union(spark.createDataFrame(odd, sample.schema))
     with_clashing_columns(documents).write.parquet(str(tmp_path / "documents.parquet"))
     labels.write.parquet(str(tmp_path / "labels.parquet"))
 
@@ -55,12 +55,10 @@ def test_each_stage_of_the_pipeline_does_its_part(spark, data_root, tmp_path):
         counts = [rows.join(labels.where(condition), "doc_id").count() for rows in (before, after)]
         return counts[1] / counts[0]
 
-    assert share_kept(given, civil, "toxic = 1") < 0.4 and share_kept(
-        given, civil, "toxic = 0"
-    ) > 0.98
-    assert share_kept(civil, good, "quality = 0") < 0.3 and share_kept(
-        civil, good, "quality = 1"
-    ) > 0.98
+    assert share_kept(given, civil, "toxic = 1") < 0.4
+    assert share_kept(given, civil, "toxic = 0") > 0.98
+    assert share_kept(civil, good, "quality = 0") < 0.3
+    assert share_kept(civil, good, "quality = 1") > 0.98
     worded = distinct.where(F.col("text").rlike(r"\S"))
     assert worded.count() == worded.select("text").distinct().count()
     words = dict(mixed.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).collect())

@@ -60,9 +60,8 @@ def test_words_and_pre_tokens_add_up_to_the_whole_text(name):
 
 @pytest.mark.parametrize(("name", "max_common"), [*zip(VOCABULARIES, (50, 0))])
 def test_counts_equal_the_library_for_every_row(spark, as_if_skewed, texts, name, max_common):
-    rows, encode = [
-        *enumerate(texts), (20, texts[20]), (21, "other"), (None, "no id")
-    ], encoder(name)
+    rows = [*enumerate(texts), (20, texts[20]), (21, "other"), (None, "no id")]
+    encode = encoder(name)
     counts = count_tokens(documents_of(spark, rows), tokenizer_file(name), max_common=max_common)
     expected = [(doc_id, len((text or "").encode()), len(encode(text))) for doc_id, text in rows]
     assert Counter(rows_of(counts)) == Counter(expected)

@@ -37,9 +37,8 @@ def test_links_and_components_agree_with_all_pairs(spark, as_if_large):
         (n, (vector * (1 + n % 2)).tolist(), int(labels[n])) for n, vector in enumerate(vectors)
     ]
     passes = Passes(window=16, block_rows=256, tile_rows=64)
-    assert rows_of(
-        find_similar_vectors(documents_of(spark, rows, EMBEDDINGS), "label", passes)
-    ) == expected
+    found = find_similar_vectors(documents_of(spark, rows, EMBEDDINGS), "label", passes)
+    assert rows_of(found) == expected
 
 
 def test_odd_vectors_labels_and_ids(spark):
@@ -51,9 +50,8 @@ def test_odd_vectors_labels_and_ids(spark):
         (30, [1e300, 0.0], 1), (30, [1e300, 0.0], 1), (31, [1e-300, 0.0], 1), (None, [1.0, 0.1], 1)
     ]
     linked = [(30, 3, 30, True), (30, 3, 30, True), (31, 3, 30, False), (None, 3, 30, False)]
-    assert rows_of(
-        find_similar_vectors(documents_of(spark, rows, EMBEDDINGS), "label")
-    ) == alone + linked
+    found = find_similar_vectors(documents_of(spark, rows, EMBEDDINGS), "label")
+    assert rows_of(found) == alone + linked
 
 
 def test_no_vectors_give_no_components(spark):
