@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
+from forecourt.operators.sizes import fits_broadcast
 from forecourt.sources.scratch import materialize
 
 
@@ -33,7 +34,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 def _pick_per_key(rows: DataFrame, key: Sequence[str], order: str, picked: Column) -> DataFrame:
     """Repeated keys are found without the other columns. While they are few, no whole row moves."""
     counted = rows.groupBy(*key).agg(picked.alias("_picked"), F.count("*").alias("_rows"))
-    contested = materialize(counted.where(F.col("_rows") > 1).drop("_rows"))
+    contested = counted.where(F.col("_rows") > 1).drop("_rows")
+    if not fits_broadcast(contested):
+        contested = materialize(contested)
     compared = lookup(rows, contested, key, "left")
     return compared.where(F.coalesce("_picked", order) == F.col(order)).drop("_picked")
 

@@ -68,12 +68,13 @@ def find_violations(design: Sequence[Table], added: Tables, stored: Tables) -> d
         for columns in (table.key, table.natural_key)
         if columns
     ]
-    in_rows, in_keys = concurrently(
+    ids, other_keys = [key for key in keys if key.is_id], [key for key in keys if not key.is_id]
+    in_rows, confirmed, in_hashes = concurrently(
         lambda: _row_violations([table for table in design if table.name in added], added),
-        lambda: _key_violations(keys, design, added, stored, as_text=False),
+        lambda: _key_violations(ids, design, added, stored, as_text=False),
+        lambda: _key_violations(other_keys, design, added, stored, as_text=False),
     )
-    confirmed = [fault for fault in in_keys if fault[0].is_id]
-    suspected = [key for key, _, _ in in_keys if not key.is_id]
+    suspected = [key for key, _, _ in in_hashes]
     confirmed += _key_violations(suspected, design, added, stored, as_text=True)
     return in_rows | {f"{key.name} {problem}": count for key, problem, count in confirmed}
 

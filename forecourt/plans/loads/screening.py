@@ -15,7 +15,7 @@ from forecourt.functions import car_text
 from forecourt.functions.text import stored_length
 from forecourt.operators.constraints import breaks_any, broken_rules, overflows
 from forecourt.operators.joins import ROW_COUNT, lookup
-from forecourt.operators.sizes import gather_if_tiny
+from forecourt.operators.sizes import fits_broadcast, gather_if_tiny
 from forecourt.sources.scratch import materialize
 from forecourt.tables import COLORS, CUSTOMERS, DISCOUNT, SNOW_BRANDS, SNOW_COUNTRIES, SNOW_MODELS
 
@@ -48,6 +48,10 @@ BRIDGE_RULES = SNOWFLAKE_RULES - {"long_model"}
 
 ORIGIN = ["brand_name", "brand_origin"]
 
+MAX_LISTED_CONFLICTS = 1000
+"""Up to so many brands with several origins are looked for in a set, and more by a join."""
+
+_IS_REJECTED = "_is_rejected"
 _NAMES = ("brand_name", "model_name", "color_name")
 _BUYER = CUSTOMERS.natural_key
 
@@ -67,8 +71,8 @@ class Screened:
 class Tallied(Screened):
     """Screened rows with all that the dimensions need, so that only keying reads them again.
 
-    ``cars`` and ``buyers`` hold each one that the accepted rows have, with its ``ROW_COUNT``.
-    A car comes with its brand's origin and the first ``id`` that has it.
+    ``cars`` and ``buyers`` are those of the accepted rows, and can stand in for them in the search
+    for hot keys. A car is there once, with its brand's origin and the first ``id`` that has it.
     """
 
     cars: DataFrame
@@ -106,9 +110,7 @@ def conflicting_brands(sales: DataFrame) -> DataFrame:
 
 def screen(sales: DataFrame, rules: Collection[str]) -> Screened:
     """Part the sales, which carry the names of their car, by whether they keep all ``rules``."""
-    judged = _with_reasons(sales, rules, _conflicts(rules, sales))
-    is_sound = F.col("reasons") == ""
-    return Screened(judged.where(is_sound).drop("reasons"), judged.where(~is_sound).drop(*_NAMES))
+    return _parted(_with_reasons(_conflict_marker(rules, sales)(sales), rules))
 
 
 def tally(
@@ -126,42 +128,49 @@ def tally(
     described = sales.groupBy(*ORIGIN, *car_columns, has_fault)
     cars = materialize(described.agg(F.min("id").alias("id"), row_count))
     origins = cars if known_origins is None else cars.select(ORIGIN).unionByName(known_origins)
-    conflicts = _conflicts(rules, origins)
+    mark_conflicts = _conflict_marker(rules, origins)
+    is_unfit = breaks_any({name: F.col(name) for name in ("has_fault", ORIGIN_CONFLICT)})
+    sound_cars = mark_conflicts(cars).where(~is_unfit).drop("has_fault", ORIGIN_CONFLICT)
+
+    judged = _with_reasons(mark_conflicts(sales), rules)
+    screened = _parted(judged)
+    if fits_broadcast(sales.drop(*_NAMES)):
+        # So few rows are read again faster than a tally of them is written.
+        return Tallied(screened.accepted, screened.rejected, sound_cars, screened.accepted)
 
-    judged, is_sound = _with_reasons(sales, rules, conflicts), F.col("reasons") == ""
-    reject_columns = judged.drop(*_NAMES).columns
     # An accepted row is reduced to its buyer, so that the aggregation merges it with its like.
     reduced = [
-        F.col(name) if name in _BUYER else F.when(~is_sound, F.col(name)).alias(name)
-        for name in reject_columns
+        F.col(name) if name in _BUYER else F.when(F.col(_IS_REJECTED), F.col(name)).alias(name)
+        for name in screened.rejected.columns
     ]
     counted = materialize(judged.groupBy(reduced).agg(row_count))
     each_copy = F.explode(F.sequence(F.lit(1), ROW_COUNT))
-    sound_cars = cars.where(~F.col("has_fault")).drop("has_fault")
-    if conflicts is not None:
-        sound_cars = lookup(sound_cars, conflicts, "brand_name", "left_anti")
-    return Tallied(
-        accepted=judged.where(is_sound).drop("reasons"),
-        rejected=counted.dropna(subset="reasons").withColumn(ROW_COUNT, each_copy).drop(ROW_COUNT),
-        cars=sound_cars,
-        buyers=counted.where(F.isnull("reasons")).select(*_BUYER, ROW_COUNT),
-    )
-
-
-def _conflicts(rules: Collection[str], origins: DataFrame) -> DataFrame | None:
-    """The brands whose sales break the rule on origins, if that is among the rules."""
-    if ORIGIN_CONFLICT not in rules:
-        return None
-    conflicts = materialize(conflicting_brands(gather_if_tiny(origins)))
-    return conflicts.withColumn(ORIGIN_CONFLICT, F.lit(True))
-
-
-def _with_reasons(
-    sales: DataFrame, rules: Collection[str], conflicts: DataFrame | None
-) -> DataFrame:
-    """The sales with their ``reasons``, which are empty for a sound one."""
-    conditions = row_conditions(rules)
-    if conflicts is not None:
-        conditions[ORIGIN_CONFLICT] = F.col(ORIGIN_CONFLICT)
-        sales = lookup(sales, conflicts, "brand_name", "left")
-    return sales.withColumn("reasons", broken_rules(conditions)).drop(ORIGIN_CONFLICT)
+    rejected = counted.dropna(subset="reasons").withColumn(ROW_COUNT, each_copy).drop(ROW_COUNT)
+    buyers = counted.where(F.isnull("reasons")).select(*_BUYER, ROW_COUNT)
+    return Tallied(screened.accepted, rejected, sound_cars, buyers)
+
+
+def _conflict_marker(
+    rules: Collection[str], origins: DataFrame
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that flags the rows whose brand breaks the rule on origins, if that is a rule."""
+    has_conflict = F.lit(False)
+    if ORIGIN_CONFLICT in rules:
+        brands = conflicting_brands(gather_if_tiny(origins))
+        listed = [row.brand_name for row in brands.take(MAX_LISTED_CONFLICTS + 1)]
+        if len(listed) > MAX_LISTED_CONFLICTS:
+            flags = materialize(brands).withColumn(ORIGIN_CONFLICT, F.lit(True))
+            return lambda rows: lookup(rows, flags, "brand_name", "left")
+        has_conflict = F.col("brand_name").isin(listed)
+    return lambda rows: rows.withColumn(ORIGIN_CONFLICT, has_conflict)
+
+
+def _with_reasons(marked: DataFrame, rules: Collection[str]) -> DataFrame:
+    conditions = row_conditions(rules) | {ORIGIN_CONFLICT: F.col(ORIGIN_CONFLICT)}
+    verdict = {"reasons": broken_rules(conditions), _IS_REJECTED: breaks_any(conditions)}
+    return marked.withColumns(verdict).drop(ORIGIN_CONFLICT)
+
+
+def _parted(judged: DataFrame) -> Screened:
+    accepted = judged.where(~F.col(_IS_REJECTED)).drop("reasons", _IS_REJECTED)
+    return Screened(accepted, judged.where(_IS_REJECTED).drop(*_NAMES, _IS_REJECTED))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.groups import union_all
 from forecourt.operators.joins import narrow_to
 from forecourt.operators.keys import assign_keys
+from forecourt.operators.sizes import gather_if_tiny
 from forecourt.plans.loads.designs import Design
 from forecourt.plans.loads.load import loading, rebuilding
 from forecourt.plans.loads.screening import ORIGIN
@@ -29,7 +30,7 @@ def rebuild(raw: DataFrame, design: Design, layer: Layer) -> None:
             keyed = design.add_dimensions(load, sales)
             load.add(design.sales, keyed.withColumn("sale_id", F.col("id")))
             load.attach(design.quarantine, sales.rejected)
-            load.attach(design.origins, sales.cars.select(ORIGIN).distinct())
+            load.attach(design.origins, gather_if_tiny(sales.cars.select(ORIGIN)).distinct())
         (last_id,) = layer[design.sales.name].agg(F.max("sale_id")).first()
         layer.marks[_last_rebuilt_id(design)] = last_id
         layer.drop(design.append_log)
@@ -63,7 +64,7 @@ def append(raw: DataFrame, design: Design, layer: Layer, seed: Tables | None = N
         any_columns = partial(DataFrame.unionByName, allowMissingColumns=True)
         load.attach(design.quarantine, reduce(any_columns, held_back, sales.rejected))
         origins = union_all([sales.cars.select(ORIGIN), *loaded_origins])
-        load.attach(design.origins, origins.distinct())
+        load.attach(design.origins, gather_if_tiny(origins).distinct())
 
 
 def sales_with_staged_ids(tables: Tables, design: Design) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from forecourt.operators import joins
+from forecourt.plans.loads import screening
 from forecourt.session import create_session
 from forecourt.sources.folder import TableFolder
 from forecourt.sources.layer import Layer
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
     return create_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -55,6 +57,7 @@ def as_if_large(spark):
 
 @pytest.fixture
 def as_if_skewed(as_if_large, monkeypatch):
-    """Also let a key that a few rows share count as hot, so that its joins are salted."""
+    """Also let a key that a few rows share count as hot, and one origin conflict as many."""
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "MIN_SAMPLE_HITS", 2)
+    monkeypatch.setattr(screening, "MAX_LISTED_CONFLICTS", 0)

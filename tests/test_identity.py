@@ -91,15 +91,13 @@ def population(size):
     generator, numbers = random.Random(6), itertools.count(2_025_550_000)
 
     def word():
-        return "".join(
-            generator.choice("bdfgklmnprstvz") + generator.choice("aeiou") for _ in range(3)
-        ).title()
+        letters = ["bdfgklmnprstvz", "aeiou"] * 3
+        return "".join(map(generator.choice, letters)).title()
 
     given_names, surnames = [word() for _ in range(300)], [word() for _ in range(3000)]
     for person in range(size):
-        given, surname, phone = generator.choice(given_names), generator.choice(surnames), str(
-            next(numbers)
-        )
+        given, surname = generator.choice(given_names), generator.choice(surnames)
+        phone = str(next(numbers))
         name, slip = f"{given} {surname}", generator.randrange(1, 5)
         yield person, name, phone
         yield from {

@@ -63,9 +63,8 @@ def test_refresh_resumes_repeats_nothing_and_takes_late_sales(spark, layer, monk
 def test_refresh_takes_sales_whatever_their_load_time(spark, layer):
     first = staged(spark, SIX_SALES[1:2], "2023-06-01")
     same_time = first.union(staged(spark, SIX_SALES[2:4], "2023-06-01"))
-    earlier = staged(spark, SIX_SALES[4:], "2023-02-01").union(
-        staged(spark, SIX_SALES[:1], "2021-12-31")
-    )
+    last_year = staged(spark, SIX_SALES[:1], "2021-12-31")
+    earlier = staged(spark, SIX_SALES[4:], "2023-02-01").union(last_year)
     for sales in (first, same_time, earlier):
         refresh.refresh_brand_year_price(sales, layer.reopen())
     assert rows_of(layer.reopen()[refresh.REPORT].drop("price_sum")) == [
