@@ -73,22 +73,28 @@ def _add_bridge_dimensions(load: Load, sales: Tallied) -> DataFrame:
         lambda: dimensions.add_customers(load, sales.buyers),
     )
     dimensions.add_cars(load, cars, labels)
-    sold = lookup(sales.cars.select(*CAR, *COLOR), colors, COLOR)
-    pairs = _add_car_colors(load, lookup(sold, cars, CAR, nulls_equal=True))
-    keyed = lookup(sales.accepted, pairs, [*CAR, *COLOR], nulls_equal=True, keys_like=sales.cars)
+
+    def with_pair(rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+        colored = lookup(rows, colors, COLOR, keys_like=keys_like)
+        return lookup(colored, cars, CAR, nulls_equal=True, keys_like=keys_like)
+
+    sold = with_pair(sales.cars.select(*CAR, *COLOR))
+    if BRIDGE_CAR_COLORS.name in load.stored:
+        pairs = _add_missing_pairs(load, materialize(sold))
+        keyed = lookup(sales.accepted, pairs, CAR + COLOR, nulls_equal=True, keys_like=sales.cars)
+    else:
+        load.add(BRIDGE_CAR_COLORS, sold)
+        keyed = with_pair(sales.accepted, sales.cars).withColumn("new_pair", F.lit(True))
     keyed = lookup(keyed, customers, CUSTOMER, keys_like=sales.buyers)
     return keyed.select(*_SALE, "car_id", "new_car", "new_pair")
 
 
-def _add_car_colors(load: Load, sold: DataFrame) -> DataFrame:
-    """Add those of the different sold pairs that are missing; return all with ``new_pair``."""
+def _add_missing_pairs(load: Load, sold: DataFrame) -> DataFrame:
+    """Add those of the sold car/colour pairs that aren't stored; return all with ``new_pair``."""
     pair = list(BRIDGE_CAR_COLORS.key)
-    pairs = sold.withColumn("new_pair", F.lit(True))
-    if (stored := load.stored.get(BRIDGE_CAR_COLORS.name)) is not None:
-        sold = materialize(sold)
-        known = narrow_to(stored, sold.select(pair)).distinct().withColumn("new_pair", F.lit(False))
-        pairs = sold.join(known, pair, "left").fillna({"new_pair": True})
-    pairs = materialize(pairs)
+    stored = narrow_to(load.stored[BRIDGE_CAR_COLORS.name], sold.select(pair))
+    known = stored.distinct().withColumn("new_pair", F.lit(False))
+    pairs = materialize(sold.join(known, pair, "left").fillna({"new_pair": True}))
     load.add(BRIDGE_CAR_COLORS, pairs.where("new_pair"))
     return pairs
 
