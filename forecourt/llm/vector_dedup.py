@@ -2,12 +2,13 @@
 
 Each pass sorts the vectors by the signs of 64 random projections, so that close vectors tend to
 lie close together, and compares each with a window of its successors. The verified pairs of all
-passes are united into components. See Charikar, "Similarity estimation techniques from rounding
-algorithms" (STOC 2002).
+passes are united into clusters. See Charikar, "Similarity estimation techniques from rounding
+algorithms" (STOC 2002). Every pass shuffles every vector, so they travel rounded to a byte per
+component, and the windows allow for the most that this rounding can turn them.
 
-A crowd of near copies has more links than windows can see, so the links inside each component are
-then counted exactly. Members within half the threshold's angle of the component's centre all link
-with each other and need no comparison; only the others are compared with all members.
+A crowd of near copies has more links than windows can see, so the links inside each cluster are
+then settled and counted on the full vectors. Members within half the threshold's angle of the
+cluster's centre all link with each other; only the others are compared with all members.
 """
 
 import math
@@ -81,7 +82,9 @@ def find_similar_vectors(
 
     clusters = clusters_of(_window_links(vectors, passes))
     members = vectors.join(clusters, "key").join(firsts.select("key", "weight"), "key")
-    linked = _count_links(materialize(members.drop("space")), passes)
+    found = materialize(_exact_links(materialize(members.drop("space")), passes))
+    counted = found.groupBy("key").agg(F.sum("links").alias("links"))
+    linked = counted.join(clusters_of(found.select("key", "partner")), "key")
     by_digest = firsts.join(linked, "key", "left").select(
         "digest",
         F.coalesce("cluster", "key").alias("cluster"),
@@ -99,7 +102,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _window_links(vectors: DataFrame, passes: Passes) -> DataFrame:
-    """Links that connect all pairs which meet in a window and reach the threshold."""
+    """Links that connect all pairs which meet in a window and may reach the threshold."""
     largest_space = vectors.groupBy("space").count().agg(F.max("count")).first()[0]
     count = passes.needed_for(largest_space or 0)
 
@@ -108,30 +111,45 @@ def _window_links(vectors: DataFrame, passes: Passes) -> DataFrame:
         for key, space, vector in rows:
             if len(planes) != len(vector):
                 planes = np.random.default_rng(0).standard_normal((len(vector), count * 64))
-            signs = np.packbits(_unit(np.array([vector], float)) @ planes > 0)
-            yield key, space, signs.view(">i8").tolist()
+            unit = _unit(np.array([vector], float))
+            code = np.rint(unit * (127 / np.abs(unit).max())).astype(np.int8)
+            yield key, space, code.tobytes(), np.packbits(unit @ planes > 0).view(">i8").tolist()
 
     def compare_windows(block: pa.Table) -> tuple:
         block = block.sort_by("rank")
         left, right = [], []
         for run in _comparable_runs(block):
-            keys, units = run["key"].to_numpy(), _units_of(run)
+            packed = np.frombuffer(b"".join(run["code"].to_numpy()), np.int8)
+            keys, codes = run["key"].to_numpy(), packed.astype(float).reshape(len(run), -1)
+            earlier, later = _closeness_factors(codes, passes.threshold)
             for start in range(0, len(run), passes.window):
                 ahead = slice(start, start + 2 * passes.window)
-                cosines = units[start : start + passes.window] @ units[ahead].T
-                in_window = np.triu(np.tril(cosines >= passes.threshold, passes.window), 1)
+                closeness = earlier[start : start + passes.window] @ later[ahead].T
+                in_window = np.triu(np.tril(closeness >= 0, passes.window), 1)
                 rows, columns = np.nonzero(in_window)
                 left.append(keys[ahead][rows])
                 right.append(keys[ahead][columns])
         return merge_links(np.concatenate(left), np.concatenate(right))
 
-    projected = map_rows(vectors, project, "key long, space string, hashes array<long>")
-    entries = materialize(projected).select(
-        "key", "space", F.posexplode("hashes").alias("pass", "hash")
-    )
-    order, payload = ["pass", "space", "hash"], vectors.select("key", "vector")
+    columns = "key long, space string, code binary, hashes array<long>"
+    projected = materialize(map_rows(vectors, project, columns))
+    entries = projected.select("key", "space", F.posexplode("hashes").alias("pass", "hash"))
+    order, payload = ["pass", "space", "hash"], projected.select("key", "code")
     blocks = sorted_blocks(entries, order, payload, passes.block_rows, passes.window)
-    return map_groups(blocks, ["block"], compare_windows, "key long, partner long")
+    return map_groups(blocks.drop("hash"), ["block"], compare_windows, "key long, partner long")
+
+
+def _closeness_factors(codes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Two rows per rounded vector, whose product is negative only for vectors that can't link.
+
+    A vector reaches half the threshold's angle, plus the most that rounding may have turned it.
+    The product is the cosine of two rounded vectors, less that of the sum of their reaches.
+    """
+    lengths = np.linalg.norm(codes, axis=1, keepdims=True)
+    most_turned = np.arcsin(np.minimum(math.sqrt(codes.shape[1]) / 2 / lengths, 1))
+    reach = np.minimum(math.acos(threshold) / 2 + most_turned, math.pi / 2)
+    shared = np.hstack([codes / lengths, np.sin(reach)])
+    return np.hstack([shared, np.cos(reach)]), np.hstack([shared, -np.cos(reach)])
 
 
 def _comparable_runs(block: pa.Table) -> Iterator[pa.Table]:
@@ -142,8 +160,11 @@ def _comparable_runs(block: pa.Table) -> Iterator[pa.Table]:
         yield block.slice(start, end - start)
 
 
-def _count_links(members: DataFrame, passes: Passes) -> DataFrame:
-    """For each ``key`` in a ``cluster``, its ``links``: the weight of the members close to it."""
+def _exact_links(members: DataFrame, passes: Passes) -> DataFrame:
+    """Rows of ``key`` and ``partner`` that connect what all links within each ``cluster`` would.
+
+    The ``links`` of a key's rows add up to the weight of the members that are close to it.
+    """
     parts = members.select("cluster", F.posexplode("vector").alias("axis", "value"))
     sums = parts.groupBy("cluster", "axis").agg(F.sum(F.col("value").cast("double")).alias("sum"))
     centre = F.sort_array(F.collect_list(F.struct("axis", "sum")))["sum"].alias("centre")
@@ -158,21 +179,26 @@ def _count_links(members: DataFrame, passes: Passes) -> DataFrame:
     def compare_tiles(pair: pa.Table) -> tuple:
         first, second = sides_of(pair)
         if not len(first) or not len(second):
-            return [], []
+            return [], [], []
         close = _units_of(first) @ _units_of(second).T >= passes.threshold
         if first is second:
             close = np.triu(close, 1)
         links = close @ second["weight"].to_numpy(), first["weight"].to_numpy() @ close
-        return np.concatenate([first["key"], second["key"]]), np.concatenate(links)
+        left, right = first["key"].to_numpy(), second["key"].to_numpy()
+        rows, columns = np.nonzero(close)
+        linked, partners = merge_links(left[rows], right[columns])
+        keys, links = np.concatenate([left, right]), np.concatenate(links)
+        return keys[links > 0], partners[linked.searchsorted(keys[links > 0])], links[links > 0]
 
     tiles = tile_pairs(marked, passes.tile_rows)
-    compared = map_groups(tiles, TILE_PAIR, compare_tiles, "key long, links long")
-    found = compared.groupBy("key").agg(F.sum("links").alias("found"))
-    cores = marked.where("is_core").groupBy("cluster").agg(F.sum("weight").alias("core_weight"))
-    weighed = lookup(marked.drop("vector"), materialize(cores), "cluster", "left")
-    implied = F.when(F.col("is_core"), F.col("core_weight") - F.col("weight")).otherwise(0)
-    links = (implied + F.coalesce("found", F.lit(0))).alias("links")
-    return weighed.join(found, "key", "left").select("key", "cluster", links)
+    compared = map_groups(tiles, TILE_PAIR, compare_tiles, "key long, partner long, links long")
+    core = marked.where("is_core").select("key", "cluster", "weight")
+    totals = core.groupBy("cluster").agg(
+        F.min("key").alias("partner"), F.sum("weight").alias("core_weight")
+    )
+    others = (F.col("core_weight") - F.col("weight")).alias("links")
+    implied = lookup(core, materialize(totals), "cluster").select("key", "partner", others)
+    return compared.unionByName(implied)
 
 
 def _dot(left: str, right: str) -> Column:
