@@ -85,16 +85,27 @@ def root_paths(nodes: DataFrame) -> DataFrame:
 
 
 def as_reply_chains(conversations: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees with one branch each.
+    """Rows of ``conv_id``, an integer ``turn``, ``role`` and ``text`` as trees of one branch each.
 
     Every row is a message. Null turns come last, and rows with the same turn go by role and text.
+    Turns that count up without gaps or ties serve as message ids, so only the texts of the other
+    conversations are shuffled to number them.
     """
+    turn = F.col("turn").cast("long")
+    rows = conversations.select("conv_id", turn.alias("turn"), "role", "text")
+    size, span = F.count("*"), F.try_subtract(F.max(turn), F.min(turn))
+    counts_up = (F.count_distinct(turn) == size) & F.equal_null(span, size - 1)
+    uneven = materialize(rows.groupBy("conv_id").agg(counts_up.alias("even")).where("NOT even"))
+    in_order, to_number = (
+        lookup(rows, uneven, "conv_id", how, nulls_equal=True) for how in ("left_anti", "left_semi")
+    )
+
     order = map(F.asc_nulls_last, ("turn", "role", "text"))
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return conversations.select(
+    return in_order.unionByName(to_number.withColumn("turn", place)).select(
         F.col("conv_id").alias("tree_id"),
-        place.alias("message_id"),
-        F.nullif(place - 1, F.lit(0)).alias("parent_id"),
+        turn.alias("message_id"),
+        F.try_subtract(turn, F.lit(1)).alias("parent_id"),
         "role",
         "text",
         F.lit(None).cast("double").alias("score"),

@@ -95,5 +95,22 @@ def test_rows_of_a_conversation_go_by_turn_and_all_stay(spark):
     assert [text[start:][:length] for start, length in spans] == ["a", "b", "b"]
 
 
+def test_a_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    numberings = {
+        1: [0, 1, 2], 2: [0, 2, 3], 3: [0, 0, 2], 4: [None], 5: [-(2**63), 2**63 - 1],
+        6: [-(2**63)], None: [4, 9],
+    }
+    rows = [
+        (conv_id, turn, "user", f"m{place}")
+        for conv_id, turns in numberings.items()
+        for place, turn in enumerate(turns)
+    ]
+    table = documents_of(spark, rows[::-1], "conv_id long, turn long, role string, text string")
+    found = turns_by_leaf(format_reply_trees(as_reply_chains(table), None))
+    assert len(found) == len(numberings)
+    for (conv_id, _), turns in found.items():
+        assert turns == [("user", f"m{place}") for place in range(len(numberings[conv_id]))]
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_reply_trees(documents_of(spark, [], MESSAGES)).isEmpty()
