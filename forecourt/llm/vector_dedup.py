@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.common.blocks import TILE_PAIR, sides_of, sorted_blocks, tile_pairs
 from forecourt.llm.common.graph import clusters_of, merge_links, name_components
 from forecourt.llm.common.keyed_rows import key_rows, only_keys
-from forecourt.llm.common.tasks import map_groups, map_rows
+from forecourt.llm.common.tasks import arrow_schema, map_groups, use_small_batches
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
 
@@ -104,16 +104,7 @@ def _has_direction(vector: Column) -> Column:
 def _window_links(vectors: DataFrame, passes: Passes) -> DataFrame:
     """Links that connect all pairs which meet in a window and may reach the threshold."""
     largest_space = vectors.groupBy("space").count().agg(F.max("count")).first()[0]
-    count = passes.needed_for(largest_space or 0)
-
-    def project(rows: Iterator[tuple]) -> Iterator[tuple]:
-        planes = np.empty((0, 0))
-        for key, space, vector in rows:
-            if len(planes) != len(vector):
-                planes = np.random.default_rng(0).standard_normal((len(vector), count * 64))
-            unit = _unit(np.array([vector], float))
-            code = np.rint(unit * (127 / np.abs(unit).max())).astype(np.int8)
-            yield key, space, code.tobytes(), np.packbits(unit @ planes > 0).view(">i8").tolist()
+    projected = materialize(_project(vectors, passes.needed_for(largest_space or 0)))
 
     def compare_windows(block: pa.Table) -> tuple:
         block = block.sort_by("rank")
@@ -131,14 +122,36 @@ def _window_links(vectors: DataFrame, passes: Passes) -> DataFrame:
                 right.append(keys[ahead][columns])
         return merge_links(np.concatenate(left), np.concatenate(right))
 
-    columns = "key long, space string, code binary, hashes array<long>"
-    projected = materialize(map_rows(vectors, project, columns))
     entries = projected.select("key", "space", F.posexplode("hashes").alias("pass", "hash"))
     order, payload = ["pass", "space", "hash"], projected.select("key", "code")
     blocks = sorted_blocks(entries, order, payload, passes.block_rows, passes.window)
     return map_groups(blocks.drop("hash"), ["block"], compare_windows, "key long, partner long")
 
 
+def _project(vectors: DataFrame, count: int) -> DataFrame:
+    """Each vector as its rounded ``code``, with ``count`` ``hashes`` of 64 signs each."""
+    columns = "key long, space string, code binary, hashes array<long>"
+    schema = arrow_schema(columns)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = np.empty((0, 0))
+        for batch in batches:
+            lengths = pc.list_value_length(batch["vector"])
+            for length in pc.unique(lengths).to_pylist():
+                if len(planes) != length:
+                    planes = np.random.default_rng(0).standard_normal((length, count * 64))
+                rows = batch.filter(pc.equal(lengths, length))
+                units = _units_of(rows)
+                scale = 127 / np.abs(units).max(axis=1, keepdims=True)
+                codes = [code.tobytes() for code in np.rint(units * scale).astype(np.int8)]
+                signs = [np.packbits(units @ some > 0, axis=1) for some in np.hsplit(planes, count)]
+                hashes = np.hstack(signs).view(">i8").tolist()
+                yield pa.record_batch([rows["key"], rows["space"], codes, hashes], schema=schema)
+
+    use_small_batches(vectors.sparkSession)
+    return vectors.mapInArrow(project, columns)
+
+
 def _closeness_factors(codes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Two rows per rounded vector, whose product is negative only for vectors that can't link.
 
@@ -206,7 +219,7 @@ def _dot(left: str, right: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _units_of(rows: pa.Table) -> np.ndarray:
+def _units_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return _unit(pc.list_flatten(rows["vector"]).to_numpy().astype(float).reshape(len(rows), -1))
 
 

@@ -41,6 +41,20 @@ def test_links_and_components_agree_with_all_pairs(spark, as_if_large):
     assert rows_of(found) == expected
 
 
+def test_rounding_neither_loses_nor_adds_a_link(spark):
+    # One large component leaves all the others to be rounded coarsely.
+    generator, rows, expected = np.random.default_rng(1), [], []
+    for pair in range(200):
+        spiky = np.append(1.0, generator.uniform(-0.004, 0.004, 500 + pair % 3))
+        spiky /= np.linalg.norm(spiky)
+        links = pair % 2
+        other = turned(spiky, 0.93 + (1e-7 if links else -1e-7), generator)
+        rows += [(2 * pair, spiky.tolist(), pair), (2 * pair + 1, other.tolist(), pair)]
+        expected += [(2 * pair, links, 2 * pair), (2 * pair + 1, links, 2 * pair + 1 - links)]
+    found = find_similar_vectors(documents_of(spark, rows, EMBEDDINGS), "label")
+    assert rows_of(found, "vec_id", "n_links", "component_id") == expected
+
+
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
