@@ -1,9 +1,10 @@
 """Interpolated modified Kneser-Ney language models whose counts stay sharded over the cluster.
 
 The highest order holds plain counts. Each lower order counts the different tokens that precede an
-n-gram, except at the start of a text, where there are none. No count is pruned. To score texts,
-their n-grams are joined with the shard that holds their context. See Chen and Goodman, "An
-empirical study of smoothing techniques for language modeling" (1998).
+n-gram, except at the start of a text, where there are none. No token or count is pruned. Unseen
+tokens are one more outcome, which gets only its even share of what the discounts set aside. To
+score texts, their n-grams are joined with the shard that holds their context. See Chen and Goodman,
+"An empirical study of smoothing techniques for language modeling" (1998).
 """
 
 import math
@@ -18,17 +19,18 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.common.tasks import arrow_schema, map_groups, map_rows, tuples_of
 from forecourt.llm.ngram_shards import (
-    TOKEN_BITS,
     Sharding,
     add_up,
-    last_tokens,
+    hash_grams,
     pack,
     pack_gaps,
+    pack_grams,
     run_starts,
     unpack,
     unpack_gaps,
+    unpack_grams,
 )
-from forecourt.llm.ngram_vocabulary import START, Vocabulary
+from forecourt.llm.ngram_vocabulary import START
 from forecourt.operators.groups import stack
 from forecourt.operators.joins import lookup
 from forecourt.operators.sizes import shuffle_partitions
@@ -47,26 +49,26 @@ _UNITS_PER_NAT = 2**16
 
 @dataclass(frozen=True)
 class KneserNey:
-    """Any number of models, such as one per language, over one vocabulary."""
+    """Any number of models, such as one per language, each over all tokens of its texts."""
 
     sharding: Sharding
     counts: DataFrame
     """A row of packed n-grams and counts for each ``model``, ``order`` and ``shard``."""
 
     @classmethod
-    def fit(cls, texts: DataFrame, order: int = 3, vocabulary_size: int = 4096) -> "KneserNey":
+    def fit(cls, texts: DataFrame, order: int = 3) -> "KneserNey":
         """Train one model per value of ``model`` on all rows of ``key``, ``model`` and ``text``."""
-        if not 2 <= order <= 64 // TOKEN_BITS:
-            raise ValueError(f"The order must be from 2 to {64 // TOKEN_BITS}.")
+        if order < 2:
+            raise ValueError("The order must be at least 2.")
         texts = texts.select("key", "model", "text")
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         fanout = math.ceil(max(text_bytes / _TEXT_BYTES_PER_SHARD, 16) ** (1 / (order - 1)))
-        sharding = Sharding(Vocabulary.fit(texts, vocabulary_size), order, min(fanout, 2**15))
+        sharding = Sharding(order, min(fanout, 2**15))
 
         def count_grams(rows: Iterator[tuple]) -> Iterator[tuple]:
             for model, shard, _, grams in sharding.read(rows):
-                different, counts = np.unique(grams, return_counts=True)
-                yield model, shard, pack_gaps(different), pack(counts)
+                different, counts = add_up(grams, np.ones(len(grams), np.uint64))
+                yield model, shard, pack_grams(different), pack(counts)
 
         tables = {order: _merge(map_rows(texts, count_grams, _COUNTS))}
         for n in range(order - 1, 0, -1):
@@ -90,7 +92,7 @@ class KneserNey:
                 for copy in pd.unique(chosen):
                     own_keys, own_grams = keys[chosen == copy], grams[chosen == copy]
                     starts = run_starts(own_keys)
-                    packed = pack_gaps(own_keys[starts]), pack_gaps(starts), pack(own_grams)
+                    packed = pack_gaps(own_keys[starts]), pack_gaps(starts), pack_grams(own_grams)
                     yield model, shard, int(copy), *packed
 
         sums_schema = arrow_schema(_SUMS)
@@ -101,7 +103,7 @@ class KneserNey:
             stored = tables.sort_by("order").select(["order", "grams", "counts", "rare"])
             orders = [_Order(*row) for row in tuples_of(stored)]
             asked = tuples_of(questions.select(["keys", "starts", "grams"]))
-            sums = [_surprise(orders, sharding.vocabulary.size - 1, *row) for row in asked]
+            sums = [_surprise(orders, orders[0].size + 1, *row) for row in asked]
             return pa.table([pa.chunked_array(column) for column in zip(*sums)], schema=sums_schema)
 
         place = ("model", "shard", "copy")
@@ -155,29 +157,28 @@ class _Order:
     """One shard of one order, ready for lookups. A miss finds the last element of each array."""
 
     def __init__(self, order: int, packed_grams: bytes, packed_counts: bytes, rare: list[int]):
-        grams, counts = unpack_gaps(packed_grams), unpack(packed_counts).astype(np.int64)
-        contexts = grams >> np.uint64(TOKEN_BITS)
-        starts = run_starts(contexts)
+        grams, counts = unpack_grams(packed_grams), unpack(packed_counts).astype(np.int64)
+        own_context, contexts = pd.factorize(hash_grams(grams[:, :-1]))
         taken = np.array(discounts(rare))[np.minimum(counts, 3) - 1]
-        totals = np.add.reduceat(counts, starts)
-        own_totals = np.repeat(totals, np.diff(starts, append=len(grams)))
-        self._order = order
-        self._grams, self._contexts = pd.Index(grams), pd.Index(contexts[starts])
-        self._shares = np.append((counts - taken) / own_totals, 0.0)
-        self._backoffs = np.append(np.add.reduceat(taken, starts) / totals, 1.0)
+        totals = np.bincount(own_context, counts)
+        self.size, self._order = len(grams), order
+        self._grams, self._contexts = pd.Index(hash_grams(grams)), pd.Index(contexts)
+        self._shares = np.append((counts - taken) / totals[own_context], 0.0)
+        self._backoffs = np.append(np.bincount(own_context, taken) / totals, 1.0)
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
         """The probabilities of the n-grams' last tokens, given those of the order below."""
-        grams = last_tokens(grams, self._order)
-        backoffs = self._backoffs[self._contexts.get_indexer(grams >> np.uint64(TOKEN_BITS))]
-        return self._shares[self._grams.get_indexer(grams)] + backoffs * lower
+        grams = grams[:, -self._order :]
+        backoffs = self._backoffs[self._contexts.get_indexer(hash_grams(grams[:, :-1]))]
+        return self._shares[self._grams.get_indexer(hash_grams(grams))] + backoffs * lower
 
 
 def _surprise(
     orders: list[_Order], outcomes: int, keys: bytes, starts: bytes, grams: bytes
 ) -> tuple:
     """The keys of one packed question, and the number and total surprise of the n-grams of each."""
-    asked, firsts, probability = unpack(grams), unpack_gaps(starts).astype(np.int64), 1 / outcomes
+    asked, firsts = unpack_grams(grams), unpack_gaps(starts).astype(np.int64)
+    probability = 1 / outcomes
     for order in orders:
         probability = order.interpolate(asked, probability)
     surprise = np.rint(-np.log(probability) * _UNITS_PER_NAT).astype(np.int64)
@@ -189,14 +190,15 @@ def _merge(partial_counts: DataFrame) -> DataFrame:
     """One row per model and shard. ``rare`` tells how many n-grams have the counts 1 to 4."""
 
     def merge(parts: pa.Table) -> Iterator[list]:
-        grams = counts = np.empty(0, np.uint64)
+        all_grams, all_counts = [], []
         for some in parts.to_batches(max_chunksize=256):
             grams, counts = add_up(
-                np.concatenate([grams, *map(unpack_gaps, some["grams"].to_pylist())]),
-                np.concatenate([counts, *map(unpack, some["counts"].to_pylist())]),
+                np.concatenate([*all_grams, *map(unpack_grams, some["grams"].to_pylist())]),
+                np.concatenate([*all_counts, *map(unpack, some["counts"].to_pylist())]),
             )
+            all_grams, all_counts = [grams], [counts]
         rare = [int((counts == count).sum()) for count in (1, 2, 3, 4)]
-        return parts["model"][:1], parts["shard"][:1], [pack_gaps(grams)], [pack(counts)], [rare]
+        return parts["model"][:1], parts["shard"][:1], [pack_grams(grams)], [pack(counts)], [rare]
 
     columns = f"{_COUNTS}, rare array<long>"
     return materialize(map_groups(partial_counts, ["model", "shard"], merge, columns))
@@ -207,9 +209,9 @@ def _continuations(higher: DataFrame, order: int, shards: int) -> DataFrame:
 
     def drop_first_token(rows: Iterator[tuple]) -> Iterator[tuple]:
         for model, shard, packed_grams, packed_counts in rows:
-            grams = last_tokens(unpack_gaps(packed_grams), order)
-            opens_text = grams >> np.uint64(TOKEN_BITS * (order - 1)) == START
+            grams = unpack_grams(packed_grams)[:, -order:]
+            opens_text = grams[:, 0] == START
             grams, counts = add_up(grams, np.where(opens_text, unpack(packed_counts), np.uint64(1)))
-            yield model, shard % shards, pack_gaps(grams), pack(counts)
+            yield model, shard % shards, pack_grams(grams), pack(counts)
 
     return map_rows(higher.drop("rare"), drop_first_token, _COUNTS)

@@ -1,7 +1,7 @@
 """How n-grams are numbered, dealt into shards and packed for a shuffle.
 
-An n-gram is a 64-bit number with 16 bits per token, the last token lowest. A shuffled row holds all
-that a stretch of documents sends to one shard, at two or three bytes per n-gram.
+An n-gram is a row of 64-bit token ids, and is looked up by a 64-bit hash of them. A shuffled row
+holds all that a stretch of documents sends to one shard, and spells out each id only once.
 """
 
 import zlib
@@ -10,11 +10,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
-from forecourt.llm.ngram_vocabulary import END, START, Vocabulary
-
-TOKEN_BITS = 16
+from forecourt.llm.ngram_vocabulary import END, START, token_encoder
 
+# An odd multiplier with well-mixed bits: 2⁶⁴ divided by the golden ratio.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _TOKENS_AT_ONCE = 1_500_000
 
 
@@ -26,7 +27,6 @@ class Sharding:
     all that they back off to lies in a single shard of each lower order.
     """
 
-    vocabulary: Vocabulary
     order: int
     fanout: int
 
@@ -39,14 +39,14 @@ class Sharding:
 
         Every token and the end of a text is the last of one n-gram. Keys stay in runs.
         """
-        encode = self.vocabulary.encoder()
-        opening = np.full(self.order - 1, START, np.uint16).tobytes()
-        closing = np.array(END, np.uint16).tobytes()
+        encode = token_encoder()
+        opening = np.full(self.order - 1, START, np.uint64).tobytes()
+        closing = np.array(END, np.uint64).tobytes()
         waiting, tokens = defaultdict(list), 0
         for key, model, text in rows:
             ids = opening + encode(text) + closing
             waiting[model].append((key, ids))
-            tokens += len(ids) // 2
+            tokens += len(ids) // 8
             if tokens >= _TOKENS_AT_ONCE:
                 yield from self._deal(waiting)
                 waiting, tokens = defaultdict(list), 0
@@ -55,24 +55,26 @@ class Sharding:
     def _deal(self, waiting: dict[str, list[tuple[int, bytes]]]) -> Iterator[tuple]:
         for model, documents in waiting.items():
             keys, texts = zip(*documents)
-            tokens = np.frombuffer(b"".join(texts), np.uint16)
-            owners = np.repeat(np.array(keys, np.int64), [len(ids) // 2 for ids in texts])
+            tokens = np.frombuffer(b"".join(texts), np.uint64)
+            owners = np.repeat(np.array(keys, np.int64), [len(ids) // 8 for ids in texts])
             lasts = np.flatnonzero(tokens != START)
-            grams = np.zeros(len(lasts), np.uint64)
             shards = np.zeros(len(lasts), np.min_scalar_type(max(self.shards(self.order), 256)))
-            for distance in reversed(range(self.order)):
-                token = tokens[lasts - distance]
-                grams = grams << np.uint64(TOKEN_BITS) | token
-                if distance:
-                    shards = shards * self.fanout + token % self.fanout
+            digits = (tokens % self.fanout).astype(shards.dtype)
+            for distance in range(self.order - 1, 0, -1):
+                shards = shards * self.fanout + digits[lasts - distance]
             by_shard = np.argsort(shards, kind="stable")
             for places in np.split(by_shard, run_starts(shards[by_shard])[1:]):
-                yield model, int(shards[places[0]]), owners[lasts[places]], grams[places]
+                grams = tokens[lasts[places] + np.arange(1 - self.order, 1)[:, None]].T
+                yield model, int(shards[places[0]]), owners[lasts[places]], grams
 
 
-def last_tokens(grams: np.ndarray, count: int) -> np.ndarray:
-    """The n-grams without all but their last ``count`` tokens."""
-    return grams & np.uint64(2 ** (TOKEN_BITS * count) - 1)
+def hash_grams(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of tokens."""
+    hashes = np.zeros(len(grams), np.uint64)
+    for tokens in grams.T:
+        hashes *= _GOLDEN
+        hashes += tokens
+    return hashes
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -81,24 +83,47 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different n-grams in ascending order, and the sum of the counts of each."""
-    order = np.argsort(grams)
-    starts = run_starts(grams[order])
+    """The different n-grams in the order of their hashes, and the sum of the counts of each."""
+    hashes = hash_grams(grams)
+    order = np.argsort(hashes)
+    starts = run_starts(hashes[order])
     return grams[order[starts]], np.add.reduceat(counts[order], starts)
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit integers, each of their eight bytes with a code of its own."""
+    """Compress 64-bit integers, each of the bytes that they use with a code of its own."""
+    values = values.astype("<u8")
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
     coder = zlib.compressobj(1, wbits=-15, strategy=zlib.Z_RLE)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    planes = values.view(np.uint8).reshape(-1, 8).T[:width]
     blocks = [coder.compress(plane.tobytes()) + coder.flush(zlib.Z_BLOCK) for plane in planes]
-    return b"".join(blocks) + coder.flush()
+    return b"".join([bytes([width]), *blocks, coder.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The inverse of ``pack``, as unsigned integers."""
-    planes = np.frombuffer(zlib.decompress(packed, wbits=-15), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<u8").ravel()
+    planes = np.frombuffer(zlib.decompress(packed[1:], wbits=-15), np.uint8).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for place, plane in enumerate(planes):
+        values[:, place] = plane
+    return values.view("<u8").ravel()
+
+
+def pack_grams(grams: np.ndarray) -> bytes:
+    """Compress n-grams as their different tokens and places among them; 0 is the next new one."""
+    places, tokens = pd.factorize(grams.T.ravel())
+    is_new = np.diff(np.maximum.accumulate(places), prepend=-1) > 0
+    header = np.array([grams.shape[1], len(tokens)], "<u4").tobytes()
+    return header + tokens.astype("<u8").tobytes() + pack(np.where(is_new, 0, places + 1))
+
+
+def unpack_grams(packed: bytes) -> np.ndarray:
+    """The inverse of ``pack_grams``."""
+    order, different = np.frombuffer(packed, "<u4", 2).tolist()
+    tokens = np.frombuffer(packed, "<u8", different, offset=8)
+    places = unpack(packed[8 + tokens.nbytes :]).view(np.int64) - 1
+    places[places < 0] = np.arange(different)
+    return tokens[places].reshape(order, -1).T
 
 
 def pack_gaps(values: np.ndarray) -> bytes:

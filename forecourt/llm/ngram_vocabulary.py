@@ -1,88 +1,28 @@
-"""The closed vocabulary of an n-gram model: common tokens, and spelling classes for all others.
+"""The open vocabulary of an n-gram model: every token is known by a 64-bit hash of its spelling.
 
-A token is a run of letters and digits, or a run of other visible characters. A rare token is read
-as its class, such as "seven letters in capitals", so that every token has a probability and odd
-spelling still shows.
+A token is a run of letters and digits, or a run of other visible characters.
 """
 
 import re
-import zlib
 from array import array
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, islice
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from forecourt.llm.common.tasks import WordCache, map_rows
-from forecourt.operators.sizes import shuffle_partitions
+from forecourt.llm.common.tasks import WordCache
 
 START, END = 0, 1
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
-# A rare token is of the first of these kinds that fits it; the last one takes all the rest.
-_KINDS = (str.isdigit, str.islower, str.istitle, str.isupper, str.isalnum, bool)
-_LENGTHS = 16
-_TEXTS_AT_ONCE = 4000
-_FIRST_CLASS = 2
-_FIRST_WORD = _FIRST_CLASS + len(_KINDS) * _LENGTHS
 
 
-class Vocabulary:
-    """Numbers tokens with 16 bits: the two ends of a text, the classes, then the common tokens."""
+def token_encoder() -> Callable[[str | None], bytes]:
+    """A function that gives the 64-bit ids of a text's tokens. It remembers words."""
+    known = WordCache(_encode_word)
+    return lambda text: b"".join(map(known.__getitem__, (text or "").split()))
 
-    def __init__(self, common_tokens: Sequence[str]):
-        self._ids = {token: _FIRST_WORD + place for place, token in enumerate(common_tokens)}
-        self.size = _FIRST_WORD + len(common_tokens)
-        if self.size > 2**16:
-            raise ValueError(f"A vocabulary holds at most {2**16 - _FIRST_WORD} tokens.")
 
-    @classmethod
-    def fit(cls, texts: DataFrame, size: int) -> "Vocabulary":
-        """Take the ``size`` commonest tokens that recur in the column ``text``, over all rows."""
-        fit = _count_tokens(texts).where((F.col("count") > 1) & (F.length("token") <= 64))
-        return cls([row.token for row in fit.orderBy(F.desc("count"), "token").take(size)])
-
-    def encoder(self) -> Callable[[str | None], bytes]:
-        """A function that gives the 16-bit ids of a text's tokens. It remembers words."""
-        known = WordCache(self._encode_word)
-        return lambda text: b"".join(map(known.__getitem__, (text or "").split()))
-
-    def _encode_word(self, word: str) -> bytes:
-        tokens = [word] if word.isalpha() else _TOKEN.findall(word)
-        return array("H", [self._ids.get(token) or _class_of(token) for token in tokens]).tobytes()
-
-
-def _class_of(token: str) -> int:
-    kind = next(number for number, fits in enumerate(_KINDS) if fits(token))
-    return _FIRST_CLASS + kind * _LENGTHS + min(len(token), _LENGTHS) - 1
-
-
-def _count_tokens(texts: DataFrame) -> DataFrame:
-    """The ``count`` of each ``token``. Most are rare, so partial counts travel compressed."""
-    buckets = shuffle_partitions(texts)
-
-    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for first in rows:
-            words, by_bucket = Counter(), defaultdict(Counter)
-            for (text,) in chain([first], islice(rows, _TEXTS_AT_ONCE)):
-                words.update((text or "").split())
-            for word, times in words.items():
-                for token in _TOKEN.findall(word):
-                    by_bucket[zlib.crc32(token.encode()) % buckets][token] += times
-            for bucket, counts in by_bucket.items():
-                listed = "\n".join(sorted(f"{token} {times}" for token, times in counts.items()))
-                yield bucket, zlib.compress(listed.encode(), 4)
-
-    @F.arrow_udf("binary")
-    def inflate(packed: pa.Array) -> pa.Array:
-        return pa.array(map(zlib.decompress, packed.to_pylist()), pa.binary())
-
-    partial = map_rows(texts.select("text"), count, "bucket int, packed binary")
-    line = F.explode(F.split(inflate("packed").cast("string"), "\n")).alias("line")
-    lines = partial.repartition("bucket").select("bucket", line)
-    token, times = (F.substring_index("line", " ", side) for side in (1, -1))
-    total = F.sum(times.cast("long")).alias("count")
-    return lines.groupBy("bucket", token.alias("token")).agg(total)
+def _encode_word(word: str) -> bytes:
+    tokens = [word] if word.isalpha() else _TOKEN.findall(word)
+    ids = [max(xxh3_64_intdigest(token.encode()), END + 1) for token in tokens]
+    return array("Q", ids).tobytes()

@@ -22,7 +22,6 @@ class QualityRule:
     """The shape of the models, and how far above trusted text a perplexity may lie."""
 
     order: int = 3
-    vocabulary_size: int = 4096
     quantile: float = 0.995
     """At least this share of a language's trusted documents is kept."""
     fence: float = 4.0
@@ -64,7 +63,7 @@ def _judge(keyed: KeyedRows, trusted: DataFrame, rule: QualityRule) -> DataFrame
 
     half = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(2))
     training = texts.where("trusted").withColumn("model", _model_name(half))
-    models = KneserNey.fit(training, rule.order, rule.vocabulary_size)
+    models = KneserNey.fit(training, rule.order)
     entropies = models.cross_entropy(texts.withColumn("model", _model_name(1 - half)))
     scored = materialize(texts.drop("text").join(entropies, "key", "left"))
 

@@ -16,7 +16,7 @@ from forecourt.llm.common.blocks import TILE_PAIR, sorted_blocks, tile_pairs
 from forecourt.llm.common.tasks import WordCache
 from forecourt.llm.common.tokenizing import TextTokenizer
 from forecourt.llm.ngram_shards import Sharding
-from forecourt.llm.ngram_vocabulary import Vocabulary
+from forecourt.llm.ngram_vocabulary import token_encoder
 from forecourt.llm.text_dedup import Forest
 from forecourt.llm.toxic_features import FeatureReader
 from tests.llm.support import documents_of, smallest_reachable
@@ -79,7 +79,7 @@ def test_all_members_but_two_of_the_core_meet_once_in_tiles(spark):
 
 def test_task_code_loads_where_the_library_is_not_installed():
     script = "import pickle, sys; sys.modules['forecourt'] = None; pickle.load(sys.stdin.buffer)"
-    shipped = cloudpickle.dumps([Vocabulary, TextTokenizer, Sharding, FeatureReader, Forest()])
+    shipped = cloudpickle.dumps([token_encoder, TextTokenizer, Sharding, FeatureReader, Forest()])
     subprocess.run([sys.executable, "-c", script], input=shipped, check=True)
 
 

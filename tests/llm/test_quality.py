@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from forecourt.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, discounts
-from forecourt.llm.ngram_shards import pack_gaps, unpack_gaps
-from forecourt.llm.ngram_vocabulary import END, START, Vocabulary
+from forecourt.llm.ngram_shards import pack_gaps, pack_grams, unpack_gaps, unpack_grams
+from forecourt.llm.ngram_vocabulary import END, START, token_encoder
 from forecourt.llm.quality import drop_low_quality, score_quality
 from tests.llm.support import ODD_TEXTS, documents_of, made_up_words
 from tests.support import rows_of
@@ -24,9 +24,10 @@ def prose(generator, words, length):
 
 
 class TextbookModel:
-    def __init__(self, texts, vocabulary, order):
-        self.order, self.encode, self.outcomes = order, vocabulary.encoder(), vocabulary.size - 1
+    def __init__(self, texts, order):
+        self.order, self.encode = order, token_encoder()
         grams = [gram for text in texts for gram in self.grams(text)]
+        self.outcomes = {gram[-1] for gram in grams} | {"unseen"}
         self.counts = {order: Counter(grams)}
         for n in range(1, order):
             openings = [gram[-n:] for gram in grams if gram[-n] == START]
@@ -42,13 +43,13 @@ class TextbookModel:
                 self.followers.setdefault(gram[:-1], []).append(count)
 
     def grams(self, text):
-        tokens = np.frombuffer(self.encode(text), np.uint16).tolist()
+        tokens = np.frombuffer(self.encode(text), np.uint64).tolist()
         ids = [START] * (self.order - 1) + tokens + [END]
         return [tuple(ids[end - self.order : end]) for end in range(self.order, len(ids) + 1)]
 
     def probability(self, gram):
         if not gram:
-            return 1 / self.outcomes
+            return 1 / len(self.outcomes)
         lower, followers = self.probability(gram[1:]), self.followers.get(gram[:-1])
         if not followers:
             return lower
@@ -76,16 +77,13 @@ def test_sharded_scores_equal_the_textbook_recursion(spark, order):
         return spark.createDataFrame(rows, "key long, model string, text string").coalesce(2)
 
     fitted = KneserNey.fit(
-        table([(0, name, text) for name in training for text in training[name]]), order, 100
+        table([(0, name, text) for name in training for text in training[name]]), order
     )
     asked = dict(enumerate(((name, text) for name in "abc" for text in scored), start=-20))
     entropies = fitted.cross_entropy(table([(key, *row) for key, row in asked.items()]))
     found = {key: rest for key, *rest in entropies.collect()}
 
-    models = {
-        name: TextbookModel(texts, fitted.sharding.vocabulary, order)
-        for name, texts in training.items()
-    }
+    models = {name: TextbookModel(texts, order) for name, texts in training.items()}
     assert found.keys() == {key for key, (name, _) in asked.items() if name in models}
     for key, (n_tokens, cross_entropy) in found.items():
         name, text = asked[key]
@@ -93,9 +91,7 @@ def test_sharded_scores_equal_the_textbook_recursion(spark, order):
         assert n_tokens == len(surprises) - 1
         assert cross_entropy == pytest.approx(np.mean(surprises), abs=1e-5)
     context = models["a"].grams(training["a"][0])[5][:-1]
-    everything = (
-        models["a"].probability((*context, token + 1)) for token in range(models["a"].outcomes)
-    )
+    everything = (models["a"].probability((*context, token)) for token in models["a"].outcomes)
     assert sum(everything) == pytest.approx(1)
 
 
@@ -104,17 +100,39 @@ def test_discounts_are_estimated_unless_counts_are_too_few():
     assert discounts([100, 50, 0, 0]) == discounts([10, 1, 90, 1]) == FALLBACK_DISCOUNTS
 
 
-def test_rare_tokens_are_told_apart_by_their_spelling_alone():
-    ids = np.frombuffer(
-        Vocabulary(["the", "."]).encoder()("the. cat dog Dog DOG dogs 123 !!!"), np.uint16
-    )
-    assert [ids.tolist().index(token) for token in ids] == [0, 1, 2, 2, 4, 5, 6, 7, 8]
+def test_every_spelling_is_a_token_of_its_own():
+    text = f'the. cat dog Dog DOG dogs 123 !!! "\x00\\ é {"x" * 70_000} {"x" * 70_001} dog.'
+    ids = np.frombuffer(token_encoder()(text), np.uint64).tolist()
+    assert [ids.index(token) for token in ids] == [*range(13), 3, 1]
+
+
+def test_words_seen_once_among_very_many_are_likelier_than_unseen_ones(spark):
+    columns = "key long, model string, text string"
+    text = " ".join(f"w{number:05}" for number in range(70_000))
+    fitted = KneserNey.fit(spark.createDataFrame([(0, "a", text)], columns))
+    asked = spark.createDataFrame([(1, "a", "w69000 w69001"), (2, "a", "w99000 w99001")], columns)
+    (_, seen), (_, unseen) = rows_of(fitted.cross_entropy(asked), "key", "cross_entropy")
+    assert seen < unseen - 1
+
+
+def test_random_letters_are_rejected_in_each_language(spark):
+    # The languages and the gibberish are made up for this test.
+    generator, good, gibberish = random.Random(4), [], []
+    for lang in ("en", "de", "fr", "es"):
+        words = made_up_words(generator, 8000)
+        good += [(lang, prose(generator, words, 400)) for _ in range(150)]
+        gibberish += [(lang, " ".join(made_up_words(generator, 200))) for _ in range(5)]
+    rows = [(n, *row) for n, row in enumerate(good + gibberish)]
+    trusted = spark.range(len(good)).toDF("doc_id")
+    scores = score_quality(documents_of(spark, rows, DOCUMENTS), trusted)
+    kept = [kept for _, kept in rows_of(scores, "doc_id", "kept")]
+    assert sum(kept[len(good) :]) == 0
+    assert sum(kept) >= 0.99 * len(good)
 
 
-def test_the_vocabulary_holds_the_commonest_tokens_beside_any_others(spark):
-    texts = ['b a "\x00\\ a é', 'é "\x00\\ a once', "x" * 70_000, "x" * 70_000, None]
-    fitted = Vocabulary.fit(documents_of(spark, enumerate(texts)), size=9)
-    assert vars(fitted) == vars(Vocabulary(["a", '"\x00\\', "é"]))
+def test_packing_keeps_any_grams():
+    grams = np.array([[0, 0, 2**64 - 1], [0, 2**64 - 1, 7], [7, 7, 1]], np.uint64)
+    assert unpack_grams(pack_grams(grams)).tolist() == grams.tolist()
 
 
 def test_packing_keeps_any_integers():
