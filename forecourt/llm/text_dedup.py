@@ -4,10 +4,12 @@
 2. Each tree of the forest sorts the documents by another run of their MinHash values. A document's
    candidates are its neighbours with the longest common prefix. Where many share a prefix, as with
    boilerplate, it looks deeper. See Bawa, Condie and Ganesan, "LSH Forest" (WWW 2005).
-3. Candidates with roughly agreeing signatures form a cluster, whose links ``text_links`` settles
-   exactly. A bounded number of neighbours thus loses no link in a crowd of near copies.
+3. Where a prefix has more holders than a document has neighbours, all of them are also searched
+   exactly, by their rarest shingles. So a crowd can't push two near copies apart.
+4. Those suspects, and candidates with roughly agreeing signatures, form clusters whose links
+   ``text_links`` settles exactly. A bounded number of neighbours thus loses no link.
 
-Only the texts of cluster members are shuffled.
+Only the texts of cluster members and the shingles of documents in crowds are shuffled.
 """
 
 import math
@@ -26,7 +28,7 @@ from forecourt.llm.common.graph import clusters_of, merge_links, name_components
 from forecourt.llm.common.keyed_rows import KeyedRows, key_rows, only_keys, without_keys
 from forecourt.llm.common.tasks import map_groups, map_rows
 from forecourt.llm.shingles import hash_multipliers, min_hashes, shingle_set
-from forecourt.llm.text_links import Likeness, confirm_links
+from forecourt.llm.text_links import Likeness, confirm_links, possible_links
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
 
@@ -89,7 +91,10 @@ def _components(keyed: KeyedRows, forest: Forest) -> DataFrame:
     copies = materialize(repeated.where("key != first").select("key", "first"))
 
     candidates = materialize(_search_forest(without_keys(worded, copies), forest))
-    suspects = clusters_of(candidates.select("key", "partner"))
+    links, crowded = candidates.select("key", "partner"), candidates.where("crowded")
+    if not crowded.isEmpty():
+        links = links.union(possible_links(only_keys(texts, crowded), forest))
+    suspects = clusters_of(links)
     support = candidates.groupBy("key").agg(F.sum("support").alias("support"))
     members = only_keys(texts, suspects).join(suspects, "key").join(support, "key")
     clusters = clusters_of(copies.union(confirm_links(members, forest)))
@@ -116,7 +121,8 @@ def _sign(texts: DataFrame, forest: Forest) -> DataFrame:
 def _search_forest(signed: DataFrame, forest: Forest) -> DataFrame:
     """Join each ``key`` that has candidates to a ``partner`` that stands for them.
 
-    ``support`` adds up how well a document agrees with its candidates.
+    ``support`` adds up how well a document agrees with its candidates. A document whose neighbours
+    may not cover its prefix has a further row, marked ``crowded``, with itself as the partner.
     """
     depth = forest.max_depth
     labels = [
@@ -130,14 +136,27 @@ def _search_forest(signed: DataFrame, forest: Forest) -> DataFrame:
     def search(block: pa.Table) -> tuple:
         block = block.sort_by("rank")
         keys, sketch = block["key"].to_numpy(), _byte_rows(block["sketch"]).view(np.uint64)
-        left, right = prefix_neighbours(_byte_rows(block["label"]), forest)
+        labels = _byte_rows(block["label"])
+        left, right = prefix_neighbours(labels, forest)
         margin = _agreement(sketch[left], sketch[right]) - forest.least_agreement
         left, right, margin = keys[left[margin >= 0]], keys[right[margin >= 0]], margin[margin >= 0]
         members, partners = merge_links(left, right)
         ends = members.searchsorted(np.concatenate([left, right]))
-        return members, partners, np.bincount(ends, np.tile(margin, 2)).astype(np.int64)
+        crowded = keys[_in_crowd(labels, forest)]
+        found = np.concatenate([members, crowded])
+        support = np.bincount(ends, np.tile(margin, 2), len(found)).astype(np.int64)
+        is_crowded = np.arange(len(found)) >= len(members)
+        return found, np.concatenate([partners, crowded]), support, is_crowded
 
-    return map_groups(blocks, ["block"], search, "key long, partner long, support long")
+    columns = "key long, partner long, support long, crowded boolean"
+    return map_groups(blocks, ["block"], search, columns)
+
+
+def _in_crowd(labels: np.ndarray, forest: Forest) -> np.ndarray:
+    """The places of the sorted rows that share ``min_depth`` values with ``neighbours`` others."""
+    prefixes, reach = labels[:, : 1 + forest.min_depth], forest.neighbours
+    starts = np.flatnonzero((prefixes[reach:] == prefixes[:-reach]).all(axis=1))
+    return np.unique(starts[:, None] + np.arange(reach + 1))
 
 
 def prefix_neighbours(labels: np.ndarray, forest: Forest) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,9 @@ Documents that merely share boilerplate don't link to a pivot, and have a shortc
 smaller of two linked sets shares at least 2t/(1+t) of its shingles, for a threshold t. Of members
 that share so much, and the very same shingles, the smallest links wherever another does. So it is
 enough to compare these *anchors* with all members. A cluster takes the cheaper of the two ways.
+
+A crowd is parted into such clusters by its rarest shingles, which loses no link. See Xiao, Wang,
+Lin and Yu, "Efficient similarity joins for near duplicate detection" (WWW 2008).
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.common.blocks import TILE_PAIR, sides_of, tile_pairs
@@ -40,6 +43,36 @@ class Likeness:
     """A task compares two tiles of about this many documents at a time."""
 
 
+def possible_links(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs of keys that connect at least what all links among rows of ``key`` and ``text`` would.
+
+    Take the rarest shingle that two linked sets share. All else that they share is commoner, so
+    each has enough commoner shingles to link to a subset, and the smaller enough to link to a set
+    of its own size. A shingle's holders of the first kind are tied to one holder of the second.
+    """
+
+    def with_shingles(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, text in rows:
+            shingles = shingle_set(text, likeness.shingle_words).view(np.int64)
+            yield key, len(shingles), shingles
+
+    columns = "key long, size long, shingles array<long>"
+    sets = materialize(map_rows(texts.select("key", "text"), with_shingles, columns))
+    held = sets.select("key", "size", F.explode("shingles").alias("shingle"))
+    shared = materialize(held.groupBy("shingle").count().where("count > 1"))
+
+    commonest_first = Window.partitionBy("key").orderBy(F.desc("count"), "shingle")
+    size, overlap = F.col("size"), F.col("most_overlap")
+    rarest = materialize(
+        lookup(held, shared, "shingle")
+        .select(*held.columns, F.row_number().over(commonest_first).alias("most_overlap"))
+        .where(is_similar(overlap, size, overlap, likeness.threshold))
+    )
+    as_smaller = rarest.where(is_similar(overlap, size, size, likeness.threshold))
+    partners = materialize(as_smaller.groupBy("shingle").agg(F.min("key").alias("partner")))
+    return lookup(rarest, partners, "shingle").select("key", "partner").distinct()
+
+
 def confirm_links(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Pairs of keys that connect exactly what all the links within each ``cluster`` would.
 

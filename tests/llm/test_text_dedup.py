@@ -83,6 +83,18 @@ def test_a_crowd_on_one_passage_is_compared_only_with_its_anchor(spark, monkeypa
     assert smallest_reachable(range(400), links) == expected
 
 
+def test_short_near_copies_meet_in_a_crowd_that_shares_their_passage(spark):
+    generator, pairs, crowd = random.Random(5), [], []
+    for _ in range(8):
+        passage = made_up_words(generator, 104)
+        pairs += [passage + made_up_words(generator, 16) for _ in range(2)]
+        crowd += [passage + made_up_words(generator, 80) for _ in range(1000)]
+    documents = documents_of(spark, enumerate(map(" ".join, pairs + crowd)))
+    found = find_near_duplicates(documents, Forest(neighbours=2, max_depth=4, trees=60))
+    dropped = rows_of(found.where("NOT kept"), "doc_id", "component_id")
+    assert dropped == [(n + 1, n) for n in range(0, len(pairs), 2)]
+
+
 def test_repeated_and_null_ids(spark):
     rows = [
         (5, "a b"),
