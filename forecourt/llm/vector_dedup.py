@@ -6,6 +6,9 @@ passes are united into clusters. See Charikar, "Similarity estimation techniques
 algorithms" (STOC 2002). Every pass shuffles every vector, so they travel rounded to a byte per
 component, and the windows allow for the most that this rounding can turn them.
 
+Where more vectors share their leading signs than a window spans, as when they have a common
+direction, that whole run is compared in tiles. So the recall doesn't depend on how vectors spread.
+
 A crowd of near copies has more links than windows can see, so the links inside each cluster are
 then settled and counted on the full vectors. Members within half the threshold's angle of the
 cluster's centre all link with each other; only the others are compared with all members.
@@ -40,14 +43,16 @@ class Passes:
     block_rows: int = 2048
     tile_rows: int = 1024
 
+    def signs_for(self, vectors: int) -> int:
+        """The number of leading signs that narrow evenly spread vectors down to half a window."""
+        return 1 + math.ceil(math.log2(max(vectors / self.window, 2)))
+
     def needed_for(self, vectors: int) -> int:
         """The number of passes that reaches the recall among so many comparable vectors.
 
-        A pair meets if it agrees in enough leading signs to narrow all vectors down to a window.
-        One sign more is allowed for, since real vectors don't spread evenly.
+        A pair meets whenever it agrees in the leading signs, however many others do so too.
         """
-        signs = 1 + math.log2(max(vectors / self.window, 2))
-        meets = min(0.9, (1 - math.acos(self.threshold) / math.pi) ** signs)
+        meets = min(0.9, (1 - math.acos(self.threshold) / math.pi) ** self.signs_for(vectors))
         return math.ceil(math.log(1 - self.recall) / math.log(1 - meets))
 
 
@@ -80,7 +85,7 @@ def find_similar_vectors(
     candidates = keyed.distinct.select("key", "space", "vector")
     vectors = materialize(only_keys(candidates, firsts))
 
-    clusters = clusters_of(_window_links(vectors, passes))
+    clusters = _suspects(vectors, passes)
     members = vectors.join(clusters, "key").join(firsts.select("key", "weight"), "key")
     found = materialize(_exact_links(materialize(members.drop("space")), passes))
     counted = found.groupBy("key").agg(F.sum("links").alias("links"))
@@ -101,17 +106,66 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _window_links(vectors: DataFrame, passes: Passes) -> DataFrame:
+def _suspects(vectors: DataFrame, passes: Passes) -> DataFrame:
+    """The ``cluster`` of each ``key`` that meets another in some pass and may link to it."""
+    spaces = materialize(vectors.groupBy("space").count())
+    largest_space = spaces.agg(F.max("count")).first()[0] or 0
+    projected = materialize(_project(vectors, passes.needed_for(largest_space)))
+    clusters = clusters_of(_window_links(projected, passes))
+
+    prefix = F.shiftrightunsigned("hash", 64 - passes.signs_for(largest_space))
+    hashed = projected.select("*", F.posexplode("hashes").alias("pass", "hash"))
+    entries = hashed.withColumn("run", F.concat_ws(":", "pass", prefix, "space"))
+    runs, count = entries.groupBy("space", "run").count(), F.col("count")
+    overfull = materialize(runs.where(count > passes.window + 1))
+    if overfull.isEmpty():
+        return clusters
+
+    # A space whose runs hold more pairs than it has itself is compared once, as a single run.
+    in_runs = overfull.groupBy("space").agg(F.sum(count**2).alias("pairs"))
+    dense = materialize(in_runs.join(spaces, "space").where(F.col("pairs") >= count**2))
+    whole = lookup(projected, dense, "space", "left_semi")
+    whole = whole.select("key", "code", F.concat(F.lit("all:"), "space").alias("run"))
+    parts = lookup(lookup(entries, dense, "space", "left_anti"), overfull, "run", "left_semi")
+    missed = materialize(_run_links(whole.union(parts.select(whole.columns)), clusters, passes))
+    return clusters if missed.isEmpty() else clusters_of(clusters.union(missed))
+
+
+def _run_links(entries: DataFrame, clusters: DataFrame, passes: Passes) -> DataFrame:
+    """Links that, with ``clusters``, connect all pairs in a ``run`` that may reach the threshold.
+
+    A run's largest cluster is its core, so a crowd of near copies isn't compared with itself.
+    """
+    known = F.coalesce("cluster", "key").alias("known")
+    members = materialize(lookup(entries, clusters, "key", "left").select(*entries.columns, known))
+    largest = F.max_by("known", F.struct("count", "known")).alias("largest")
+    cores = materialize(members.groupBy("run", "known").count().groupBy("run").agg(largest))
+    marked = lookup(members, cores, "run").selectExpr(
+        "key", "code", "known", "run AS cluster", "known = largest AS is_core"
+    )
+
+    def compare_tiles(pair: pa.Table) -> tuple:
+        first, second = sides_of(pair)
+        if not len(first) or not len(second):
+            return [], []
+        earlier, _ = _closeness_factors(_codes_of(first), passes.threshold)
+        _, later = _closeness_factors(_codes_of(second), passes.threshold)
+        left, right = first["known"].to_numpy(), second["known"].to_numpy()
+        rows, columns = np.nonzero((earlier @ later.T >= 0) & (left[:, None] != right))
+        return merge_links(left[rows], right[columns])
+
+    tiles = tile_pairs(marked, passes.tile_rows)
+    return map_groups(tiles, TILE_PAIR, compare_tiles, "key long, partner long")
+
+
+def _window_links(projected: DataFrame, passes: Passes) -> DataFrame:
     """Links that connect all pairs which meet in a window and may reach the threshold."""
-    largest_space = vectors.groupBy("space").count().agg(F.max("count")).first()[0]
-    projected = materialize(_project(vectors, passes.needed_for(largest_space or 0)))
 
     def compare_windows(block: pa.Table) -> tuple:
         block = block.sort_by("rank")
         left, right = [], []
         for run in _comparable_runs(block):
-            packed = np.frombuffer(b"".join(run["code"].to_numpy()), np.int8)
-            keys, codes = run["key"].to_numpy(), packed.astype(float).reshape(len(run), -1)
+            keys, codes = run["key"].to_numpy(), _codes_of(run)
             earlier, later = _closeness_factors(codes, passes.threshold)
             for start in range(0, len(run), passes.window):
                 ahead = slice(start, start + 2 * passes.window)
@@ -219,6 +273,11 @@ def _dot(left: str, right: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def _codes_of(rows: pa.Table) -> np.ndarray:
+    packed = np.frombuffer(b"".join(rows["code"].to_numpy()), np.int8)
+    return packed.astype(float).reshape(len(rows), -1)
+
+
 def _units_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return _unit(pc.list_flatten(rows["vector"]).to_numpy().astype(float).reshape(len(rows), -1))
 

@@ -41,6 +41,19 @@ def test_links_and_components_agree_with_all_pairs(spark, as_if_large):
     assert rows_of(found) == expected
 
 
+def test_pairs_are_found_among_vectors_with_a_common_direction(spark):
+    generator, direction = np.random.default_rng(2), np.full(64, 1 / 8)
+    vectors = [turned(direction, math.sqrt(0.8), generator) for _ in range(4000)]
+    vectors += [turned(vector, 0.935, generator) for vector in vectors[:200]]
+    close = np.array(vectors) @ np.array(vectors).T >= 0.93
+    first = smallest_reachable(range(len(vectors)), zip(*np.nonzero(close)))
+
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+    found = find_similar_vectors(documents_of(spark, rows, EMBEDDINGS), "label", Passes(window=8))
+    expected = [(n, close[n].sum() - 1, first[n], first[n] == n) for n in range(len(vectors))]
+    assert rows_of(found) == expected
+
+
 def test_rounding_neither_loses_nor_adds_a_link(spark):
     # One large component leaves all the others to be rounded coarsely.
     generator, rows, expected = np.random.default_rng(1), [], []
