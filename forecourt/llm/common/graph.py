@@ -13,7 +13,7 @@ from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
-"""So many links (16 MB) are merged faster by a task than by passes over a cluster."""
+"""A task contracts about so many links (16 MB) at a time."""
 
 
 def merge_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -31,10 +31,9 @@ def merge_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def clusters_of(links: DataFrame) -> DataFrame:
     """For each ``key`` in two columns of linked keys, its ``cluster``: the smallest it reaches."""
-    links = materialize(links.toDF("left", "right").where("left != right").distinct())
-    if links.count() > LINKS_PER_TASK:
-        return connected_components(links).toDF("key", "cluster")
-    return materialize(links.coalesce(1).mapInArrow(_merge_batches, "key long, cluster long"))
+    links = links.toDF("left", "right").where("left != right")
+    contracted = links.mapInArrow(_merge_batches, "key long, partner long")
+    return connected_components(contracted).toDF("key", "cluster")
 
 
 def name_components(keyed: KeyedRows, results: DataFrame) -> DataFrame:
@@ -53,6 +52,10 @@ def name_components(keyed: KeyedRows, results: DataFrame) -> DataFrame:
 
 
 def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        left, right = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        yield pa.record_batch(list(merge_links(left, right)), names=["key", "cluster"])
+    for first in batches:
+        some, links = [first], len(first)
+        while links < LINKS_PER_TASK and (batch := next(batches, None)) is not None:
+            some.append(batch)
+            links += len(batch)
+        left, right = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+        yield pa.record_batch(list(merge_links(left, right)), names=["key", "partner"])

@@ -5,6 +5,7 @@ import random
 import subprocess
 import sys
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -51,13 +52,21 @@ def test_merged_links_agree_with_brute_force():
         assert dict(zip(nodes, roots)) == smallest_reachable(set(itertools.chain(*links)), links)
 
 
-@pytest.mark.parametrize("links_per_task", [0, 100], ids=["in passes", "in a task"])
+@pytest.mark.parametrize("links_per_task", [0, 100], ids=["by batch", "by partition"])
 def test_clusters_are_the_same_however_they_are_found(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(graph, "LINKS_PER_TASK", links_per_task)
     links = spark.createDataFrame([(3, 2), (2, 1), (1, 2), (9, 8), (5, 5)], "a long, b long")
     assert rows_of(graph.clusters_of(links)) == [(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)]
 
 
+def test_few_links_are_contracted_in_their_own_partitions_and_then_joined(spark, monkeypatch):
+    spy = Mock(wraps=graph.connected_components)
+    monkeypatch.setattr(graph, "connected_components", spy)
+    chain = spark.range(4, numPartitions=2).select("id", F.col("id") + 1)
+    assert rows_of(graph.clusters_of(chain)) == [(key, 0) for key in range(5)]
+    assert rows_of(spy.call_args.args[0]) == [(0, 0), (1, 0), (2, 0), (2, 2), (3, 2), (4, 2)]
+
+
 def test_neighbours_share_a_bounded_block_even_if_all_rows_tie(spark, as_if_large):
     rows = spark.range(50).toDF("key")
     blocks = sorted_blocks(rows.withColumn("tie", F.lit(0)), ["tie"], rows, size=8, overlap=3)
