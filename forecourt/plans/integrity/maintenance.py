@@ -52,13 +52,20 @@ def maintain_bridge(
 
 
 def require_no_harm(before: Tables, after: Tables) -> None:
-    """Raise an error if the audited warehouse ``after`` has other sales or more orphans."""
+    """Raise an error if the audited warehouse ``after`` has other sales or more orphans.
+
+    A missing id may have fewer orphans than before, as they can go with their other parent.
+    """
     had, has = (tables[BRIDGE_SALES.name].count() for tables in (before, after))
     if has != had:
         raise UnbalancedLoad(f"The warehouse had {had} sales and would have {has}.")
-    new_orphans = after["audit_foreign_keys"].exceptAll(
-        audits.dangling_references(before, BRIDGE_TABLES)
+    known = audits.dangling_references(before, BRIDGE_TABLES)
+    compared = after["audit_foreign_keys"].join(
+        known.withColumnRenamed("orphan_rows", "orphan_rows_before"),
+        ["table_name", "column_name", "missing_id"],
+        "left",
     )
+    new_orphans = compared.where(F.col("orphan_rows") > F.zeroifnull("orphan_rows_before"))
     if example := new_orphans.orderBy(F.desc("orphan_rows")).first():
         raise ConstraintViolation(f"Rows would lose their parent, such as {example.asDict()}.")
 

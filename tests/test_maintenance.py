@@ -13,7 +13,7 @@ from forecourt.plans.loads.designs import SNOWFLAKE
 from forecourt.plans.reports import bridge, snowflake
 from forecourt.plans.reports.flat import flat_sales
 from forecourt.tables import BRIDGE_CARS, BRIDGE_TABLES, SNOW_BRANDS, SNOW_SALES, SNOWFLAKE_TABLES
-from tests.support import SIX_SALES, contents, delivery, rows_of, staged
+from tests.support import SIX_SALES, contents, delivery, rows_of, staged, write_tables
 
 PERCENT = DiscountUnit.PERCENT
 
@@ -58,6 +58,22 @@ def test_maintenance_records_what_it_did_and_repeats_without_effect(
         maintenance.require_no_harm(stored, {**first, "audit_foreign_keys": orphans})
 
 
+def test_maintenance_may_lessen_orphans_but_not_add_to_them(spark, tmp_path, layer):
+    tables = {
+        "bridge_brands": [(1, "Alto Nova", "Germany")],
+        "bridge_cars": [(1, 1, "7.5", "9000"), (2, 1, "7.5", "20000")],
+        "bridge_car_colors": [(1, 14), (2, 14)],
+    }
+    summary = QUERIES["delete_and_report"](spark, write_tables(tmp_path, tables), layer.path)
+    assert rows_of(summary) == [("Alto Nova", 1, 20000, 20000, 0, 0, 0, None)]
+    after = layer.reopen()
+    assert rows_of(after["audit_foreign_keys"]) == [("bridge_car_colors", "color_id", 14, 1)]
+
+    one_more = after["audit_foreign_keys"].withColumn("orphan_rows", F.lit(2))
+    with pytest.raises(ConstraintViolation):
+        maintenance.require_no_harm(after, {**after, "audit_foreign_keys": one_more})
+
+
 def test_a_restored_snowflake_needs_no_more_restoring(spark, awkward_folder, stored, layer):
     QUERIES["restore_constraints"](spark, awkward_folder, layer.path)
     first = layer.reopen()
