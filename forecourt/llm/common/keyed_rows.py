@@ -5,12 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.bitmaps import MAX_BROADCAST_WORDS, IdSet
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
 
-MAX_BROADCAST_WORDS = 2**21
-"""The largest bitmap that is broadcast: 32 MB, enough for 134 million consecutive keys."""
-
 
 @dataclass(frozen=True)
 class KeyedRows:
@@ -54,15 +52,7 @@ def mark_keys(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     The keys are packed into an exact bitmap of 64 to a word. Unless that is too large, it is
     broadcast and the rows stay where they are.
     """
-    word, bit = F.shiftright("key", 6), F.expr("shiftleft(1L, int(key & 63))")
-    bitmap = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    placed = rows.withColumn("_word", word)
-    if bitmap.count() <= MAX_BROADCAST_WORDS:
-        joined = placed.join(F.broadcast(bitmap), "_word", "left")
-    else:
-        joined = lookup(placed, bitmap, "_word", "left")
-    is_set = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
-    return joined.select(*rows.columns, is_set.alias(flag))
+    return IdSet(keys, "key", MAX_BROADCAST_WORDS).mark(rows, "key", flag)
 
 
 def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import ROW_COUNT, lookup
 from forecourt.operators.sizes import fits_broadcast
 from forecourt.sources.scratch import materialize
 
@@ -46,7 +46,8 @@ def sorted_lists(rows: DataFrame, group: str, item: str, separator: str) -> Data
 
     Repeats travel as counts and are spelt out only in the finished text, so what is gathered
     for a group grows with its different items, not with its rows. The result is sorted by group,
-    null last; groups are gathered in ranges, so that the long texts are never shuffled.
+    null last; groups are gathered in ranges, so that the long texts are never shuffled. Rows that
+    have been counted already, by these or finer columns, come with their ``ROW_COUNT``.
     """
 
     def spell_out(run: Column) -> Column:
@@ -56,5 +57,9 @@ def sorted_lists(rows: DataFrame, group: str, item: str, separator: str) -> Data
     runs = F.collect_list(F.when(F.isnotnull(item), F.struct(item, "count")))
     text = F.array_join(F.transform(F.sort_array(runs), spell_out), separator)
     order = F.asc_nulls_last(group)
-    counted = rows.groupBy(group, item).count().repartitionByRange(order)
+    if ROW_COUNT in rows.columns:
+        in_ranges = rows.repartitionByRange(order)
+        counted = in_ranges.groupBy(group, item).agg(F.sum(ROW_COUNT).alias("count"))
+    else:
+        counted = rows.groupBy(group, item).count().repartitionByRange(order)
     return counted.groupBy(group).agg(F.when(F.size(runs) > 0, text).alias(item)).orderBy(order)

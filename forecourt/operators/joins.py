@@ -3,10 +3,12 @@
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import fingerprint
 from forecourt.operators.sizes import (
     broadcast_limit,
     estimated_bytes,
@@ -54,16 +56,45 @@ def lookup(
     _require_same_types(rows, table, keys)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, nulls_equal)
+    return _shuffled_join(rows, table, keys, how, nulls_equal, keys_like)
 
-    if fits_hash_join(table):
-        table = table.hint("shuffle_hash")
-    salts = {} if is_tiny(rows) else hot_key_salts(rows if keys_like is None else keys_like, keys)
-    if not salts:
-        return _join(rows, table, keys, how, nulls_equal)
 
-    rows, table = _salt(rows, table, keys, salts)
-    # With the hash in front, the join sorts by a number and seldom has to compare texts.
-    return _join(rows, table, [_SALTED_HASH, *keys], how, nulls_equal).drop(_SALTED_HASH)
+@dataclass(frozen=True)
+class Members:
+    """A ``table`` with exactly one row for each value of ``on`` that will be looked up in it.
+
+    If no two of its rows have the same hash, that hash finds the right row without the values.
+    """
+
+    table: DataFrame
+    on: Sequence[str]
+    keys_like: DataFrame
+    by_hash: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, on: Sequence[str], keys_like: DataFrame) -> "Members":
+        """Go by hashes if the table takes a shuffle and all of them prove to be different."""
+        shared_hashes = table.groupBy(fingerprint(*on)).count().where("count > 1")
+        return cls(table, on, keys_like, not fits_broadcast(table) and shared_hashes.isEmpty())
+
+
+def lookup_members(rows: DataFrame, *dimensions: Members) -> DataFrame:
+    """``rows`` with the other columns of their member of each dimension. Nulls count as equal.
+
+    All hashes are taken before the first join, so no shuffle carries the values that they replace.
+    """
+    hashes = {f"_hash_{place}": fingerprint(*each.on) for place, each in enumerate(dimensions)}
+    rows = rows.withColumns(hashes)
+    for key, members in zip(hashes, dimensions):
+        table, on, keys_like = members.table, list(members.on), members.keys_like
+        if members.by_hash:
+            _require_same_types(rows, table, on)
+            table = table.withColumn(key, hashes[key]).drop(*on)
+            keys_like = keys_like.withColumn(key, hashes[key])
+            rows = _shuffled_join(rows, table, [key], "inner", False, keys_like)
+        else:
+            rows = lookup(rows, table, on, nulls_equal=True, keys_like=keys_like)
+    return rows.drop(*hashes)
 
 
 def narrow_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -112,6 +143,24 @@ def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
+def _shuffled_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    nulls_equal: bool,
+    keys_like: DataFrame | None,
+) -> DataFrame:
+    if fits_hash_join(table):
+        table = table.hint("shuffle_hash")
+    salts = {} if is_tiny(rows) else hot_key_salts(rows if keys_like is None else keys_like, keys)
+    if not salts:
+        return _join(rows, table, keys, how, nulls_equal)
+
+    rows, table = _salt(rows, table, keys, salts)
+    return _join(rows, table, [_SALTED_HASH, *keys], how, nulls_equal).drop(_SALTED_HASH)
+
+
 def _bloom_filtered(stored: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """The stored rows that pass a filter of so many ``words``. A key sets three bits in one."""
     word = F.pmod(F.xxhash64(*wanted.columns), F.lit(words)).alias("_word")
@@ -144,9 +193,13 @@ def _salt(
     own_salt = F.pmod(F.xxhash64(rows.columns[0], F.spark_partition_id()), choices)
     rows, table = (side.withColumn(_SALTED_HASH, F.xxhash64(*keys)) for side in (rows, table))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), choices - 1)))
+    # With the hash in front, the join sorts by a number and seldom has to compare texts. Beside
+    # other keys it would only widen the rows.
+    has_text = any(data_type == "string" for _, data_type in rows.select(keys).dtypes)
+    front = key_hash if has_text else F.lit(0).cast("long")
     return (
-        rows.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(own_salt)),
-        repeated.withColumn(_SALTED_HASH, key_hash.bitwiseXOR(F.col("_salt"))).drop("_salt"),
+        rows.withColumn(_SALTED_HASH, front.bitwiseXOR(own_salt)),
+        repeated.withColumn(_SALTED_HASH, front.bitwiseXOR(F.col("_salt"))).drop("_salt"),
     )
 
 

@@ -2,8 +2,8 @@
 
 Only the new rows are judged, so faults that a warehouse already holds don't block it. Instead of
 one join per constraint, one aggregation counts how often each key is stored, added and referred
-to, for all tables at once. Keys other than ids take part as hashes, and their values are compared
-only if a hash is repeated.
+to, for all tables at once. Ids first take part as the bits of a bitmap and other keys as hashes. A
+key's values are compared only if that shows a fault.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from forecourt.errors import ConstraintViolation
 from forecourt.functions.text import fingerprint, stored_length
+from forecourt.operators.bitmaps import word_and_bit
 from forecourt.operators.concurrency import concurrently
 from forecourt.operators.constraints import any_null, breaks_any
 from forecourt.operators.groups import union_all
@@ -69,12 +70,13 @@ def find_violations(design: Sequence[Table], added: Tables, stored: Tables) -> d
         if columns
     ]
     ids, other_keys = [key for key in keys if key.is_id], [key for key in keys if not key.is_id]
-    in_rows, confirmed, in_hashes = concurrently(
+    in_rows, faulty_ids, in_hashes = concurrently(
         lambda: _row_violations([table for table in design if table.name in added], added),
-        lambda: _key_violations(ids, design, added, stored, as_text=False),
+        lambda: _faulty_ids(ids, design, added, stored),
         lambda: _key_violations(other_keys, design, added, stored, as_text=False),
     )
     suspected = [key for key, _, _ in in_hashes]
+    confirmed = _key_violations(faulty_ids, design, added, stored, as_text=False)
     confirmed += _key_violations(suspected, design, added, stored, as_text=True)
     return in_rows | {f"{key.name} {problem}": count for key, problem, count in confirmed}
 
@@ -94,15 +96,26 @@ def _row_violations(tables: list[Table], added: Tables) -> dict[str, int]:
     return dict(cases.groupBy("rule").count().collect())
 
 
+def _faulty_ids(
+    ids: list[_UniqueKey], design: Sequence[Table], added: Tables, stored: Tables
+) -> list[_UniqueKey]:
+    """The ids that have repeated or missing values, found 64 neighbouring values at a time."""
+    uses = _uses(ids, design, added, stored, as_text=False)
+    if not uses:
+        return []
+    word, bit = word_and_bit("value")
+    holds = F.col("role") != _Role.REFERRED.value
+    held = F.bit_or(F.when(holds, bit).otherwise(0))
+    has_fault = (F.count_if(holds) > F.bit_count(held)) | (F.bit_or(bit) != held)
+    words = union_all(uses).dropna().groupBy("key", word).agg(has_fault.alias("has_fault"))
+    return [ids[row.key] for row in words.where("has_fault").select("key").distinct().collect()]
+
+
 def _key_violations(
     keys: list[_UniqueKey], design: Sequence[Table], added: Tables, stored: Tables, as_text: bool
 ) -> list[tuple[_UniqueKey, str, int]]:
     """Each key that has repeated or missing values, with the problem and the number of values."""
-    uses = [
-        rows.select(F.lit(number).alias("key"), key.value(as_text).alias("value"), _tag(role))
-        for number, key in enumerate(keys)
-        for role, rows in _users(key, design, added, stored)
-    ]
+    uses = _uses(keys, design, added, stored, as_text)
     if not uses:
         return []
     holders = F.count_if(F.col("role") != _Role.REFERRED.value)
@@ -114,6 +127,17 @@ def _key_violations(
     return [(keys[number], problem, count) for number, problem, count in counts]
 
 
+def _uses(
+    keys: list[_UniqueKey], design: Sequence[Table], added: Tables, stored: Tables, as_text: bool
+) -> list[DataFrame]:
+    """Every occurrence of the keys, as the number of its ``key``, its ``value`` and ``role``."""
+    return [
+        rows.select(F.lit(number).alias("key"), key.value(as_text).alias("value"), _tag(role))
+        for number, key in enumerate(keys)
+        for role, rows in _users(key, design, added, stored)
+    ]
+
+
 def _users(
     key: _UniqueKey, design: Sequence[Table], added: Tables, stored: Tables
 ) -> Iterator[tuple[_Role, DataFrame]]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import DiscountUnit
+from forecourt.operators.bitmaps import IdSet
 from forecourt.operators.joins import lookup
 from forecourt.plans.ingest.staging import Delivery, find_changes
 from forecourt.plans.integrity.validation import require_valid
@@ -63,14 +64,15 @@ def apply_corrections(
         if changes.isEmpty():
             return
         layer.upsert(RAW_SALES.name, changes, RAW_SALES.key)
-        staged = SNOWFLAKE.with_names(layer[RAW_SALES.name])
+        unchanged = IdSet(changes, "id").without(before[RAW_SALES.name], "id")
+        staged = SNOWFLAKE.with_names(unchanged.unionByName(changes))
         origins = materialize(staged.select(ORIGIN).distinct())
 
         old_conflicts = conflicting_brands(SNOWFLAKE.with_names(before[SNOWFLAKE.quarantine]))
         either = old_conflicts.union(conflicting_brands(origins)).groupBy("brand_name").count()
-        turned = lookup(staged, materialize(either.where("count = 1")), "brand_name", "left_semi")
-        unchanged = turned.select(RAW_SALES.columns).join(changes, "id", "left_anti")
-        _reload(materialize(changes.unionByName(unchanged)), origins, layer)
+        turned_brands = materialize(either.where("count = 1"))
+        turned = lookup(SNOWFLAKE.with_names(unchanged), turned_brands, "brand_name", "left_semi")
+        _reload(changes.unionByName(materialize(turned.select(RAW_SALES.columns))), origins, layer)
 
         layer.replace_all(_dimensions_in_use(layer, origins))
         require_valid(SNOWFLAKE.tables, {t.name: layer[t.name] for t in SNOWFLAKE.tables}, {})
@@ -94,17 +96,17 @@ def compare_figures(before: Tables, after: Tables) -> DataFrame:
 
 def _reload(rows: DataFrame, origins: DataFrame, layer: Layer) -> None:
     """Take these staged rows out of the sales and the quarantine, and load them again."""
-    old_sales, ids = layer[SNOW_SALES.name], rows.select(F.col("id").alias("sale_id"))
-    layer.replace(SNOW_SALES.name, old_sales.join(ids, "sale_id", "left_anti"))
+    old_sales, ids = layer[SNOW_SALES.name], IdSet(rows, "id")
+    layer.replace(SNOW_SALES.name, ids.without(old_sales, "sale_id"))
     untouched = layer.revision(SNOW_SALES.name)
     with loading(layer, SNOWFLAKE.tables) as load:
         sales = SNOWFLAKE.tally(rows, origins)
         keyed = SNOWFLAKE.add_dimensions(load, sales)
         load.add(SNOW_SALES, keyed.withColumnRenamed("id", "sale_id"))
-        still_held = layer[SNOWFLAKE.quarantine].join(rows, "id", "left_anti")
+        still_held = ids.without(layer[SNOWFLAKE.quarantine], "id")
         load.attach(SNOWFLAKE.quarantine, still_held.unionByName(sales.rejected))
     new_sales = layer.appended_since(SNOW_SALES.name, untouched)
-    logged = _differences(old_sales.join(ids, "sale_id", "left_semi"), new_sales)
+    logged = _differences(ids.only(old_sales, "sale_id"), new_sales)
     layer.append(SALE_CHANGES, logged.withColumn("version", F.lit(layer.version + 1)))
 
 
@@ -136,6 +138,6 @@ def _dimensions_in_use(tables: Tables, origins: DataFrame) -> dict[str, DataFram
         SNOW_BRANDS.name: brands.select(SNOW_BRANDS.columns),
         SNOW_MODELS.name: models,
         COLORS.name: used(COLORS, sales),
-        CUSTOMERS.name: used(CUSTOMERS, sales),
+        CUSTOMERS.name: IdSet(sales, "customer_id").only(tables[CUSTOMERS.name], "customer_id"),
         SNOWFLAKE.origins: brands.select(ORIGIN),
     }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt import tables
 from forecourt.operators.concurrency import concurrently
-from forecourt.operators.joins import lookup, narrow_to
+from forecourt.operators.joins import Members, lookup, lookup_members, narrow_to
 from forecourt.plans.loads import dimensions, screening
 from forecourt.plans.loads.dimensions import CAR, COLOR, CUSTOMER, MODEL
 from forecourt.plans.loads.load import Load
@@ -60,9 +60,12 @@ def _add_snowflake_dimensions(load: Load, sales: Tallied) -> DataFrame:
         lambda: dimensions.add_colors(load, sales.cars),
         lambda: dimensions.add_customers(load, sales.buyers),
     )
-    keyed = lookup(sales.accepted, models, MODEL, nulls_equal=True, keys_like=sales.cars)
-    keyed = lookup(keyed, colors, COLOR, keys_like=sales.cars)
-    keyed = lookup(keyed, customers, CUSTOMER, keys_like=sales.buyers)
+    keyed = lookup_members(
+        sales.accepted,
+        Members.of(models, MODEL, sales.cars),
+        Members.of(colors, COLOR, sales.cars),
+        Members.of(customers, CUSTOMER, sales.buyers),
+    )
     return keyed.select(*_SALE, "price", "model_id", "new_model")
 
 

@@ -51,7 +51,7 @@ def bridge_monthly_price(
 
 def snowflake_customer_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the brand and model of every car that each person bought; namesakes merge."""
-    return shared.car_lists(snowflake.purchases(open_tables(spark, data_dir)))
+    return snowflake.customer_cars(open_tables(spark, data_dir))
 
 
 def bridge_customer_cars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.car_text import display_name
 from forecourt.functions.money import DiscountUnit, divide_to_cents, exact_mean, list_price
+from forecourt.operators.joins import ROW_COUNT
 from forecourt.plans.parents import with_parents
 from forecourt.plans.reports import shared
 from forecourt.plans.reports.shared import REPORT_YEAR, in_order, sale_month, sale_year, sold_in
@@ -70,6 +71,15 @@ def purchases(tables: Tables) -> DataFrame:
     return named.select(F.col("person_name").alias("person"), car.alias("car"))
 
 
+def customer_cars(tables: Tables) -> DataFrame:
+    """The ``car_lists`` of the ``purchases``, counted by ids before they get their long names."""
+    by_ids = tables["snow_sales"].groupBy("customer_id", "model_id")
+    totals = by_ids.agg(F.count("*").alias(ROW_COUNT))
+    named = _with_brand(totals.join(tables["shop_customers"], "customer_id"), tables)
+    car = display_name("brand_name", "model_name").alias("car")
+    return shared.car_lists(named.select(F.col("person_name").alias("person"), car, ROW_COUNT))
+
+
 def origin_price_range(tables: Tables, unit: DiscountUnit) -> DataFrame:
     """The highest and lowest price before discount per country; brands without one drop out.
 
@@ -146,7 +156,7 @@ def standard_reports(tables: Tables, unit: DiscountUnit, year: int) -> dict[str,
         "missing_consumption": shared.missing_consumption(tables["snow_models"]),
         "brand_year_price": brand_year_price(tables),
         "monthly_price": monthly_price(tables, year),
-        "customer_cars": shared.car_lists(purchases(tables)),
+        "customer_cars": customer_cars(tables),
         "origin_price_range": origin_price_range(tables, unit),
         "customers_by_prefix": shared.customers_by_prefix(tables["shop_customers"]),
     }

@@ -38,6 +38,9 @@ MAX_PATCHES = 8
 MAX_PATCHED_SHARE = 0.25
 """Patches are merged with each other until they are this large beside the table, then into it."""
 
+COMPRESSION = "zstd"
+"""The tables' codec unless the session names one. Every version stays, so their size adds up."""
+
 
 @dataclass
 class Listing:
@@ -265,7 +268,10 @@ class Layer(Mapping[str, DataFrame]):
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = f"v{self.version + 1}-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}/{part}", partitionBy=list(partition_by) or None)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", None) or COMPRESSION
+        rows.write.parquet(
+            f"{self.path}/{name}/{part}", partitionBy=list(partition_by) or None, compression=codec
+        )
         return part
 
 

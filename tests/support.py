@@ -3,6 +3,7 @@
 import csv
 import importlib.util
 import os
+import re
 import time
 from collections import Counter
 from contextlib import contextmanager
@@ -145,6 +146,12 @@ def physical_plan(result, capsys):
     return capsys.readouterr().out
 
 
+def shuffled_columns(result, capsys):
+    """The names of the columns in each shuffle of the plan."""
+    inputs = re.findall(r"\) Exchange\nInput.*", physical_plan(result, capsys))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def expected_sql(query):
     """The SQL that stands beside a ready-made query under its name, if there is any."""
     module = query.__module__.replace(".queries", ".expected_sql")

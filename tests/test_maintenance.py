@@ -13,7 +13,15 @@ from forecourt.plans.loads.designs import SNOWFLAKE
 from forecourt.plans.reports import bridge, snowflake
 from forecourt.plans.reports.flat import flat_sales
 from forecourt.tables import BRIDGE_CARS, BRIDGE_TABLES, SNOW_BRANDS, SNOW_SALES, SNOWFLAKE_TABLES
-from tests.support import SIX_SALES, contents, delivery, rows_of, staged, write_tables
+from tests.support import (
+    SIX_SALES,
+    contents,
+    delivery,
+    rows_of,
+    shuffled_columns,
+    staged,
+    write_tables,
+)
 
 PERCENT = DiscountUnit.PERCENT
 
@@ -134,3 +142,22 @@ def test_corrections_give_what_a_fresh_load_would_and_keep_the_keys(spark, layer
 
     corrections.apply_corrections(files, layer, PERCENT)
     assert contents(layer.reopen()) == after
+
+
+def test_corrections_leave_the_other_sales_where_they_are(
+    spark, layer, as_if_large, monkeypatch, capsys
+):
+    corrections.load_for_corrections(staged(spark, SIX_SALES), layer, PERCENT)
+    written, replace = {}, layer.replace
+
+    def record(name, rows):
+        written[name] = rows
+        return replace(name, rows)
+
+    monkeypatch.setattr(layer, "replace", record)
+    files = delivery(spark, {"f": [SIX_SALES[0].replace("8100.00", "9000")]})
+    corrections.apply_corrections(files, layer, PERCENT)
+    assert rows_of(layer["snow_sales"], "sale_id", "price")[:2] == [(1, 9000), (2, 10000)]
+    assert shuffled_columns(written["snow_sales"], capsys) == []
+    assert shuffled_columns(written["shop_customers"], capsys) == []
+    assert sum("car" in names for names in shuffled_columns(written["customer_cars"], capsys)) == 1

@@ -8,7 +8,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import edit_distance
+from forecourt.operators import edit_distance, joins
+from forecourt.operators.bitmaps import IdSet
 from forecourt.operators.components import connected_components
 from forecourt.operators.concurrency import concurrently
 from forecourt.operators.groups import sorted_lists
@@ -221,3 +222,24 @@ def test_concurrent_actions_do_not_see_each_others_properties(spark):
         return context.getLocalProperty("test.claim")
 
     assert concurrently(lambda: claim("first"), lambda: claim("second")) == ["first", "second"]
+
+
+@pytest.mark.parametrize("most_words", [0, 100])
+def test_an_id_set_is_exact_for_any_ids(spark, most_words):
+    listed, others = [-(2**63), -1, 0, 63, 2**63 - 1], [-65, 1, 64, 127, None]
+    ids = IdSet(spark.createDataFrame([*listed, 0, None], "long"), "value", most_words)
+    rows = spark.createDataFrame(listed + others, "long")
+    assert rows_of(ids.only(rows, "value")) == list(zip(listed))
+    assert rows_of(ids.without(rows, "value")) == list(zip(others))
+
+
+@pytest.mark.parametrize("collide", [False, True])
+def test_members_are_found_even_if_their_hashes_collide(spark, as_if_skewed, monkeypatch, collide):
+    if collide:
+        monkeypatch.setattr(joins, "fingerprint", F.xxhash64)
+    members = [("a", "b", 1), ("a", None, 2), (None, "a", 3)]
+    table = spark.createDataFrame(members, "x string, y string, key long").coalesce(1)
+    rows = table.union(table).drop("key")
+    dimension = joins.Members.of(table, ["x", "y"], rows)
+    assert dimension.by_hash is not collide
+    assert rows_of(joins.lookup_members(rows, dimension)) == rows_of(table.union(table))
