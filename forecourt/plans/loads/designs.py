@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt import tables
 from forecourt.operators.concurrency import concurrently
-from forecourt.operators.joins import Members, lookup, lookup_members, narrow_to
+from forecourt.operators.joins import Members, lookup_members, narrow_to
 from forecourt.plans.loads import dimensions, screening
 from forecourt.plans.loads.dimensions import CAR, COLOR, CUSTOMER, MODEL
 from forecourt.plans.loads.load import Load
@@ -77,29 +77,26 @@ def _add_bridge_dimensions(load: Load, sales: Tallied) -> DataFrame:
     )
     dimensions.add_cars(load, cars, labels)
 
-    def with_pair(rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
-        colored = lookup(rows, colors, COLOR, keys_like=keys_like)
-        return lookup(colored, cars, CAR, nulls_equal=True, keys_like=keys_like)
-
-    sold = with_pair(sales.cars.select(*CAR, *COLOR))
+    new_pair = F.lit(True)
     if BRIDGE_CAR_COLORS.name in load.stored:
-        pairs = _add_missing_pairs(load, materialize(sold))
-        keyed = lookup(sales.accepted, pairs, CAR + COLOR, nulls_equal=True, keys_like=sales.cars)
-    else:
-        load.add(BRIDGE_CAR_COLORS, sold)
-        keyed = with_pair(sales.accepted, sales.cars).withColumn("new_pair", F.lit(True))
-    keyed = lookup(keyed, customers, CUSTOMER, keys_like=sales.buyers)
-    return keyed.select(*_SALE, "car_id", "new_car", "new_pair")
-
-
-def _add_missing_pairs(load: Load, sold: DataFrame) -> DataFrame:
-    """Add those of the sold car/colour pairs that aren't stored; return all with ``new_pair``."""
-    pair = list(BRIDGE_CAR_COLORS.key)
-    stored = narrow_to(load.stored[BRIDGE_CAR_COLORS.name], sold.select(pair))
-    known = stored.distinct().withColumn("new_pair", F.lit(False))
-    pairs = materialize(sold.join(known, pair, "left").fillna({"new_pair": True}))
-    load.add(BRIDGE_CAR_COLORS, pairs.where("new_pair"))
-    return pairs
+        cars = _with_stored_colors(cars, load.stored[BRIDGE_CAR_COLORS.name])
+        new_pair = ~F.coalesce(F.array_contains("stored_colors", F.col("color_id")), F.lit(False))
+    color, car = Members.of(colors, COLOR, sales.cars), Members.of(cars, CAR, sales.cars)
+    sold = lookup_members(sales.cars.select("id", *CAR, *COLOR), color, car)
+    load.add(BRIDGE_CAR_COLORS, sold.where(new_pair))
+    # The cars come last, so that their lists of colours never travel with the sales.
+    buyer = Members.of(customers, CUSTOMER, sales.buyers)
+    keyed = lookup_members(sales.accepted, color, buyer, car)
+    return keyed.select(*_SALE, "car_id", "new_car", new_pair.alias("new_pair"))
+
+
+def _with_stored_colors(cars: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The keyed cars with their ``stored_colors``, if any. No stored pair refers to a new car."""
+    known = cars.where(~F.col("new_car"))
+    by_car = narrow_to(pairs, known.select("car_id")).groupBy("car_id")
+    colors = by_car.agg(F.collect_set("color_id").alias("stored_colors"))
+    known = materialize(known.join(colors, "car_id", "left"))
+    return known.unionByName(cars.where("new_car"), allowMissingColumns=True)
 
 
 SNOWFLAKE = Design(

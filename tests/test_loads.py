@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 from forecourt.errors import ConstraintViolation, TableExists, UnbalancedLoad
 from forecourt.plans.loads import gate, migration, partial_loads, reconciliation, warehouse
 from forecourt.plans.loads.designs import BRIDGE, SNOWFLAKE
+from forecourt.plans.loads.load import Load
 from forecourt.plans.loads.typed_table import QUARANTINE, append_batch, create_table
 from forecourt.plans.reports.flat import flat_sales
 from forecourt.sources.layer import Layer
 from forecourt.tables import FEED_COLUMNS, RAW_SALES, SNOW_SALES
-from tests.support import SIX_SALES, Crash, contents, crash, rows_of, settings, staged
+from tests.support import (
+    SIX_SALES,
+    Crash,
+    contents,
+    crash,
+    rows_of,
+    settings,
+    shuffled_columns,
+    staged,
+)
 
 # Each shares a model name, a phone, a buyer's name or a price with one of the six sales.
 LOOKALIKES = [
@@ -188,3 +198,11 @@ def test_migration_accounts_for_every_sale(stored, layer):
     assert split == [("Alto", "Germany"), ("Alto", "Spain")]
     for carried in ("shop_colors", "shop_customers"):
         assert rows_of(layer.reopen()[carried]) == rows_of(stored[carried])
+
+
+def test_appended_sales_are_shuffled_without_their_texts(spark, stored, layer, as_if_large, capsys):
+    sales = BRIDGE.tally(staged(spark, SIX_SALES))
+    keyed = BRIDGE.add_dimensions(Load(layer, BRIDGE.tables, stored), sales)
+    of_sales = [names for names in shuffled_columns(keyed, capsys) if "sale_date" in names]
+    wide = {"person_name", "phone", "brand_name", "color_name", "stored_colors"}
+    assert of_sales and not wide & set().union(*of_sales)
