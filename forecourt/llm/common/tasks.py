@@ -34,7 +34,10 @@ def tuples_of(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
 
 
 def map_rows(
-    rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str
+    rows: DataFrame,
+    transform: Callable[[Iterator[tuple]], Iterable[tuple]],
+    columns: str,
+    rows_per_batch: int = 512,
 ) -> DataFrame:
     """Stream each partition through ``transform``, which turns tuples into other tuples."""
     use_small_batches(rows.sparkSession)
@@ -42,7 +45,7 @@ def map_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = iter(transform(row for batch in batches for row in tuples_of(batch)))
-        while some := list(islice(results, 512)):
+        while some := list(islice(results, rows_per_batch)):
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
     return rows.mapInArrow(run, columns)

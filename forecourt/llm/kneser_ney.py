@@ -5,11 +5,16 @@ n-gram, except at the start of a text, where there are none. No token or count i
 tokens are one more outcome, which gets only its even share of what the discounts set aside. To
 score texts, their n-grams are joined with the shard that holds their context. See Chen and Goodman,
 "An empirical study of smoothing techniques for language modeling" (1998).
+
+No shard needs the whole vocabulary. It knows the unigrams of the tokens that pick its group, and of
+those that were seen after them. Any other token's unigram probability is a mere factor of its
+n-gram's, so it is left to the next n-gram of the text, whose shard that token picks.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,31 +26,43 @@ from forecourt.llm.common.tasks import arrow_schema, map_groups, map_rows, tuple
 from forecourt.llm.ngram_shards import (
     Sharding,
     add_up,
+    group_of,
     hash_grams,
     pack,
     pack_gaps,
     pack_grams,
+    places_of_each,
     run_starts,
     unpack,
     unpack_gaps,
     unpack_grams,
 )
-from forecourt.llm.ngram_vocabulary import START
+from forecourt.llm.ngram_vocabulary import END, SHORT_IDS, START, token_encoder
 from forecourt.operators.groups import stack
 from forecourt.operators.joins import lookup
-from forecourt.operators.sizes import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 """For counts of 1, 2 and more, where there is too little text to estimate discounts."""
 
-_COUNTS = "model string, shard int, grams binary, counts binary"
+_COUNTS = "model string, shard long, grams binary, counts binary"
+_TABLES = f"{_COUNTS}, totals array<long>"
+_NO_TOTALS = [0] * 6
 _SUMS = "key long, n_tokens long, surprise long"
-_TEXT_BYTES_PER_SHARD = 2**25
-_SAMPLED_TEXTS = 3000
+_TEXT_BYTES_PER_GROUP = 2**21
+_TOKENS_PER_PART = 2**19
+_QUESTIONS_PER_COPY = 2**21
+
+# Samples decide only where n-grams go and how they are spelt, never which ones count.
+_SAMPLED_BYTES = 2**22
+_SAMPLED_TEXTS = 1000
+
 _UNITS_PER_NAT = 2**16
 """Surprise is added up in whole units, so that the order of the sum can't change it."""
 
+# A packed row holds thousands of n-grams.
+_map_to_packed = partial(map_rows, rows_per_batch=16)
+
 
 @dataclass(frozen=True)
 class KneserNey:
@@ -53,7 +70,7 @@ class KneserNey:
 
     sharding: Sharding
     counts: DataFrame
-    """A row of packed n-grams and counts for each ``model``, ``order`` and ``shard``."""
+    """Rows of packed n-grams and counts for each ``model``, ``order`` and ``shard``."""
 
     @classmethod
     def fit(cls, texts: DataFrame, order: int = 3) -> "KneserNey":
@@ -61,18 +78,17 @@ class KneserNey:
         if order < 2:
             raise ValueError("The order must be at least 2.")
         texts = texts.select("key", "model", "text")
-        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        fanout = math.ceil(max(text_bytes / _TEXT_BYTES_PER_SHARD, 16) ** (1 / (order - 1)))
-        sharding = Sharding(order, min(fanout, 2**15))
+        sharding = _plan_shards(texts, order)
 
         def count_grams(rows: Iterator[tuple]) -> Iterator[tuple]:
             for model, shard, _, grams in sharding.read(rows):
                 different, counts = add_up(grams, np.ones(len(grams), np.uint64))
                 yield model, shard, pack_grams(different), pack(counts)
 
-        tables = {order: _merge(map_rows(texts, count_grams, _COUNTS))}
-        for n in range(order - 1, 0, -1):
-            tables[n] = _merge(_continuations(tables[n + 1], n, sharding.shards(n)))
+        tables = {order: _merge(_map_to_packed(texts, count_grams, _COUNTS))}
+        for n in range(order - 1, 1, -1):
+            tables[n] = _merge(_continuations(tables[n + 1], n, sharding.groups))
+        tables[1] = _unigrams(tables[2], sharding.groups)
         return cls(sharding, stack("order", tables))
 
     def cross_entropy(self, texts: DataFrame) -> DataFrame:
@@ -100,15 +116,17 @@ class KneserNey:
         def answer(questions: pa.Table, tables: pa.Table) -> pa.Table:
             if not len(questions) or not len(tables):
                 return sums_schema.empty_table()
-            stored = tables.sort_by("order").select(["order", "grams", "counts", "rare"])
-            orders = [_Order(*row) for row in tuples_of(stored)]
+            stored = tables.sort_by("order").select(["order", "grams", "counts", "totals"])
+            lowest = stored["order"].to_pylist().count(1)
+            unigrams = _Unigrams(stored.slice(0, lowest))
+            orders = [_Order(*row) for row in tuples_of(stored.slice(lowest))]
             asked = tuples_of(questions.select(["keys", "starts", "grams"]))
-            sums = [_surprise(orders, orders[0].size + 1, *row) for row in asked]
+            sums = [_surprise(unigrams, orders, *row) for row in asked]
             return pa.table([pa.chunked_array(column) for column in zip(*sums)], schema=sums_schema)
 
         place = ("model", "shard", "copy")
-        columns = "model string, shard int, copy int, keys binary, starts binary, grams binary"
-        questions, tables = map_rows(texts, ask, columns), self._tables_by_top_shard(busy)
+        columns = "model string, shard long, copy int, keys binary, starts binary, grams binary"
+        questions, tables = _map_to_packed(texts, ask, columns), self._tables_by_top_shard(busy)
         sums = questions.groupBy(*place).cogroup(tables.groupBy(*place)).applyInArrow(answer, _SUMS)
         mean = F.sum("surprise") / F.sum("n_tokens") / _UNITS_PER_NAT
         return sums.groupBy("key").agg(
@@ -116,28 +134,35 @@ class KneserNey:
         )
 
     def _busy_shards(self, texts: DataFrame) -> DataFrame:
-        """The shards that would each fill over half a partition: two per partition at most."""
+        """The shards that are asked too much for one task, with the ``copies`` that they need."""
         sharding = self.sharding
 
         def weigh(rows: Iterator[tuple]) -> Iterator[tuple]:
             return ((model, shard, len(keys)) for model, shard, keys, _ in sharding.read(rows))
 
-        sample = texts.sample(min(1.0, _SAMPLED_TEXTS / max(texts.count(), 1)), seed=0)
-        weights = materialize(map_rows(sample, weigh, "model string, shard int, grams long"))
-        per_copy = (weights.agg(F.sum("grams")).first()[0] or 1) / (2 * shuffle_partitions(texts))
-        copies = F.ceil(F.sum("grams") / per_copy).cast("int").alias("copies")
+        share = min(1.0, _SAMPLED_TEXTS / max(texts.count(), 1))
+        sample = texts.sample(share, seed=0)
+        weights = map_rows(sample, weigh, "model string, shard long, grams long")
+        copies = F.ceil(F.sum("grams") / share / _QUESTIONS_PER_COPY).cast("int").alias("copies")
         return materialize(weights.groupBy("model", "shard").agg(copies).where("copies > 1"))
 
     def _tables_by_top_shard(self, busy: DataFrame) -> DataFrame:
-        """Each stored shard, with its order's counts of counts, for every copy that needs it."""
-        rare = F.array(*(F.sum(F.col("rare")[place]) for place in range(4))).alias("rare")
-        totals = materialize(self.counts.groupBy("model", "order").agg(rare))
-        stored = self.counts.select("shard", "model", "order", "grams", "counts")
-        last_shard = F.lit(self.sharding.shards(self.sharding.order) - 1)
-        own_shards = F.pow(self.sharding.fanout, F.col("order") - 1).cast("int")
+        """Each stored row, with the totals of its order, for every copy of a shard that needs it.
+
+        A row without n-grams brings the unigrams' totals even to a group that holds none.
+        """
+        sums = (F.sum(F.col("totals")[place]) for place in range(len(_NO_TOTALS)))
+        totals = self.counts.groupBy("model", "order").agg(F.array(*sums).alias("totals"))
+        totals, groups = materialize(totals), self.sharding.groups
+        stored = lookup(self.counts.drop("totals"), totals, ["model", "order"])
+        each_group = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+        blank = totals.where(F.col("order") == 1).withColumn("shard", each_group)
+        parts = F.expr(f"array({', '.join(map(str, self.sharding.parts))})[int(shard)]")
+        last_part = F.when(F.col("order") <= 2, parts - 1).otherwise(0).cast("long")
         tables = (
-            lookup(stored, totals, ["model", "order"])
-            .withColumn("shard", F.explode(F.sequence("shard", last_shard, own_shards)))
+            stored.unionByName(blank, allowMissingColumns=True)
+            .withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+            .withColumn("shard", F.col("shard") + groups * F.col("part"))
             .join(F.broadcast(busy), ["model", "shard"], "left")
         )
         copies = F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)
@@ -153,15 +178,33 @@ def discounts(rare: Sequence[int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
+class _Unigrams:
+    """The unigrams that one group knows. Any other token is as likely as an unseen one."""
+
+    def __init__(self, rows: pa.Table):
+        *rare, size, total = rows["totals"][0].as_py()
+        filled, none = rows.drop_null().to_pydict(), np.empty(0, np.uint64)
+        tokens = np.concatenate([none, *(unpack_grams(grams)[:, 0] for grams in filled["grams"])])
+        counts = np.concatenate([none, *map(unpack, filled["counts"])]).astype(np.int64)
+        taken = np.array(discounts(rare))
+        set_aside = (taken * (rare[0], rare[1], size - rare[0] - rare[1])).sum() / total
+        shares = np.append((counts - taken[np.minimum(counts, 3) - 1]) / total, 0.0)
+        self._tokens, self._probabilities = pd.Index(tokens), shares + set_aside / (size + 1)
+
+    def probability(self, tokens: np.ndarray) -> np.ndarray:
+        """The probabilities of the tokens without any context."""
+        return self._probabilities[self._tokens.get_indexer(tokens)]
+
+
 class _Order:
     """One shard of one order, ready for lookups. A miss finds the last element of each array."""
 
-    def __init__(self, order: int, packed_grams: bytes, packed_counts: bytes, rare: list[int]):
+    def __init__(self, order: int, packed_grams: bytes, packed_counts: bytes, overall: list[int]):
         grams, counts = unpack_grams(packed_grams), unpack(packed_counts).astype(np.int64)
         own_context, contexts = pd.factorize(hash_grams(grams[:, :-1]))
-        taken = np.array(discounts(rare))[np.minimum(counts, 3) - 1]
+        taken = np.array(discounts(overall[:4]))[np.minimum(counts, 3) - 1]
         totals = np.bincount(own_context, counts)
-        self.size, self._order = len(grams), order
+        self._order = order
         self._grams, self._contexts = pd.Index(hash_grams(grams)), pd.Index(contexts)
         self._shares = np.append((counts - taken) / totals[own_context], 0.0)
         self._backoffs = np.append(np.bincount(own_context, taken) / totals, 1.0)
@@ -174,44 +217,117 @@ class _Order:
 
 
 def _surprise(
-    orders: list[_Order], outcomes: int, keys: bytes, starts: bytes, grams: bytes
+    unigrams: _Unigrams, orders: list[_Order], keys: bytes, starts: bytes, grams: bytes
 ) -> tuple:
-    """The keys of one packed question, and the number and total surprise of the n-grams of each."""
+    """The keys of one packed question, and the number and total surprise of the n-grams of each.
+
+    An n-gram bears the unigram surprise of its last but one token instead of its last one's. The
+    first of a text bears that of its end, so over a whole text each is borne once.
+    """
     asked, firsts = unpack_grams(grams), unpack_gaps(starts).astype(np.int64)
-    probability = 1 / outcomes
+    probability = alone = unigrams.probability(asked[:, -1])
     for order in orders:
         probability = order.interpolate(asked, probability)
-    surprise = np.rint(-np.log(probability) * _UNITS_PER_NAT).astype(np.int64)
+    previous = unigrams.probability(np.maximum(asked[:, -2], END))
+    surprise = _in_units(probability) - _in_units(alone) + _in_units(previous)
     lengths = np.diff(firsts, append=len(asked))
     return unpack_gaps(keys).astype(np.int64), lengths, np.add.reduceat(surprise, firsts)
 
 
+def _in_units(probability: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log(probability) * _UNITS_PER_NAT).astype(np.int64)
+
+
+def _plan_shards(texts: DataFrame, order: int) -> Sharding:
+    """Groups in proportion to the text, each in as many parts as its common tokens need."""
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    groups = math.ceil(text_bytes / _TEXT_BYTES_PER_GROUP)
+    one_in = math.ceil(text_bytes / _SAMPLED_BYTES)
+
+    def count_tokens(rows: Iterator[tuple]) -> Iterator[tuple]:
+        encode = token_encoder()
+        tokens = np.frombuffer(b"".join(encode(text) for (text,) in rows), np.int64)
+        return zip(*(values.tolist() for values in np.unique_counts(tokens)))
+
+    sample = texts.where(F.xxhash64("key", "text") % one_in == 0).select("text")
+    counted = map_rows(sample, count_tokens, "token long, hits long").groupBy("token")
+    recurring = counted.agg(F.sum("hits").alias("hits")).where("hits > 1")
+    common = recurring.orderBy(F.desc("hits"), "token").limit(len(SHORT_IDS)).toArrow()
+    parts = np.ones(groups, np.int64)
+    if order > 2:
+        picked = group_of(np.array(SHORT_IDS[: len(common)], np.uint64), groups)
+        hits = np.bincount(picked, common["hits"].to_numpy(), groups).astype(np.int64)
+        parts += hits * one_in // _TOKENS_PER_PART
+    return Sharding(order, common["token"].to_numpy().view(np.uint64), parts)
+
+
+def _totals(counts: np.ndarray) -> list[int]:
+    """How many n-grams have the counts 1 to 4, how many there are, and the sum of their counts."""
+    return [*(int((counts == k).sum()) for k in (1, 2, 3, 4)), len(counts), int(counts.sum())]
+
+
+def _add_parts(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams in rows of partial counts, and their whole counts."""
+    all_grams, all_counts = [], []
+    for some in parts.to_batches(max_chunksize=256):
+        grams, counts = add_up(
+            np.concatenate([*all_grams, *map(unpack_grams, some["grams"].to_pylist())]),
+            np.concatenate([*all_counts, *map(unpack, some["counts"].to_pylist())]),
+        )
+        all_grams, all_counts = [grams], [counts]
+    return grams, counts
+
+
 def _merge(partial_counts: DataFrame) -> DataFrame:
-    """One row per model and shard. ``rare`` tells how many n-grams have the counts 1 to 4."""
+    """One row per model and shard, with its ``totals``."""
 
     def merge(parts: pa.Table) -> Iterator[list]:
-        all_grams, all_counts = [], []
-        for some in parts.to_batches(max_chunksize=256):
-            grams, counts = add_up(
-                np.concatenate([*all_grams, *map(unpack_grams, some["grams"].to_pylist())]),
-                np.concatenate([*all_counts, *map(unpack, some["counts"].to_pylist())]),
-            )
-            all_grams, all_counts = [grams], [counts]
-        rare = [int((counts == count).sum()) for count in (1, 2, 3, 4)]
-        return parts["model"][:1], parts["shard"][:1], [pack_grams(grams)], [pack(counts)], [rare]
-
-    columns = f"{_COUNTS}, rare array<long>"
-    return materialize(map_groups(partial_counts, ["model", "shard"], merge, columns))
-
-
-def _continuations(higher: DataFrame, order: int, shards: int) -> DataFrame:
-    """Partial counts of an ``order``, from the table of the order above it."""
-
-    def drop_first_token(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for model, shard, packed_grams, packed_counts in rows:
-            grams = unpack_grams(packed_grams)[:, -order:]
-            opens_text = grams[:, 0] == START
-            grams, counts = add_up(grams, np.where(opens_text, unpack(packed_counts), np.uint64(1)))
-            yield model, shard % shards, pack_grams(grams), pack(counts)
-
-    return map_rows(higher.drop("rare"), drop_first_token, _COUNTS)
+        grams, counts = _add_parts(parts)
+        packed = [pack_grams(grams)], [pack(counts)], [_totals(counts)]
+        return parts["model"][:1], parts["shard"][:1], *packed
+
+    return materialize(map_groups(partial_counts, ["model", "shard"], merge, _TABLES))
+
+
+def _drop_first_token(packed_grams: bytes, packed_counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """What one stored shard adds to the counts of the order below."""
+    grams = unpack_grams(packed_grams)[:, 1:]
+    return add_up(grams, np.where(grams[:, 0] == START, unpack(packed_counts), np.uint64(1)))
+
+
+def _continuations(higher: DataFrame, order: int, groups: int) -> DataFrame:
+    """Partial counts of an ``order`` above the first, from the table of the order above it."""
+
+    def shorten(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for model, shard, *packed in rows:
+            grams, counts = _drop_first_token(*packed)
+            yield model, shard if order > 2 else shard % groups, pack_grams(grams), pack(counts)
+
+    return _map_to_packed(higher.drop("totals"), shorten, _COUNTS)
+
+
+def _unigrams(bigrams: DataFrame, groups: int) -> DataFrame:
+    """For each group, the counts of the tokens that pick it and of those that end its bigrams.
+
+    A token is counted in the group that it picks, which tells each group that it was seen in.
+    """
+
+    def send(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for model, sender, *packed in rows:
+            grams, counts = _drop_first_token(*packed)
+            for group, places in places_of_each(group_of(grams[:, 0], groups)):
+                yield model, group, pack_grams(grams[places]), pack(counts[places]), sender
+
+    def reply(parts: pa.Table) -> Iterator[list]:
+        model, group = parts["model"][0].as_py(), parts["shard"][0].as_py()
+        grams, counts = _add_parts(parts)
+        tokens = pd.Index(grams[:, 0])
+        rows = [(model, group, pack_grams(grams), pack(counts), _totals(counts))]
+        for sender, sent in tuples_of(parts.select(["sender", "grams"])):
+            if sender != group:
+                whole = counts[tokens.get_indexer(unpack_grams(sent)[:, 0])]
+                rows.append((model, sender, sent, pack(whole), _NO_TOTALS))
+        return map(list, zip(*rows))
+
+    partial_counts = _map_to_packed(bigrams.drop("totals"), send, f"{_COUNTS}, sender long")
+    return materialize(map_groups(partial_counts, ["model", "shard"], reply, _TABLES))

@@ -1,7 +1,7 @@
 """How n-grams are numbered, dealt into shards and packed for a shuffle.
 
 An n-gram is a row of 64-bit token ids, and is looked up by a 64-bit hash of them. A shuffled row
-holds all that a stretch of documents sends to one shard, and spells out each id only once.
+holds all that a stretch of documents sends to one shard, and spells out each long id only once.
 """
 
 import zlib
@@ -12,34 +12,39 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from forecourt.llm.ngram_vocabulary import END, START, token_encoder
+from forecourt.llm.ngram_vocabulary import END, SHORT_IDS, START, token_encoder
 
 # An odd multiplier with well-mixed bits: 2⁶⁴ divided by the golden ratio.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_TOKENS_AT_ONCE = 1_500_000
+_TOKENS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """Shards an n-gram by its context: each earlier token adds one digit in base ``fanout``.
+    """Shards an n-gram by its context: the nearest token picks a group, the one before it a part.
 
-    The nearest token gives the lowest digit. All n-grams with one context thus share a shard, and
-    all that they back off to lies in a single shard of each lower order.
+    All n-grams with one context thus share a shard, and the bigrams that they back off to share a
+    group. Only a group with very common tokens has several parts. A shard's number is
+    ``group + groups * part``.
     """
 
     order: int
-    fanout: int
+    common: np.ndarray
+    """The hashes of the tokens that go by short ids."""
+    parts: np.ndarray
+    """The number of parts of each group."""
 
-    def shards(self, order: int) -> int:
-        """The number of shards that the n-grams of an order have."""
-        return self.fanout ** (order - 1)
+    @property
+    def groups(self) -> int:
+        """The number of groups."""
+        return len(self.parts)
 
     def read(self, rows: Iterator[tuple]) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
         """From rows of key, model and text, batches of model, shard, keys and their n-grams.
 
         Every token and the end of a text is the last of one n-gram. Keys stay in runs.
         """
-        encode = token_encoder()
+        encode = token_encoder(self.common.tolist())
         opening = np.full(self.order - 1, START, np.uint64).tobytes()
         closing = np.array(END, np.uint64).tobytes()
         waiting, tokens = defaultdict(list), 0
@@ -58,14 +63,24 @@ class Sharding:
             tokens = np.frombuffer(b"".join(texts), np.uint64)
             owners = np.repeat(np.array(keys, np.int64), [len(ids) // 8 for ids in texts])
             lasts = np.flatnonzero(tokens != START)
-            shards = np.zeros(len(lasts), np.min_scalar_type(max(self.shards(self.order), 256)))
-            digits = (tokens % self.fanout).astype(shards.dtype)
-            for distance in range(self.order - 1, 0, -1):
-                shards = shards * self.fanout + digits[lasts - distance]
-            by_shard = np.argsort(shards, kind="stable")
-            for places in np.split(by_shard, run_starts(shards[by_shard])[1:]):
+            shards = group_of(tokens[lasts - 1], self.groups)
+            if self.order > 2:
+                shards += self.groups * (tokens[lasts - 2].view(np.int64) % self.parts[shards])
+            for shard, places in places_of_each(shards):
                 grams = tokens[lasts[places] + np.arange(1 - self.order, 1)[:, None]].T
-                yield model, int(shards[places[0]]), owners[lasts[places]], grams
+                yield model, shard, owners[lasts[places]], grams
+
+
+def group_of(tokens: np.ndarray, groups: int) -> np.ndarray:
+    """The group that each token picks. The start and the end of a text pick the same."""
+    return (np.maximum(tokens, END) % groups).astype(np.int64)
+
+
+def places_of_each(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each different shard with the places that hold it, in rising order."""
+    by_shard = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
+    for places in np.split(by_shard, run_starts(shards[by_shard])[1:]):
+        yield int(shards[places[0]]), places
 
 
 def hash_grams(grams: np.ndarray) -> np.ndarray:
@@ -110,20 +125,26 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def pack_grams(grams: np.ndarray) -> bytes:
-    """Compress n-grams as their different tokens and places among them; 0 is the next new one."""
-    places, tokens = pd.factorize(grams.T.ravel())
+    """Compress n-grams. A long id becomes its place among the different ones; 0 is the next new."""
+    codes = grams.T.flatten()
+    is_long = codes >= SHORT_IDS.stop
+    places, tokens = pd.factorize(codes[is_long])
     is_new = np.diff(np.maximum.accumulate(places), prepend=-1) > 0
+    codes[is_long] = SHORT_IDS.stop + np.where(is_new, 0, places + 1)
     header = np.array([grams.shape[1], len(tokens)], "<u4").tobytes()
-    return header + tokens.astype("<u8").tobytes() + pack(np.where(is_new, 0, places + 1))
+    return header + tokens.astype("<u8").tobytes() + pack(codes)
 
 
 def unpack_grams(packed: bytes) -> np.ndarray:
     """The inverse of ``pack_grams``."""
     order, different = np.frombuffer(packed, "<u4", 2).tolist()
     tokens = np.frombuffer(packed, "<u8", different, offset=8)
-    places = unpack(packed[8 + tokens.nbytes :]).view(np.int64) - 1
+    codes = unpack(packed[8 + tokens.nbytes :])
+    is_long = codes >= SHORT_IDS.stop
+    places = codes[is_long].view(np.int64) - SHORT_IDS.stop - 1
     places[places < 0] = np.arange(different)
-    return tokens[places].reshape(order, -1).T
+    codes[is_long] = tokens[places]
+    return codes.reshape(order, -1).T
 
 
 def pack_gaps(values: np.ndarray) -> bytes:

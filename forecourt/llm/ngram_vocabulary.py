@@ -5,7 +5,8 @@ A token is a run of letters and digits, or a run of other visible characters.
 
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from xxhash import xxh3_64_intdigest
 
@@ -13,16 +14,23 @@ from forecourt.llm.common.tasks import WordCache
 
 START, END = 0, 1
 
+SHORT_IDS = range(END + 1, 2**16)
+"""The ids that can stand for the hashes of common tokens, which take more room in a shuffle."""
+
+_CACHED_WORDS = 2**17
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
-def token_encoder() -> Callable[[str | None], bytes]:
-    """A function that gives the 64-bit ids of a text's tokens. It remembers words."""
-    known = WordCache(_encode_word)
+def token_encoder(common: Iterable[int] = ()) -> Callable[[str | None], bytes]:
+    """A function that gives the 64-bit ids of a text's tokens. It remembers words.
+
+    An id is the token's hash or, if that is listed in ``common``, the short id at the same place.
+    """
+    known = WordCache(partial(_encode_word, dict(zip(common, SHORT_IDS))), _CACHED_WORDS)
     return lambda text: b"".join(map(known.__getitem__, (text or "").split()))
 
 
-def _encode_word(word: str) -> bytes:
+def _encode_word(short_ids: dict[int, int], word: str) -> bytes:
     tokens = [word] if word.isalpha() else _TOKEN.findall(word)
-    ids = [max(xxh3_64_intdigest(token.encode()), END + 1) for token in tokens]
-    return array("Q", ids).tobytes()
+    hashes = [max(xxh3_64_intdigest(token.encode()), SHORT_IDS.stop) for token in tokens]
+    return array("Q", map(short_ids.get, hashes, hashes)).tobytes()

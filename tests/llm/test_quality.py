@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from forecourt.llm import kneser_ney
 from forecourt.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, discounts
 from forecourt.llm.ngram_shards import pack_gaps, pack_grams, unpack_gaps, unpack_grams
 from forecourt.llm.ngram_vocabulary import END, START, token_encoder
@@ -95,6 +96,28 @@ def test_sharded_scores_equal_the_textbook_recursion(spark, order):
     assert sum(everything) == pytest.approx(1)
 
 
+@pytest.fixture
+def small_shards(monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_TEXT_BYTES_PER_GROUP", 1000)
+    monkeypatch.setattr(kneser_ney, "_TOKENS_PER_PART", 200)
+    monkeypatch.setattr(kneser_ney, "_QUESTIONS_PER_COPY", 1000)
+    monkeypatch.setattr(kneser_ney, "_SAMPLED_BYTES", 4000)
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_many_small_shards_give_the_same_scores(spark, small_shards, order):
+    test_sharded_scores_equal_the_textbook_recursion(spark, order)
+
+
+def test_no_shard_is_sent_the_whole_vocabulary(spark, small_shards):
+    text = " ".join(f"w{number:04}" for number in range(3000))
+    texts = spark.createDataFrame([(0, "a", text)], "key long, model string, text string")
+    fitted, held = KneserNey.fit(texts), Counter()
+    for row in fitted._tables_by_top_shard(fitted._busy_shards(texts)).collect():
+        held[row.shard] += len(unpack_grams(row.grams)) if row.grams else 0
+    assert max(held.values()) < 1000 and 3 * 3000 < held.total() < 5 * 3000
+
+
 def test_discounts_are_estimated_unless_counts_are_too_few():
     assert discounts([100, 50, 20, 10]) == pytest.approx((0.5, 1.4, 2.0))
     assert discounts([100, 50, 0, 0]) == discounts([10, 1, 90, 1]) == FALLBACK_DISCOUNTS
