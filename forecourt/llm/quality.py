@@ -6,15 +6,25 @@ The trusted documents' scores then show what good unseen text looks like, and th
 each language its threshold.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.common.keyed_rows import KeyedRows, key_rows, mark_keys, without_keys
 from forecourt.llm.kneser_ney import KneserNey
+from forecourt.operators.groups import union_all
 from forecourt.operators.joins import lookup
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, materialize_step
+
+MAX_WAVES = 4
+"""The models of a large corpus take so many turns, each of which frees its disk for the next."""
+
+_TEXT_BYTES_PER_WAVE = 2**25
+_TEXT_BYTES_PER_TASK = 2**25
+_BALANCED_MODELS = 64
 
 
 @dataclass(frozen=True)
@@ -63,8 +73,15 @@ def _judge(keyed: KeyedRows, trusted: DataFrame, rule: QualityRule) -> DataFrame
 
     half = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(2))
     training = texts.where("trusted").withColumn("model", _model_name(half))
-    models = KneserNey.fit(training, rule.order)
-    entropies = models.cross_entropy(texts.withColumn("model", _model_name(1 - half)))
+    asked = texts.withColumn("model", _model_name(1 - half))
+    waves, tasks = _plan_waves(asked)
+
+    def score(in_wave: Column) -> DataFrame:
+        models = KneserNey.fit(training.where(in_wave).coalesce(tasks), rule.order)
+        return models.cross_entropy(asked.where(in_wave).coalesce(tasks))
+
+    spark = texts.sparkSession
+    entropies = union_all(materialize_step(spark, partial(score, wave)) for wave in waves)
     scored = materialize(texts.drop("text").join(entropies, "key", "left"))
 
     limits = materialize(_limits(scored.where("trusted"), rule))
@@ -82,6 +99,32 @@ def _model_name(half: Column) -> Column:
     return F.concat_ws(":", half, "lang")
 
 
+def _plan_waves(texts: DataFrame) -> tuple[list[Column], int]:
+    """Conditions that part the models into waves with about as much text each, and a wave's tasks.
+
+    The largest models go to the lightest wave one by one, and any others by their hash. A wave
+    keeps only some rows of each input partition, so one task can take several.
+    """
+    sizes = texts.groupBy("model").agg(F.zeroifnull(F.sum(F.octet_length("text"))).alias("size"))
+    largest = sizes.orderBy(F.desc("size"), "model").take(_BALANCED_MODELS)
+    text_bytes = sum(size for _, size in largest)
+    if len(largest) == _BALANCED_MODELS:
+        (text_bytes,) = sizes.agg(F.sum("size")).first()
+    loads = [0] * max(1, min(math.ceil(text_bytes / _TEXT_BYTES_PER_WAVE), len(largest), MAX_WAVES))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (1 + text_bytes // (len(loads) * cores * _TEXT_BYTES_PER_TASK))
+    if len(loads) == 1:
+        return [F.lit(True)], tasks
+    placed = []
+    for model, size in largest:
+        lightest = loads.index(min(loads))
+        loads[lightest] += size
+        placed += [F.lit(model), F.lit(lightest)]
+    by_hash = F.pmod(F.hash("model"), F.lit(len(loads)))
+    wave = F.coalesce(F.try_element_at(F.create_map(*placed), "model"), by_hash)
+    return [wave == number for number in range(len(loads))], tasks
+
+
 def _limits(trusted: DataFrame, rule: QualityRule) -> DataFrame:
     """The highest cross-entropy that each language keeps.
 

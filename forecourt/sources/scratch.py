@@ -3,9 +3,9 @@
 import re
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from uuid import uuid4
 
@@ -16,6 +16,7 @@ from forecourt.sources.files import ScratchFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 _setup_lock = threading.Lock()
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
@@ -65,6 +66,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literal_path(folder.path))
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Keep the result of ``step``, and free the scratch tables and shuffle files that led to it.
+
+    Meanwhile the session drops each query's shuffle files as it ends. Otherwise they would stay
+    until the next garbage collection.
+    """
+    outer_scope, before = copy_context(), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope():
+            return outer_scope.run(materialize, step())
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what ``materialize`` writes in the block when it ends, so nothing may use it later.

@@ -3,11 +3,13 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
-from forecourt.llm import kneser_ney
+from forecourt.llm import kneser_ney, quality
 from forecourt.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, discounts
 from forecourt.llm.ngram_shards import pack_gaps, pack_grams, unpack_gaps, unpack_grams
 from forecourt.llm.ngram_vocabulary import END, START, token_encoder
@@ -193,6 +195,27 @@ def test_each_language_has_its_own_threshold(spark, as_if_large):
     assert Counter(rows_of(kept, "doc_id", "lang", "text")) == Counter(rows)
 
 
+def test_waves_free_their_counts_and_change_no_score(spark, monkeypatch):
+    generator = random.Random(5)
+    words = made_up_words(generator, 50)
+    rows = [(n, lang, prose(generator, words, 30)) for n, lang in enumerate(["en", None] * 15)]
+    documents = documents_of(spark, rows, DOCUMENTS).coalesce(1)
+    at_once, files, fit = rows_of(score_quality(documents, documents)), [], KneserNey.fit
+
+    def fit_on_free_disk(texts, order):
+        assert not any(file.exists() for file in files)
+        fitted = fit(texts, order)
+        files.append(Path(urlparse(fitted.counts.inputFiles()[0]).path))
+        assert files[-1].exists()
+        return fitted
+
+    monkeypatch.setattr(KneserNey, "fit", fit_on_free_disk)
+    monkeypatch.setattr(quality, "_TEXT_BYTES_PER_WAVE", 100)
+    monkeypatch.setattr(quality, "_BALANCED_MODELS", 2)
+    assert rows_of(score_quality(documents, documents)) == at_once
+    assert len(files) == 2
+
+
 def test_without_trusted_text_all_is_kept(spark):
     documents = documents_of(spark, [(1, "en", "some words")], DOCUMENTS)
     scores = score_quality(documents, documents.limit(0))
