@@ -1,5 +1,7 @@
 """Ways to run a small Python step inside Spark's tasks, fed through Arrow."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from itertools import islice
 
@@ -13,13 +15,13 @@ _LONGEST_CACHED_WORD = 64
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have texts reach Python 4 MB at a time, unless the session has chosen a size.
+    """Have texts reach Python 1 MB at a time, unless the session has chosen a size.
 
     A batch is held several times over outside the heap, which at Spark's usual size adds up to
     hundreds of megabytes per task.
     """
     if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
-        spark.conf.set(_BATCH_SIZE_SETTING, "4m")
+        spark.conf.set(_BATCH_SIZE_SETTING, "1m")
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -33,6 +35,17 @@ def tuples_of(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in rows.slice(start, 256).columns))
 
 
+def release_unused_memory() -> None:
+    """Hand back to the system the memory that this worker has freed.
+
+    Arrow, NumPy and Python's objects draw on different allocators, each of which keeps what it
+    once needed. A reused worker would otherwise hold the sum of their peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_rows(
     rows: DataFrame,
     transform: Callable[[Iterator[tuple]], Iterable[tuple]],
@@ -44,6 +57,7 @@ def map_rows(
     schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_unused_memory()
         results = iter(transform(row for batch in batches for row in tuples_of(batch)))
         while some := list(islice(results, rows_per_batch)):
             yield pa.record_batch(list(zip(*some)), schema=schema)

@@ -4,6 +4,7 @@ import codecs
 import json
 import os
 import re
+import weakref
 from array import array
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from forecourt.llm.common.tasks import WordCache
+from forecourt.llm.common.tasks import WordCache, release_unused_memory
 
 # The split pattern that is built into the library's byte-level pre-tokenizer.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -68,7 +69,9 @@ class TextTokenizer:
             self._split(self._normalize(letters)) == self._split(letters.lower())
             for letters in (2 * chr(code) for code in range(_FIRST_COMBINING_MARK))
         )
-        self._ids = WordCache(self._encode_pre_token, capacity=400_000)
+        # Without a cycle, the vocabulary and its cache go as soon as a worker drops the tokenizer.
+        own = weakref.proxy(self)
+        self._ids = WordCache(lambda pre_token: own._encode_pre_token(pre_token), capacity=170_000)
 
     def pre_tokens(self, text: str) -> list[str]:
         """The parts of a text that the vocabulary encodes each on its own."""
@@ -128,6 +131,7 @@ class SharedTokenizer:
         own_copy = self._shared.value
         if "tokenizer" not in own_copy:
             own_copy["tokenizer"] = TextTokenizer(own_copy["definition"])
+            release_unused_memory()
         return own_copy["tokenizer"]
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.common.keyed_rows import key_rows
-from forecourt.llm.common.tasks import map_groups, map_rows, tuples_of
+from forecourt.llm.common.tasks import map_groups, map_rows, release_unused_memory, tuples_of
 from forecourt.llm.common.tokenizing import SharedTokenizer
 from forecourt.operators.sizes import shuffle_partitions
 
@@ -80,6 +80,7 @@ def pack_documents(
                 yield doc_id, start, len(ids), len(chunk), chunk.tobytes(), copy
 
     def pack_pool(pool: pa.Table) -> Iterator[tuple]:
+        release_unused_memory()
         number = pool["pool"][0].as_py()
         pool = pool.drop_columns("pool")
         chunks = list(tuples_of(pool.sort_by([(name, "ascending") for name in pool.column_names])))

@@ -91,7 +91,9 @@ def confirm_links(members: DataFrame, likeness: Likeness) -> DataFrame:
     # A long text takes the place of several short ones, which bounds a tile in bytes as well.
     weight = (1 + F.octet_length("text") / 16_384).alias("weight")
     compared = members.select("key", "text", weight).join(roles, "key")
-    return with_pivot.union(_tile_links(compared, likeness))
+    # A Python step that read these links in the same task would need a second worker for each
+    # core. Executors keep their workers, and each grows to the size of the largest later task.
+    return with_pivot.union(materialize(_tile_links(compared, likeness)))
 
 
 def _pivot_links(members: DataFrame, likeness: Likeness) -> DataFrame:

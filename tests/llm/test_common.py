@@ -1,10 +1,13 @@
 """The building blocks that the operators share."""
 
 import itertools
+import mmap
 import random
 import subprocess
 import sys
+import weakref
 from collections import Counter
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
@@ -14,8 +17,8 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.common import graph, keyed_rows
 from forecourt.llm.common.blocks import TILE_PAIR, sorted_blocks, tile_pairs
-from forecourt.llm.common.tasks import WordCache
-from forecourt.llm.common.tokenizing import TextTokenizer
+from forecourt.llm.common.tasks import WordCache, release_unused_memory
+from forecourt.llm.common.tokenizing import TextTokenizer, tokenizer_file
 from forecourt.llm.ngram_shards import Sharding
 from forecourt.llm.ngram_vocabulary import token_encoder
 from forecourt.llm.text_dedup import Forest
@@ -92,6 +95,24 @@ def test_task_code_loads_where_the_library_is_not_installed():
     subprocess.run([sys.executable, "-c", script], input=shipped, check=True)
 
 
+def test_memory_freed_between_live_arrays_goes_back_to_the_system():
+    def resident_bytes():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    kept = [np.ones(8000) for _ in range(2001)][::100]
+    before = resident_bytes()
+    release_unused_memory()
+    assert before - resident_bytes() > 2**26 and all(array.all() for array in kept)
+
+
+def test_a_dropped_tokenizer_is_freed_at_once():
+    tokenizer = TextTokenizer(Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8"))
+    assert len(tokenizer.encode("some words")) == 2
+    alive = weakref.ref(tokenizer)
+    del tokenizer
+    assert alive() is None
+
+
 def test_a_full_cache_keeps_its_earliest_words():
     cache = WordCache(str.upper, capacity=8)
     words = [f"w{number}" for number in range(100)] + ["long" * 50]

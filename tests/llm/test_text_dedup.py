@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import numpy as np
 
-from forecourt.llm import text_links
+from forecourt.llm import text_dedup, text_links
 from forecourt.llm.shingles import hash_multipliers, min_hashes, shingle_set
 from forecourt.llm.text_dedup import (
     Forest,
@@ -95,6 +95,17 @@ def test_short_near_copies_meet_in_a_crowd_that_shares_their_passage(spark):
     assert dropped == [(n + 1, n) for n in range(0, len(pairs), 2)]
 
 
+def test_links_are_not_found_and_contracted_by_two_workers_of_one_task(spark, monkeypatch, capsys):
+    monkeypatch.setattr(text_dedup, "clusters_of", spy := Mock(wraps=text_dedup.clusters_of))
+    text = " ".join(made_up_words(random.Random(6), 50))
+    found = find_near_duplicates(documents_of(spark, [(1, text), (2, f"{text} more")]))
+    assert rows_of(found, "doc_id", "component_id") == [(1, 1), (2, 1)]
+    for call in spy.call_args_list:
+        call.args[0].explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "InArrow" not in plans
+
+
 def test_repeated_and_null_ids(spark):
     rows = [
         (5, "a b"),
