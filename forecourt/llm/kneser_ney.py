@@ -38,6 +38,7 @@ from forecourt.llm.ngram_shards import (
     unpack_grams,
 )
 from forecourt.llm.ngram_vocabulary import END, SHORT_IDS, START, token_encoder
+from forecourt.llm.partial_sums import DEALT_SUMS, FAN_OUT, Sums, deal_sums, total_sums
 from forecourt.operators.groups import stack
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
@@ -48,7 +49,6 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _COUNTS = "model string, shard long, grams binary, counts binary"
 _TABLES = f"{_COUNTS}, totals array<long>"
 _NO_TOTALS = [0] * 6
-_SUMS = "key long, n_tokens long, surprise long"
 _TEXT_BYTES_PER_GROUP = 2**21
 _TOKENS_PER_PART = 2**19
 _QUESTIONS_PER_COPY = 2**21
@@ -111,7 +111,8 @@ class KneserNey:
                     packed = pack_gaps(own_keys[starts]), pack_gaps(starts), pack_grams(own_grams)
                     yield model, shard, int(copy), *packed
 
-        sums_schema = arrow_schema(_SUMS)
+        senders = int(sharding.parts.sum()) + sum(copies - 1 for copies in copies_of.values())
+        sums_schema = arrow_schema(DEALT_SUMS)
 
         def answer(questions: pa.Table, tables: pa.Table) -> pa.Table:
             if not len(questions) or not len(tables):
@@ -122,15 +123,17 @@ class KneserNey:
             orders = [_Order(*row) for row in tuples_of(stored.slice(lowest))]
             asked = tuples_of(questions.select(["keys", "starts", "grams"]))
             sums = [_surprise(unigrams, orders, *row) for row in asked]
-            return pa.table([pa.chunked_array(column) for column in zip(*sums)], schema=sums_schema)
+            model, shard, copy = (questions[name][0].as_py() for name in place)
+            dealt = deal_sums(model, hash((shard, copy)), sums, FAN_OUT)
+            return pa.table(list(dealt), schema=sums_schema)
 
         place = ("model", "shard", "copy")
         columns = "model string, shard long, copy int, keys binary, starts binary, grams binary"
         questions, tables = _map_to_packed(texts, ask, columns), self._tables_by_top_shard(busy)
-        sums = questions.groupBy(*place).cogroup(tables.groupBy(*place)).applyInArrow(answer, _SUMS)
-        mean = F.sum("surprise") / F.sum("n_tokens") / _UNITS_PER_NAT
-        return sums.groupBy("key").agg(
-            (F.sum("n_tokens") - 1).alias("n_tokens"), mean.alias("cross_entropy")
+        met = questions.groupBy(*place).cogroup(tables.groupBy(*place))
+        mean = F.col("surprise") / F.col("n_tokens") / _UNITS_PER_NAT
+        return total_sums(met.applyInArrow(answer, DEALT_SUMS), senders).select(
+            "key", (F.col("n_tokens") - 1).alias("n_tokens"), mean.alias("cross_entropy")
         )
 
     def _busy_shards(self, texts: DataFrame) -> DataFrame:
@@ -218,7 +221,7 @@ class _Order:
 
 def _surprise(
     unigrams: _Unigrams, orders: list[_Order], keys: bytes, starts: bytes, grams: bytes
-) -> tuple:
+) -> Sums:
     """The keys of one packed question, and the number and total surprise of the n-grams of each.
 
     An n-gram bears the unigram surprise of its last but one token instead of its last one's. The

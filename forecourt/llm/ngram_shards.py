@@ -155,3 +155,14 @@ def pack_gaps(values: np.ndarray) -> bytes:
 def unpack_gaps(packed: bytes) -> np.ndarray:
     """The inverse of ``pack_gaps``, as unsigned integers."""
     return np.cumsum(unpack(packed))
+
+
+def pack_signed(values: np.ndarray) -> bytes:
+    """Like ``pack``, and smaller for signed values near zero."""
+    return pack((values << 1) ^ (values >> 63))
+
+
+def unpack_signed(packed: bytes) -> np.ndarray:
+    """The inverse of ``pack_signed``."""
+    codes = unpack(packed)
+    return (codes >> 1).view(np.int64) ^ -(codes & 1).view(np.int64)

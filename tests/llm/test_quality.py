@@ -8,8 +8,9 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
-from forecourt.llm import kneser_ney, quality
+from forecourt.llm import kneser_ney, partial_sums, quality
 from forecourt.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, discounts
 from forecourt.llm.ngram_shards import pack_gaps, pack_grams, unpack_gaps, unpack_grams
 from forecourt.llm.ngram_vocabulary import END, START, token_encoder
@@ -120,6 +121,39 @@ def test_no_shard_is_sent_the_whole_vocabulary(spark, small_shards):
     assert max(held.values()) < 1000 and 3 * 3000 < held.total() < 5 * 3000
 
 
+def test_the_rows_of_answers_grow_no_faster_than_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_TEXT_BYTES_PER_GROUP", 4000)
+    generator, answers, apply = random.Random(6), [], PandasCogroupedOps.applyInArrow
+    words = made_up_words(generator, 2000)
+
+    def keep_answers(*arguments):
+        answers.append(apply(*arguments))
+        return answers[-1]
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", keep_answers)
+    for size in (120, 360):
+        rows = [(key, "a", " ".join(generator.choices(words, k=160))) for key in range(size)]
+        texts = spark.createDataFrame(rows, "key long, model string, text string").coalesce(1)
+        KneserNey.fit(texts).cross_entropy(texts)
+    few, many = (rows.count() for rows in answers)
+    assert many < 3.3 * few
+
+
+def test_sums_that_are_dealt_on_in_several_steps_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(partial_sums, "FAN_OUT", 3)
+    generator, rows, tokens, surprises = np.random.default_rng(7), [], Counter(), Counter()
+    for sender in range(-10, 10):
+        keys = generator.choice([-(2**63), 2**63 - 1, *range(-20, 20)], 30)
+        sums = keys, generator.integers(1, 2**33, 30), generator.integers(-(2**50), 2**50, 30)
+        rows += zip(*partial_sums.deal_sums("a", sender, [sums], partial_sums.FAN_OUT))
+        for key, n_tokens, surprise in np.transpose(sums).tolist():
+            tokens[key] += n_tokens
+            surprises[key] += surprise
+    totals = partial_sums.total_sums(spark.createDataFrame(rows, partial_sums.DEALT_SUMS), 20)
+    assert len(rows) <= 3 * 20
+    assert rows_of(totals) == [(key, tokens[key], surprises[key]) for key in sorted(tokens)]
+
+
 def test_discounts_are_estimated_unless_counts_are_too_few():
     assert discounts([100, 50, 20, 10]) == pytest.approx((0.5, 1.4, 2.0))
     assert discounts([100, 50, 0, 0]) == discounts([10, 1, 90, 1]) == FALLBACK_DISCOUNTS
